@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The accented lower-case letters of the Latin blocks, each with the plain letter it is built on.
+_PLAIN_LETTERS = {
+    letter: base
+    for letter in map(chr, [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)])
+    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]).isascii()
+}
+
 
 def quoted(name: str) -> str:
     """``name`` as an SQL identifier."""
@@ -31,3 +39,13 @@ def empty_to_null(text: Column | str) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, as an array in the mapping's order."""
     return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
+
+
+def fold(text: Column | str) -> Column:
+    """A comparable form: lower case, no accents, single spaces between words and none around.
+
+    Composed and decomposed accents fold alike.
+    """
+    unmarked = F.regexp_replace(F.lower(text), r"[\u0300-\u036f]+", "")
+    plain = F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.trim(F.regexp_replace(plain, r"[\s\p{Z}]+", " "))

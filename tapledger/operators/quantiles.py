@@ -1,4 +1,4 @@
-"""Exact quantiles that never hold a group's values in one task's memory."""
+"""Exact quantiles that never hold a group's values in one task."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.functions.text import quoted
 from tapledger.operators.ordered import OrderedGroups, group_sum, running_sum
 
 
 def exact_percentiles(
-    rows: DataFrame,
+    histogram: DataFrame,
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
@@ -20,21 +21,20 @@ def exact_percentiles(
     """Per group, the smallest value that at least the given percent of the values do not exceed.
 
     So 50 is the lower median. Null values are ignored and a group without values has no row.
-    Rows are first reduced to a count per distinct value, which is then summed in order.
 
     Args:
+        histogram: One row per group and distinct ``value``, with its ``count``.
         keys: Group columns, never null.
         percents: Output column names and their percent.
         slice_by: A coarse integer form of ``value`` by which heavy groups are split.
     """
-    present = rows.where(F.isnotnull(value))
-    histogram = present.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    present = histogram.select(*keys, value, "count").where(F.isnotnull(value))
     ranked = OrderedGroups(present, keys, [value], slice_by).annotate(
-        histogram, _reached=running_sum("_rows"), _total=group_sum("_rows")
+        present, _reached=running_sum("count"), _total=group_sum("count")
     )
     return ranked.groupBy(*keys).agg(
         *(
-            F.min(F.when(F.expr(f"_reached * 100 >= _total * {percent}"), F.col(value))).alias(name)
+            F.expr(f"min(if(_reached * 100 >= _total * {percent}, {quoted(value)}, null)) {name}")
             for name, percent in percents.items()
         )
     )

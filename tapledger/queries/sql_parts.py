@@ -62,6 +62,10 @@ HAS_COORDINATES = """coalesce(
 
 LOCATED = f"located AS (SELECT * FROM listings WHERE id IS NOT NULL AND {HAS_COORDINATES})"
 
+_DIGITS = "regexp_replace(phone, '[^0-9]', '', 'g')"
+PHONE_DIGITS = f"""CASE WHEN length({_DIGITS}) BETWEEN 7 AND 15
+    AND replace({_DIGITS}, left({_DIGITS}, 1), '') <> '' THEN {_DIGITS} END"""
+
 
 def parsed(source: str) -> str:
     """``parsed``: the lines of ``source`` with their objects. ``records``: one row per record."""

@@ -29,8 +29,18 @@ RAW_SCHEMA = StructType([StructField(field, StringType()) for field in FIELDS])
 SILVER_SCHEMA = StructType(
     [StructField(field, DoubleType() if field in COORDINATES else StringType()) for field in FIELDS]
 )
+RAW_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RAW_SCHEMA)
+SILVER_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in SILVER_SCHEMA)
 
 # The greater tuple is the newer record: for parsed extractions, and for lines of landed files.
 FETCH_ORDER = ("fetched_at", "record_no")
 LINE_ORDER = ("landed_at", "file_name", "line_no")
 LANDING_ORDER = (*LINE_ORDER, "position")
+ORDER_TYPES = {
+    "fetched_at": "timestamp",
+    "record_no": "bigint",
+    "landed_at": "timestamp",
+    "file_name": "string",
+    "line_no": "int",
+    "position": "int",
+}

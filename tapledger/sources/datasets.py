@@ -2,14 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapledger.schema import COORDINATES, FIELDS
+from tapledger.schema import RAW_DDL, SILVER_DDL
 from tapledger.sources.folders import join_path
 
-_RAW_FIELDS = ", ".join(f"{field} string" for field in FIELDS)
-_CLEAN_FIELDS = ", ".join(
-    f"{field} {'double' if field in COORDINATES else 'string'}" for field in FIELDS
-)
-
 SCHEMAS = {
     # Recorded answers of the service: each feed's metadata, and each try at each page.
     "api_feeds": "feed_id bigint, status int, body string",
@@ -24,10 +19,10 @@ SCHEMAS = {
     "landed_lines": "file_name string, line_no int, landed_at timestamp, line string",
     # Parsed but uncleaned records of successive extractions.
     "raw_listings": (
-        f"record_no bigint, batch_no int, fetched_at timestamp, landed_at timestamp, {_RAW_FIELDS}"
+        f"record_no bigint, batch_no int, fetched_at timestamp, landed_at timestamp, {RAW_DDL}"
     ),
     # A published silver table.
-    "listings": _CLEAN_FIELDS,
+    "listings": SILVER_DDL,
     # Hand-labelled pairs of listings, and the accepted spellings of countries.
     "match_labels": "pair_id bigint, left_id string, right_id string, same_business boolean",
     "country_names": "spelling string, country string",
