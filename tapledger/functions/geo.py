@@ -25,9 +25,11 @@ def in_range(coordinate: str) -> Column:
     return F.expr(f"coalesce(abs(try_cast({coordinate} AS double)) <= {limit}, false)")
 
 
-def has_position() -> Column:
-    """True when both coordinates are possible and are not the stand-in (0, 0)."""
-    return in_range("longitude") & in_range("latitude") & F.expr("latitude != 0 OR longitude != 0")
+def has_position(prefix: str = "") -> Column:
+    """True when both coordinates are possible and are not the stand-in (0, 0); never null."""
+    possible = (f"abs({prefix}{name}) <= {limit}" for name, limit in COORDINATE_LIMITS.items())
+    not_origin = " OR ".join(f"{prefix}{name} != 0" for name in COORDINATE_LIMITS)
+    return F.expr(f"coalesce({' AND '.join(possible)} AND ({not_origin}), false)")
 
 
 def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
@@ -40,6 +42,11 @@ def distance_km(latitude: str, longitude: str, other_latitude: str, other_longit
     return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(least(sqrt({haversine}), 1))")
 
 
+def canonical_longitude() -> Column:
+    """``longitude`` with one spelling per place on the date line and at the poles."""
+    return F.expr("if(abs(latitude) = 90, 0D, if(longitude = 180, -180D, longitude))")
+
+
 def cartesian(radius: float = EARTH_RADIUS_KM) -> dict[str, Column]:
     """``latitude`` and ``longitude`` as x, y and z. Space has no date line and no poles."""
     parallel = f"{radius}D * cos(radians(latitude))"

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +15,14 @@ from tapledger.functions.geo import distance_km, has_position
 from tapledger.functions.text import empty_to_null, fold
 from tapledger.models.folds import HeldOut, accuracy, cross_fit, fold_of
 from tapledger.operators.skew import salted_join
+from tapledger.schema import COORDINATES
 from tapledger.session import checkpoint
 
 _log = logging.getLogger(__name__)
 
 _TEXTS = ("name", "address_1")
-_KEYS = ("phone", "website", "postal_code", "city")
+_KEYS = ("phone", "website_url", "postal_code", "city")
+_COMPARED_FIELDS = (*_TEXTS, *_KEYS, *COORDINATES)
 _FEATURES = [
     *(f"{text}_{measure}" for text in _TEXTS for measure in ("spelling", "words", "unknown")),
     *(f"{key}_agrees" for key in _KEYS),
@@ -48,42 +48,34 @@ def score_labelled_pairs(
             "pair_id",
             "same_business",
             F.col("same_business").cast("double").alias("label"),
-            fold_of(both_ids, folds),
+            fold_of(both_ids, folds).alias("fold"),
             *_FEATURES,
         )
     )
-    scored = cross_fit(rows, folds, lambda training, rest: _score(_fit(training), rest))
+    scored, model = cross_fit(rows, folds, _fit, _score)
     scored = checkpoint(scored.select("pair_id", "same_business", "score", "predicted", "label"))
 
     quality = {**accuracy(scored, "double(predicted)"), "area_under_roc": None}
-    if quality["labelled"]:
+    if model is not None:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
         quality["area_under_roc"] = evaluator.evaluate(scored.dropna(subset="label"))
-        _fit(rows.dropna(subset="label")).save(model_path)
+        model.save(model_path)
     _log.info("Duplicate model on held-out pairs: %s", quality)
     return HeldOut(scored.drop("label"), quality)
 
 
 def score_new_pairs(pairs: DataFrame, listings: DataFrame, model_path: str) -> DataFrame:
     """Add ``score`` and ``predicted`` to pairs of ``left_id`` and ``right_id`` by a stored model."""
-    scored = _score(PipelineModel.load(model_path), pair_features(pairs, listings))
+    scored = _score(LogisticRegressionModel.load(model_path), pair_features(pairs, listings))
     return scored.select(*pairs.columns, "score", "predicted")
 
 
 def pair_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     """``pairs`` with measures of likeness that are never null and ignore the order of the ids."""
-    profile = F.struct(
-        *(empty_to_null(fold(field)).alias(field) for field in (*_TEXTS, "city")),
-        phone_digits("phone").alias("phone"),
-        website_host("website_url").alias("website"),
-        postal_key("postal_code").alias("postal_code"),
-        has_position().alias("located"),
-        "latitude",
-        "longitude",
-    )
-    profiles = checkpoint(listings.dropna(subset="id").select("id", profile))
-    joined = salted_join(pairs, profiles.toDF("left_id", "a"), ["left_id"])
-    joined = salted_join(joined, profiles.toDF("right_id", "b"), ["right_id"])
+    compared = listings.select("id", F.struct(*_COMPARED_FIELDS))
+    joined = salted_join(pairs, compared.toDF("left_id", "a"), ["left_id"], "left")
+    joined = salted_join(joined, compared.toDF("right_id", "b"), ["right_id"])
+    joined = joined.where("a IS NOT NULL").withColumns({"a": _profile("a"), "b": _profile("b")})
 
     features = {}
     for text in _TEXTS:
@@ -106,18 +98,31 @@ def pair_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> PipelineModel | None:
+def _profile(side: str) -> Column:
+    """Comparable forms of the fields in the struct ``side``."""
+    return F.struct(
+        *(empty_to_null(fold(f"{side}.{field}")).alias(field) for field in (*_TEXTS, "city")),
+        phone_digits(f"{side}.phone").alias("phone"),
+        website_host(f"{side}.website_url").alias("website_url"),
+        postal_key(f"{side}.postal_code").alias("postal_code"),
+        has_position(f"{side}.").alias("located"),
+        *(f"{side}.{coordinate}" for coordinate in COORDINATES),
+    )
+
+
+def _fit(training: DataFrame) -> LogisticRegressionModel | None:
     if training.isEmpty():
         return None
-    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-3)
-    return Pipeline(stages=[assembler, regression]).fit(training)
-
-
-def _score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    if model is None:
-        scored = rows.withColumn("score", F.lit(0.5))
-    else:
-        score = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(rows).select(*rows.columns, score.alias("score"))
-    return scored.withColumn("predicted", F.col("score") >= 0.5)
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
+    return LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-3).fit(vectors)
+
+
+def _score(model: LogisticRegressionModel | None, rows: DataFrame) -> DataFrame:
+    # Spelt out because a freshly fitted model's own transform ships its training summary, and
+    # with it the session, which cannot be serialised once anything has observed metrics in it.
+    log_odds = "0"
+    if model is not None:
+        weighted = (f"{w}D * {name}" for w, name in zip(model.coefficients, _FEATURES, strict=True))
+        log_odds = " + ".join([f"double('{model.intercept}')", *weighted])
+    scored = rows.withColumn("score", F.expr(f"1 / (1 + exp(-({log_odds})))"))
+    return scored.withColumn("predicted", F.expr("score >= 0.5"))

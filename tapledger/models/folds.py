@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_Item = TypeVar("_Item")
-_Result = TypeVar("_Result")
+_Model = TypeVar("_Model")
 
 
 @dataclass(frozen=True)
@@ -25,30 +24,32 @@ class HeldOut:
 
 
 def fold_of(key: Column | str, folds: int) -> Column:
-    """The ``fold`` of a row. It follows from the key, so equal keys are never separated."""
-    return F.pmod(F.xxhash64(key), F.lit(folds)).alias("fold")
+    """The fold of a row. It follows from the key, so equal keys are never separated."""
+    return F.pmod(F.xxhash64(key), F.lit(folds))
 
 
 def cross_fit(
-    rows: DataFrame, folds: int, fit_and_predict: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """Predict each ``fold`` of ``rows`` from the other folds' rows whose ``label`` is not null."""
-
-    def predict_fold(fold: int) -> DataFrame:
-        training = rows.where(f"fold != {fold} AND label IS NOT NULL")
-        return fit_and_predict(training, rows.where(f"fold = {fold}"))
-
-    parts = concurrently(rows.sparkSession, predict_fold, range(folds))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def concurrently(
-    spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]
-) -> list[_Result]:
-    """Run independent chains of Spark jobs side by side. One fit alone leaves a cluster idle."""
+    rows: DataFrame,
+    folds: int,
+    fit: Callable[[DataFrame], _Model],
+    predict: Callable[[_Model, DataFrame], DataFrame],
+) -> tuple[DataFrame, _Model]:
+    """Predict each ``fold`` of ``rows`` from the other folds' rows whose ``label`` is not null.
+
+    Also returns a model of all labels. Rows that have nothing to hold out may be put in the extra
+    fold numbered ``folds`` to be predicted by that one. The fits run side by side, because each
+    is a chain of short jobs that would leave most of a cluster idle.
+    """
+    every_fold = range(folds + 1)
+    trainings = (rows.where(f"fold != {fold} AND label IS NOT NULL") for fold in every_fold)
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in started]
+        started = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(fit), training)
+            for training in trainings
+        ]
+    models = [future.result() for future in started]
+    parts = (predict(models[fold], rows.where(f"fold = {fold}")) for fold in every_fold)
+    return reduce(DataFrame.unionByName, parts), models[-1]
 
 
 def accuracy(predictions: DataFrame, predicted: str) -> dict[str, float | None]:

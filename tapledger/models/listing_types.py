@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -24,25 +25,27 @@ _MIN_TERM_LISTINGS = 3
 _EVERY_LISTING = "(listing)"
 
 
-def predict_types(listings: DataFrame, folds: int = 4) -> HeldOut:
+class _TypeModel(NamedTuple):
+    type_names: Column
+    classifier: NaiveBayesModel
+
+
+def predict_types(listings: DataFrame, folds: int = 3) -> HeldOut:
     """``id``, ``label``, ``predicted_type`` and ``confidence`` from cross-fitted naive Bayes.
 
     A prediction never draws on the listing's own type, so a confident one that disagrees with the
     label is a reason to doubt the label.
     """
-    rows = checkpoint(
-        listings.dropna(subset="id").select(
-            "id",
-            empty_to_null("brewery_type").alias("label"),
-            _terms().alias("terms"),
-            fold_of("id", folds),
-        )
+    rows = listings.dropna(subset="id").select(
+        "id", empty_to_null("brewery_type").alias("label"), _terms().alias("terms")
     )
+    rows = checkpoint(rows.withColumn("fold", _fold(rows, folds)))
     terms = rows.select(F.explode("terms"))
     vocabulary = _commonest(terms, _MOST_TERMS, _MIN_TERM_LISTINGS) or [_EVERY_LISTING]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
 
-    predictions = checkpoint(cross_fit(vectorizer.transform(rows), folds, _fit_and_predict))
+    predictions, _ = cross_fit(vectorizer.transform(rows), folds, _fit, _predict)
+    predictions = checkpoint(predictions)
     quality = accuracy(predictions, "predicted_type")
     _log.info("Type model on held-out listings: %s", quality)
     return HeldOut(predictions, quality)
@@ -57,19 +60,36 @@ def _terms() -> Column:
     return F.array_union(words, details)
 
 
-def _fit_and_predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
+def _fold(rows: DataFrame, folds: int) -> Column:
+    """By hash, except that two labelled listings are kept apart so every fold has a teacher."""
+    first_id, last_id = rows.dropna(subset="label").agg(F.min("id"), F.max("id")).first()
+    return (
+        F.when(F.isnull("label"), folds)
+        .when(F.col("id") == first_id, 0)
+        .when(F.col("id") == last_id, 1)
+        .otherwise(fold_of("id", folds))
+    )
+
+
+def _fit(training: DataFrame) -> _TypeModel | None:
     types = _commonest(training.select("label"), _MOST_TYPES)
     if not types:
-        return held_out.selectExpr(
-            "id", "label", "string(null) AS predicted_type", "double(null) AS confidence"
-        )
+        return None
     names = F.lit(types)
     indexed = training.withColumn("type_no", F.array_position(names, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="type_no", smoothing=0.3).fit(indexed.where("type_no >= 0"))
-    return model.transform(held_out).select(
+    classifier = NaiveBayes(labelCol="type_no", smoothing=0.3).fit(indexed.where("type_no >= 0"))
+    return _TypeModel(names, classifier)
+
+
+def _predict(model: _TypeModel | None, rows: DataFrame) -> DataFrame:
+    if model is None:
+        return rows.selectExpr(
+            "id", "label", "string(null) AS predicted_type", "double(null) AS confidence"
+        )
+    return model.classifier.transform(rows).select(
         "id",
         "label",
-        F.get(names, F.col("prediction").cast("int")).alias("predicted_type"),
+        F.get(model.type_names, F.col("prediction").cast("int")).alias("predicted_type"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 

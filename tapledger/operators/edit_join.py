@@ -2,11 +2,12 @@
 
 Cut the shorter text of a pair into one segment more than there are edits, and one segment must
 occur unchanged at nearly the same place in the longer (Li, Deng, Wang and Feng, VLDB 2011). So
-texts only meet in the *bucket* of a segment that they share.
+texts need only meet in the *bucket* of a segment that they share.
 
-A common segment, such as "brewing company", still crowds its bucket. But a pair without its shared
-segment is as close as before, so a crowded bucket is cut again by what is left of its texts, until
-it is small. No pair is lost, and each text meets a bounded number of others per bucket.
+Texts start in buckets by block and length. A crowded bucket is cut, and since a pair without its
+shared segment is as close as before, it can be cut again until it is small. The cuts go where the
+bucket's texts differ, so a common ending such as "brewing company" never makes a segment by itself.
+No pair is lost, and each text meets a bounded number of others per bucket.
 """
 
 from __future__ import annotations
@@ -14,18 +15,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapledger.operators.ranking import top_per_group
 from tapledger.operators.skew import salted_join
 from tapledger.session import checkpoint
 
-# Each copy of a text beyond this many yields as many pairs, so those are spread over tasks.
-_MANY_COPIES = 500
+# A group of matching texts yields its size squared in pairs, so it is salted from this size on.
+_MANY_MATCHES = 500
+# How many of a crowded bucket's texts are looked at to choose its cuts.
+_SPECIMENS = 16
 
 
 def similar_pairs(
-    rows: DataFrame, block: Sequence[str], text: str, max_edits: int = 2, bucket_size: int = 24
+    rows: DataFrame, block: Sequence[str], text: str, max_edits: int = 2, bucket_size: int = 64
 ) -> DataFrame:
     """``left_id``, ``right_id`` and ``edits`` of the rows that share a block and have close texts.
 
@@ -33,16 +37,16 @@ def similar_pairs(
 
     Args:
         rows: A unique ``id``, the ``block`` columns and ``text``, none of them null.
-        bucket_size: A bucket is cut again if both its sides have more texts than this.
+        bucket_size: A bucket is crowded if both its sides have more texts than this.
     """
     items = rows.select("id", F.struct(*block).alias("block"), F.col(text).alias("text"))
     texts = checkpoint(items.groupBy("block", "text").count())
     identical = texts.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS edits")
     close = identical.union(_close_texts(texts, max_edits, bucket_size))
 
-    key = ["block", "text"]
+    key = ["text", "block"]
     halves = items.join(close, key).selectExpr("block", "other AS text", "id AS other_id", "edits")
-    pairs = salted_join(checkpoint(halves), items, key, threshold=_MANY_COPIES)
+    pairs = salted_join(checkpoint(halves), items, key, threshold=_MANY_MATCHES)
     return pairs.where("edits > 0 OR id < other_id").selectExpr(
         "least(id, other_id) AS left_id", "greatest(id, other_id) AS right_id", "edits"
     )
@@ -60,48 +64,73 @@ def _close_texts(texts: DataFrame, max_edits: int, bucket_size: int) -> DataFram
     )
 
     settled = []
-    while True:
-        crowded = checkpoint(_crowded_buckets(entries, max_edits, bucket_size))
-        if crowded.isEmpty():
-            break
-        marked = checkpoint(salted_join(entries, crowded, ["bucket"], "left"))
-        settled.append(marked.where("crowded IS NULL").drop("crowded"))
-        entries = _cut(marked.where("crowded"), max_edits)
+    while (cuts := _plan_cuts(entries, max_edits, bucket_size)) is not None:
+        marked = checkpoint(salted_join(entries, cuts, ["bucket"], "left"))
+        settled.append(marked.where("bounds IS NULL").drop("bounds"))
+        entries = _cut(marked.where("bounds IS NOT NULL"), max_edits)
     entries = reduce(DataFrame.unionByName, settled, entries)
 
     shorter = entries.where("surplus IS NULL").select("bucket", "block", "text")
     longer = entries.where("surplus IS NOT NULL").selectExpr(
         "bucket", "block AS other_block", "text AS other", "surplus"
     )
+    # The generator keeps the filter from working the distance out a second time.
+    edits = f"explode(array(levenshtein(text, other, {max_edits}))) AS edits"
     return (
-        shorter.join(longer, "bucket")
-        .where("block = other_block AND (surplus > 0 OR text < other)")
-        .selectExpr("block", "text", "other", f"levenshtein(text, other, {max_edits}) AS edits")
-        .where("edits > 0")
+        salted_join(shorter, longer, ["bucket"], threshold=_MANY_MATCHES)
+        .where("surplus > 0 OR text < other")
+        .selectExpr("*", edits)
+        .where("edits > 0 AND block = other_block")
+        .select("block", "text", "other", "edits")
         .distinct()
     )
 
 
-def _crowded_buckets(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
-    # Rests too short to cut are all within the limit of each other: their pairs are the result.
-    cuttable = f"count_if(surplus IS NULL AND length(rest) > {max_edits})"
-    is_crowded = F.expr(f"least({cuttable}, count(surplus)) > {bucket_size}")
-    return entries.groupBy("bucket").agg(is_crowded.alias("crowded")).where("crowded")
+def _plan_cuts(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFrame | None:
+    """The ``bounds`` of the segments of each ``bucket`` that is worth cutting, if any is.
+
+    Any cuts give the same pairs. These give each segment an equal share of the differences
+    between a few specimens. If the specimens hardly differ, most pairs match and cutting is no use.
+    """
+    sides = F.expr("least(count_if(surplus IS NULL), count(surplus)) AS smaller_side")
+    crowded = entries.groupBy("bucket").agg(sides).where(f"smaller_side > {bucket_size}")
+    crowded = checkpoint(crowded.select("bucket"))
+    if crowded.isEmpty():
+        return None
+
+    shorter = entries.where("surplus IS NULL").selectExpr("bucket", "rest", "xxhash64(text) AS lot")
+    members = salted_join(shorter, crowded, ["bucket"], "left_semi")
+    specimens = top_per_group(members, ["bucket"], ["lot"], _SPECIMENS).withColumn(
+        "other", F.lag("rest").over(Window.partitionBy("bucket").orderBy("lot"))
+    )
+    differences = specimens.selectExpr(
+        "bucket",
+        "place",
+        "length(rest) AS size",
+        "posexplode(zip_with(split(rest, ''), split(other, ''), (a, b) -> a != b)) AS (at, differs)",
+    ).where("differs")
+
+    segments = max_edits + 1
+    bounds = ["0"]
+    for n in range(1, segments):
+        wanted = f"int(percentile(at, {n / segments})) + 1"
+        bounds.append(f"least(greatest({wanted}, {bounds[-1]} + 1), max(size) - {segments - n})")
+    cuts = differences.groupBy("bucket").agg(
+        F.expr(f"array({', '.join(bounds)}, max(size)) AS bounds"),
+        F.expr("count(*) / (max(place) - 1) AS differences_per_pair"),
+    )
+    cuts = checkpoint(cuts.where(f"differences_per_pair > {max_edits}").select("bucket", "bounds"))
+    return None if cuts.isEmpty() else cuts
 
 
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry to the buckets of the segments it may share, with that segment removed."""
-    cuts = " ".join(
-        f"WHEN {surplus} THEN {_cuts(max_edits, surplus)}" for surplus in range(max_edits + 1)
+    choices = " ".join(
+        f"WHEN {surplus} THEN {_segments(max_edits, surplus)}" for surplus in range(max_edits + 1)
     )
-    size, segments = "(length(rest) - coalesce(surplus, 0))", max_edits + 1
     return (
-        entries.selectExpr("*", f"inline(CASE surplus {cuts} ELSE {_cuts(max_edits, None)} END)")
-        .selectExpr(
-            "*",
-            f"int({size} * segment div {segments}) + shift AS head",
-            f"int({size} * (segment + 1) div {segments}) + shift AS tail",
-        )
+        entries.selectExpr("*", f"inline(CASE surplus {choices} ELSE {_segments(max_edits)} END)")
+        .selectExpr("*", "bounds[segment] + shift AS head", "bounds[segment + 1] + shift AS tail")
         .selectExpr(
             "xxhash64(bucket, segment, substr(rest, head + 1, tail - head)) AS bucket",
             "block",
@@ -112,16 +141,16 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _cuts(max_edits: int, surplus: int | None) -> str:
+def _segments(max_edits: int, surplus: int | None = None) -> str:
     """SQL for the segments to cut out of a text, and how far each may have shifted.
 
     The segment that survives can be chosen to have at most as many edits before it as segments,
     and likewise after it. Each edit shifts it by one at most.
     """
-    cuts = [
+    choices = [
         f"named_struct('segment', {segment}, 'shift', {shift})"
         for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
         if (shift == 0 if surplus is None else abs(surplus - shift) <= max_edits - segment)
     ]
-    return f"array({', '.join(cuts)})"
+    return f"array({', '.join(choices)})"

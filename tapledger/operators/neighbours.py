@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, distance_km, squared_gap
+from tapledger.functions.geo import (
+    AXES,
+    EARTH_RADIUS_KM,
+    canonical_longitude,
+    cartesian,
+    distance_km,
+    squared_gap,
+)
 from tapledger.operators.ranking import top_per_group
 from tapledger.operators.skew import salted_join
 from tapledger.session import checkpoint
@@ -30,13 +37,7 @@ def nearest_neighbours(points: DataFrame, count: int, within_km: float) -> DataF
     ``points`` has a unique ``id`` and a possible ``latitude`` and ``longitude``. The result has
     ``id``, ``place`` from 1, ``neighbour_id`` and ``distance_km``.
     """
-    # One spelling per place on the date line and at the poles.
-    points = points.selectExpr(
-        "id",
-        "latitude",
-        "CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = 180 THEN -180 ELSE longitude END"
-        " AS longitude",
-    )
+    points = points.select("id", "latitude", canonical_longitude().alias("longitude"))
     # Of the points stacked on one place, only the first few by id can be anyone's neighbour.
     leading = top_per_group(points, _POINT, ["id"], count + 1)
     sites = checkpoint(_with_radius(leading, count, within_km))

@@ -14,8 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapledger.functions.text import as_column
 from tapledger.operators.skew import find_heavy_keys
 
+_Windowed = Callable[[Column, WindowSpec], Column]
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -23,40 +26,42 @@ class Fold:
 
     Attributes:
         value: What is folded.
+        within: The window function, over the rows of one slice.
         summarise: Aggregates a slice's values, given them and their order.
-        over: The window function. It is applied to rows and to slice summaries alike.
-        combine: Merges the answer from a row's own slice with that from the other slices.
+        across: What the other slices contribute, as a window function over the summaries.
+        combine: Merges the answers of ``within`` and ``across``.
     """
 
-    value: Column | str
-    summarise: Callable[[Column | str, Column], Column]
-    over: Callable[[Column | str, WindowSpec], Column]
+    value: Column
+    within: _Windowed
+    summarise: Callable[[Column, Column], Column]
+    across: _Windowed
     combine: Callable[[Column, Column], Column]
 
 
 def previous(value: Column | str) -> Fold:
     """The value of the row before. It must never be null; wrap nullable values in a struct."""
-    return Fold(value, F.max_by, lambda v, window: F.lag(v).over(window), F.coalesce)
+    return Fold(as_column(value), _lag, F.max_by, _lag, F.coalesce)
 
 
 def following(value: Column | str) -> Fold:
     """The value of the row after. It must never be null."""
-    return Fold(value, F.min_by, lambda v, window: F.lead(v).over(window), F.coalesce)
+    return Fold(as_column(value), _lead, F.min_by, _lead, F.coalesce)
 
 
 def max_before(value: Column | str) -> Fold:
     """The greatest value of all earlier rows; null for the first."""
-    return _aggregate(value, F.max, F.greatest, last_row=-1)
+    return Fold(as_column(value), _max_before, lambda v, _: F.max(v), _max_before, F.greatest)
 
 
 def running_sum(value: Column | str) -> Fold:
     """The sum up to and including this row. The value must never be null."""
-    return _aggregate(value, F.sum, _add, last_row=Window.currentRow)
+    return _sum(value, last_row=Window.currentRow)
 
 
 def group_sum(value: Column | str) -> Fold:
     """The sum over the whole group. The value must never be null."""
-    return _aggregate(value, F.sum, _add, last_row=Window.unboundedFollowing)
+    return _sum(value, last_row=Window.unboundedFollowing)
 
 
 class OrderedGroups:
@@ -102,7 +107,7 @@ class OrderedGroups:
 
     def _within(self, rows: DataFrame, keys: list[str], folds: dict[str, Fold]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self._order)
-        answers = {name: fold.over(fold.value, window) for name, fold in folds.items()}
+        answers = {name: fold.within(fold.value, window) for name, fold in folds.items()}
         return rows.withColumns(answers)
 
     def _across_slices(self, heavy_rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
@@ -111,24 +116,33 @@ class OrderedGroups:
             *(fold.summarise(fold.value, order).alias(name) for name, fold in folds.items())
         )
         window = Window.partitionBy(*self._keys).orderBy("_slice")
-        return summaries.select(
-            *self._keys,
-            "_slice",
-            *(fold.over(name, window).alias(f"_carried_{name}") for name, fold in folds.items()),
+        carried = (
+            fold.across(F.col(name), window).alias(f"_carried_{name}")
+            for name, fold in folds.items()
         )
+        return summaries.select(*self._keys, "_slice", *carried)
+
+
+def _lag(values: Column, window: WindowSpec) -> Column:
+    return F.lag(values).over(window)
+
+
+def _lead(values: Column, window: WindowSpec) -> Column:
+    return F.lead(values).over(window)
 
 
-def _aggregate(
-    value: Column | str,
-    function: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-    last_row: int,
-) -> Fold:
-    def over(values: Column | str, window: WindowSpec) -> Column:
-        return function(values).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+def _max_before(values: Column, window: WindowSpec) -> Column:
+    return F.max(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    return Fold(value, lambda values, _order: function(values), over, combine)
 
+def _sum(value: Column | str, last_row: int) -> Fold:
+    def within(values: Column, window: WindowSpec) -> Column:
+        return F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
-def _add(own: Column, carried: Column) -> Column:
-    return own + F.coalesce(carried, F.lit(0))
+    return Fold(
+        as_column(value),
+        within,
+        summarise=lambda values, _: F.sum(values),
+        across=lambda sums, window: within(sums, window) - sums,
+        combine=lambda own, others: own + F.coalesce(others, F.lit(0)),
+    )

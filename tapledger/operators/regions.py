@@ -7,11 +7,13 @@ Starting centres are fitted to a coarse grid of counts, which usually leaves one
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.geo import AXES, cartesian
+from tapledger.functions.geo import AXES, canonical_longitude, cartesian
 from tapledger.session import checkpoint
 
 # At this many cells per unit of length, the unit sphere passes through under 20,000 cells.
@@ -34,6 +36,7 @@ def divide_into_regions(
         tolerance: Stop once moving all centres to their members' mean would lower the sum of
             squared distances by no more than this share.
     """
+    points = points.withColumn("longitude", canonical_longitude())
     vectors = checkpoint(points.withColumns(cartesian(radius=1.0)).select("id", *AXES))
     centres = _starting_centres(vectors, regions, np.random.default_rng(seed))
     while len(centres):
@@ -121,5 +124,5 @@ def _double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
-def _array(elements: map) -> Column:
+def _array(elements: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(elements)}) AS array<double>)")

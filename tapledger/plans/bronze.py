@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.errors import IncompleteExtractionError, TapledgerError
@@ -103,10 +103,8 @@ def run_bronze(spark: SparkSession, settings: Settings, service: PagedService) -
             landing folder is then untouched and the journal names the failures.
     """
     extraction = Extraction(spark, settings, folders.timestamped_name())
-    tally = Observation()
-    feeds = read_feeds(service, settings).observe(tally, F.count("error").alias("unusable"))
-    folders.marked_writer(feeds).parquet(extraction.feeds_path)
-    _report_failures(settings, tally.get["unusable"], "feeds are unusable", extraction.feeds_path)
+    folders.marked_writer(read_feeds(service, settings)).parquet(extraction.feeds_path)
+    _audit(settings, extraction.unusable_feeds(), "feeds are unusable", extraction.feeds_path)
     _run_pass(extraction, service, plan_pages(extraction.feeds()), pass_no=1)
     return extraction
 
@@ -114,8 +112,7 @@ def run_bronze(spark: SparkSession, settings: Settings, service: PagedService) -
 def resume_bronze(spark: SparkSession, settings: Settings, service: PagedService) -> Extraction:
     """Request only those pages of the newest extraction that have not landed, and add them."""
     extraction = Extraction.latest(spark, settings)
-    unusable = extraction.unusable_feeds().count()
-    _report_failures(settings, unusable, "feeds are unusable", extraction.feeds_path)
+    _audit(settings, extraction.unusable_feeds(), "feeds are unusable", extraction.feeds_path)
 
     plan = plan_pages(extraction.feeds())
     passes = extraction.landed_passes()
@@ -133,14 +130,12 @@ def _run_pass(extraction: Extraction, service: PagedService, plan: DataFrame, pa
         read_pages(service, plan, settings).withColumn("line", landing.as_line("body")).drop("body")
     )
 
-    tally = Observation()
     requests = pages.withColumn("line_hash", F.sha2("line", 256)).drop("line")
-    requests = requests.observe(tally, F.expr("count_if(NOT succeeded) AS failed"))
     journal = folders.join_path(extraction.requests_path, f"pass_no={pass_no}")
     writer = requests.write.option("partitionOverwriteMode", "static")
     writer.parquet(journal, mode="overwrite", partitionBy="succeeded")
-    follow_up = folders.join_path(journal, "succeeded=false")
-    _report_failures(settings, tally.get["failed"], "pages failed", follow_up)
+    failures = extraction.requests().where(f"pass_no = {pass_no} AND NOT succeeded")
+    _audit(settings, failures, "pages failed", folders.join_path(journal, "succeeded=false"))
 
     landing.land(
         pages.where("succeeded").orderBy(*PAGE_KEY),
@@ -150,10 +145,11 @@ def _run_pass(extraction: Extraction, service: PagedService, plan: DataFrame, pa
     )
 
 
-def _report_failures(settings: Settings, count: int, what: str, listed_in: str) -> None:
+def _audit(settings: Settings, failures: DataFrame, what: str, listed_in: str) -> None:
+    count, example = failures.selectExpr("count(*)", "min(error)").first()
     if not count:
         return
-    message = f"{count} {what}; they are listed with their errors in {listed_in}"
+    message = f"{count} {what} (for example: {example}). All are listed in {listed_in}"
     if not settings.allow_partial:
-        raise IncompleteExtractionError(f"{message}. Nothing was landed.")
+        raise IncompleteExtractionError(f"Nothing was landed: {message}")
     _log.warning(message)

@@ -51,6 +51,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     _assert_same(rows_of(actual), rows_of(expected))
 
 
+def files_in(folder: str | Path) -> dict[Path, bytes]:
+    """The content of every data file below ``folder``."""
+    files = (path for path in Path(folder).rglob("[!._]*") if path.is_file())
+    return {path: path.read_bytes() for path in files}
+
+
 def _assert_same(actual: list[tuple], expected: list[tuple]) -> None:
     for found, wanted in zip(actual, expected, strict=False):
         same = len(found) == len(wanted) and all(map(_close, found, wanted))
