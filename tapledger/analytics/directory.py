@@ -69,7 +69,7 @@ def standard_country_counts(listings: DataFrame, country_names: DataFrame) -> Da
     Folding removes outer spaces, tabs and no-break spaces, and lowers the case. Listings are
     counted first, so each distinct spelling is folded and looked up only once.
     """
-    spelling = empty_to_null(F.lower(F.trim("country", F.lit(" \t "))))
+    spelling = empty_to_null(F.lower(F.trim("country", F.lit(" \t\u00a0"))))
     return (
         count_by(listings, "country")
         .select(F.col("country").alias("as_stored"), spelling.alias("spelling"), "count")
@@ -99,7 +99,7 @@ def standardize_addresses(listings: DataFrame) -> DataFrame:
     addresses compare equal. The street comes from ``address_1``, or from ``street`` if that is
     blank; the unit may be in any address line.
     """
-    first_line = F.when(is_filled(F.trim("address_1")), F.col("address_1")).otherwise(F.col("street"))
+    first_line = F.coalesce(empty_to_null(F.trim("address_1")), "street")
     other_lines = empty_to_null(F.concat_ws(" ", "address_2", "address_3"))
     lines = listings.dropna(subset="id").select(
         "id",
@@ -137,7 +137,7 @@ def shared_websites(listings: DataFrame) -> DataFrame:
 
 
 def completeness(listings: DataFrame) -> DataFrame:
-    """Per country, the shares of listings with an address, phone, website, position and all four."""
+    """Per country, the shares with an address, a phone, a website, a position and all four."""
     present = {
         "address": is_filled(F.trim("address_1")),
         "phone": is_filled(F.trim("phone")),

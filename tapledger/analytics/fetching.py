@@ -13,7 +13,15 @@ from tapledger.functions.paging import (
     is_throttled,
     page_count,
 )
-from tapledger.functions.times import DAY, MILLISECOND, MINUTE, SECOND, floor_div, time_slot, utc_day
+from tapledger.functions.times import (
+    DAY,
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    floor_div,
+    time_slot,
+    utc_day,
+)
 from tapledger.operators.ordered import OrderedGroups, group_sum, previous, running_sum
 from tapledger.operators.pages import parse_pages, text_fields
 from tapledger.operators.quantiles import exact_percentiles
@@ -170,10 +178,9 @@ def daily_health(request_log: DataFrame) -> DataFrame:
         F.sum("count").alias("requests"),
         *(F.sum(name).alias(name) for name in ("failures", "throttled", "unanswered")),
     )
-    latencies = exact_percentiles(
-        histogram, ["day"], "elapsed_ms", {"p50_ms": 50, "p95_ms": 95}, floor_div("elapsed_ms", 10_000)
-    )
-    return totals.join(latencies, "day", "left")
+    percents, ten_seconds = {"p50_ms": 50, "p95_ms": 95}, floor_div("elapsed_ms", 10_000)
+    latencies = exact_percentiles(histogram, ["day"], "elapsed_ms", percents, slice_by=ten_seconds)
+    return totals.join(latencies.drop("count"), "day", "left")
 
 
 def daily_peak_in_flight(request_log: DataFrame, limit: int = WORKERS) -> DataFrame:

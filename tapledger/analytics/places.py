@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.geo import distance_km, has_position
+from tapledger.functions.text import is_filled
 from tapledger.operators.quantiles import exact_percentiles
 from tapledger.operators.reports import count_by
 from tapledger.operators.skew import salted_join
@@ -45,29 +46,24 @@ def grid_density(listings: DataFrame, zooms: Sequence[int] = (1, 8, 64)) -> Data
 
 
 def area_centres(points: DataFrame) -> DataFrame:
-    """Per ``area``, the lower medians of its points: ``centre_latitude``, ``centre_longitude``."""
+    """Per ``area``: the ``count`` of its points, and their lower medians as ``centre_<axis>``."""
     values = points.unpivot("area", list(COORDINATES), "axis", "degrees")
     medians = exact_percentiles(
-        count_by(values, "area", "axis", "degrees"),
+        checkpoint(count_by(values, "area", "axis", "degrees")),
         ["area", "axis"],
         "degrees",
         {"median": 50},
         slice_by=F.expr("floor(degrees * 1024)"),
     )
-    return medians.groupBy("area").agg(
-        *(F.expr(f"max(if(axis = '{axis}', median, null)) AS centre_{axis}") for axis in COORDINATES)
-    )
+    centre = (f"max(if(axis = '{axis}', median, null)) AS centre_{axis}" for axis in COORDINATES)
+    return medians.groupBy("area").agg(F.max("count").alias("count"), *map(F.expr, centre))
 
 
 def far_from_city(listings: DataFrame, beyond_km: float = 100, min_listings: int = 5) -> DataFrame:
     """Listings over ``beyond_km`` from the median position of a city with enough listings."""
-    points = (
-        located(listings)
-        .where("city != ''")
-        .select("id", F.struct(*CITY_KEY).alias("area"), *COORDINATES)
-    )
-    large = count_by(points, "area").where(F.col("count") >= min_listings)
-    centres = area_centres(points).join(large, "area", "left_semi")
+    in_cities = located(listings).where("city != ''")
+    points = in_cities.select("id", _area_key(CITY_KEY).alias("area"), *COORDINATES)
+    centres = area_centres(points).where(F.col("count") >= min_listings)
     gap = distance_km("latitude", "longitude", "centre_latitude", "centre_longitude")
     return (
         salted_join(points, centres, ["area"])
@@ -81,18 +77,20 @@ def backfill_coordinates(listings: DataFrame) -> DataFrame:
 
     ``source`` is ``own``, the area's name or ``none``. Filled positions never fill others.
     """
-    areas = ", ".join(
-        f"""if({" AND ".join(f"{field} != ''" for field in fields)},
-               named_struct('choice', {choice}, 'source', '{source}',
-                            'names', array({", ".join(fields)})), null)"""
+    choices = (
+        F.struct(
+            F.lit(choice).alias("choice"),
+            F.lit(source).alias("source"),
+            F.when(F.least(*map(is_filled, fields)), _area_key(fields)).alias("area"),
+        )
         for choice, (source, fields) in enumerate(BACKFILL_AREAS.items())
     )
-    in_areas = listings.dropna(subset="id").withColumn("area", F.expr(f"explode(array({areas}))"))
-    centres = checkpoint(area_centres(in_areas.where(has_position() & F.isnotnull("area"))))
+    in_areas = listings.dropna(subset="id").select("id", *COORDINATES, F.inline(F.array(*choices)))
+    centres = area_centres(in_areas.where(has_position() & F.isnotnull("area")))
 
-    offer = "struct(area.choice, centre_latitude, centre_longitude, area.source)"
+    offer = "struct(choice, centre_latitude, centre_longitude, source)"
     filled = (
-        salted_join(in_areas.where(~has_position()).select("id", "area"), centres, ["area"], "left")
+        salted_join(in_areas.where(~has_position()), centres, ["area"], "left")
         .groupBy("id")
         .agg(F.expr(f"min(if(centre_latitude IS NULL, null, {offer})) AS best"))
         .selectExpr(
@@ -101,3 +99,8 @@ def backfill_coordinates(listings: DataFrame) -> DataFrame:
     )
     own = located(listings).selectExpr("id", "latitude", "longitude", "'own' AS source")
     return own.union(filled)
+
+
+def _area_key(fields: Sequence[str]) -> Column:
+    """A digest of the fields' names and values, which sorts far faster than the names do."""
+    return F.expr(f"unhex(sha2(to_json(struct({', '.join(fields)})), 224))")

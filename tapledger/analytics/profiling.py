@@ -111,17 +111,19 @@ def late_arrivals(raw: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """
     records = raw.selectExpr("record_no", "batch_no", "trim(id) AS id", "fetched_at", "landed_at")
     # Records that landed together are ordered by fetch time, so none of them makes another stale.
-    arrival_order = ["landed_at", "fetched_at", "record_no"]
-    by_arrival = OrderedGroups(records, ["id"], arrival_order, time_slot("landed_at", MINUTE))
-    delay = F.expr("unix_micros(landed_at) - unix_micros(fetched_at)")
+    order = ["landed_at", "fetched_at", "batch_no"]
+    arrivals = records.groupBy("id", *order).agg(F.count_distinct("record_no").alias("count"))
+    by_arrival = OrderedGroups(records, ["id"], order, time_slot("landed_at", MINUTE))
+    delay = "unix_micros(landed_at) - unix_micros(fetched_at)"
+    is_stale = "id IS NOT NULL AND newest_fetch > fetched_at"
     return (
-        by_arrival.annotate(records.distinct(), newest_fetch=max_before("fetched_at"))
+        by_arrival.annotate(arrivals, newest_fetch=max_before("fetched_at"))
         .groupBy("batch_no")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(delay > late_after_hours * HOUR).alias("late_records"),
-            F.expr("count_if(id IS NOT NULL AND newest_fetch > fetched_at) AS stale_records"),
-            floor_div(F.max(delay), SECOND).alias("max_delay_seconds"),
+            F.sum("count").alias("records"),
+            F.expr(f"sum(if({delay} > {late_after_hours * HOUR}, count, 0)) AS late_records"),
+            F.expr(f"sum(if({is_stale}, count, 0)) AS stale_records"),
+            floor_div(F.expr(f"max({delay})"), SECOND).alias("max_delay_seconds"),
         )
     )
 

@@ -2,6 +2,9 @@
 
 Distinct counts use theta sketches. These keep the smallest hashes, so they are exact for small
 groups and, unlike HyperLogLog's running estimate, do not depend on the order of the rows.
+
+Every map task sends a sketch per group, which for a very large table is itself too much for one
+reducer. So sketches are first merged in a fixed number of *lanes*, and then across those.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from tapledger.operators.reports import GROUP_COLUMNS, by_report
 
 # 2 ** 14 hashes: at most 128 kB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
+_LANES = 512
 
 FLOODING_FIELDS = ("id", "city", "phone", "website_url")
 
@@ -26,17 +30,14 @@ FLOODING_FIELDS = ("id", "city", "phone", "website_url")
 def ids_per_group(raw: DataFrame) -> DataFrame:
     """Estimated distinct ids that were ever seen with each type and with each country."""
     records = trim_strings(raw.select("id", *GROUP_COLUMNS)).dropna(subset="id")
-    return (
-        by_report(records, "id")
-        .groupBy("report", "group_key")
-        .agg(F.theta_sketch_estimate(_id_sketch()).alias("approx_ids"))
-    )
+    sketches = _id_sketches(by_report(records, "id"), "report", "group_key")
+    return sketches.withColumn("approx_ids", F.theta_sketch_estimate("sketch")).drop("sketch")
 
 
 def daily_id_sketches(raw: DataFrame) -> DataFrame:
     """One ``sketch`` of the ids fetched on each UTC ``day``, to be stored and merged later."""
     records = trim_strings(raw.select("id", "fetched_at")).dropna(subset="id")
-    return records.groupBy(utc_day("fetched_at").alias("day")).agg(_id_sketch().alias("sketch"))
+    return _id_sketches(records.withColumn("day", utc_day("fetched_at")), "day")
 
 
 def rolling_ids(daily_sketches: DataFrame, days: int = 14) -> DataFrame:
@@ -46,7 +47,7 @@ def rolling_ids(daily_sketches: DataFrame, days: int = 14) -> DataFrame:
     days. The two overlap, which a union does not mind.
     """
     period_end = F.expr(f"day + ({days - 1} - pmod(unix_date(day), {days}))").alias("day")
-    periods = daily_sketches.groupBy(period_end).agg(_union(F.col("sketch")).alias("sketch"))
+    periods = daily_sketches.groupBy(period_end).agg(_union("sketch").alias("sketch"))
     parts = (
         daily_sketches.selectExpr("day", "sketch", f"day + {days - 1} AS recent_until")
         .unionByName(periods, allowMissingColumns=True)
@@ -59,12 +60,14 @@ def rolling_ids(daily_sketches: DataFrame, days: int = 14) -> DataFrame:
         .groupBy("day")
         .agg(
             F.theta_sketch_estimate(_union(recent)).alias(f"approx_ids_{days}d"),
-            F.theta_sketch_estimate(_union(F.col("sketch"))).alias("approx_ids_to_date"),
+            F.theta_sketch_estimate(_union("sketch")).alias("approx_ids_to_date"),
         )
     )
 
 
-def latency_percentiles(request_log: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+def latency_percentiles(
+    request_log: DataFrame, percents: Sequence[int] = (50, 95, 99)
+) -> DataFrame:
     """Per HTTP status, response time percentiles whose rank is off by 0.01% at most."""
     requests = distinct_requests(request_log.dropna(subset="elapsed_ms"), "status", "elapsed_ms")
     estimates = F.percentile_approx("elapsed_ms", [percent / 100 for percent in percents], 10_000)
@@ -83,12 +86,20 @@ def frequent_values(
     counters is off by at most 3.5 / m of the rows; m is chosen to make that a tenth of ``share``.
     """
     counters, most_values = math.ceil(35 / share), math.ceil(2 / share)
-    tops = [
-        F.expr(f"approx_top_k(coalesce(trim({field}), ''), {most_values}, {counters}) AS {field}")
-        for field in fields
-    ]
+    lanes = raw.groupBy(_lane()).agg(
+        F.count("*").alias("rows"),
+        *(
+            F.expr(f"approx_top_k_accumulate(coalesce(trim({field}), ''), {counters}) AS {field}")
+            for field in fields
+        ),
+    )
+    merged = lanes.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("all_rows"),
+        *(F.expr(f"approx_top_k_combine({field}, {counters}) AS {field}") for field in fields),
+    )
+    tops = (f"approx_top_k_estimate({field}, {most_values}) AS {field}" for field in fields)
     return (
-        raw.agg(F.count("*").alias("all_rows"), *tops)
+        merged.selectExpr("all_rows", *tops)
         .unpivot("all_rows", list(fields), "field", "top")
         .selectExpr("all_rows", "field", "inline(top) AS (field_value, approx_rows)")
         .where(f"field_value != '' AND approx_rows >= all_rows * {0.75 * share}")
@@ -96,10 +107,16 @@ def frequent_values(
     )
 
 
-def _id_sketch() -> Column:
+def _id_sketches(rows: DataFrame, *keys: str) -> DataFrame:
     # Hashed first because the sketch would skip the empty string, which is an id too.
-    return F.theta_sketch_agg(F.xxhash64("id"), _SKETCH_BITS)
+    sketch = F.theta_sketch_agg(F.xxhash64("id"), _SKETCH_BITS)
+    lanes = rows.groupBy(*keys, _lane()).agg(sketch.alias("sketch"))
+    return lanes.groupBy(*keys).agg(_union("sketch").alias("sketch"))
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _LANES).alias("lane")
 
 
-def _union(sketch: Column) -> Column:
+def _union(sketch: Column | str) -> Column:
     return F.theta_union_agg(sketch, _SKETCH_BITS)

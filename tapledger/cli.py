@@ -55,7 +55,7 @@ def parse_arguments(argv: Sequence[str] | None, environ: Mapping[str, str]) -> a
     parser = argparse.ArgumentParser(
         prog="tapledger",
         description=f"actions:\n{actions}",
-        epilog=f"Each option can also be set in the environment, such as {_ENVIRONMENT_PREFIX}ROOT.",
+        epilog=f"Options can also be environment variables, such as {_ENVIRONMENT_PREFIX}ROOT.",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("action", choices=_ACTIONS)

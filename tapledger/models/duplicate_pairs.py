@@ -65,7 +65,7 @@ def score_labelled_pairs(
 
 
 def score_new_pairs(pairs: DataFrame, listings: DataFrame, model_path: str) -> DataFrame:
-    """Add ``score`` and ``predicted`` to pairs of ``left_id`` and ``right_id`` by a stored model."""
+    """Add a stored model's ``score`` and ``predicted`` to pairs of ``left_id``, ``right_id``."""
     scored = _score(LogisticRegressionModel.load(model_path), pair_features(pairs, listings))
     return scored.select(*pairs.columns, "score", "predicted")
 

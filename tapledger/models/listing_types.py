@@ -53,11 +53,10 @@ def predict_types(listings: DataFrame, folds: int = 3) -> HeldOut:
 
 def _terms() -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\pL\pM&]+"), 0)
-    missing = {
-        f"(no {field})": ~is_filled(F.trim(field)) for field in ("address_1", "phone", "website_url")
-    }
-    details = names_where({_EVERY_LISTING: F.lit(True), "(no position)": ~has_position(), **missing})
-    return F.array_union(words, details)
+    details = {_EVERY_LISTING: F.lit(True), "(no position)": ~has_position()}
+    for field in ("address_1", "phone", "website_url"):
+        details[f"(no {field})"] = ~is_filled(F.trim(field))
+    return F.array_union(words, names_where(details))
 
 
 def _fold(rows: DataFrame, folds: int) -> Column:

@@ -35,7 +35,7 @@ def density_clusters(points: DataFrame, radius_km: float, min_others: int) -> Da
     smallest cluster id among those; the rest is ``noise``.
     """
     grid = _Grid(radius_km)
-    placed = points.select("id", F.struct(*(c.alias(a) for a, c in cartesian().items())).alias("at"))
+    placed = points.withColumns(cartesian()).select("id", F.struct(*AXES).alias("at"))
     placed = placed.withColumn("cell", grid.cell("at"))
     cells = placed.groupBy("cell").agg(F.expr(f"count(*) > {min_others} AS dense"))
     sites = checkpoint(salted_join(placed, cells, ["cell"]))
@@ -154,7 +154,9 @@ def _boxes(sites: DataFrame, grid: _Grid, zoom: int) -> DataFrame:
     boxed = sites.select("cell", grid.box("at", zoom).alias("box"), "at")
     low, high = (", ".join(f"{bound}(at.{a}) AS {a}" for a in AXES) for bound in ("min", "max"))
     bounds = boxed.groupBy(*key).agg(
-        F.count("*").alias("size"), F.expr(f"struct({low}) AS low"), F.expr(f"struct({high}) AS high")
+        F.count("*").alias("size"),
+        F.expr(f"struct({low}) AS low"),
+        F.expr(f"struct({high}) AS high"),
     )
     chosen = top_per_group(boxed, key, [F.xxhash64("at")], _WITNESSES)
     return bounds.join(chosen.groupBy(*key).agg(F.collect_list("at").alias("witnesses")), key)

@@ -103,11 +103,9 @@ def _plan_cuts(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFram
     specimens = top_per_group(members, ["bucket"], ["lot"], _SPECIMENS).withColumn(
         "other", F.lag("rest").over(Window.partitionBy("bucket").orderBy("lot"))
     )
+    unequal = "zip_with(split(rest, ''), split(other, ''), (a, b) -> a != b)"
     differences = specimens.selectExpr(
-        "bucket",
-        "place",
-        "length(rest) AS size",
-        "posexplode(zip_with(split(rest, ''), split(other, ''), (a, b) -> a != b)) AS (at, differs)",
+        "bucket", "place", "length(rest) AS size", f"posexplode({unequal}) AS (at, differs)"
     ).where("differs")
 
     segments = max_edits + 1

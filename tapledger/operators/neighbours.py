@@ -73,7 +73,7 @@ def _with_radius(points: DataFrame, count: int, within_km: float) -> DataFrame:
 
 
 def _z_order(word: int) -> Column:
-    """Some bits of x, y and z, interleaved. Reading binary digits as octal spreads them by three."""
+    """Some bits of x, y and z, interleaved: binary digits read as octal lie three bits apart."""
     offset, mask = 2 ** (2 * _CURVE_WORD_BITS - 1), 2**_CURVE_WORD_BITS - 1
     bits = (f"shiftright(at.{a} + {offset}, {word * _CURVE_WORD_BITS}) & {mask}" for a in AXES)
     spread = (f"bigint(conv(bin({axis_bits}), 8, 10)) * {2**n}" for n, axis_bits in enumerate(bits))

@@ -20,7 +20,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, the smallest value that at least the given percent of the values do not exceed.
 
-    So 50 is the lower median. Null values are ignored and a group without values has no row.
+    So 50 is the lower median. The result also has the ``count`` of the group's values. Nulls are
+    ignored, and a group without values has no row.
 
     Args:
         histogram: One row per group and distinct ``value``, with its ``count``.
@@ -33,6 +34,7 @@ def exact_percentiles(
         present, _reached=running_sum("count"), _total=group_sum("count")
     )
     return ranked.groupBy(*keys).agg(
+        F.sum("count").alias("count"),
         *(
             F.expr(f"min(if(_reached * 100 >= _total * {percent}, {quoted(value)}, null)) {name}")
             for name, percent in percents.items()

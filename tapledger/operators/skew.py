@@ -7,6 +7,8 @@ commonest join in this library, meets neither condition, so heavy keys are salte
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,9 @@ DEFAULT_GROUP_ROWS = 100_000
 
 # Only this many keys are singled out, so any other key holds under 1/10,000 of the rows.
 _MOST_HEAVY_KEYS = 10_000
-_FEWEST_SALTS = 64
+# Several parts may hash to one task, so each is a fraction of what a task can take.
+_PARTS_PER_TASK = 16
+_MOST_SALTS = 65_536
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -30,18 +34,9 @@ def max_group_rows(spark: SparkSession) -> int:
 def find_heavy_keys(
     rows: DataFrame, keys: Sequence[str], threshold: int | None = None
 ) -> Column | None:
-    """A predicate on ``keys`` that holds for the keys with over ``threshold`` rows, if any.
-
-    It costs one job over the key columns. The answer only chooses how work is spread and never
-    changes a result, so keys are told apart by their hash.
-    """
-    threshold = max_group_rows(rows.sparkSession) if threshold is None else threshold
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    sizes = rows.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
-    heavy = sizes.where(f"count > {threshold}").orderBy(F.desc("count")).take(_MOST_HEAVY_KEYS)
-    if not heavy:
-        return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in heavy)})")
+    """A predicate on ``keys`` that holds for the keys with over ``threshold`` rows, if any."""
+    salts = _salts_per_key(rows, keys, threshold)
+    return None if salts is None else salts > 1
 
 
 def salted_join(
@@ -62,15 +57,31 @@ def salted_join(
         if rows.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString():
             raise ValueError(f"the key {key!r} must have the same type on both sides")
 
-    is_heavy = find_heavy_keys(rows, keys, threshold)
-    if is_heavy is None:
+    salts = _salts_per_key(rows, keys, threshold)
+    if salts is None:
         return rows.join(other, list(keys), how)
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str], threshold: int | None) -> Column | None:
+    """Into how many parts each key is split, or ``None`` if that would be 1 for all.
+
+    It costs one job over the key columns. The answer only chooses how work is spread and never
+    changes a result, so keys are told apart by their hash.
+    """
+    threshold = max_group_rows(rows.sparkSession) if threshold is None else threshold
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    sizes = rows.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
+    heavy = sizes.where(f"count > {threshold}").orderBy(F.desc("count")).take(_MOST_HEAVY_KEYS)
+    if not heavy:
+        return None
 
-    salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    own_salt = F.when(is_heavy, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", own_salt)
-        .join(other.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    # Powers of two keep the expression to a few set lookups, however many keys are heavy.
+    tiers = defaultdict(list)
+    for hashed, size in heavy:
+        salts = 2 ** math.ceil(math.log2(_PARTS_PER_TASK * size / max(threshold, 1)))
+        tiers[min(salts, _MOST_SALTS)].append(f"{hashed}L")
+    cases = (f"WHEN {key_hash} IN ({', '.join(tier)}) THEN {n}" for n, tier in tiers.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")

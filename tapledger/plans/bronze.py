@@ -26,8 +26,8 @@ _log = logging.getLogger(__name__)
 
 _FEEDS_SCHEMA = "feed_id bigint, status int, total bigint, planned_pages bigint, error string"
 _REQUESTS_SCHEMA = (
-    "feed_id bigint, page int, status int, error string, line_hash string, "
-    "pass_no int, succeeded boolean"
+    "feed_id bigint, page int, status int, error string, worker int, requested_at timestamp, "
+    "elapsed_ms int, line_hash string, pass_no int, succeeded boolean"
 )
 
 
@@ -80,6 +80,12 @@ class Extraction:
         """Every page request of every pass."""
         return self.spark.read.schema(_REQUESTS_SCHEMA).parquet(self.requests_path)
 
+    def as_runs(self) -> tuple[DataFrame, DataFrame]:
+        """Runs and request log for the audits in ``analytics.fetching``; each feed is a run."""
+        log = self.requests().withColumn("request_id", F.xxhash64(*PAGE_KEY, "pass_no"))
+        renaming = {"feed_id": "run_id"}
+        return self.feeds().withColumnsRenamed(renaming), log.withColumnsRenamed(renaming)
+
     def page_outcomes(self) -> DataFrame:
         """Each page's last request. Its ``pass_no`` is also how often the page was requested."""
         return latest_per_key(self.requests(), PAGE_KEY, ["pass_no"])

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapledger.operators.reports import GROUP_COLUMNS, REPORT_KEYS, count_by, stack_reports
+from tapledger.operators.reports import REPORT_KEYS, by_report, count_by, stack_reports
 from tapledger.session import checkpoint
 from tapledger.settings import Settings
 
@@ -17,8 +16,7 @@ def run_gold(
 ) -> None:
     """Replace every report with fresh counts of the silver table.
 
-    Silver is scanned once, and only its group columns; all reports are summed from those counts,
-    so they describe the same state of the table.
+    Silver is scanned once, and only its group columns, so all reports describe the same state.
 
     Args:
         on_published: Called with each report's name once it is stored.
@@ -26,9 +24,17 @@ def run_gold(
     Raises:
         MissingTableError: Silver has not been published. No report is written.
     """
-    counts = checkpoint(count_by(settings.silver().read(spark), *GROUP_COLUMNS))
+    counts = count_by(by_report(settings.silver().read(spark)), "report", "group_key")
+    publish_reports(checkpoint(counts), settings, on_published)
+
+
+def publish_reports(
+    counts: DataFrame, settings: Settings, on_published: Callable[[str], None] | None = None
+) -> None:
+    """Publish rows of ``report``, ``group_key`` and ``count`` as one table per report."""
     for report, key in REPORT_KEYS.items():
-        settings.gold(report).publish(counts.groupBy(key).agg(F.sum("count").alias("count")))
+        rows = counts.where(f"report = '{report}'").selectExpr(f"group_key AS {key}", "count")
+        settings.gold(report).publish(rows)
         if on_published:
             on_published(report)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapledger.errors import TapledgerError
@@ -58,30 +58,19 @@ class LiveCounts:
         pending = sorted(batches.difference(applied))
         if pending and applied and pending[0] < applied[-1]:
             raise TapledgerError(f"batch {pending[0]} came after batch {applied[-1]} was applied")
-        for batch_no in pending:
-            records = raw.where(f"batch_no = {batch_no} AND id IS NOT NULL")
-            self.apply(batch_no, records, only_if_newer=False)
+        if pending:
+            moves = checkpoint(self._moves_by_batch(raw, pending))
+            for batch_no in pending:
+                self._store(batch_no, moves.where(f"batch_no = {batch_no}"))
         return pending
 
-    def apply(self, version: int, records: DataFrame, only_if_newer: bool = True) -> None:
-        """Count each id of ``records`` under its latest record. Redoing a version is harmless.
-
-        Args:
-            only_if_newer: Ignore a record that is older than the one its id counts under.
-        """
-        columns = [*GROUP_COLUMNS, *FETCH_ORDER]
-        latest = latest_per_key(trim_strings(records.select("id", *columns)), ["id"], FETCH_ORDER)
-        compared = self._members.with_stored(latest, columns, before=version)
-
-        deciding = FETCH_ORDER if only_if_newer else GROUP_COLUMNS
-        arriving, stored = F.struct(*deciding), F.struct(*(f"stored.{name}" for name in deciding))
-        replaces = F.isnull("stored") | (arriving > stored if only_if_newer else arriving != stored)
-        moves = checkpoint(compared.where(replaces).withColumnRenamed("stored", "before"))
-
-        self._members.merge(version, moves.drop("before"))
-        counts = self._counts.read(self._counts.newest(before=version)).drop(VERSION)
-        adjusted = counts.union(count_changes(moves)).groupBy(*_GROUP_KEY)
-        self._counts.write(version, adjusted.agg(F.sum("count").alias("count")).where("count > 0"))
+    def apply_newer(self, version: int, records: DataFrame) -> None:
+        """Count each id under its latest record so far. Redoing a version is harmless."""
+        latest = latest_per_key(trim_strings(records.select(*MEMBER_COLUMNS)), ["id"], FETCH_ORDER)
+        compared = self._members.with_stored(latest, MEMBER_COLUMNS[1:], before=version)
+        stored_order = F.struct(*(f"stored.{column}" for column in FETCH_ORDER))
+        newer = compared.where(F.isnull("stored") | (F.struct(*FETCH_ORDER) > stored_order))
+        self._store(version, checkpoint(newer.withColumnRenamed("stored", "before")))
 
     def reports(self) -> DataFrame:
         """The current reports as ``report``, ``group_key`` and ``count``."""
@@ -106,3 +95,22 @@ class LiveCounts:
             .groupBy(F.expr("int(version) AS batch_no"), *_GROUP_KEY)
             .agg(F.sum("count").alias("count"), F.sum("change").alias("change"))
         )
+
+    def _moves_by_batch(self, raw: DataFrame, batches: list[int]) -> DataFrame:
+        """The moves of all ``batches`` from one scan. An id has at most one row in each."""
+        records = raw.where(F.col("batch_no").isin(batches) & F.isnotnull("id"))
+        records = trim_strings(records.select("batch_no", *MEMBER_COLUMNS))
+        # Stored members have no batch number, which sorts them first.
+        states = latest_per_key(records, ["id", "batch_no"], FETCH_ORDER).unionByName(
+            self._members.read(before=batches[0]), allowMissingColumns=True
+        )
+        groups = F.struct(*GROUP_COLUMNS)
+        before = F.lag(groups).over(Window.partitionBy("id").orderBy("batch_no"))
+        is_move = F.isnotnull("batch_no") & ~groups.eqNullSafe(F.col("before"))
+        return states.withColumn("before", before).where(is_move)
+
+    def _store(self, version: int, moves: DataFrame) -> None:
+        self._members.merge(version, moves.select(*MEMBER_COLUMNS))
+        counts = self._counts.read(self._counts.newest(before=version)).drop(VERSION)
+        adjusted = counts.union(count_changes(moves)).groupBy(*_GROUP_KEY)
+        self._counts.write(version, adjusted.agg(F.sum("count").alias("count")).where("count > 0"))

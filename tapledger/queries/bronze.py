@@ -10,7 +10,13 @@ from tapledger.queries import sql_parts as sql
 from tapledger.queries.sandbox import sandbox
 from tapledger.sources import landing
 from tapledger.sources.datasets import load
-from tapledger.sources.service import RecordedService, plan_pages, read_feeds, read_pages
+from tapledger.sources.service import (
+    REQUEST_DETAILS,
+    RecordedService,
+    plan_pages,
+    read_feeds,
+    read_pages,
+)
 
 PAGE_RESULTS_SQL = f"""
 WITH {sql.SERVICE}
@@ -21,7 +27,8 @@ SELECT feed_id, page, status, succeeded, body, error FROM results
 def paged_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service as a table: one row per planned page, failures and their errors included."""
     settings, service = sandbox(spark), RecordedService.from_folder(spark, data_dir)
-    return read_pages(service, plan_pages(read_feeds(service, settings)), settings)
+    plan = plan_pages(read_feeds(service, settings))
+    return read_pages(service, plan, settings).drop(*REQUEST_DETAILS)
 
 
 FETCHED_LINES_SQL = f"WITH {sql.SERVICE} SELECT line FROM results WHERE succeeded"

@@ -50,8 +50,8 @@ def type_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_CITIES_SQL = """
 SELECT country,
-       row_number() OVER (
-           PARTITION BY country ORDER BY count DESC, city, state_province NULLS FIRST)::INT AS place,
+       row_number() OVER (PARTITION BY country
+                          ORDER BY count DESC, city, state_province NULLS FIRST)::INT AS place,
        state_province, city, count, count / sum(count) OVER (PARTITION BY country) AS share
 FROM (SELECT country, state_province, city, count(*) AS count
       FROM listings WHERE country <> '' AND city <> '' GROUP BY ALL)
@@ -67,7 +67,8 @@ def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 STANDARD_COUNTRIES_SQL = """
 SELECT n.country IS NOT NULL AS matched, coalesce(n.country, folded) AS country,
        count(*) AS count, count(DISTINCT stored) AS spellings
-FROM (SELECT country AS stored, nullif(lower(trim(country, ' ' || chr(9) || chr(160))), '') AS folded
+FROM (SELECT country AS stored,
+             nullif(lower(trim(country, ' ' || chr(9) || chr(160))), '') AS folded
       FROM listings)
 LEFT JOIN country_names n ON n.spelling = folded
 GROUP BY 1, 2

@@ -32,7 +32,7 @@ UNION ALL SELECT *, 'updated' FROM (FROM latest EXCEPT FROM old) SEMI JOIN old U
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published listings after all raw records were merged in twice, and what each underwent."""
+    """The listings after all raw records were merged in twice, and what each underwent."""
     listings = load(spark, data_dir, "listings")
     silver = MergedSilver(spark, sandbox(spark).silver("merged").location)
     silver.start_from(listings)
@@ -172,7 +172,8 @@ states AS (
     JOIN facts ON id IS NOT NULL
         AND (since IS NULL OR since < batch_no OR (since = batch_no AND sign = 1))
     QUALIFY row_number() OVER (
-        PARTITION BY batch_no, sign, id ORDER BY since DESC NULLS LAST, {sql.NEWEST_FETCH_FIRST}) = 1
+        PARTITION BY batch_no, sign, id
+        ORDER BY since DESC NULLS LAST, {sql.NEWEST_FETCH_FIRST}) = 1
 )
 SELECT batch_no, report, group_key, count(*) FILTER (sign = 1) AS count,
        sum(sign)::BIGINT AS change

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.queries import sql_parts as sql
 from tapledger.session import new_scratch_folder
@@ -53,13 +52,13 @@ latest AS (
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both reports, kept current as records arrive."""
     job = GoldCounts(spark, new_scratch_folder(spark, "gold"))
-    return replay(job, _arriving(spark, data_dir, "raw_listings"))
+    return replay(job, _arriving(spark, data_dir, "raw_listings", job.columns))
 
 
 def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement for each arriving id that the published table lacks."""
     job = NewListings(spark, new_scratch_folder(spark, "new"), load(spark, data_dir, "listings"))
-    return replay(job, _arriving(spark, data_dir, "raw_listings"))
+    return replay(job, _arriving(spark, data_dir, "raw_listings", job.columns))
 
 
 CONTRADICTIONS_SQL = f"WITH {sql.CLEANED}" + "UNION ALL".join(
@@ -75,7 +74,7 @@ def stream_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for arriving records that contradict a published name, type, address or country."""
     listings = load(spark, data_dir, "listings")
     job = ChangeAlerts(spark, new_scratch_folder(spark, "alerts"), listings)
-    return replay(job, _arriving(spark, data_dir, "raw_listings"))
+    return replay(job, _arriving(spark, data_dir, "raw_listings", job.columns))
 
 
 SLIDING_FAILURE_RATES_SQL = f"""
@@ -91,15 +90,14 @@ GROUP BY window_start
 def stream_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate of requests in five-minute windows that start every minute."""
     job = RequestWindows(spark, new_scratch_folder(spark, "windows"))
-    return replay(job, _arriving(spark, data_dir, "request_log"))
+    return replay(job, _arriving(spark, data_dir, "request_log", job.columns))
 
 
 FAILURE_BURSTS_SQL = f"""
 WITH {sql.REQUESTS},
 paused AS (
-    SELECT *, epoch_us(requested_at)
-              - lag(epoch_us(requested_at)) OVER (PARTITION BY run_id ORDER BY requested_at) AS pause
-    FROM requests WHERE NOT ok
+    SELECT *, epoch_us(requested_at) - lag(epoch_us(requested_at)) OVER in_turn AS pause
+    FROM requests WHERE NOT ok WINDOW in_turn AS (PARTITION BY run_id ORDER BY requested_at)
 ),
 numbered AS (
     SELECT *, count(*) FILTER (pause > 5000000) OVER (PARTITION BY run_id ORDER BY requested_at)
@@ -115,11 +113,13 @@ FROM numbered GROUP BY run_id, burst_no HAVING failures >= 3
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: three or more failures of one run, each within five seconds of the last."""
     job = FailureBursts(spark, new_scratch_folder(spark, "bursts"))
-    return replay(job, _arriving(spark, data_dir, "request_log"))
+    return replay(job, _arriving(spark, data_dir, "request_log", job.columns))
 
 
 RUN_PROGRESS_SQL = """
-WITH plans AS (SELECT run_id, (total + 199) // 200 AS planned_pages FROM fetch_runs WHERE total > 0),
+WITH plans AS (
+    SELECT run_id, (total + 199) // 200 AS planned_pages FROM fetch_runs WHERE total > 0
+),
 pages AS (
     SELECT run_id, page, min(requested_at) AS fetched_at
     FROM request_log WHERE status = 200 GROUP BY ALL
@@ -139,5 +139,7 @@ def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _arriving(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, Column]:
-    return load(spark, data_dir, table), F.expr(_ARRIVAL[table])
+def _arriving(
+    spark: SparkSession, data_dir: str, table: str, columns: tuple[str, ...] = ("*",)
+) -> DataFrame:
+    return load(spark, data_dir, table).selectExpr(*columns, f"{_ARRIVAL[table]} AS arrival")

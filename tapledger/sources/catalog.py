@@ -22,6 +22,12 @@ VERSION_PROPERTY = "tapledger.version"
 # Spark's own file formats. Any other format is written through its DataSource V2 catalog.
 _FILE_FORMATS = ("parquet", "orc")
 
+_PARTITIONED_WRITE = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Small partitions cost by the file, not by the byte, so they should not all share one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -122,7 +128,7 @@ class Table:
         if self.table_format not in _FILE_FORMATS:
             rows.writeTo(self.qualified_name).overwritePartitions()
         elif partition_by:
-            with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            with session_conf(spark, _PARTITIONED_WRITE):
                 rows.write.insertInto(self.qualified_name, overwrite=True)
         else:
             rows.write.insertInto(self.qualified_name, overwrite=True)

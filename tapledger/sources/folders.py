@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def size_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, resolved = _resolve(spark, folder)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     file_system, resolved = _resolve(spark, folder)

@@ -7,17 +7,20 @@ Files that lie directly in the folder are read too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapledger.functions.json_pages import STRICT_JSON
 from tapledger.schema import RAW_SCHEMA
+from tapledger.session import checkpoint
 from tapledger.sources import folders
 
 SCAN_ORDER = ("delivery", "file_no", "split_start", "scan_no")
 
 _DELIVERY_PREFIX = "delivery-"
+_PARENT_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+_DELIVERY = f"if(startswith({_PARENT_FOLDER}, '{_DELIVERY_PREFIX}'), {_PARENT_FOLDER}, null)"
 
 
 def as_line(body: Column | str) -> Column:
@@ -52,6 +55,35 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, recursiveFileLookup=True).toDF("line")
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed ``line`` with ``file_name``, ``line_no`` and ``landed_at``, for the audits."""
+    return number_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True)))
+
+
+def stream_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """The lines of files as they land, about ``max_bytes`` at a time, not yet numbered."""
+    reader = spark.readStream
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return _with_origin(reader.text(folder, recursiveFileLookup=True))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1, to a batch of :func:`stream_lines` that is still in file order.
+
+    Large files are read in splits. Lines are numbered within each split, and then moved up by
+    the lines of the file's earlier splits, so no file has to pass through one task.
+    """
+    split = ["file_name", "split_start"]
+    scanned = checkpoint(lines.withColumn("scan_no", F.monotonically_increasing_id()))
+    splits = scanned.groupBy(*split).agg(F.count("*").alias("size"), F.max("scan_no").alias("last"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    return scanned.join(shifts, split).selectExpr(
+        "file_name", "int(scan_no + shift) AS line_no", "landed_at", "line"
+    )
+
+
 def scan_records(spark: SparkSession, folder: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """Every landed record under a fixed schema. Nothing is inferred and nothing is rejected.
 
@@ -65,15 +97,23 @@ def scan_records(spark: SparkSession, folder: str, schema: StructType = RAW_SCHE
 def scan_records_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`scan_records` plus the columns :data:`SCAN_ORDER`, which grow in landing order.
 
-    Files outside any delivery count as older than all deliveries.
+    Files outside any delivery come before all deliveries, in the order in which they were stored.
     """
-    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    in_delivery = f"startswith({parent}, '{_DELIVERY_PREFIX}')"
     part_number = "substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1)"
     return scan_records(spark, folder).selectExpr(
         "*",
-        f"if({in_delivery}, {parent}, null) AS delivery",
-        f"if({in_delivery}, try_cast({part_number} AS int), null) AS file_no",
+        f"{_DELIVERY} AS delivery",
+        f"""if({_DELIVERY} IS NULL, unix_micros(_metadata.file_modification_time),
+               try_cast({part_number} AS bigint)) AS file_no""",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS scan_no",
     )
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        f"concat_ws('/', {_DELIVERY}, _metadata.file_name) AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_modification_time AS landed_at",
+        "value AS line",
+    )

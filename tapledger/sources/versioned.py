@@ -7,18 +7,21 @@ previous state readable, and a repeated step rewrites its own folder and nothing
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.operators.ranking import top_per_group
+from tapledger.session import checkpoint
 from tapledger.sources import folders
 
 VERSION = "table_version"
 DELETED = "row_deleted"
 
+_MOST_BROADCAST_KEYS = 2_000_000
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -47,6 +50,9 @@ class VersionedFolder:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*paths)
 
+    def size_bytes(self, version: int | None) -> int:
+        return 0 if version is None else folders.size_bytes(self.spark, self.version_path(version))
+
     def version_path(self, version: int) -> str:
         return folders.join_path(self.path, f"{VERSION}={version}")
 
@@ -67,10 +73,17 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_changes: int = 8,
+        large_bytes: int = 2**30,
     ) -> None:
         self._keys = list(keys)
         self._max_changes = max_changes
+        self._large_bytes = large_bytes
         self._snapshots = VersionedFolder(spark, folders.join_path(path, "snapshots"), schema)
         self._changes = VersionedFolder(
             spark, folders.join_path(path, "changes"), f"{schema}, {DELETED} boolean"
@@ -78,10 +91,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those just before the merge with version ``before``."""
-        base, pending = self._layers(before)
-        snapshot = self._snapshots.read(base)
-        rows = self._overlay(snapshot, self._changes.read(*pending)) if pending else snapshot
-        return rows.drop(VERSION)
+        return self._read(before, narrow=lambda layer: layer)
 
     def newest_version(self) -> int | None:
         base, pending = self._layers(None)
@@ -106,10 +116,19 @@ class KeyedTable:
             self._snapshots.write(version, merged.drop(VERSION))
 
     def with_stored(self, rows: DataFrame, columns: Sequence[str], before: int) -> DataFrame:
-        """``rows`` plus the struct ``stored``: their key's ``columns``, or null for a new key."""
-        stored = self.read(before).select(*self._keys, F.struct(*columns).alias("stored"))
-        joined = rows.alias("a").join(stored.alias("b"), self._same_key(), "left")
-        return joined.select("a.*", "stored")
+        """``rows`` plus the struct ``stored``: their key's ``columns``, or null for a new key.
+
+        If the table is over ``large_bytes`` and the rows turn out to be few, their keys are
+        broadcast to filter the table while it is scanned, so that it is not shuffled.
+        """
+        stored = self.read(before)
+        if self._snapshots.size_bytes(self._snapshots.newest(before)) > self._large_bytes:
+            rows = checkpoint(rows)
+            if rows.count() <= _MOST_BROADCAST_KEYS:
+                wanted = F.broadcast(rows.select(*self._keys))
+                stored = self._read(before, lambda layer: self._join(layer, wanted, "left_semi"))
+        stored = stored.select(*self._keys, F.struct(*columns).alias("stored"))
+        return self._join(rows, stored, "left").select("a.*", "stored")
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither a read nor a redo of the newest merge needs; safe to expire."""
@@ -123,11 +142,18 @@ class KeyedTable:
         base = self._snapshots.newest(before)
         return base, self._changes.versions(after=base, before=before)
 
+    def _read(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        base, pending = self._layers(before)
+        rows = narrow(self._snapshots.read(base))
+        if pending:
+            rows = self._overlay(rows, narrow(self._changes.read(*pending)))
+        return rows.drop(VERSION)
+
     def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        changed_keys = changes.select(*self._keys)
-        kept = snapshot.alias("a").join(changed_keys.alias("b"), self._same_key(), "left_anti")
+        kept = self._join(snapshot, changes.select(*self._keys), "left_anti")
         newest = top_per_group(changes, self._keys, [F.desc(VERSION)], 1, "_place")
-        return kept.union(newest.where(f"NOT {DELETED}").select(*snapshot.columns))
+        return kept.union(newest.where(f"NOT {DELETED}").selectExpr(*snapshot.columns))
 
-    def _same_key(self) -> Column:
-        return F.expr(" AND ".join(f"a.{key} <=> b.{key}" for key in self._keys))
+    def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"a.{key} <=> b.{key}" for key in self._keys))
+        return left.alias("a").join(right.alias("b"), same_key, how)

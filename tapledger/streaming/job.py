@@ -27,18 +27,24 @@ _STATE_DEFAULTS = {
 class StreamingJob(ABC):
     """A job whose tables and progress lie together in ``folder`` and are only valid together."""
 
+    columns: tuple[str, ...] = ("*",)
     output_mode = "append"
+    is_stateful = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Go on from the stored progress.
 
         Args:
             interval: How often to look for new rows, such as ``"1 minute"``. Without one, the
                 job takes in what is there and stops.
+            state_partitions: How many state stores a stateful job has, for good, if this is its
+                first start. By default ``spark.sql.shuffle.partitions``.
         """
         writer = (
             self.transform(*streams)
@@ -48,13 +54,15 @@ class StreamingJob(ABC):
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         state = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.is_stateful and state_partitions:
+            state["spark.sql.shuffle.partitions"] = str(state_partitions)
         with session_conf(self.spark, state):
             return writer.trigger(**trigger).start()
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job. By default it hands on its one input."""
+        """The streaming part of the job. By default, the ``columns`` of its one input."""
         (stream,) = streams
-        return stream
+        return stream.select(*self.columns)
 
     @abstractmethod
     def store(self, increment: DataFrame, batch_no: int) -> None:

@@ -13,6 +13,7 @@ from tapledger.plans.live_counts import MEMBER_COLUMNS, LiveCounts
 from tapledger.plans.upsert import MergedSilver
 from tapledger.schema import LANDING_ORDER
 from tapledger.sources.folders import join_path
+from tapledger.sources.landing import number_lines
 from tapledger.sources.versioned import VERSION, VersionedFolder
 from tapledger.streaming.job import StreamingJob
 
@@ -20,14 +21,18 @@ WATCHED_FIELDS = ("name", "brewery_type", "address_1", "country")
 
 
 class LandingToSilver(StreamingJob):
-    """Merge arriving lines, shaped like ``landed_lines``, into a silver table."""
+    """Merge arriving lines into a silver table.
+
+    It takes ``landing.stream_lines`` of a landing folder, or lines that are already numbered.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._silver = MergedSilver(spark, folder, LANDING_ORDER)
 
     def store(self, increment: DataFrame, batch_no: int) -> None:
-        self._silver.merge(batch_no, page_records(increment))
+        lines = increment if "line_no" in increment.columns else number_lines(increment)
+        self._silver.merge(batch_no, page_records(lines))
 
     def read(self) -> DataFrame:
         return self._silver.read()
@@ -36,15 +41,14 @@ class LandingToSilver(StreamingJob):
 class GoldCounts(StreamingJob):
     """Keep both reports current from raw records, moving a listing when it changes group."""
 
+    columns = MEMBER_COLUMNS
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._counts = LiveCounts(spark, folder)
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        return super().transform(*streams).select(*MEMBER_COLUMNS)
-
     def store(self, increment: DataFrame, batch_no: int) -> None:
-        self._counts.apply(batch_no, increment)
+        self._counts.apply_newer(batch_no, increment)
 
     def read(self) -> DataFrame:
         return self._counts.reports()
@@ -72,12 +76,12 @@ class _Notifications(StreamingJob):
 class NewListings(_Notifications):
     """Announce each id that the published listings lack, in the increment that first brings it."""
 
+    columns = ("id", "record_no", "name", "country")
     key = ("id",)
     schema = "id string, record_no bigint, name string, country string"
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        records = super().transform(*streams).select("id", "record_no", "name", "country")
-        return trim_strings(records).where("id != ''")
+        return trim_strings(super().transform(*streams)).where("id != ''")
 
     def store(self, increment: DataFrame, batch_no: int) -> None:
         arrivals = latest_per_key(increment, ["id"], ["record_no"])
@@ -87,12 +91,12 @@ class NewListings(_Notifications):
 class ChangeAlerts(_Notifications):
     """Alert once per record and watched field in which it contradicts its published listing."""
 
+    columns = ("record_no", "id", *WATCHED_FIELDS)
     key = ("record_no", "field")
     schema = "record_no bigint, field string, id string, published_value string, new_value string"
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        records = super().transform(*streams).select("record_no", "id", *WATCHED_FIELDS)
-        return trim_strings(records).dropna(subset="id")
+        return trim_strings(super().transform(*streams)).dropna(subset="id")
 
     def store(self, increment: DataFrame, batch_no: int) -> None:
         published = self.listings.select("id", F.struct(*WATCHED_FIELDS).alias("published"))

@@ -2,52 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.session import new_scratch_folder
 from tapledger.sources import folders
 from tapledger.streaming.job import StreamingJob
 
+_ROWS_PER_STATE_STORE = 50_000
 
-def replay(job: StreamingJob, *tables: tuple[DataFrame, Column], increments: int = 3) -> DataFrame:
+
+def replay(job: StreamingJob, *tables: DataFrame, increments: int = 3) -> DataFrame:
     """Deliver all rows of each table to a new job and return its result.
 
     The job stops after each increment and resumes from its stored progress for the next.
 
     Args:
-        tables: One pair per input of the job: the rows, and a number that grows in the order in
-            which they arrive. Its range is cut into ``increments`` equal parts.
+        tables: One per input of the job, with an extra numeric column ``arrival`` that grows in
+            the order in which the rows arrive. Its range is cut into ``increments`` equal parts.
     """
-    inboxes = [_Inbox(rows, arrival, increments) for rows, arrival in tables]
+    inboxes = [_Inbox(rows, increments) for rows in tables]
+    # Every state store costs a commit per increment, so there are no more than the rows call for.
+    stores = min(
+        sum(inbox.size for inbox in inboxes) // _ROWS_PER_STATE_STORE + 2,
+        int(job.spark.conf.get("spark.sql.shuffle.partitions")),
+    )
     for increment in range(1, increments + 1):
-        for inbox in inboxes:
-            inbox.deliver(increment)
-        job.start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
+        streams = [inbox.deliver(increment) for inbox in inboxes]
+        job.start(*streams, state_partitions=stores).awaitTermination()
     return job.read()
 
 
 class _Inbox:
     """A watched folder, and the increments that wait to be moved into it."""
 
-    def __init__(self, rows: DataFrame, arrival: Column, increments: int) -> None:
+    def __init__(self, rows: DataFrame, increments: int) -> None:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         root = new_scratch_folder(self._spark, "replay")
         self._waiting = folders.join_path(root, "waiting")
         self._watched = folders.join_path(root, "inbox")
 
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-        share = (arrival.cast("double") - (first or 0)) / float((last or 0) - (first or 0) + 1)
+        self.size, first, last = rows.selectExpr("count(*)", "min(arrival)", "max(arrival)").first()
+        first, span = (first, last - first + 1) if self.size else (0, 1)
+        share = (F.col("arrival").cast("double") - float(first)) / float(span)
         increment = F.least(F.floor(share * increments) + 1, F.lit(increments))
-        rows.withColumn("increment", increment).write.parquet(self._waiting, partitionBy="increment")
+        parts = rows.withColumn("part", increment).drop("arrival")
+        parts.write.parquet(self._waiting, partitionBy="part")
         folders.make_folder(self._spark, self._watched)
 
-    def deliver(self, increment: int) -> None:
-        source = folders.join_path(self._waiting, f"increment={increment}")
+    def deliver(self, increment: int) -> DataFrame:
+        """Move an increment into the watched folder, and return the stream of that folder."""
+        source = folders.join_path(self._waiting, f"part={increment}")
         if folders.exists(self._spark, source):
             folders.move(self._spark, source, folders.join_path(self._watched, str(increment)))
-
-    def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema)
         return reader.parquet(self._watched, recursiveFileLookup=True)

@@ -29,7 +29,9 @@ def once_per_request(requests: DataFrame, lateness: str | None) -> DataFrame:
 class RequestWindows(StreamingJob):
     """Requests, failures and the slowest answer in sliding windows."""
 
+    columns = ("request_id", "requested_at", "status", "elapsed_ms")
     output_mode = "update"
+    is_stateful = True
 
     def __init__(
         self,
@@ -51,10 +53,8 @@ class RequestWindows(StreamingJob):
         )
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        log = super().transform(*streams)
-        requests = log.select("request_id", "requested_at", "status", "elapsed_ms")
         return (
-            once_per_request(requests, self._lateness)
+            once_per_request(super().transform(*streams), self._lateness)
             .groupBy(self._window)
             .agg(
                 F.count("*").alias("requests"),
@@ -64,8 +64,8 @@ class RequestWindows(StreamingJob):
         )
 
     def store(self, increment: DataFrame, batch_no: int) -> None:
-        derived = {"window_start": F.col("window.start"), "failure_rate": F.expr("failures / requests")}
-        self._windows.merge(batch_no, increment.withColumns(derived).drop("window"))
+        derived = ("window.start AS window_start", "failures / requests AS failure_rate")
+        self._windows.merge(batch_no, increment.selectExpr("*", *derived).drop("window"))
 
     def read(self) -> DataFrame:
         return self._windows.read()
@@ -79,6 +79,8 @@ class FailureBursts(StreamingJob):
     failures are merged into those of their runs.
     """
 
+    columns = ("request_id", "run_id", "requested_at", "status")
+    is_stateful = True
     _KEY = ("run_id", "first_at")
 
     def __init__(
@@ -102,9 +104,7 @@ class FailureBursts(StreamingJob):
         )
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        failed = super().transform(*streams).where(~is_ok())
-        requests = failed.select("request_id", "run_id", "requested_at", "status")
-        return once_per_request(requests, self._lateness)
+        return once_per_request(super().transform(*streams).where(~is_ok()), self._lateness)
 
     def store(self, increment: DataFrame, batch_no: int) -> None:
         # Failures within one slot as long as the gap are sure to share a burst.

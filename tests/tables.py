@@ -26,19 +26,21 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-_IDS = [None, "", "  ", "a", " a", "A", "a\t", "é", "\U0001f37a", "￮", *["hot"] * 14]
+_IDS = [None, "", "  ", "a", " a", "A", "a\t", "é", "\U0001f37a", "\uffee", *["hot"] * 14]
 _IDS += [f"id{n}" for n in range(20)]
+_ODD_COUNTRIES = [" Aland", "ALAND\u00a0", "A/B", "..", "Öst", "c" * 300]
+_PHONES = [f"(99) 12-34{n}" for n in range(30)]
 _VALUES = {
-    "name": [None, "", " ", "Kettle", " Kettle ", "KETTLE", "Kettle ", "Kettel", "x" * 1200],
+    "name": [None, "", " ", "Kettle", " Kettle ", "KETTLE", "Kettle\u00a0", "Kettel", "x" * 1200],
     "brewery_type": [None, "", "micro", "micro", " micro", "Micro", "nano", "closed\t"],
     "address_1": [None, "", " ", *(f"{n} Mill Road" for n in range(30)), "1 MILL ROAD"],
     "city": [None, "", "Ash", "Ash", "Ash", "ash", *(f"Town {n}" for n in range(3))],
     "state_province": [None, "", "North", "North", "North"],
     "postal_code": [None, "", "01234", "01234", "ab1 2-c", "é-"],
-    "country": [None, "", " ", *["Aland"] * 6, " Aland", "ALAND ", "A/B", "..", "Öst", "c" * 300],
-    "longitude": [None, "", " 1.5 ", "\t2\n", "n/a", "12,5", "1.25e+01", "-Infinity", "181", "-180"],
-    "latitude": [None, " ", "+.5", "NaN", "inf", "90", "90.01", "3°", "0", "5."],
-    "phone": [None, "", "000-000-000", "123456", "1" * 15 + "2", *(f"(99) 12-34{n}" for n in range(30))],
+    "country": [None, "", " ", *["Aland"] * 6, *_ODD_COUNTRIES],
+    "longitude": [None, "", " 1.5 ", "\t2\n", "n/a", "12,5", "1.25e+01", "-inf", "181", "-180"],
+    "latitude": [None, " ", "+.5", "NaN", "Infinity", "90", "90.01", "3°", "0", "5."],
+    "phone": [None, "", "000-000-000", "123456", "1" * 15 + "2", *_PHONES],
     "website_url": [
         None,
         " HTTPS://WWW.Shared.example:8/x",
@@ -219,7 +221,7 @@ def _raw_listings(draw: random.Random) -> list[dict]:
 
 
 def _listings(draw: random.Random) -> list[dict]:
-    ids = [None, "", "a", "A", "hot", "\U0001f37a", "￮", *(f"id{n}" for n in range(10, 200))]
+    ids = [None, "", "a", "A", "hot", "\U0001f37a", "\uffee", *(f"id{n}" for n in range(10, 200))]
     odd_points = [(0.0, 0.0), (None, 5.0), (float("nan"), 1.0), (91.0, 0.0), (20.0, 10.0)]
     listings = []
     for listing_id in ids:

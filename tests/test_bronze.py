@@ -39,7 +39,9 @@ def test_append_leaves_earlier_files_unchanged(spark, settings):
     assert landed(spark, settings) == ["first", "second"]
 
 
-@pytest.mark.parametrize("trouble", [{"bodies": ["a", None]}, {"bodies": ["a"], "feed_status": 503}])
+@pytest.mark.parametrize(
+    "trouble", [{"bodies": ["a", None]}, {"bodies": ["a"], "feed_status": 503}]
+)
 def test_any_failure_stops_a_strict_run_before_it_touches_the_landing(spark, settings, trouble):
     landing.land(columns_frame(spark, line=["earlier"]), settings.landing)
     before = files_in(settings.landing)

@@ -12,7 +12,7 @@ from tapledger.plans.silver import latest_listings
 from tests.comparison import assert_rows, rows_of
 from tests.tables import columns_frame, frame, raw_record
 
-_TEXT = st.none() | st.text(" \t aA1.e-", max_size=4)
+_TEXT = st.none() | st.text(" \t\u00a0aA1.e-", max_size=4)
 _RECORDS = st.lists(
     st.fixed_dictionaries(dict.fromkeys(["id", "brewery_type", "country", "latitude"], _TEXT)),
     min_size=30,
@@ -20,10 +20,10 @@ _RECORDS = st.lists(
 
 
 def test_trim_removes_only_outer_spaces(spark):
-    texts = [" a  b ", "\ta\n", " a", "   ", None]
+    texts = [" a  b ", "\ta\n", "\u00a0a", "   ", None]
     rows = columns_frame(spark, **{"odd.`name": texts, "number": range(5)})
     assert_rows(
-        trim_strings(rows), [("a  b", 0), ("\ta\n", 1), (" a", 2), ("", 3), (None, 4)]
+        trim_strings(rows), [("a  b", 0), ("\ta\n", 1), ("\u00a0a", 2), ("", 3), (None, 4)]
     )
 
 
@@ -58,7 +58,9 @@ def test_repeated_and_padded_records_become_one_cleaned_row(spark):
 
 
 def test_latest_row_is_taken_whole(spark):
-    rows = columns_frame(spark, key=["a", "a", None, None], time=[1, 2, 2, 1], v=["x", None, "y", "z"])
+    rows = columns_frame(
+        spark, key=["a", "a", None, None], time=[1, 2, 2, 1], value=["x", None, "y", "z"]
+    )
     assert_rows(latest_per_key(rows, ["key"], ["time"]), [("a", 2, None), (None, 2, "y")])
 
 

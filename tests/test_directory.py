@@ -12,9 +12,9 @@ from tests.tables import frame, read_rows
 
 _ADDRESSES = {
     ("12 Mill Rd", None): ("12", "MILL ROAD", None),
-    (" 12  MILL\tROAD ", "Ste. 4b"): ("12", "MILL ROAD", "SUITE 4B"),
+    (" 12\u00a0 MILL\tROAD ", "Ste. 4b"): ("12", "MILL ROAD", "SUITE 4B"),
     ("7 Bråe Qy", "Arch 59"): ("7", "BRAE QUAY", "ARCH 59"),
-    ("7 Bråe Quay", "Old Yard"): ("7", "BRAE QUAY", None),
+    ("7 Bra\u030ae Quay", "Old Yard"): ("7", "BRAE QUAY", None),
     ("3-5 St. Johns St., Apt #2", None): ("3-5", "ST JOHNS STREET", "APARTMENT 2"),
     ("Unit C, 221b N Main St SW", None): ("221B", "NORTH MAIN STREET SOUTHWEST", "UNIT C"),
     ("10 1/2 E St #3", None): ("10 1/2", "E STREET", "UNIT 3"),

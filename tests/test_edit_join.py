@@ -30,7 +30,8 @@ def joined(spark, rows, **options):
 def mistyped(draw, text, edits):
     for _ in range(edits):
         place = draw.randint(0, len(text))
-        text = text[:place] + draw.choice(["", "a", "b", "\U0001f37a"]) + text[place + draw.randint(0, 1) :]
+        typed = draw.choice(["", "a", "b", "\U0001f37a"])
+        text = text[:place] + typed + text[place + draw.randint(0, 1) :]
     return text or "a"
 
 

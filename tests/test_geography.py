@@ -23,7 +23,7 @@ def points_frame(spark, points):
 
 def named(places):
     order = random.Random(0).sample(range(len(places)), len(places))
-    return {f"p{n:04}": (float(lat), float(lon)) for n, (lat, lon) in zip(order, places, strict=True)}
+    return {f"p{n:04}": tuple(map(float, place)) for n, place in zip(order, places, strict=True)}
 
 
 def uneven_places():
@@ -41,7 +41,8 @@ def test_nearest_neighbours(spark, small_tasks, count, within_km):
     points = named(uneven_places())
     expected = []
     for key, place in points.items():
-        ranked = sorted((distance_km(place, points[other]), other) for other in points.keys() - {key})
+        others = points.keys() - {key}
+        ranked = sorted((distance_km(place, points[other]), other) for other in others)
         expected += [
             (key, rank, other, gap)
             for rank, (gap, other) in enumerate(ranked[:count], 1)
@@ -86,8 +87,8 @@ def test_density_clusters(spark, small_tasks):
 
 def unit_vectors(places):
     latitude, longitude = np.radians(places).T
-    parallel = np.cos(latitude)
-    return np.stack([parallel * np.cos(longitude), parallel * np.sin(longitude), np.sin(latitude)], 1)
+    x, y = np.cos(latitude) * [np.cos(longitude), np.sin(longitude)]
+    return np.stack([x, y, np.sin(latitude)], axis=1)
 
 
 def assert_compact(result, points, regions):

@@ -27,7 +27,8 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path)
         keys = draw.sample([None, "", "a", "b", "c", "d"], 4)
         deleted = [draw.random() < 0.3 for _ in keys]
         before = dict(expected)
-        table.merge(version, columns_frame(spark, key=keys, value=[version] * 4, **{DELETED: deleted}))
+        changes = columns_frame(spark, key=keys, value=[version] * 4, **{DELETED: deleted})
+        table.merge(version, changes)
         expected |= dict.fromkeys(keys, version)
         for key in (key for key, gone in zip(keys, deleted, strict=True) if gone):
             del expected[key]
@@ -42,11 +43,21 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path)
     ]
 
 
+@pytest.mark.parametrize("large_bytes", [0, 2**30], ids=["large table", "small table"])
+def test_rows_are_paired_with_what_is_stored_for_their_key(spark, tmp_path, large_bytes):
+    table = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"], 8, large_bytes)
+    table.merge(0, columns_frame(spark, key=[None, "a", "b", "c"], n=[0] * 4))
+    table.merge(1, columns_frame(spark, key=["a", "b"], n=[1, 1], **{DELETED: [False, True]}))
+    paired = table.with_stored(columns_frame(spark, key=[None, "a", "b", "d"]), ["n"], before=2)
+    assert_rows(paired.select("key", "stored.n"), [(None, 0), ("a", 1), ("b", None), ("d", None)])
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
     table.merge(0, spark.range(2).withColumn("value", F.lit("old")))
+    failing = spark.range(2).selectExpr("id", "string(raise_error('executor trouble')) AS value")
     with pytest.raises(Exception, match="executor trouble"):
-        table.merge(1, spark.range(2).selectExpr("id", "string(raise_error('executor trouble')) value"))
+        table.merge(1, failing)
     assert_rows(table.read(), [(0, "old"), (1, "old")])
     table.merge(1, spark.range(1).withColumn("value", F.lit("new")))
     assert_rows(table.read(), [(0, "new"), (1, "old")])
@@ -86,8 +97,9 @@ def test_batches_are_counted_once_and_emptied_groups_go(spark, tmp_path):
 
 
 def test_accepted_records_are_cleaned_and_rejected_ones_are_not(spark, settings):
-    good = raw_record(1, " a", name="n", brewery_type="t", country="c", longitude="1e1", latitude="2")
-    bad = raw_record(2, " b", name=" ", brewery_type="t", country="c", longitude="1d", latitude="2")
+    common = {"brewery_type": "micro", "country": "Aland", "latitude": "2"}
+    good = raw_record(1, " a", name="Mill", longitude="1e1", **common)
+    bad = raw_record(2, " b", name=" ", longitude="1d", **common)
     accepted, quarantine = settings.silver("accepted"), settings.silver("quarantine")
     validate_records(raw(spark, good, good, bad, bad), accepted, quarantine)
 

@@ -10,13 +10,14 @@ from tapledger.functions.json_pages import is_json
 from tapledger.operators.pages import page_records, parse_pages, text_fields
 from tapledger.operators.salvage import salvage_records
 from tapledger.queries.landed_files import damaged_page_salvage
+from tapledger.session import session_conf
 from tapledger.sources import landing
 from tapledger.sources.datasets import load
 from tests.comparison import assert_rows, rows_of
 from tests.plain_python import objects_in, raw_fields
 from tests.tables import columns_frame, read_rows
 
-_FRAGMENTS = ["[", "]", "{", "}", ",", ":", " ", '"', '"id"', "7", "null", '{"id":"a"}', "[{}]", "\\"]
+_FRAGMENTS = [*'[]{},: "\\', '"id"', "7", "null", '{"id":"a"}', "[{}]"]
 
 
 def classify(spark, lines):
@@ -43,7 +44,7 @@ def test_only_strict_json_is_sound(spark):
         '[{"other":"a\tb"},{"id":"c"}]',
         '[{"other":[1,}]',
         '[{"id":"a"},""]',
-        " ",
+        "\u00a0",
     ]
     assert_rows(classify(spark, lines), [(line, None, False, True) for line in lines])
 
@@ -76,8 +77,20 @@ def test_column_parser_and_file_scan_give_the_same_records(spark, awkward_dir, s
     assert rows_of(page_records(lines).drop("position")) == rows_of(scanned)
 
 
+def test_lines_are_numbered_across_file_splits(spark, tmp_path):
+    files = {"a.txt": [f"line {n}" if n % 7 else "" for n in range(200)], "b.txt": ["only"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        numbered = landing.read_numbered_lines(spark, str(tmp_path))
+    assert_rows(
+        numbered.drop("landed_at"),
+        [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)],
+    )
+
+
 def test_salvage_at_every_possible_cut(spark):
-    elements = ['{"id":"a","name":"]},{\\""}', "7", '{"id":"b","name":{"id":"inner"}}', '{"id":"c"}']
+    elements = ['{"id":"a","name":"]},{\\""}', "7", '{"id":"b","name":{"id":"in"}}', '{"id":"c"}']
     whole = " [ " + " , ".join(elements) + "]"
     cuts = range(len(whole) + 1)
     lines = columns_frame(spark, cut=cuts, line=[whole[:cut] for cut in cuts])

@@ -75,7 +75,7 @@ def test_percentiles_have_nearly_the_right_rank(spark, data_dir):
 def test_frequent_values_are_all_found(spark, data_dir):
     records = trimmed_records(data_dir)
     counts = Counter((f, r[f]) for r in records for f in sketches.FLOODING_FIELDS if r[f])
-    found = {(f, value): n for f, value, n in rows_of(queries.approx_frequent_values(spark, data_dir))}
+    found = {row[:2]: row[2] for row in rows_of(queries.approx_frequent_values(spark, data_dir))}
 
     assert {key for key, count in counts.items() if count >= 0.005 * len(records)} <= found.keys()
     for key, estimate in found.items():
@@ -84,5 +84,6 @@ def test_frequent_values_are_all_found(spark, data_dir):
 
 def test_frequent_values_stand_out_from_many_rare_ones(spark):
     value = "CASE WHEN id % 200 = 0 THEN 'stuck' WHEN id % 401 = 1 THEN 'rare' ELSE string(id) END"
-    found = sketches.frequent_values(spark.range(400_000).selectExpr(f"{value} AS phone"), ["phone"])
+    raw = spark.range(400_000).selectExpr(f"{value} AS phone")
+    found = sketches.frequent_values(raw, ["phone"])
     assert rows_of(found) == [("phone", "stuck", pytest.approx(2000, abs=200))]

@@ -1,6 +1,7 @@
 """The skew-safe operators give what their plain counterparts give, and do spread the work."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -27,8 +28,9 @@ def skewed(spark):
 
 
 def largest_task(rows):
-    sizes = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
-    return max(row[1] for row in sizes.groupBy("task").agg(F.count("*"), F.max("content")).collect())
+    """Rows in the fullest partition. Collecting all columns keeps the plan from being pruned."""
+    tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()]
+    return max(Counter(tasks).values())
 
 
 def test_only_keys_over_the_threshold_are_heavy(skewed):

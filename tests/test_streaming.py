@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapledger.queries import streams
+from tapledger.sources import landing
 from tapledger.sources.datasets import SCHEMAS, load
 from tapledger.streaming.listings import ChangeAlerts, GoldCounts, LandingToSilver, NewListings
 from tapledger.streaming.requests import FailureBursts, RequestWindows, RunCompletion
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.tables import arrow_table, at, frame, raw_record, read_rows
+from tests.tables import arrow_table, at, columns_frame, frame, raw_record, read_rows
 
 
 class Deliveries:
@@ -80,6 +81,18 @@ def test_disorder_repeats_and_a_crash_do_not_change_the_result(
     assert_matches_sql(deliveries.run(new_job()).read(), sql, awkward_dir)
 
 
+def test_silver_follows_a_landing_folder(spark, settings):
+    job = LandingToSilver(spark, settings.silver("live").location)
+    deliveries = [
+        ['{"id":"a","name":"first"}', '{"id":"b","name":"first"}'],
+        ['{"id":"a","name":"second"}', "", '[{"id":" a","name":"last"}]'],
+    ]
+    for lines in deliveries:
+        landing.land(columns_frame(spark, line=lines).coalesce(1), settings.landing)
+        job.start(landing.stream_lines(spark, settings.landing, max_bytes=1000)).awaitTermination()
+    assert_rows(job.read().select("id", "name"), [("a", "last"), ("b", "first")])
+
+
 def test_an_id_is_announced_by_the_increment_that_first_brings_it(spark, tmp_path):
     def new_job():
         return NewListings(spark, str(tmp_path / "job"), frame(spark, "listings", [{"id": "old"}]))
