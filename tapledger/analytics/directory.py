@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions import addresses
@@ -11,6 +11,7 @@ from tapledger.functions.geo import has_position
 from tapledger.functions.text import empty_to_null, is_filled
 from tapledger.operators.ranking import top_per_group
 from tapledger.operators.reports import count_by
+from tapledger.operators.skew import lookup_join
 from tapledger.schema import CITY_KEY
 from tapledger.session import checkpoint
 
@@ -69,10 +70,9 @@ def standard_country_counts(listings: DataFrame, country_names: DataFrame) -> Da
     Folding removes outer spaces, tabs and no-break spaces, and lowers the case. Listings are
     counted first, so each distinct spelling is folded and looked up only once.
     """
-    spelling = empty_to_null(F.lower(F.trim("country", F.lit(" \t\u00a0"))))
     return (
         count_by(listings, "country")
-        .select(F.col("country").alias("as_stored"), spelling.alias("spelling"), "count")
+        .select(F.col("country").alias("as_stored"), _folded_country(), "count")
         .join(country_names, "spelling", "left")
         .groupBy(
             F.isnotnull("country").alias("matched"),
@@ -82,6 +82,36 @@ def standard_country_counts(listings: DataFrame, country_names: DataFrame) -> Da
     )
 
 
+def suggest_countries(listings: DataFrame, country_names: DataFrame) -> DataFrame:
+    """For each spelling that ``country_names`` lacks, the standard country it most likely means.
+
+    A listing with an unknown spelling points to the country that most recognised listings of its
+    state and city have. That also resolves codes and nicknames, which no edit distance would.
+    ``agreeing`` of the spelling's ``listings`` point to ``suggested_country``, null if none does.
+    """
+    town = ["state_province", "city"]
+    spelt = count_by(listings.select(_folded_country(), *town), "spelling", *town)
+    spelt = checkpoint(lookup_join(spelt, country_names, ["spelling"], "left"))
+
+    recognised = spelt.where("country IS NOT NULL AND state_province != '' AND city != ''")
+    votes = recognised.groupBy(*town, "country").agg(F.sum("count").alias("votes"))
+    homes = top_per_group(votes, town, [F.desc("votes"), "country"], 1).select(*town, "country")
+
+    unknown = spelt.where("country IS NULL AND spelling IS NOT NULL").drop("country")
+    best = "min(if(country IS NULL, null, struct(-count, country))).country AS suggested_country"
+    return (
+        lookup_join(unknown, homes, town, "left")
+        .groupBy("spelling", "country")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("spelling")
+        .agg(
+            F.expr(best),
+            F.sum("count").alias("listings"),
+            F.expr("max(if(country IS NULL, 0, count)) AS agreeing"),
+        )
+    )
+
+
 def normalize_contacts(listings: DataFrame) -> DataFrame:
     """Comparable forms of each listing's phone, website and postal code."""
     return listings.dropna(subset="id").select(
@@ -170,3 +200,7 @@ def sample_per_country(listings: DataFrame, size: int = 20, seed: int = 0) -> Da
             f"country_listings / least(country_listings, {size}) AS weight",
         )
     )
+
+
+def _folded_country() -> Column:
+    return empty_to_null(F.lower(F.trim("country", F.lit(" \t\u00a0")))).alias("spelling")

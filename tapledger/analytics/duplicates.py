@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.contacts import phone_digits
 from tapledger.operators.components import connected_components
 from tapledger.operators.edit_join import similar_pairs
-from tapledger.operators.skew import salted_join
+from tapledger.operators.skew import lookup_join
 from tapledger.session import checkpoint
 
 
@@ -34,13 +34,13 @@ def entity_clusters(listings: DataFrame) -> DataFrame:
 
     # Linking everyone who shares a key to one of them connects them all with one edge each.
     shared = keys.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
-    links = salted_join(keys, shared.where("holders > 1"), ["key"]).select("id", "first_id")
+    links = lookup_join(keys, shared.where("holders > 1"), ["key"]).select("id", "first_id")
     members = connected_components(links).toDF("id", "component")
 
     clusters = members.groupBy("component").agg(
         F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    linked = salted_join(members, clusters, ["component"])
+    linked = lookup_join(members, clusters, ["component"])
     return (
         listings.select("id")
         .join(linked, "id", "left")

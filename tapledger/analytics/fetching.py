@@ -25,7 +25,7 @@ from tapledger.functions.times import (
 from tapledger.operators.ordered import OrderedGroups, group_sum, previous, running_sum
 from tapledger.operators.pages import parse_pages, text_fields
 from tapledger.operators.quantiles import exact_percentiles
-from tapledger.operators.skew import salted_join
+from tapledger.operators.skew import lookup_join
 from tapledger.session import checkpoint
 
 _WORKER_KEY = ["run_id", "worker"]
@@ -85,6 +85,31 @@ def check_totals(feeds: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def retry_yield(attempts: DataFrame) -> DataFrame:
+    """Per status of a failed first attempt: its pages, and how many a retry brought in.
+
+    ``attempts`` is shaped like ``api_pages``. The figures show for which failures a restart is
+    worth its requests, and whether a second one is.
+    """
+    good_attempt = F.when(is_ok() & F.isnotnull("body"), F.col("attempt"))
+    pages = attempts.groupBy("feed_id", "page").agg(
+        F.expr("bool_or(attempt = 1) AS began"),
+        F.expr("max(if(attempt = 1, status, null)) AS first_status"),
+        F.max("attempt").alias("last_attempt"),
+        F.min(good_attempt).alias("first_good"),
+    )
+    return (
+        pages.where("began AND NOT first_good <=> 1")
+        .groupBy("first_status")
+        .agg(
+            F.count("*").alias("failed_pages"),
+            F.expr("count_if(last_attempt > 1) AS retried_pages"),
+            F.expr("count_if(first_good = 2) AS recovered_at_once"),
+            F.expr("count_if(first_good > 2) AS recovered_later"),
+        )
+    )
+
+
 def grade_runs(runs: DataFrame, request_log: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Grade each run of a loader that discards a worker's whole file after one failure.
 
@@ -100,7 +125,7 @@ def grade_runs(runs: DataFrame, request_log: DataFrame, page_size: int = PAGE_SI
     )
     successes = request_log.where(is_ok()).select(*_WORKER_KEY, "page")
     fetched = (
-        salted_join(successes, workers, _WORKER_KEY)
+        lookup_join(successes, workers, _WORKER_KEY)
         .where("page BETWEEN 1 AND planned_pages")
         .groupBy("run_id", "page")
         .agg(F.bool_or("clean").alias("kept"))

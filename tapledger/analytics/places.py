@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 from tapledger.functions.geo import distance_km, has_position
 from tapledger.functions.text import is_filled
 from tapledger.operators.quantiles import exact_percentiles
+from tapledger.operators.ranking import top_per_group
 from tapledger.operators.reports import count_by
-from tapledger.operators.skew import salted_join
+from tapledger.operators.skew import lookup_join
 from tapledger.schema import CITY_KEY, COORDINATES
 from tapledger.session import checkpoint
 
 # The areas that missing coordinates are taken from, best first, and the fields that name them.
 BACKFILL_AREAS = {"postal_code": ("country", "city", "postal_code"), "city": CITY_KEY}
 
+# Common slips in entering coordinates, and the latitude and longitude that were then meant.
+MIX_UPS = {
+    "swapped": ("longitude", "latitude"),
+    "latitude_negated": ("-latitude", "longitude"),
+    "longitude_negated": ("latitude", "-longitude"),
+    "both_negated": ("-latitude", "-longitude"),
+}
+
 
 def located(listings: DataFrame) -> DataFrame:
     """The listings that have an id and a usable position."""
@@ -61,17 +70,39 @@ def area_centres(points: DataFrame) -> DataFrame:
 
 def far_from_city(listings: DataFrame, beyond_km: float = 100, min_listings: int = 5) -> DataFrame:
     """Listings over ``beyond_km`` from the median position of a city with enough listings."""
-    in_cities = located(listings).where("city != ''")
-    points = in_cities.select("id", _area_key(CITY_KEY).alias("area"), *COORDINATES)
-    centres = area_centres(points).where(F.col("count") >= min_listings)
-    gap = distance_km("latitude", "longitude", "centre_latitude", "centre_longitude")
     return (
-        salted_join(points, centres, ["area"])
-        .select("id", "centre_latitude", "centre_longitude", gap.alias("distance_km"))
+        _with_city_centre(located(listings), min_listings)
+        .select("id", "centre_latitude", "centre_longitude", _km_from_centre().alias("distance_km"))
         .where(F.col("distance_km") > beyond_km)
     )
 
 
+def repair_coordinates(
+    listings: DataFrame, within_km: float = 100, min_listings: int = 5
+) -> DataFrame:
+    """Corrected coordinates for the listings that one of the :data:`MIX_UPS` put out of town.
+
+    A listing qualifies if its position is impossible or over ``within_km`` from its city's median,
+    and undoing a mix-up brings it within that distance. The nearest such reading is proposed.
+    """
+    misplaced = _with_city_centre(listings.dropna(subset="id"), min_listings).where(
+        ~has_position() | (_km_from_centre() > within_km)
+    )
+    undone = ", ".join(f"'{name}', {lat}, {lon}" for name, (lat, lon) in MIX_UPS.items())
+    readings = misplaced.selectExpr(
+        "id",
+        "centre_latitude",
+        "centre_longitude",
+        f"stack({len(MIX_UPS)}, {undone}) AS (mix_up, latitude, longitude)",
+    )
+    plausible = (
+        readings.where(has_position())
+        .select("id", "mix_up", "latitude", "longitude", _km_from_centre().alias("distance_km"))
+        .where(F.col("distance_km") <= within_km)
+    )
+    return top_per_group(plausible, ["id"], ["distance_km", "mix_up"], 1).drop("place")
+
+
 def backfill_coordinates(listings: DataFrame) -> DataFrame:
     """Each listing's own position, or else the median of the first :data:`BACKFILL_AREAS` with one.
 
@@ -90,7 +121,7 @@ def backfill_coordinates(listings: DataFrame) -> DataFrame:
 
     offer = "struct(choice, centre_latitude, centre_longitude, source)"
     filled = (
-        salted_join(in_areas.where(~has_position()), centres, ["area"], "left")
+        lookup_join(in_areas.where(~has_position()), centres, ["area"], "left")
         .groupBy("id")
         .agg(F.expr(f"min(if(centre_latitude IS NULL, null, {offer})) AS best"))
         .selectExpr(
@@ -101,6 +132,18 @@ def backfill_coordinates(listings: DataFrame) -> DataFrame:
     return own.union(filled)
 
 
+def _with_city_centre(listings: DataFrame, min_listings: int) -> DataFrame:
+    """The listings of the cities that have enough positions, each beside its city's centre."""
+    in_cities = listings.where("city != ''")
+    points = in_cities.select("id", _area_key(CITY_KEY).alias("area"), *COORDINATES)
+    centres = area_centres(points.where(has_position())).where(F.col("count") >= min_listings)
+    return lookup_join(points, centres, ["area"])
+
+
+def _km_from_centre() -> Column:
+    return distance_km("latitude", "longitude", "centre_latitude", "centre_longitude")
+
+
 def _area_key(fields: Sequence[str]) -> Column:
-    """A digest of the fields' names and values, which sorts far faster than the names do."""
+    """A digest of the fields' names and values, which sorts far faster than they do."""
     return F.expr(f"unhex(sha2(to_json(struct({', '.join(fields)})), 224))")

@@ -10,7 +10,7 @@ from tapledger.functions.text import names_where
 from tapledger.functions.times import HOUR, MINUTE, SECOND, floor_div, time_slot
 from tapledger.operators.cleaning import clean_records, trim_strings
 from tapledger.operators.ordered import OrderedGroups, max_before
-from tapledger.operators.skew import salted_join
+from tapledger.operators.skew import lookup_join
 from tapledger.schema import ATTRIBUTES, COORDINATES, FIELDS
 from tapledger.session import checkpoint
 
@@ -87,7 +87,7 @@ def conflicting_keys(raw: DataFrame) -> DataFrame:
         .where("repeated")
         .select(*key)
     )
-    suspects = salted_join(records, repeated, key, "left_semi").distinct()
+    suspects = lookup_join(records, repeated, key, "left_semi").distinct()
     variants = clean_records(suspects).groupBy(*key, *ATTRIBUTES).count()
     varies = {
         field: F.expr(f"min({field}) != max({field}) OR count({field}) NOT IN (0, count(*))")

@@ -73,9 +73,9 @@ def score_new_pairs(pairs: DataFrame, listings: DataFrame, model_path: str) -> D
 def pair_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     """``pairs`` with measures of likeness that are never null and ignore the order of the ids."""
     compared = listings.select("id", F.struct(*_COMPARED_FIELDS))
-    joined = salted_join(pairs, compared.toDF("left_id", "a"), ["left_id"], "left")
-    joined = salted_join(joined, compared.toDF("right_id", "b"), ["right_id"])
-    joined = joined.where("a IS NOT NULL").withColumns({"a": _profile("a"), "b": _profile("b")})
+    joined = salted_join(pairs, compared.toDF("left_id", "a"), ["left_id"])
+    joined = salted_join(checkpoint(joined), compared.toDF("right_id", "b"), ["right_id"])
+    joined = joined.withColumns({"a": _profile("a"), "b": _profile("b")})
 
     features = {}
     for text in _TEXTS:

@@ -16,7 +16,7 @@ from tapledger.analytics.places import located
 from tapledger.models.folds import HeldOut, accuracy
 from tapledger.operators.ranking import top_per_group
 from tapledger.operators.reports import count_by
-from tapledger.operators.skew import salted_join
+from tapledger.operators.skew import lookup_join
 from tapledger.session import checkpoint
 
 _log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def predict_states(listings: DataFrame) -> HeldOut:
         votes = f"{place}.votes - int({place}.vote = vote)"
         return f"named_struct('against', -coalesce({votes}, 0), 'state', {place}.vote)"
 
-    nominations = salted_join(spots, _polls(spots), _CELL).selectExpr(
+    nominations = lookup_join(spots, _polls(spots), _CELL).selectExpr(
         *_SPOT,
         "level",
         f"least({nominee('winner')}, {nominee('runner_up')}) AS nominee",
@@ -67,7 +67,7 @@ def predict_states(listings: DataFrame) -> HeldOut:
         .agg(F.expr(f"min_by(nominee.state, struct({doubt}, level)) AS predicted_state"))
     )
     predictions = checkpoint(
-        salted_join(points, answers, _SPOT, "left").selectExpr(
+        lookup_join(points, answers, _SPOT, "left").selectExpr(
             "id", "nullif(vote, '') AS label", "predicted_state"
         )
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, chord_km, squared_gap
 from tapledger.operators.components import connected_components
 from tapledger.operators.ranking import top_per_group
-from tapledger.operators.skew import salted_join
+from tapledger.operators.skew import lookup_join, salted_join
 from tapledger.session import checkpoint
 
 _INDEX_BITS = 21
@@ -38,7 +38,7 @@ def density_clusters(points: DataFrame, radius_km: float, min_others: int) -> Da
     placed = points.withColumns(cartesian()).select("id", F.struct(*AXES).alias("at"))
     placed = placed.withColumn("cell", grid.cell("at"))
     cells = placed.groupBy("cell").agg(F.expr(f"count(*) > {min_others} AS dense"))
-    sites = checkpoint(salted_join(placed, cells, ["cell"]))
+    sites = checkpoint(lookup_join(placed, cells.where("dense"), ["cell"], "left").fillna(False))
 
     contacts = checkpoint(_contacts(sites, grid))
     crowded = contacts.groupBy("id").agg(F.expr(f"sum(count) >= {min_others} AS crowded"))
@@ -61,7 +61,7 @@ def density_clusters(points: DataFrame, radius_km: float, min_others: int) -> Da
     )
     others = sites.where("NOT core").select("id").join(borders, "id", "left")
     return (
-        salted_join(cores.select("id", "cell"), clusters, ["cell"])
+        lookup_join(cores.select("id", "cell"), clusters, ["cell"])
         .selectExpr("id", "'core' AS role", "cluster_id")
         .union(others.selectExpr("id", "if(cluster_id IS NULL, 'noise', 'border')", "cluster_id"))
     )
@@ -141,7 +141,7 @@ def _dense_links(dense: DataFrame, grid: _Grid) -> DataFrame:
             break
         wanted = undecided.selectExpr("explode(array(box, other_box)) AS parent").distinct()
         inside = dense.withColumn("parent", grid.box("at", zoom - 1))
-        dense = checkpoint(salted_join(inside, wanted, ["parent"], "left_semi"))
+        dense = checkpoint(lookup_join(inside, wanted, ["parent"], "left_semi"))
         boxes = _boxes(dense, grid, zoom).select(grid.box("low", zoom - 1), F.struct("*"))
         pairs = undecided.join(boxes.toDF("box", "a"), "box")
         pairs = pairs.join(boxes.toDF("other_box", "b"), "other_box")
@@ -191,4 +191,4 @@ def _name_clusters(cores: DataFrame, components: DataFrame) -> DataFrame:
     )
     cells = checkpoint(cells)
     names = cells.groupBy("component").agg(F.min("first_id").alias("cluster_id"))
-    return salted_join(cells, names, ["component"]).select("cell", "cluster_id")
+    return lookup_join(cells, names, ["component"]).select("cell", "cluster_id")

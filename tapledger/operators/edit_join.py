@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.operators.ranking import top_per_group
-from tapledger.operators.skew import salted_join
+from tapledger.operators.skew import lookup_join, salted_join
 from tapledger.session import checkpoint
 
 # A group of matching texts yields its size squared in pairs, so it is salted from this size on.
@@ -45,7 +45,8 @@ def similar_pairs(
     close = identical.union(_close_texts(texts, max_edits, bucket_size))
 
     key = ["text", "block"]
-    halves = items.join(close, key).selectExpr("block", "other AS text", "id AS other_id", "edits")
+    halves = lookup_join(items, close, key)
+    halves = halves.selectExpr("block", "other AS text", "id AS other_id", "edits")
     pairs = salted_join(checkpoint(halves), items, key, threshold=_MANY_MATCHES)
     return pairs.where("edits > 0 OR id < other_id").selectExpr(
         "least(id, other_id) AS left_id", "greatest(id, other_id) AS right_id", "edits"
@@ -65,7 +66,7 @@ def _close_texts(texts: DataFrame, max_edits: int, bucket_size: int) -> DataFram
 
     settled = []
     while (cuts := _plan_cuts(entries, max_edits, bucket_size)) is not None:
-        marked = checkpoint(salted_join(entries, cuts, ["bucket"], "left"))
+        marked = checkpoint(lookup_join(entries, cuts, ["bucket"], "left"))
         settled.append(marked.where("bounds IS NULL").drop("bounds"))
         entries = _cut(marked.where("bounds IS NOT NULL"), max_edits)
     entries = reduce(DataFrame.unionByName, settled, entries)
@@ -99,7 +100,7 @@ def _plan_cuts(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFram
         return None
 
     shorter = entries.where("surplus IS NULL").selectExpr("bucket", "rest", "xxhash64(text) AS lot")
-    members = salted_join(shorter, crowded, ["bucket"], "left_semi")
+    members = lookup_join(shorter, crowded, ["bucket"], "left_semi")
     specimens = top_per_group(members, ["bucket"], ["lot"], _SPECIMENS).withColumn(
         "other", F.lag("rest").over(Window.partitionBy("bucket").orderBy("lot"))
     )

@@ -20,7 +20,7 @@ from tapledger.functions.geo import (
     squared_gap,
 )
 from tapledger.operators.ranking import top_per_group
-from tapledger.operators.skew import salted_join
+from tapledger.operators.skew import lookup_join, salted_join
 from tapledger.session import checkpoint
 
 _POINT = ["latitude", "longitude"]
@@ -43,7 +43,7 @@ def nearest_neighbours(points: DataFrame, count: int, within_km: float) -> DataF
     sites = checkpoint(_with_radius(leading, count, within_km))
 
     gap = distance_km("latitude", "longitude", "neighbour_latitude", "neighbour_longitude")
-    near = _candidates(sites).select("id", "neighbour_id", gap.alias("distance_km"))
+    near = _candidates(sites, within_km).select("id", "neighbour_id", gap.alias("distance_km"))
     near = near.where(F.col("distance_km") <= within_km)
     searched = top_per_group(near, ["id"], ["distance_km", "neighbour_id"], count)
     found = searched.unionByName(_neighbours_in_stacks(points, sites, count))
@@ -80,17 +80,17 @@ def _z_order(word: int) -> Column:
     return F.expr(" + ".join(spread))
 
 
-def _candidates(sites: DataFrame) -> DataFrame:
+def _candidates(sites: DataFrame, within_km: float) -> DataFrame:
     """Each site beside every other site inside its radius.
 
     A cell of grid ``level`` is ``2 ** level`` wide, and only even levels are used. A site probes
     the finest grid whose cells are as wide as its ball, so eight cells at most. It is then entered
     only in those grids that someone probes in its district.
     """
-    level = "int(ceil(log2(2 * radius + 1) / 2)) * 2"
-    district_level = sites.agg(F.max(F.expr(level))).first()[0] or 0
+    level_for = "(int(ceil(log2(2 * ({}) + 1) / 2)) * 2)".format
+    district_level = level_for(f"ceil({within_km * _MM_PER_KM}) + {_SLACK_MM}")
 
-    probes = sites.withColumn("level", F.expr(level))
+    probes = sites.withColumn("level", F.expr(level_for("radius")))
     for axis in AXES:
         first, last = (f"shiftright(at.{axis} {sign} radius, level)" for sign in "-+")
         probes = probes.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
@@ -100,8 +100,8 @@ def _candidates(sites: DataFrame) -> DataFrame:
 
     residents = sites.selectExpr(
         *(f"{column} AS neighbour_{column}" for column in ("id", *_POINT, "at"))
-    ).withColumn("district", _cell("neighbour_at.", str(district_level), "0"))
-    entered = salted_join(residents, probes.select("district", "level").distinct(), ["district"])
+    ).withColumn("district", _cell("neighbour_at.", district_level, "0"))
+    entered = lookup_join(residents, probes.select("district", "level").distinct(), ["district"])
     entered = entered.withColumn("cell", _cell("neighbour_at.", "level", "level"))
     pairs = salted_join(
         entered.drop("district", "level"),
@@ -125,5 +125,5 @@ def _neighbours_in_stacks(points: DataFrame, sites: DataFrame, count: int) -> Da
         .join(sites.where(f"place <= {count}").select(*_POINT, "place", "id"), _POINT)
         .withColumnRenamed("id", "neighbour_id")
     )
-    buried = salted_join(points, stacks, _POINT).where("id > last_leading_id")
+    buried = lookup_join(points, stacks, _POINT).where("id > last_leading_id")
     return buried.selectExpr("id", "place", "neighbour_id", "0D AS distance_km")

@@ -1,8 +1,9 @@
-"""Find the keys that are too heavy for one task, and join without overloading any task.
+"""Joins that overload no task, however frequent some keys are.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
-nothing downstream reuses its partitioning. Joining rows to an aggregate of themselves, the
-commonest join in this library, meets neither condition, so heavy keys are salted explicitly.
+Spark's own safeguards fall short here in two ways. Adaptive execution splits a skewed join only
+when both sides come straight from a shuffle, which rules out joining rows to an aggregate of
+themselves; so heavy keys are found and salted explicitly. And the estimate by which Spark decides
+to broadcast ignores compression and exploded rows; so a side is measured before it is broadcast.
 """
 
 from __future__ import annotations
@@ -13,11 +14,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tapledger.functions.text import quoted
+from tapledger.session import checkpoint
 
 GROUP_ROWS_SETTING = "spark.tapledger.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
+BROADCAST_BYTES_SETTING = "spark.tapledger.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # Only this many keys are singled out, so any other key holds under 1/10,000 of the rows.
 _MOST_HEAVY_KEYS = 10_000
@@ -39,6 +44,21 @@ def find_heavy_keys(
     return None if salts is None else salts > 1
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)`` for a right side that is usually small but may not be.
+
+    ``lookup`` is computed once and measured. Up to ``spark.tapledger.maxBroadcastBytes`` it is
+    broadcast and ``rows`` is not shuffled at all. Beyond that, this is a :func:`salted_join`.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    lookup = checkpoint(lookup)
+    if lookup.selectExpr(f"coalesce(sum({_row_bytes(lookup.schema)}), 0)").first()[0] <= limit:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -46,10 +66,10 @@ def salted_join(
     how: str = "inner",
     threshold: int | None = None,
 ) -> DataFrame:
-    """``rows.join(other, keys, how)`` for a left side in which some keys may be very frequent.
+    """``rows.join(other, keys, how)`` for two large sides, with very frequent keys on the left.
 
     The rows of a heavy key are spread over many tasks by a hash of their other columns, and only
-    the matching rows of ``other`` are repeated for each. Without heavy keys it is a plain join.
+    the matching rows of ``other`` are repeated for each. It is always a sort-merge join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched right rows, as {how!r} would")
@@ -59,10 +79,22 @@ def salted_join(
 
     salts = _salts_per_key(rows, keys, threshold)
     if salts is None:
-        return rows.join(other, list(keys), how)
+        return rows.join(other.hint("merge"), list(keys), how)
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for about how many bytes a row takes in memory."""
+    terms = [f"{8 * len(schema) + 16}L"]
+    for field in schema:
+        name = prefix + quoted(field.name)
+        if isinstance(field.dataType, StructType):
+            terms.append(_row_bytes(field.dataType, f"{name}."))
+        elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType)):
+            terms.append(f"coalesce(octet_length(string({name})), 0)")
+    return " + ".join(terms)
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str], threshold: int | None) -> Column | None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,13 +48,14 @@ def publish_silver(listings: DataFrame, table: Table) -> None:
 def publish_by_country(listings: DataFrame, table: Table) -> None:
     """Replace the countries that ``listings`` contains and leave the files of all others alone."""
     rows = listings.select(*FIELDS, country_partition("country").alias(COUNTRY_PARTITION))
-    table.publish(rows, partition_by=[COUNTRY_PARTITION])
+    _by_country(table).publish(rows)
 
 
 def read_country(spark: SparkSession, table: Table, country: str | None) -> DataFrame:
     """The listings of one country, read from its partition alone."""
     partition = country_partition(F.lit(country).cast("string"))
-    return table.read(spark).where(F.col(COUNTRY_PARTITION) == partition).select(*FIELDS)
+    listings = _by_country(table).read(spark)
+    return listings.where(F.col(COUNTRY_PARTITION) == partition).select(*FIELDS)
 
 
 def country_partition(country: Column | str) -> Column:
@@ -63,3 +66,7 @@ def country_partition(country: Column | str) -> Column:
     """
     hint = F.regexp_extract(country, "[A-Za-z]{1,24}", 0)
     return F.coalesce(F.concat(hint, F.lit("-"), F.sha2(country, 224)), F.lit("none"))
+
+
+def _by_country(table: Table) -> Table:
+    return replace(table, partition_by=(COUNTRY_PARTITION,))

@@ -64,12 +64,11 @@ def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.top_cities(_listings(spark, data_dir))
 
 
-STANDARD_COUNTRIES_SQL = """
+_FOLDED = "nullif(lower(trim(country, ' ' || chr(9) || chr(160))), '')"
+STANDARD_COUNTRIES_SQL = f"""
 SELECT n.country IS NOT NULL AS matched, coalesce(n.country, folded) AS country,
        count(*) AS count, count(DISTINCT stored) AS spellings
-FROM (SELECT country AS stored,
-             nullif(lower(trim(country, ' ' || chr(9) || chr(160))), '') AS folded
-      FROM listings)
+FROM (SELECT country AS stored, {_FOLDED} AS folded FROM listings)
 LEFT JOIN country_names n ON n.spelling = folded
 GROUP BY 1, 2
 """
@@ -81,6 +80,29 @@ def standard_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.standard_country_counts(_listings(spark, data_dir), names)
 
 
+SUGGESTED_COUNTRIES_SQL = f"""
+WITH spelt AS (SELECT {_FOLDED} AS spelling, state_province, city FROM listings),
+homes AS (
+    SELECT state_province, city, country FROM spelt JOIN country_names USING (spelling)
+    WHERE state_province <> '' AND city <> '' GROUP BY state_province, city, country
+    QUALIFY row_number() OVER (
+        PARTITION BY state_province, city ORDER BY count(*) DESC, country) = 1
+)
+SELECT spelling, country AS suggested_country,
+       sum(count(*)) OVER (PARTITION BY spelling)::BIGINT AS listings, count(country) AS agreeing
+FROM spelt LEFT JOIN homes USING (state_province, city)
+WHERE spelling IS NOT NULL AND spelling NOT IN (SELECT spelling FROM country_names)
+GROUP BY spelling, country
+QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY agreeing DESC, country) = 1
+"""
+
+
+def country_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard country that each unknown spelling most likely means, judged by its cities."""
+    names = load(spark, data_dir, "country_names")
+    return directory.suggest_countries(_listings(spark, data_dir), names)
+
+
 NORMAL_CONTACTS_SQL = f"""
 WITH {_HOSTS}
 SELECT id, {sql.PHONE_DIGITS} AS phone_digits, website_host,

@@ -52,6 +52,27 @@ def source_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.check_totals(feeds, read_pages(service, plan_pages(feeds), settings))
 
 
+RETRY_YIELD_SQL = """
+WITH pages AS (
+    SELECT feed_id, page, max(attempt) AS last_attempt,
+           min(attempt) FILTER (status = 200 AND body IS NOT NULL) AS first_good
+    FROM api_pages GROUP BY ALL
+)
+SELECT status AS first_status, count(*) AS failed_pages,
+       count(*) FILTER (last_attempt > 1) AS retried_pages,
+       count(*) FILTER (first_good = 2) AS recovered_at_once,
+       count(*) FILTER (first_good > 2) AS recovered_later
+FROM api_pages JOIN pages USING (feed_id, page)
+WHERE attempt = 1 AND (status IS DISTINCT FROM 200 OR body IS NULL)
+GROUP BY status
+"""
+
+
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kind of failure, how many pages a second or later attempt recovers."""
+    return fetching.retry_yield(load(spark, data_dir, "api_pages"))
+
+
 RUN_GRADES_SQL = f"""
 WITH {sql.REQUESTS},
 plans AS (SELECT *, if(total > 0, (total + 199) // 200, 0) AS planned_pages FROM fetch_runs),

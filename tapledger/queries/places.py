@@ -66,6 +66,35 @@ def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.far_from_city(load(spark, data_dir, "listings"))
 
 
+REPAIRED_COORDINATES_SQL = f"""
+WITH {sql.LOCATED},
+centres AS (
+    SELECT [country, state_province, city] AS place, {_MEDIANS}
+    FROM located WHERE city <> '' GROUP BY place HAVING count(*) >= 5
+),
+well_placed AS (
+    SELECT id FROM located l JOIN centres c ON place = [country, state_province, city]
+    WHERE {sql.distance_km("l", "c")} <= 100
+),
+readings AS (
+    SELECT id, [country, state_province, city] AS place,
+           unnest(['swapped', 'latitude_negated', 'longitude_negated', 'both_negated']) AS mix_up,
+           unnest([l.longitude, -l.latitude, l.latitude, -l.latitude]) AS latitude,
+           unnest([l.latitude, l.longitude, -l.longitude, -l.longitude]) AS longitude
+    FROM listings l ANTI JOIN well_placed USING (id) WHERE id IS NOT NULL
+)
+SELECT id, mix_up, r.latitude, r.longitude, {sql.distance_km("r", "c")} AS distance_km
+FROM (SELECT * FROM readings WHERE {sql.HAS_COORDINATES}) r JOIN centres c USING (place)
+WHERE distance_km <= 100
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY distance_km, mix_up) = 1
+"""
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected positions for listings whose coordinates were swapped or negated."""
+    return places.repair_coordinates(load(spark, data_dir, "listings"))
+
+
 FILLED_COORDINATES_SQL = f"""
 WITH {sql.LOCATED},
 donors AS (SELECT * FROM located WHERE country <> '' AND city <> ''),

@@ -41,6 +41,7 @@ class Table:
     location: str
     database_location: str
     table_format: str = "parquet"
+    partition_by: tuple[str, ...] = ()
 
     @property
     def qualified_name(self) -> str:
@@ -56,7 +57,7 @@ class Table:
         session finished writing at ``location`` is registered again first.
         """
         if not self.exists(spark):
-            if not folders.is_complete(spark, self.location):
+            if not (folders.is_complete(spark, self.location) or self._has_partitions(spark)):
                 raise MissingTableError(
                     f"table {self.database}.{self.name} does not exist; publish it first"
                 )
@@ -73,33 +74,26 @@ class Table:
             "*", "_metadata.file_name AS data_file", "_metadata.row_index AS file_row"
         )
 
-    def create(
-        self, spark: SparkSession, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> None:
+    def create(self, spark: SparkSession, schema: StructType) -> None:
         """Create the database and the table if absent. Files at ``location`` become its rows."""
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self._quoted_database} "
             f"LOCATION {_path_literal(spark, self.database_location)}"
         )
+        partitioning = ", ".join(map(quoted, self.partition_by))
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.qualified_name} ({schema.toNullable().toDDL()})",
             f"USING {self.table_format}",
-            f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else "",
+            f"PARTITIONED BY ({partitioning})" if partitioning else "",
             f"LOCATION {_path_literal(spark, self.location)}",
             f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{__version__}')",
         ]
         spark.sql(" ".join(clauses))
-        has_partition_folders = partition_by and self.table_format in _FILE_FORMATS
-        if has_partition_folders and folders.list_names(spark, self.location):
+        if self._has_partitions(spark):
             spark.catalog.recoverPartitions(self.qualified_name)
 
     def publish(
-        self,
-        rows: DataFrame,
-        *,
-        sort_by: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        ignore_empty: bool = False,
+        self, rows: DataFrame, *, sort_by: Sequence[str] = (), ignore_empty: bool = False
     ) -> None:
         """Replace the table's rows, creating the database and the table first if need be.
 
@@ -108,26 +102,25 @@ class Table:
 
         Args:
             sort_by: Order of the rows inside each data file. There is no order across files.
-            partition_by: Partition columns; they must be the same in every call.
             ignore_empty: Leave an existing table as it is when ``rows`` is empty.
         """
         spark = rows.sparkSession
         if not self.exists(spark):
-            self.create(spark, rows.schema, partition_by)
+            self.create(spark, rows.schema)
         if ignore_empty and rows.isEmpty():
             _log.warning("The load for %s is empty; the table is unchanged", self.qualified_name)
             return
 
         rows = self._in_table_order(rows)
-        if partition_by:
+        if self.partition_by:
             # Few files per partition, and adaptive execution splits the large partitions.
-            rows = rows.hint("rebalance", *partition_by)
+            rows = rows.hint("rebalance", *self.partition_by)
         if sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+            rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
 
         if self.table_format not in _FILE_FORMATS:
             rows.writeTo(self.qualified_name).overwritePartitions()
-        elif partition_by:
+        elif self.partition_by:
             with session_conf(spark, _PARTITIONED_WRITE):
                 rows.write.insertInto(self.qualified_name, overwrite=True)
         else:
@@ -138,6 +131,13 @@ class Table:
     def _quoted_database(self) -> str:
         return ".".join(map(quoted, self.database.split(".")))
 
+    def _has_partitions(self, spark: SparkSession) -> bool:
+        """Whether partition folders lie at the location. Only finished writes move them there."""
+        if not self.partition_by or self.table_format not in _FILE_FORMATS:
+            return False
+        names = folders.list_names(spark, self.location)
+        return any(name.startswith(f"{self.partition_by[0]}=") for name in names)
+
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         columns = rows.sparkSession.table(self.qualified_name).columns
         mismatched = sorted(set(columns) ^ set(rows.columns))

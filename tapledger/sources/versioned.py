@@ -128,7 +128,7 @@ class KeyedTable:
                 wanted = F.broadcast(rows.select(*self._keys))
                 stored = self._read(before, lambda layer: self._join(layer, wanted, "left_semi"))
         stored = stored.select(*self._keys, F.struct(*columns).alias("stored"))
-        return self._join(rows, stored, "left").select("a.*", "stored")
+        return self._join(rows, stored.hint("merge"), "left").select("a.*", "stored")
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither a read nor a redo of the newest merge needs; safe to expire."""

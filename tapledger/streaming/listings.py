@@ -67,7 +67,8 @@ class _Notifications(StreamingJob):
 
     def send(self, findings: DataFrame, batch_no: int) -> None:
         earlier = self._sent.read(*self._sent.versions(before=batch_no))
-        self._sent.write(batch_no, findings.join(earlier, list(self.key), "left_anti"))
+        unsent = findings.join(earlier.hint("merge"), list(self.key), "left_anti")
+        self._sent.write(batch_no, unsent)
 
     def read(self) -> DataFrame:
         return self._sent.read(*self._sent.versions()).drop(VERSION)
@@ -85,7 +86,7 @@ class NewListings(_Notifications):
 
     def store(self, increment: DataFrame, batch_no: int) -> None:
         arrivals = latest_per_key(increment, ["id"], ["record_no"])
-        self.send(arrivals.join(self.listings, "id", "left_anti"), batch_no)
+        self.send(arrivals.join(self.listings.hint("merge"), "id", "left_anti"), batch_no)
 
 
 class ChangeAlerts(_Notifications):

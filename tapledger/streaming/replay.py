@@ -10,6 +10,8 @@ from tapledger.sources import folders
 from tapledger.streaming.job import StreamingJob
 
 _ROWS_PER_STATE_STORE = 50_000
+# An increment often comes from a few files; small row groups let many tasks share each.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def replay(job: StreamingJob, *tables: DataFrame, increments: int = 3) -> DataFrame:
@@ -48,7 +50,8 @@ class _Inbox:
         share = (F.col("arrival").cast("double") - float(first)) / float(span)
         increment = F.least(F.floor(share * increments) + 1, F.lit(increments))
         parts = rows.withColumn("part", increment).drop("arrival")
-        parts.write.parquet(self._waiting, partitionBy="part")
+        writer = parts.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(self._waiting, partitionBy="part")
         folders.make_folder(self._spark, self._watched)
 
     def deliver(self, increment: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.paging import PAGE_SIZE, is_ok, is_throttled, page_count
 from tapledger.functions.times import MINUTE, SECOND, time_slot
 from tapledger.operators.ordered import OrderedGroups, max_before, running_sum
-from tapledger.operators.skew import salted_join
+from tapledger.operators.skew import lookup_join
 from tapledger.session import checkpoint
 from tapledger.sources.folders import join_path
 from tapledger.sources.versioned import DELETED, KeyedTable
@@ -118,7 +118,7 @@ class FailureBursts(StreamingJob):
             )
             .drop("slot")
         )
-        stored = salted_join(
+        stored = lookup_join(
             self._bursts.read(before=batch_no),
             arriving.select("run_id").distinct(),
             ["run_id"],
@@ -210,7 +210,7 @@ class RunCompletion(StreamingJob):
         return self._runs.read()
 
     def _progress(self, plans: DataFrame) -> DataFrame:
-        pages = salted_join(self._pages.read(), plans, ["run_id"]).where("page <= planned_pages")
+        pages = lookup_join(self._pages.read(), plans, ["run_id"]).where("page <= planned_pages")
         return (
             pages.unionByName(plans, allowMissingColumns=True)
             .groupBy("run_id", "planned_pages")

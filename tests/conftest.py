@@ -9,11 +9,14 @@ import pytest
 from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 
-from tapledger.operators.skew import GROUP_ROWS_SETTING
+from tapledger.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from tapledger.session import build_session, session_conf
 from tapledger.settings import Settings
 from tests.tables import awkward_tables, write_tables
 
+# Makes small tables take the paths meant for large ones: most keys are heavy, nothing is broadcast.
+SMALL_TASKS = {GROUP_ROWS_SETTING: "5", BROADCAST_BYTES_SETTING: "0"}
+
 hypothesis_settings.register_profile(
     "spark",
     max_examples=5,
@@ -62,8 +65,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def small_tasks(spark):
-    """Treat any key with more than a few rows as heavy, so small tables take the skew paths."""
-    with session_conf(spark, {GROUP_ROWS_SETTING: "5"}):
+    with session_conf(spark, SMALL_TASKS):
         yield
 
 

@@ -38,6 +38,7 @@ SQL_CASES = {
     gold.refresh_restart: gold.ARCHIVED_REPORTS_SQL,
     fetching.ingest_audit: fetching.WORKER_AUDIT_SQL,
     fetching.source_total_check: fetching.FEED_TOTALS_SQL,
+    fetching.retry_yield: fetching.RETRY_YIELD_SQL,
     fetching.run_outcomes: fetching.RUN_GRADES_SQL,
     fetching.missing_page_ranges: fetching.MISSING_RANGES_SQL,
     fetching.request_pacing_audit: fetching.SHORT_PAUSES_SQL,
@@ -71,12 +72,14 @@ SQL_CASES = {
     directory.type_mix_by_country: directory.TYPE_MIX_SQL,
     directory.top_cities: directory.TOP_CITIES_SQL,
     directory.standard_country_counts: directory.STANDARD_COUNTRIES_SQL,
+    directory.country_spelling_suggestions: directory.SUGGESTED_COUNTRIES_SQL,
     directory.contact_normalization: directory.NORMAL_CONTACTS_SQL,
     directory.website_chains: directory.SHARED_WEBSITES_SQL,
     directory.completeness_by_country: directory.COMPLETENESS_SQL,
     places.grid_density: places.GRID_CELLS_SQL,
     places.nearest_listings: places.NEAREST_NEIGHBOURS_SQL,
     places.coordinate_outliers: places.FAR_FROM_CITY_SQL,
+    places.coordinate_repair: places.REPAIRED_COORDINATES_SQL,
     places.coordinate_backfill: places.FILLED_COORDINATES_SQL,
     places.density_clusters: places.DISTRICTS_SQL,
     duplicates.entity_clusters: duplicates.LINKED_LISTINGS_SQL,

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tapledger.operators import ordered
 from tapledger.operators.components import connected_components
-from tapledger.operators.skew import find_heavy_keys, salted_join
+from tapledger.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    find_heavy_keys,
+    lookup_join,
+    salted_join,
+)
 from tapledger.session import session_conf
 from tests.comparison import rows_of
 from tests.plain_python import smallest_reachable
@@ -53,6 +58,16 @@ def test_salted_join_refuses_what_it_cannot_do(skewed):
         salted_join(skewed, skewed.selectExpr("int(key) AS key"), ["key"])
 
 
+@pytest.mark.parametrize(("length", "strategy"), [(10, "BroadcastHash"), (2000, "SortMerge")])
+def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, skewed, capsys, length, strategy):
+    lookup = spark.range(1).selectExpr("id AS key", f"struct(repeat('x', {length}) AS text) AS s")
+    with session_conf(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        joined = lookup_join(skewed, lookup, ["key"])
+    joined.explain()
+    assert f"{strategy}Join" in capsys.readouterr().out
+    assert joined.count() == skewed.where("key = 0").count()
+
+
 def test_no_task_gets_the_whole_heavy_key(spark, skewed, small_tasks):
     groups = ordered.OrderedGroups(skewed, ["key"], ["id"], F.expr("id div 30"))
     with session_conf(spark, _ALWAYS_SHUFFLE):

@@ -1,23 +1,38 @@
 """Each query against its SQL: on the sample tables, on odd and skewed rows, and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.conftest import SMALL_TASKS
 from tests.sql_cases import SQL_CASES
 
-each_query = pytest.mark.parametrize("query", SQL_CASES, ids=lambda query: query.__name__)
+# Each set of tables, and the session settings that it is queried under.
+TABLES = {"sample_dir": {}, "awkward_dir": SMALL_TASKS, "empty_dir": {}}
 
 
-@each_query
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_CASES[query], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start all selected cases, a few at a time. On small tables a query mostly waits for Spark."""
 
+    def compare(query, data_dir, conf):
+        session = spark.newSession()
+        for key, value in conf.items():
+            session.conf.set(key, value)
+        assert_matches_sql(query(session, data_dir), SQL_CASES[query], data_dir)
 
-@each_query
-def test_awkward_tables_with_heavy_keys(spark, awkward_dir, small_tasks, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL_CASES[query], awkward_dir)
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            query, tables = item.callspec.params["query"], item.callspec.params["tables"]
+            data_dir = request.getfixturevalue(tables)
+            started[query, tables] = pool.submit(compare, query, data_dir, TABLES[tables])
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), SQL_CASES[query], empty_dir)
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("query", SQL_CASES, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
