@@ -203,4 +203,4 @@ def sample_per_country(listings: DataFrame, size: int = 20, seed: int = 0) -> Da
 
 
 def _folded_country() -> Column:
-    return empty_to_null(F.lower(F.trim("country", F.lit(" \t\u00a0")))).alias("spelling")
+    return empty_to_null(F.lower(F.btrim("country", F.lit(" \t\u00a0")))).alias("spelling")

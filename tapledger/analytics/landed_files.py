@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
+from tapledger.functions.json_pages import parse_records, protect_fractions, restore_fractions
 from tapledger.operators.cleaning import trim_strings
 from tapledger.operators.pages import explode_records, page_records, parse_pages, text_fields
 from tapledger.operators.ranking import latest_per_key
@@ -111,15 +112,26 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """The values that the fixed schema drops, each with its record's place and trimmed id.
 
-    ``field_value`` is the text of a string, null for JSON null, and otherwise compact JSON.
+    ``field_value`` is the text of a string, null for JSON null, and otherwise compact JSON with
+    every number as it was sent. Only lines that may hold an unknown fraction pay for that with a
+    second parse.
     """
-    parsed = parse_pages(lines, MapType(StringType(), StringType()))
+    record_type = MapType(StringType(), StringType())
+    is_unknown = f"field NOT IN {FIELDS}"
+    fractions = f"map_filter(r, (field, text) -> {is_unknown} AND text RLIKE '[0-9][.][0-9]|Inf')"
+    has_fractions = F.expr(f"exists(records, r -> size({fractions}) > 0)")
+    parsed = (
+        parse_pages(lines, record_type)
+        .withColumn("protected", F.when(has_fractions, protect_fractions("line")))
+        .withColumn("records", F.coalesce(parse_records("protected", record_type), "records"))
+    )
     place = ("file_name", "line_no", "position")
     return (
         explode_records(parsed, ["file_name", "line_no"])
         .withColumn("id", F.expr("trim(record['id'])"))
         .selectExpr(*place, "id", "explode(record) AS (field, field_value)")
-        .where(~F.col("field").isin(*FIELDS))
+        .where(is_unknown)
+        .withColumns({name: restore_fractions(name) for name in ("id", "field_value")})
         .select(*place, "field", "id", "field_value")
     )
 

@@ -6,7 +6,8 @@ but white space, and *corrupt* otherwise.
 ``from_json`` alone cannot tell these apart: it stops after the first value and ignores whatever
 follows. So each body is parsed inside an envelope whose last field is only reached when the body
 is exactly one value. Values that are not strings come back as compact JSON text, in which a
-fractional number is spelt as a double (``1.50`` reads as ``1.5``).
+fractional number is spelt as a double (``1.50`` reads as ``1.5``) unless it was protected first.
+Arguments are column names.
 """
 
 from __future__ import annotations
@@ -18,22 +19,26 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 # Spark's JSON parser accepts 'single quotes' and bare NaN unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_WHITE_SPACE = " \t\r\n"
 _END = "reached the end of the envelope"
 _UNREADABLE = "unreadable"
 
+# Skips over punctuation, strings and integers to the next number with a point or an exponent.
+_NEXT_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)([-+.0-9eE]++)'
+# A Unicode noncharacter, which is reserved for such private use.
+_MARK = "\ufdd0"
 
-def is_blank(body: Column | str) -> Column:
+
+def is_blank(body: str) -> Column:
     """True when the body holds nothing but white space."""
-    return F.ltrim(body, F.lit(_WHITE_SPACE)) == ""
+    return _from_first_token(body) == ""
 
 
-def opens_with(body: Column | str, bracket: str) -> Column:
+def opens_with(body: str, bracket: str) -> Column:
     """True when the first character after any white space is ``bracket``."""
-    return F.ltrim(body, F.lit(_WHITE_SPACE)).startswith(bracket)
+    return _from_first_token(body).startswith(bracket)
 
 
-def parse_records(body: Column | str, record_type: DataType) -> Column:
+def parse_records(body: str, record_type: DataType) -> Column:
     """The records of a sound body as an array of ``record_type``; null for any other body."""
     slot = F.when(opens_with(body, "{"), "single").otherwise("many")
 
@@ -47,7 +52,7 @@ def parse_records(body: Column | str, record_type: DataType) -> Column:
     return F.get(F.transform(_envelope(body, slot, record_type), records), 0)
 
 
-def is_json(body: Column | str) -> Column:
+def is_json(body: str) -> Column:
     """True when the body is exactly one JSON value of any kind."""
     return F.exists(
         _envelope(body, F.lit("single"), StringType()),
@@ -55,7 +60,21 @@ def is_json(body: Column | str) -> Column:
     )
 
 
-def _envelope(body: Column | str, slot: Column, value_type: DataType) -> Column:
+def protect_fractions(body: str) -> Column:
+    """A sound body with its fractional numbers as marked strings, so that parsing keeps them."""
+    return F.regexp_replace(body, _NEXT_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+
+
+def restore_fractions(value: str) -> Column:
+    """Undo :func:`protect_fractions` in a parsed value, be it the number or JSON around it."""
+    return F.regexp_replace(value, f'"?{_MARK}([-+.0-9eE]+){_MARK}"?', "$1")
+
+
+def _from_first_token(body: str) -> Column:
+    return F.expr(rf"trim(LEADING ' \t\r\n' FROM {body})")
+
+
+def _envelope(body: str, slot: Column, value_type: DataType) -> Column:
     """The parsed envelope in an array of one, so a lambda can use it often but parse it once."""
     schema = (
         StructType()

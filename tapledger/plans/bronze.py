@@ -1,15 +1,16 @@
 """Bronze: fetch every page of the service, account for every request and land the bodies.
 
 An extraction keeps a journal beside the landing folder: the feeds with their totals and, for each
-*pass* over the pages, the outcome of every request. The journal is written before the bodies land,
-and a pass counts only once its delivery is complete. So wherever a run stops, a restart can tell
-from storage alone which pages it still needs, and no page lands twice.
+*pass* over the pages, every answer. The audit and the landing both work from the journal, so no
+page that arrived is ever requested again. Each pass lands as one delivery, which counts only once
+it is complete, so wherever a run stops, a restart can tell from storage alone what is left to do.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from tapledger.errors import IncompleteExtractionError, TapledgerError
 from tapledger.operators.ranking import latest_per_key
 from tapledger.operators.skew import salted_join
-from tapledger.session import checkpoint
 from tapledger.settings import Settings
 from tapledger.sources import folders, landing
 from tapledger.sources.service import PAGE_KEY, PagedService, plan_pages, read_feeds, read_pages
@@ -26,8 +26,8 @@ _log = logging.getLogger(__name__)
 
 _FEEDS_SCHEMA = "feed_id bigint, status int, total bigint, planned_pages bigint, error string"
 _REQUESTS_SCHEMA = (
-    "feed_id bigint, page int, status int, error string, worker int, requested_at timestamp, "
-    "elapsed_ms int, line_hash string, pass_no int, succeeded boolean"
+    "feed_id bigint, page int, status int, succeeded boolean, body string, error string, "
+    "worker int, requested_at timestamp, elapsed_ms int, pass_no int"
 )
 
 
@@ -44,41 +44,32 @@ class Extraction:
         """The newest extraction that got as far as reading its feeds."""
         for name in reversed(folders.list_names(spark, settings.journal)):
             extraction = cls(spark, settings, name)
-            if folders.is_complete(spark, extraction.feeds_path):
+            if folders.is_complete(spark, extraction.path("feeds")):
                 return extraction
         raise TapledgerError(f"{settings.journal} holds no extraction")
 
-    @property
-    def feeds_path(self) -> str:
-        return folders.join_path(self.settings.journal, self.name, "feeds")
+    def path(self, *parts: str) -> str:
+        return folders.join_path(self.settings.journal, self.name, *parts)
 
-    @property
-    def requests_path(self) -> str:
-        return folders.join_path(self.settings.journal, self.name, "requests")
+    def pass_path(self, pass_no: int) -> str:
+        return self.path("requests", f"pass_no={pass_no}")
 
-    def delivery(self, pass_no: int) -> str:
-        return f"{self.name}-{pass_no:04d}"
-
-    def landed_passes(self) -> int:
-        """How many passes have a complete delivery in the landing folder."""
-        passes = 0
-        while folders.is_complete(
-            self.spark, landing.delivery_path(self.settings.landing, self.delivery(passes + 1))
-        ):
-            passes += 1
-        return passes
+    def passes(self) -> list[int]:
+        """The passes, from 1, that were fetched to their end."""
+        fetched = takewhile(lambda n: folders.is_complete(self.spark, self.pass_path(n)), count(1))
+        return list(fetched)
 
     def feeds(self) -> DataFrame:
         """Every feed with its total and planned pages."""
-        return self.spark.read.schema(_FEEDS_SCHEMA).parquet(self.feeds_path)
+        return self.spark.read.schema(_FEEDS_SCHEMA).parquet(self.path("feeds"))
 
     def unusable_feeds(self) -> DataFrame:
         """The feeds that announced no total, with their errors."""
         return self.feeds().where("total IS NULL").select("feed_id", "status", "error")
 
     def requests(self) -> DataFrame:
-        """Every page request of every pass."""
-        return self.spark.read.schema(_REQUESTS_SCHEMA).parquet(self.requests_path)
+        """Every page request of every pass, with its answer."""
+        return self.spark.read.schema(_REQUESTS_SCHEMA).parquet(self.path("requests"))
 
     def as_runs(self) -> tuple[DataFrame, DataFrame]:
         """Runs and request log for the audits in ``analytics.fetching``; each feed is a run."""
@@ -87,8 +78,11 @@ class Extraction:
         return self.feeds().withColumnsRenamed(renaming), log.withColumnsRenamed(renaming)
 
     def page_outcomes(self) -> DataFrame:
-        """Each page's last request. Its ``pass_no`` is also how often the page was requested."""
-        return latest_per_key(self.requests(), PAGE_KEY, ["pass_no"])
+        """Each page's last request, whose ``pass_no`` is also how often the page was requested.
+
+        Every pass asks for all pages that have not yet succeeded, and for no others.
+        """
+        return self.requests().where(f"succeeded OR pass_no = {len(self.passes())}")
 
     def failed_pages(self) -> DataFrame:
         """The pages that still fail, with their last status and error."""
@@ -97,8 +91,9 @@ class Extraction:
     def landed_pages(self) -> DataFrame:
         """:meth:`page_outcomes` with each page's ``line`` as found in the landing folder."""
         lines = landing.read_lines(self.spark, self.settings.landing)
-        by_hash = latest_per_key(lines.withColumn("line_hash", F.sha2("line", 256)), ["line_hash"])
-        return salted_join(self.page_outcomes(), by_hash, ["line_hash"], "left")
+        found = latest_per_key(lines.withColumn("digest", F.sha2("line", 256)), ["digest"])
+        expected = self.page_outcomes().withColumn("digest", F.sha2(landing.as_line("body"), 256))
+        return salted_join(expected.drop("body"), found, ["digest"], "left").drop("digest")
 
 
 def run_bronze(spark: SparkSession, settings: Settings, service: PagedService) -> Extraction:
@@ -109,53 +104,56 @@ def run_bronze(spark: SparkSession, settings: Settings, service: PagedService) -
             landing folder is then untouched and the journal names the failures.
     """
     extraction = Extraction(spark, settings, folders.timestamped_name())
-    folders.marked_writer(read_feeds(service, settings)).parquet(extraction.feeds_path)
-    _audit(settings, extraction.unusable_feeds(), "feeds are unusable", extraction.feeds_path)
-    _run_pass(extraction, service, plan_pages(extraction.feeds()), pass_no=1)
-    return extraction
+    folders.marked_writer(read_feeds(service, settings)).parquet(extraction.path("feeds"))
+    return _continue(extraction, service)
 
 
 def resume_bronze(spark: SparkSession, settings: Settings, service: PagedService) -> Extraction:
-    """Request only those pages of the newest extraction that have not landed, and add them."""
-    extraction = Extraction.latest(spark, settings)
-    _audit(settings, extraction.unusable_feeds(), "feeds are unusable", extraction.feeds_path)
+    """Request only the pages that the newest extraction lacks, and land what has not landed."""
+    return _continue(Extraction.latest(spark, settings), service)
 
-    plan = plan_pages(extraction.feeds())
-    passes = extraction.landed_passes()
-    if passes:
-        landed = extraction.requests().where(f"succeeded AND pass_no <= {passes}")
-        plan = plan.join(landed, PAGE_KEY, "left_anti")
-    _run_pass(extraction, service, plan, passes + 1)
+
+def _continue(extraction: Extraction, service: PagedService) -> Extraction:
+    settings = extraction.settings
+    _audit(settings, extraction.unusable_feeds(), "feeds are unusable", extraction.path("feeds"))
+    _fetch_missing_pages(extraction, service)
+
+    failed, follow_up = extraction.failed_pages(), extraction.path("follow_up")
+    failed.write.parquet(follow_up, mode="overwrite")
+    _audit(settings, failed, "pages failed", follow_up)
+
+    _land_passes(extraction)
     return extraction
 
 
-def _run_pass(extraction: Extraction, service: PagedService, plan: DataFrame, pass_no: int) -> None:
+def _fetch_missing_pages(extraction: Extraction, service: PagedService) -> None:
+    plan, passes = plan_pages(extraction.feeds()), len(extraction.passes())
+    if passes:
+        arrived = extraction.requests().where(f"succeeded AND pass_no <= {passes}")
+        plan = plan.join(arrived, PAGE_KEY, "left_anti")
+    answers = read_pages(service, plan, extraction.settings)
+    folders.page_writer(answers).parquet(extraction.pass_path(passes + 1), mode="overwrite")
+
+
+def _land_passes(extraction: Extraction) -> None:
     settings = extraction.settings
-    # Stored once, so neither the two writes below nor a lost executor asks the service again.
-    pages = checkpoint(
-        read_pages(service, plan, settings).withColumn("line", landing.as_line("body")).drop("body")
-    )
-
-    requests = pages.withColumn("line_hash", F.sha2("line", 256)).drop("line")
-    journal = folders.join_path(extraction.requests_path, f"pass_no={pass_no}")
-    writer = requests.write.option("partitionOverwriteMode", "static")
-    writer.parquet(journal, mode="overwrite", partitionBy="succeeded")
-    failures = extraction.requests().where(f"pass_no = {pass_no} AND NOT succeeded")
-    _audit(settings, failures, "pages failed", folders.join_path(journal, "succeeded=false"))
-
-    landing.land(
-        pages.where("succeeded").orderBy(*PAGE_KEY),
-        settings.landing,
-        overwrite=settings.overwrite and pass_no == 1,
-        delivery=extraction.delivery(pass_no),
-    )
+    for pass_no in extraction.passes():
+        delivery = f"{extraction.name}-{pass_no:04d}"
+        if not landing.is_delivered(extraction.spark, settings.landing, delivery):
+            pages = extraction.requests().where(f"succeeded AND pass_no = {pass_no}")
+            landing.land(
+                pages.orderBy(*PAGE_KEY).select(landing.as_line("body").alias("line")),
+                settings.landing,
+                overwrite=settings.overwrite and pass_no == 1,
+                delivery=delivery,
+            )
 
 
 def _audit(settings: Settings, failures: DataFrame, what: str, listed_in: str) -> None:
-    count, example = failures.selectExpr("count(*)", "min(error)").first()
-    if not count:
+    found, example = failures.selectExpr("count(*)", "min(error)").first()
+    if not found:
         return
-    message = f"{count} {what} (for example: {example}). All are listed in {listed_in}"
+    message = f"{found} {what} (for example: {example or 'no answer'}). See {listed_in}"
     if not settings.allow_partial:
         raise IncompleteExtractionError(f"Nothing was landed: {message}")
     _log.warning(message)

@@ -12,9 +12,6 @@ from tapledger.schema import LINE_ORDER, RAW_SCHEMA
 from tapledger.sources import folders
 from tapledger.sources.catalog import Table
 
-# Readers decode up to a row group of lines at once, and lines can be 100 kB each.
-_ROW_GROUP_BYTES = 16 * 1024 * 1024
-
 
 def compact_lines(lines: DataFrame, target: str) -> DataFrame:
     """Write each distinct line once to the new folder ``target`` and return what it holds.
@@ -29,7 +26,7 @@ def compact_lines(lines: DataFrame, target: str) -> DataFrame:
         .agg(F.max(F.struct(*LINE_ORDER)).alias("newest"), F.count("*").alias("copies"))
         .select("newest.file_name", "newest.line_no", "newest.landed_at", "line", "copies")
     )
-    folders.marked_writer(compacted).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(target)
+    folders.page_writer(compacted).parquet(target)
     return lines.sparkSession.read.schema(compacted.schema).parquet(target)
 
 

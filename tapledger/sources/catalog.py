@@ -80,6 +80,8 @@ class Table:
             f"CREATE DATABASE IF NOT EXISTS {self._quoted_database} "
             f"LOCATION {_path_literal(spark, self.database_location)}"
         )
+        if self.table_format in _FILE_FORMATS and not folders.exists(spark, self.location):
+            folders.make_folder(spark, self.location)
         partitioning = ", ".join(map(quoted, self.partition_by))
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.qualified_name} ({schema.toNullable().toDDL()})",

@@ -9,6 +9,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
+_PAGE_ROW_GROUP_BYTES = 16 * 2**20
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -50,6 +51,14 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def page_writer(rows: DataFrame) -> DataFrameWriter:
+    """A :func:`marked_writer` for Parquet rows that hold whole pages.
+
+    Readers decode up to a row group at once and a page can be 100 kB, so the groups are small.
+    """
+    return marked_writer(rows).option("parquet.block.size", _PAGE_ROW_GROUP_BYTES)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a :func:`marked_writer` finished writing ``folder``."""
     return exists(spark, join_path(folder, _SUCCESS_MARKER))

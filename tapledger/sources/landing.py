@@ -1,8 +1,8 @@
 """The landing folder: text files with one unparsed page body per line.
 
-Every write is a *delivery* in a subfolder of its own. Deliveries are named by time and Spark
-numbers their files in partition order, so a record's path and offset tell how late it landed.
-Files that lie directly in the folder are read too.
+Every write is a *delivery*. One that overwrites puts its files directly in the folder; one that
+adds gets a subfolder, named by time. Spark numbers a delivery's files in partition order, so a
+record's path and offset tell how late it landed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapledger.functions.json_pages import STRICT_JSON
+from tapledger.operators.skew import lookup_join
 from tapledger.schema import RAW_SCHEMA
 from tapledger.session import checkpoint
 from tapledger.sources import folders
@@ -36,18 +37,22 @@ def land(
 
     Args:
         overwrite: Replace everything in ``folder``, and nothing beside it, instead of adding.
-        delivery: The delivery's name; a new one by default. Writing a name again replaces it.
+        delivery: The delivery's name; a new one by default. Writing a name again redoes it.
     """
-    spark = lines.sparkSession
     text = lines.select("line")
-    if overwrite and folders.exists(spark, folder):
-        text.limit(0).write.mode("overwrite").text(folder)
-    target = delivery_path(folder, delivery or folders.timestamped_name())
-    folders.marked_writer(text).mode("overwrite").text(target)
+    name = _DELIVERY_PREFIX + (delivery or folders.timestamped_name())
+    if overwrite:
+        text.write.mode("overwrite").text(folder)
+        folders.write_text(lines.sparkSession, folders.join_path(folder, f"_{name}"), "")
+    else:
+        folders.marked_writer(text).mode("overwrite").text(folders.join_path(folder, name))
 
 
-def delivery_path(folder: str, delivery: str) -> str:
-    return folders.join_path(folder, f"{_DELIVERY_PREFIX}{delivery}")
+def is_delivered(spark: SparkSession, folder: str, delivery: str) -> bool:
+    """Whether the delivery of that name was written to its end and is still there."""
+    name = _DELIVERY_PREFIX + delivery
+    overwrote = folders.exists(spark, folders.join_path(folder, f"_{name}"))
+    return overwrote or folders.is_complete(spark, folders.join_path(folder, name))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +84,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     splits = scanned.groupBy(*split).agg(F.count("*").alias("size"), F.max("scan_no").alias("last"))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
-    return scanned.join(shifts, split).selectExpr(
+    return lookup_join(scanned, shifts, split).selectExpr(
         "file_name", "int(scan_no + shift) AS line_no", "landed_at", "line"
     )
 
@@ -97,14 +102,15 @@ def scan_records(spark: SparkSession, folder: str, schema: StructType = RAW_SCHE
 def scan_records_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`scan_records` plus the columns :data:`SCAN_ORDER`, which grow in landing order.
 
-    Files outside any delivery come before all deliveries, in the order in which they were stored.
+    Files directly in the folder come first. Those that Spark did not number, such as another
+    loader's, count in the order in which they were stored.
     """
-    part_number = "substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1)"
+    part_number = "substring_index(substr(_metadata.file_name, length('part-') + 1), '-', 1)"
     return scan_records(spark, folder).selectExpr(
         "*",
         f"{_DELIVERY} AS delivery",
-        f"""if({_DELIVERY} IS NULL, unix_micros(_metadata.file_modification_time),
-               try_cast({part_number} AS bigint)) AS file_no""",
+        f"""if(startswith(_metadata.file_name, 'part-'), try_cast({part_number} AS bigint),
+               unix_micros(_metadata.file_modification_time)) AS file_no""",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS scan_no",
     )

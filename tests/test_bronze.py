@@ -73,7 +73,7 @@ def test_resume_asks_only_for_missing_pages_until_none_are_left(spark, settings)
     )
 
 
-def test_pages_that_were_journalled_but_not_landed_are_fetched_again(spark, settings, monkeypatch):
+def test_pages_that_arrived_but_did_not_land_come_from_the_journal(spark, settings, monkeypatch):
     def fail(*_args, **_options):
         raise OSError("storage is down")
 
@@ -83,10 +83,22 @@ def test_pages_that_were_journalled_but_not_landed_are_fetched_again(spark, sett
         run_bronze(spark, settings, recorded_service(spark, ["a", "b"]))
     assert landed(spark, settings) == ["earlier"]
 
-    resume_bronze(spark, settings, recorded_service(spark, ["a", "b"]))
+    resume_bronze(spark, settings, recorded_service(spark, ["a again", "b again"]))
     assert landed(spark, settings) == ["a", "b"]
 
 
+def test_a_strict_extraction_lands_once_restarts_have_brought_every_page(spark, settings):
+    landing.land(columns_frame(spark, line=["earlier"]), settings.landing)
+    with pytest.raises(IncompleteExtractionError):
+        run_bronze(spark, settings, recorded_service(spark, ["a", None]))
+    follow_up = Extraction.latest(spark, settings).path("follow_up")
+    assert_rows(spark.read.parquet(follow_up), [(1, 2, 500, "refused")])
+
+    resume_bronze(spark, settings, recorded_service(spark, [None, "b"]))
+    assert landed(spark, settings) == ["a", "b"]
+    assert_rows(spark.read.parquet(follow_up), [])
+
+
 def test_resume_needs_an_extraction(spark, settings):
     with pytest.raises(TapledgerError, match="holds no extraction"):
         resume_bronze(spark, settings, recorded_service(spark, ["a"]))

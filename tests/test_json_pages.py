@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tapledger.analytics.landed_files import unknown_fields
 from tapledger.functions.json_pages import is_json
 from tapledger.operators.pages import page_records, parse_pages, text_fields
 from tapledger.operators.salvage import salvage_records
@@ -89,6 +90,21 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     )
 
 
+def test_rescued_numbers_stay_as_they_were_sent(spark):
+    values = {
+        "price": "4.50",
+        "precise": "0.12345678901234567890123",
+        "nested": '{"z":[1e3,-2E-400,7,"1.50"],"a":true}',
+    }
+    fields = "".join(f', "{name}": {value}' for name, value in values.items())
+    line = f'{{"id": " 1.0", "quote": "say \\"1.50\\""{fields}}}'
+    rescued = unknown_fields(columns_frame(spark, file_name=["a"], line_no=[1], line=[line]))
+    assert_rows(
+        rescued.select("id", "field", "field_value"),
+        [("1.0", "quote", 'say "1.50"'), *(("1.0", *item) for item in values.items())],
+    )
+
+
 def test_salvage_at_every_possible_cut(spark):
     elements = ['{"id":"a","name":"]},{\\""}', "7", '{"id":"b","name":{"id":"in"}}', '{"id":"c"}']
     whole = " [ " + " , ".join(elements) + "]"

@@ -14,6 +14,7 @@ from tapledger.errors import (
     ReconciliationError,
 )
 from tapledger.plans.gold import read_reports, run_gold
+from tapledger.plans.landing_upkeep import quarantine_corrupt_lines
 from tapledger.plans.reconciliation import reconcile
 from tapledger.plans.refresh import read_run_log, refresh, retry_refresh
 from tapledger.plans.silver import run_silver
@@ -23,6 +24,7 @@ from tapledger.queries.silver import silver_job
 from tapledger.session import session_conf
 from tapledger.settings import Settings
 from tapledger.sources import landing
+from tapledger.sources.datasets import load
 from tests.comparison import assert_rows, files_in, rows_of, run_sql
 from tests.plain_python import cleaned_records
 from tests.tables import read_rows, recorded_service
@@ -63,17 +65,33 @@ def test_an_appended_refresh_adds_files_and_its_records_win(spark, settings):
     )
 
 
-def test_the_last_record_wins_across_files_and_file_splits(spark, settings):
+@pytest.mark.parametrize("overwrite", [True, False])
+def test_the_last_record_wins_across_files_and_file_splits(spark, settings, overwrite):
     lines = spark.range(0, 600, numPartitions=12).selectExpr(
         "to_json(named_struct('id', string(id % 3), 'name', string(1000 - id))) AS line"
     )
-    landing.land(lines, settings.landing)
+    landing.land(lines, settings.landing, overwrite=overwrite)
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         run_silver(spark, settings)
     silver = settings.silver().read(spark)
     assert_rows(silver.select("id", "name"), [("0", "403"), ("1", "402"), ("2", "401")])
 
 
+def test_reruns_add_no_rows(spark, settings, awkward_dir):
+    lines = load(spark, awkward_dir, "landed_lines")
+    landing.land(lines, settings.landing)
+    side_tables = [settings.silver("records"), settings.silver("quarantine")]
+    tables = [settings.silver(), settings.gold("per_type"), settings.gold("per_country")]
+
+    def run_and_read():
+        refresh(spark, settings, ["silver", "gold"])
+        quarantine_corrupt_lines(lines, *side_tables)
+        return [rows_of(table.read(spark)) for table in tables + side_tables]
+
+    first = run_and_read()
+    assert all(first) and run_and_read() == first
+
+
 def test_gold_without_silver_writes_nothing(spark, settings):
     with pytest.raises(MissingTableError):
         run_gold(spark, settings)
