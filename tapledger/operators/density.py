@@ -18,7 +18,7 @@ from tapledger.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, chord_km,
 from tapledger.operators.components import connected_components
 from tapledger.operators.ranking import top_per_group
 from tapledger.operators.skew import lookup_join, salted_join
-from tapledger.session import checkpoint
+from tapledger.session import checkpoint, shuffle_partitions
 
 _INDEX_BITS = 21
 _WITNESSES = 16
@@ -142,12 +142,20 @@ def _dense_links(dense: DataFrame, grid: _Grid) -> DataFrame:
         wanted = undecided.selectExpr("explode(array(box, other_box)) AS parent").distinct()
         inside = dense.withColumn("parent", grid.box("at", zoom - 1))
         dense = checkpoint(lookup_join(inside, wanted, ["parent"], "left_semi"))
-        boxes = _boxes(dense, grid, zoom).select(grid.box("low", zoom - 1), F.struct("*"))
-        pairs = undecided.join(boxes.toDF("box", "a"), "box")
-        pairs = pairs.join(boxes.toDF("other_box", "b"), "other_box")
+        pairs = _pairs_of_parts(undecided, _boxes(dense, grid, zoom), grid.box("low", zoom - 1))
     return reduce(DataFrame.union, links)
 
 
+def _pairs_of_parts(undecided: DataFrame, parts: DataFrame, parent: Column) -> DataFrame:
+    """For each undecided pair of boxes, each of the one's few parts beside each of the other's."""
+    by_parent = parts.select(parent, F.struct("*"))
+    return (
+        undecided.join(by_parent.toDF("box", "a"), "box")
+        .repartition(shuffle_partitions(parts.sparkSession), "other_box")
+        .join(by_parent.toDF("other_box", "b").hint("merge"), "other_box")
+    )
+
+
 def _boxes(sites: DataFrame, grid: _Grid, zoom: int) -> DataFrame:
     """Per box: its ``cell``, ``size``, the corners ``low`` and ``high``, and some ``witnesses``."""
     key = ["cell", "box"]

@@ -87,10 +87,9 @@ def _candidates(sites: DataFrame, within_km: float) -> DataFrame:
     the finest grid whose cells are as wide as its ball, so eight cells at most. It is then entered
     only in those grids that someone probes in its district.
     """
-    level_for = "(int(ceil(log2(2 * ({}) + 1) / 2)) * 2)".format
-    district_level = level_for(f"ceil({within_km * _MM_PER_KM}) + {_SLACK_MM}")
+    district_level = _level_for(f"ceil({within_km * _MM_PER_KM}) + {_SLACK_MM}")
 
-    probes = sites.withColumn("level", F.expr(level_for("radius")))
+    probes = sites.withColumn("level", F.expr(_level_for("radius")))
     for axis in AXES:
         first, last = (f"shiftright(at.{axis} {sign} radius, level)" for sign in "-+")
         probes = probes.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
@@ -112,7 +111,13 @@ def _candidates(sites: DataFrame, within_km: float) -> DataFrame:
     return pairs.where(f"{inside} AND id != neighbour_id")
 
 
+def _level_for(radius: str) -> str:
+    """SQL for the smallest even level whose cells are as wide as a ball of ``radius``."""
+    return f"(int(ceil(log2(2 * ({radius}) + 1) / 2)) * 2)"
+
+
 def _cell(prefix: str, shift: str, grid: str) -> Column:
+    """A key for the cell of ``grid`` that holds ``<prefix>x``, y and z, less ``shift`` bits."""
     indices = ", ".join(f"shiftright({prefix}{axis}, {shift})" for axis in AXES)
     return F.expr(f"xxhash64({grid}, {indices})")
 

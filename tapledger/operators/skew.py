@@ -44,17 +44,22 @@ def find_heavy_keys(
     return None if salts is None else salts > 1
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` measure at most ``spark.tapledger.maxBroadcastBytes``. It runs a job."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return rows.selectExpr(f"coalesce(sum({_row_bytes(rows.schema)}), 0)").first()[0] <= limit
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a right side that is usually small but may not be.
 
-    ``lookup`` is computed once and measured. Up to ``spark.tapledger.maxBroadcastBytes`` it is
-    broadcast and ``rows`` is not shuffled at all. Beyond that, this is a :func:`salted_join`.
+    ``lookup`` is computed once and measured. If it fits, it is broadcast and ``rows`` is not
+    shuffled at all. Otherwise this is a :func:`salted_join`.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     lookup = checkpoint(lookup)
-    if lookup.selectExpr(f"coalesce(sum({_row_bytes(lookup.schema)}), 0)").first()[0] <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 

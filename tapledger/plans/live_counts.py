@@ -56,12 +56,16 @@ class LiveCounts:
         applied = self._counts.versions()
         batches = {row.batch_no for row in raw.select("batch_no").distinct().collect()}
         pending = sorted(batches.difference(applied))
-        if pending and applied and pending[0] < applied[-1]:
-            raise TapledgerError(f"batch {pending[0]} came after batch {applied[-1]} was applied")
-        if pending:
-            moves = checkpoint(self._moves_by_batch(raw, pending))
-            for batch_no in pending:
-                self._store(batch_no, moves.where(f"batch_no = {batch_no}"))
+        if not pending:
+            return []
+        # An interrupted batch has changed the members but not the counts, so it must come first.
+        begun = self._members.newest_version()
+        if begun is not None and (pending[0] < begun or begun not in (*applied, pending[0])):
+            raise TapledgerError(f"batch {pending[0]} cannot follow the work on batch {begun}")
+
+        moves = checkpoint(self._moves_by_batch(raw, pending))
+        for batch_no in pending:
+            self._store(batch_no, moves.where(f"batch_no = {batch_no}"))
         return pending
 
     def apply_newer(self, version: int, records: DataFrame) -> None:
@@ -73,7 +77,10 @@ class LiveCounts:
         self._store(version, checkpoint(newer.withColumnRenamed("stored", "before")))
 
     def reports(self) -> DataFrame:
-        """The current reports as ``report``, ``group_key`` and ``count``."""
+        """The current reports as ``report``, ``group_key`` and ``count``.
+
+        ``gold.publish_reports`` turns them into the catalog tables.
+        """
         return self._counts.read(self._counts.newest()).drop(VERSION)
 
     def history(self) -> DataFrame:

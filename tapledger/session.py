@@ -58,6 +58,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's partition count.
+
+    Repartitioning to an explicit number stops Spark from merging small partitions, which matters
+    where few rows are about to be expanded into many.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_conf(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then put the caller's back."""

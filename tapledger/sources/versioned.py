@@ -1,8 +1,8 @@
 """Parquet tables for jobs that change their own output step by step.
 
-Overwriting a table that is also being read can lose it. Here each step writes a new, numbered
-folder instead, which counts once Spark has marked it complete. A failed step therefore leaves the
-previous state readable, and a repeated step rewrites its own folder and nothing else.
+Plain Parquet has no ``MERGE INTO``, and overwriting a table that is also being read can lose it. So
+each step writes a new, numbered folder, which counts once Spark has marked it complete. A failed
+step leaves the previous state readable, and a repeated step rewrites its own folder alone.
 """
 
 from __future__ import annotations
@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.operators.ranking import top_per_group
+from tapledger.operators.skew import fits_broadcast
 from tapledger.session import checkpoint
 from tapledger.sources import folders
 
 VERSION = "table_version"
 DELETED = "row_deleted"
 
-_MOST_BROADCAST_KEYS = 2_000_000
-
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -79,7 +78,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         max_changes: int = 8,
-        large_bytes: int = 2**30,
+        large_bytes: int = 256 * 2**20,
     ) -> None:
         self._keys = list(keys)
         self._max_changes = max_changes
@@ -93,6 +92,17 @@ class KeyedTable:
         """The current rows, or those just before the merge with version ``before``."""
         return self._read(before, narrow=lambda layer: layer)
 
+    def read_around(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the rows that match ``wanted``, which holds some or all of the key columns.
+
+        If the table is over ``large_bytes`` and ``wanted`` measures small, it filters the table
+        while that is scanned, so a small increment never causes a large shuffle.
+        """
+        if self._is_large(before) and fits_broadcast(wanted := checkpoint(wanted.distinct())):
+            keys = F.broadcast(wanted)
+            return self._read(before, lambda layer: self._join(layer, keys, "left_semi"))
+        return self.read(before)
+
     def newest_version(self) -> int | None:
         base, pending = self._layers(None)
         return pending[-1] if pending else base
@@ -116,17 +126,9 @@ class KeyedTable:
             self._snapshots.write(version, merged.drop(VERSION))
 
     def with_stored(self, rows: DataFrame, columns: Sequence[str], before: int) -> DataFrame:
-        """``rows`` plus the struct ``stored``: their key's ``columns``, or null for a new key.
-
-        If the table is over ``large_bytes`` and the rows turn out to be few, their keys are
-        broadcast to filter the table while it is scanned, so that it is not shuffled.
-        """
-        stored = self.read(before)
-        if self._snapshots.size_bytes(self._snapshots.newest(before)) > self._large_bytes:
-            rows = checkpoint(rows)
-            if rows.count() <= _MOST_BROADCAST_KEYS:
-                wanted = F.broadcast(rows.select(*self._keys))
-                stored = self._read(before, lambda layer: self._join(layer, wanted, "left_semi"))
+        """``rows`` plus the struct ``stored``: their key's ``columns``, or null for a new key."""
+        rows = checkpoint(rows) if self._is_large(before) else rows
+        stored = self.read_around(rows.select(*self._keys), before)
         stored = stored.select(*self._keys, F.struct(*columns).alias("stored"))
         return self._join(rows, stored.hint("merge"), "left").select("a.*", "stored")
 
@@ -138,6 +140,9 @@ class KeyedTable:
         parts = (self._snapshots, self._changes)
         return [part.version_path(v) for part in parts for v in part.versions(before=base)]
 
+    def _is_large(self, before: int | None) -> bool:
+        return self._snapshots.size_bytes(self._snapshots.newest(before)) > self._large_bytes
+
     def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
         base = self._snapshots.newest(before)
         return base, self._changes.versions(after=base, before=before)
@@ -155,5 +160,6 @@ class KeyedTable:
         return kept.union(newest.where(f"NOT {DELETED}").selectExpr(*snapshot.columns))
 
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"a.{key} <=> b.{key}" for key in self._keys))
+        shared = (key for key in self._keys if key in right.columns)
+        same_key = F.expr(" AND ".join(f"a.{key} <=> b.{key}" for key in shared))
         return left.alias("a").join(right.alias("b"), same_key, how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.session import new_scratch_folder
+from tapledger.session import new_scratch_folder, shuffle_partitions
 from tapledger.sources import folders
 from tapledger.streaming.job import StreamingJob
 
@@ -27,7 +27,7 @@ def replay(job: StreamingJob, *tables: DataFrame, increments: int = 3) -> DataFr
     # Every state store costs a commit per increment, so there are no more than the rows call for.
     stores = min(
         sum(inbox.size for inbox in inboxes) // _ROWS_PER_STATE_STORE + 2,
-        int(job.spark.conf.get("spark.sql.shuffle.partitions")),
+        shuffle_partitions(job.spark),
     )
     for increment in range(1, increments + 1):
         streams = [inbox.deliver(increment) for inbox in inboxes]

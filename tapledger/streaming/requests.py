@@ -118,16 +118,11 @@ class FailureBursts(StreamingJob):
             )
             .drop("slot")
         )
-        stored = lookup_join(
-            self._bursts.read(before=batch_no),
-            arriving.select("run_id").distinct(),
-            ["run_id"],
-            "left_semi",
-        )
+        stored = self._bursts.read_around(arriving.select("run_id"), before=batch_no)
         pieces = stored.withColumn("is_new", F.lit(False)).unionByName(
             arriving.withColumn("is_new", F.lit(True))
         )
-        self._bursts.merge(batch_no, self._changes(pieces))
+        self._bursts.merge(batch_no, self._changes(checkpoint(pieces)))
 
     def read(self) -> DataFrame:
         return self._bursts.read().where(F.col("failures") >= self._min_failures)
@@ -204,13 +199,14 @@ class RunCompletion(StreamingJob):
             .union(increment.where("planned_pages > 0").select(plan))
             .distinct()
         )
-        self._runs.merge(batch_no, self._progress(touched))
+        self._runs.merge(batch_no, self._progress(checkpoint(touched)))
 
     def read(self) -> DataFrame:
         return self._runs.read()
 
     def _progress(self, plans: DataFrame) -> DataFrame:
-        pages = lookup_join(self._pages.read(), plans, ["run_id"]).where("page <= planned_pages")
+        stored = self._pages.read_around(plans.select("run_id"))
+        pages = lookup_join(stored, plans, ["run_id"]).where("page <= planned_pages")
         return (
             pages.unionByName(plans, allowMissingColumns=True)
             .groupBy("run_id", "planned_pages")

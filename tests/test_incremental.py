@@ -52,6 +52,13 @@ def test_rows_are_paired_with_what_is_stored_for_their_key(spark, tmp_path, larg
     assert_rows(paired.select("key", "stored.n"), [(None, 0), ("a", 1), ("b", None), ("d", None)])
 
 
+def test_a_large_table_is_narrowed_by_part_of_its_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "run bigint, n bigint", ["run", "n"], large_bytes=0)
+    table.merge(0, columns_frame(spark, run=[1, 1, 2], n=[1, 2, 1]))
+    table.merge(1, columns_frame(spark, run=[1, 2], n=[3, 2]))
+    assert_rows(table.read_around(columns_frame(spark, run=[1, 1])), [(1, 1), (1, 2), (1, 3)])
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
     table.merge(0, spark.range(2).withColumn("value", F.lit("old")))
@@ -92,10 +99,22 @@ def test_batches_are_counted_once_and_emptied_groups_go(spark, tmp_path):
     assert counts.apply_batches(raw(spark, first, second)) == [5]
     assert counts.apply_batches(raw(spark, first, second)) == []
     assert_rows(counts.reports(), [("per_type", "closed", 1), ("per_country", None, 1)])
-    with pytest.raises(TapledgerError, match="batch 3 came after batch 5"):
+    with pytest.raises(TapledgerError, match="batch 3 cannot follow the work on batch 5"):
         counts.apply_batches(raw(spark, raw_record(3, "b", batch_no=3)))
 
 
+def test_an_interrupted_batch_is_redone_before_any_other(spark, tmp_path):
+    counts = LiveCounts(spark, str(tmp_path))
+    first, second = raw_record(1, "a", batch_no=1), raw_record(2, "a", batch_no=2)
+    counts.apply_batches(raw(spark, first))
+    (tmp_path / "reports" / "table_version=1" / "_SUCCESS").unlink()
+
+    with pytest.raises(TapledgerError, match="batch 2 cannot follow the work on batch 1"):
+        counts.apply_batches(raw(spark, second))
+    assert counts.apply_batches(raw(spark, first, second)) == [1, 2]
+    assert_rows(counts.reports(), [("per_type", None, 1), ("per_country", None, 1)])
+
+
 def test_accepted_records_are_cleaned_and_rejected_ones_are_not(spark, settings):
     common = {"brewery_type": "micro", "country": "Aland", "latitude": "2"}
     good = raw_record(1, " a", name="Mill", longitude="1e1", **common)
