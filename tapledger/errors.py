@@ -10,7 +10,7 @@ class ConfigurationError(TapledgerError, ValueError):
 
 
 class MissingTableError(TapledgerError, ValueError):
-    """A job needs a table that has not been published."""
+    """A job needs a table that has not been published, or not to its end."""
 
 
 class IncompleteExtractionError(TapledgerError):

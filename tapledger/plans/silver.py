@@ -51,11 +51,13 @@ def publish_by_country(listings: DataFrame, table: Table) -> None:
     _by_country(table).publish(rows)
 
 
-def read_country(spark: SparkSession, table: Table, country: str | None) -> DataFrame:
-    """The listings of one country, read from its partition alone."""
-    partition = country_partition(F.lit(country).cast("string"))
+def read_by_country(spark: SparkSession, table: Table, *countries: str | None) -> DataFrame:
+    """What :func:`publish_by_country` stored. Naming countries reads their partitions alone."""
     listings = _by_country(table).read(spark)
-    return listings.where(F.col(COUNTRY_PARTITION) == partition).select(*FIELDS)
+    if countries:
+        partitions = [country_partition(F.lit(country).cast("string")) for country in countries]
+        listings = listings.where(F.col(COUNTRY_PARTITION).isin(partitions))
+    return listings.drop(COUNTRY_PARTITION)
 
 
 def country_partition(country: Column | str) -> Column:

@@ -10,6 +10,7 @@ from tapledger.plans.silver import (
     newest_batch,
     publish_by_country,
     publish_silver,
+    read_by_country,
     run_silver,
 )
 from tapledger.queries import sql_parts as sql
@@ -124,7 +125,7 @@ def country_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame
     table = sandbox(spark).silver("by_country")
     publish_by_country(load(spark, data_dir, "listings"), table)
     publish_by_country(_newest_load(spark, data_dir), table)
-    return table.read(spark).select(*FIELDS)
+    return read_by_country(spark, table)
 
 
 def _newest_load(spark: SparkSession, data_dir: str) -> DataFrame:

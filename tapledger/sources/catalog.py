@@ -22,6 +22,7 @@ VERSION_PROPERTY = "tapledger.version"
 # Spark's own file formats. Any other format is written through its DataSource V2 catalog.
 _FILE_FORMATS = ("parquet", "orc")
 
+_WHOLE_WRITE = {folders.MARK_COMPLETE: "true"}
 _PARTITIONED_WRITE = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Small partitions cost by the file, not by the byte, so they should not all share one task.
@@ -51,16 +52,21 @@ class Table:
         return spark.catalog.tableExists(self.qualified_name)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows. Raises :class:`MissingTableError` if the table was never published.
+        """All rows.
 
         A session without a metastore starts with an empty catalog, so a table that an earlier
         session finished writing at ``location`` is registered again first.
+
+        Raises:
+            MissingTableError: The table was never published, or its last write has not finished.
+                Reading on would pass off a part of the rows, or none, as the whole table.
         """
+        label = f"table {self.database}.{self.name}"
+        if self._is_unfinished(spark):
+            raise MissingTableError(f"the last write to {label} did not finish; publish it again")
         if not self.exists(spark):
             if not (folders.is_complete(spark, self.location) or self._has_partitions(spark)):
-                raise MissingTableError(
-                    f"table {self.database}.{self.name} does not exist; publish it first"
-                )
+                raise MissingTableError(f"{label} does not exist; publish it first")
             self.create(spark, spark.read.load(self.location, format=self.table_format).schema)
         return spark.table(self.qualified_name)
 
@@ -104,12 +110,13 @@ class Table:
 
         Args:
             sort_by: Order of the rows inside each data file. There is no order across files.
-            ignore_empty: Leave an existing table as it is when ``rows`` is empty.
+            ignore_empty: Leave a published table as it is when ``rows`` is empty.
         """
         spark = rows.sparkSession
         if not self.exists(spark):
             self.create(spark, rows.schema)
-        if ignore_empty and rows.isEmpty():
+        is_bare = self._is_unfinished(spark) and not folders.list_names(spark, self.location)
+        if ignore_empty and not is_bare and rows.isEmpty():
             _log.warning("The load for %s is empty; the table is unchanged", self.qualified_name)
             return
 
@@ -122,17 +129,22 @@ class Table:
 
         if self.table_format not in _FILE_FORMATS:
             rows.writeTo(self.qualified_name).overwritePartitions()
-        elif self.partition_by:
-            with session_conf(spark, _PARTITIONED_WRITE):
-                rows.write.insertInto(self.qualified_name, overwrite=True)
         else:
-            rows.write.insertInto(self.qualified_name, overwrite=True)
+            with session_conf(spark, _PARTITIONED_WRITE if self.partition_by else _WHOLE_WRITE):
+                rows.write.insertInto(self.qualified_name, overwrite=True)
         _log.info("Published %s at %s", self.qualified_name, self.location)
 
     @property
     def _quoted_database(self) -> str:
         return ".".join(map(quoted, self.database.split(".")))
 
+    def _is_unfinished(self, spark: SparkSession) -> bool:
+        """An overwrite of plain files first empties their folder, and marks it when it is done."""
+        if self.partition_by or self.table_format not in _FILE_FORMATS:
+            return False
+        is_there = folders.exists(spark, self.location)
+        return is_there and not folders.is_complete(spark, self.location)
+
     def _has_partitions(self, spark: SparkSession) -> bool:
         """Whether partition folders lie at the location. Only finished writes move them there."""
         if not self.partition_by or self.table_format not in _FILE_FORMATS:

@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _SUCCESS_MARKER = "_SUCCESS"
 _PAGE_ROW_GROUP_BYTES = 16 * 2**20
 
@@ -48,7 +50,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as complete, whatever the cluster's default is."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.option(MARK_COMPLETE, "true")
 
 
 def page_writer(rows: DataFrame) -> DataFrameWriter:

@@ -38,6 +38,11 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # The tests run many tiny plans, so building and compiling those is what takes the time.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, so a result that depends on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

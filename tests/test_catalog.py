@@ -6,7 +6,7 @@ import pytest
 
 from tapledger import __version__
 from tapledger.errors import ConfigurationError, MissingTableError
-from tapledger.plans.silver import publish_by_country, publish_silver, read_country
+from tapledger.plans.silver import publish_by_country, publish_silver, read_by_country
 from tapledger.queries.silver import clustered_write
 from tapledger.sources.catalog import VERSION_PROPERTY
 from tapledger.sources.datasets import load
@@ -62,6 +62,17 @@ def test_a_missing_table_is_a_clear_error(spark, settings):
         settings.silver().preview(spark, "id")
 
 
+def test_a_failed_overwrite_is_not_mistaken_for_an_empty_table(spark, settings):
+    table = settings.silver()
+    table.publish(spark.range(3))
+    with pytest.raises(Exception, match="disk full"):
+        table.publish(spark.range(3).selectExpr("if(id = 2, raise_error('disk full'), id) AS id"))
+    with pytest.raises(MissingTableError, match="did not finish"):
+        table.read(spark)
+    table.publish(spark.range(1))
+    assert_rows(table.read(spark), [(0,)])
+
+
 def test_a_table_that_the_catalog_forgot_is_found_again(spark, settings):
     table = settings.silver()
     table.publish(columns_frame(spark, id=["a"]))
@@ -96,9 +107,9 @@ def test_a_load_leaves_the_files_of_other_countries_alone(spark, settings):
 
     assert len(before.items() & files_in(table.location).items()) == 2
     assert_rows(
-        table.read(spark).select("id", "country"),
+        read_by_country(spark, table).select("id", "country"),
         [("1", None), ("4", "ALAND"), ("5", ""), ("6", "Aland")],
     )
     spark.sql(f"DROP TABLE {table.qualified_name}")
-    assert_rows(read_country(spark, table, None).select("id"), [("1",)])
+    assert_rows(read_by_country(spark, table, None).select("id"), [("1",)])
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"

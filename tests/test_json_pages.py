@@ -97,7 +97,8 @@ def test_rescued_numbers_stay_as_they_were_sent(spark):
         "nested": '{"z":[1e3,-2E-400,7,"1.50"],"a":true}',
     }
     fields = "".join(f', "{name}": {value}' for name, value in values.items())
-    line = f'{{"id": " 1.0", "quote": "say \\"1.50\\""{fields}}}'
+    padding = '{"name": "a \\"long\\" page", "phone": 1},' * 5000
+    line = f'[{padding}{{"id": " 1.0", "quote": "say \\"1.50\\""{fields}}}]'
     rescued = unknown_fields(columns_frame(spark, file_name=["a"], line_no=[1], line=[line]))
     assert_rows(
         rescued.select("id", "field", "field_value"),
