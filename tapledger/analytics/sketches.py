@@ -93,6 +93,7 @@ def frequent_values(
             for field in fields
         ),
     )
+    # Grouping by a constant gives no row for an empty table, which has no sketch to estimate from.
     merged = lanes.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("all_rows"),
         *(F.expr(f"approx_top_k_combine({field}, {counters}) AS {field}") for field in fields),

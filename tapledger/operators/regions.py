@@ -39,22 +39,8 @@ def divide_into_regions(
     points = points.withColumn("longitude", canonical_longitude())
     vectors = checkpoint(points.withColumns(cartesian(radius=1.0)).select("id", *AXES))
     centres = _starting_centres(vectors, regions, np.random.default_rng(seed))
-    while len(centres):
-        assigned = _assign(vectors, centres)
-        totals = assigned.groupBy("region").agg(F.count("*"), F.sum("cost"), *map(F.sum, AXES))
-        totals = np.array(sorted(totals.collect()))
-        in_use, sizes, costs, sums = totals[:, 0].astype(int), *totals[:, 1:3].T, totals[:, 3:]
-        centres = centres[in_use]
-
-        if len(centres) < regions and (spread := _spread_regions(assigned, regions - len(centres))):
-            kept = centres[~np.isin(in_use, list(spread))]
-            centres = np.vstack([kept, *spread.values()])
-            continue
-        means = _directions(sums, centres)
-        gain = np.linalg.norm(sums, axis=1) @ np.square(means - centres).sum(axis=1)
-        if gain <= tolerance * costs.sum() + _NOISE * sizes.sum():
-            break
-        centres = means
+    if len(centres):
+        centres = _settle(vectors, centres, regions, tolerance)
 
     x, y, z = centres.T
     degrees = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
@@ -64,6 +50,32 @@ def divide_into_regions(
     )
 
 
+def _settle(vectors: DataFrame, centres: np.ndarray, regions: int, tolerance: float) -> np.ndarray:
+    """Move the centres to their members' means, splitting regions while there are too few."""
+    while True:
+        assigned = _assign(vectors, centres)
+        per_region = assigned.groupBy("region").agg(
+            F.count("*").alias("size"),
+            F.sum("cost").alias("cost"),
+            F.array(*map(F.sum, AXES)).alias("vector_sum"),
+        )
+        totals = sorted(per_region.collect())
+
+        lacking = regions - len(totals)
+        splits = _spread_regions(assigned, lacking) if lacking else {}
+        kept = centres[[row.region for row in totals if row.region not in splits]]
+        if splits:
+            centres = np.vstack([kept, *splits.values()])
+            continue
+
+        sums = np.array([row.vector_sum for row in totals])
+        means = _directions(sums, kept)
+        gain = np.linalg.norm(sums, axis=1) @ np.square(means - kept).sum(axis=1)
+        if gain <= sum(tolerance * row.cost + _NOISE * row.size for row in totals):
+            return kept
+        centres = means
+
+
 def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest ``region`` and the squared distance to its centre, ``cost``."""
 

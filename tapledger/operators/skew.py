@@ -73,8 +73,8 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` for two large sides, with very frequent keys on the left.
 
-    The rows of a heavy key are spread over many tasks by a hash of their other columns, and only
-    the matching rows of ``other`` are repeated for each. It is always a sort-merge join.
+    The rows of a heavy key are spread over many tasks by a hash of their values, and only the
+    matching rows of ``other`` are repeated for each. It is always a sort-merge join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched right rows, as {how!r} would")
@@ -85,7 +85,9 @@ def salted_join(
     salts = _salts_per_key(rows, keys, threshold)
     if salts is None:
         return rows.join(other.hint("merge"), list(keys), how)
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    # The partition number tells apart the copies of one row, which may be the heavy key themselves.
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    spread = rows.withColumn("_salt", F.pmod(lot, salts).cast("int"))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

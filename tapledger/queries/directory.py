@@ -136,9 +136,11 @@ def website_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMPLETENESS_SQL = f"""
-SELECT country, count(*) AS listings, avg(a::INT) AS address_share, avg(p::INT) AS phone_share,
-       avg(w::INT) AS website_share, avg(c::INT) AS coordinates_share,
-       avg((a AND p AND w AND c)::INT) AS complete_share
+SELECT country, count(*) AS listings, count(*) FILTER (a) / count(*) AS address_share,
+       count(*) FILTER (p) / count(*) AS phone_share,
+       count(*) FILTER (w) / count(*) AS website_share,
+       count(*) FILTER (c) / count(*) AS coordinates_share,
+       count(*) FILTER (a AND p AND w AND c) / count(*) AS complete_share
 FROM (SELECT country, coalesce(trim(address_1, ' '), '') <> '' AS a,
              coalesce(trim(phone, ' '), '') <> '' AS p,
              coalesce(trim(website_url, ' '), '') <> '' AS w, {sql.HAS_COORDINATES} AS c

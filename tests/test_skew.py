@@ -76,6 +76,12 @@ def test_no_task_gets_the_whole_heavy_key(spark, skewed, small_tasks):
         assert largest_task(groups.annotate(skewed, before=ordered.previous("v"))) < 750
 
 
+def test_copies_of_one_row_are_spread_too(spark, small_tasks):
+    copies = spark.range(0, 3000, numPartitions=60).selectExpr("id div 3000 AS key")
+    with session_conf(spark, _ALWAYS_SHUFFLE):
+        assert largest_task(salted_join(copies, spark.range(1).toDF("key"), ["key"])) < 1000
+
+
 def test_sliced_windows_equal_plain_windows(skewed, small_tasks):
     groups = ordered.OrderedGroups(skewed, ["key"], ["id"], F.expr("floor((id - 1000) / 70)"))
     sliced = groups.annotate(
