@@ -78,13 +78,23 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     Large files are read in splits. Lines are numbered within each split, and then moved up by
     the lines of the file's earlier splits, so no file has to pass through one task.
+
+    The files of one delivery all get the ``landed_at`` of the last of them in ``lines``. Their
+    names then decide their order, as in the scan, and not which task happened to finish first.
     """
     split = ["file_name", "split_start"]
     scanned = checkpoint(lines.withColumn("scan_no", F.monotonically_increasing_id()))
-    splits = scanned.groupBy(*split).agg(F.count("*").alias("size"), F.max("scan_no").alias("last"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
-    return lookup_join(scanned, shifts, split).selectExpr(
+    splits = scanned.groupBy(*split, "landed_at").agg(
+        F.count("*").alias("size"), F.max("scan_no").alias("last")
+    )
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    in_delivery = Window.partitionBy(F.regexp_replace("file_name", "part-[0-9]+-", ""))
+    places = splits.select(
+        *split,
+        (F.sum("size").over(in_file) - F.col("last")).alias("shift"),
+        F.max("landed_at").over(in_delivery).alias("landed_at"),
+    )
+    return lookup_join(scanned.drop("landed_at"), places, split).selectExpr(
         "file_name", "int(scan_no + shift) AS line_no", "landed_at", "line"
     )
 

@@ -1,5 +1,8 @@
 """Streaming jobs under disorder, repeated deliveries and crashes."""
 
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -93,6 +96,19 @@ def test_silver_follows_a_landing_folder(spark, settings):
     assert_rows(job.read().select("id", "name"), [("a", "last"), ("b", "first")])
 
 
+def test_a_file_that_took_longer_to_write_is_not_newer(spark, settings):
+    lines = spark.range(0, 2, numPartitions=2).selectExpr(
+        "to_json(named_struct('id', 'a', 'name', string(id))) AS line"
+    )
+    landing.land(lines, settings.landing)
+    (first_file,) = Path(settings.landing).rglob("part-00000-*")
+    os.utime(first_file, (0, first_file.stat().st_mtime + 60))
+
+    job = LandingToSilver(spark, settings.silver("live").location)
+    job.start(landing.stream_lines(spark, settings.landing)).awaitTermination()
+    assert_rows(job.read().select("id", "name"), [("a", "1")])
+
+
 def test_an_id_is_announced_by_the_increment_that_first_brings_it(spark, tmp_path):
     def new_job():
         return NewListings(spark, str(tmp_path / "job"), frame(spark, "listings", [{"id": "old"}]))
