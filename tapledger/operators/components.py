@@ -1,21 +1,22 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins whichever of itself and its neighbours has the smallest hash. That
-removes a constant share of the nodes whatever the graph's shape, so even one long chain takes only
-a logarithmic number of passes. Hubs are safe: the minimum is taken map-side and the joins are
-salted.
+In each pass every node joins whichever of itself and its neighbours comes first in some order,
+until no edge is left. A fresh random order removes a constant share of the nodes whatever the
+graph's shape, so even one long chain takes only a logarithmic number of passes. Each order is kept
+for a few passes, because a star collapses entirely when the same order is applied twice.
+
+Hubs are safe: the minimum is taken map-side, and the joins are between stored tables, whose hot
+keys adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.operators.skew import max_group_rows, salted_join
-from tapledger.session import checkpoint
+from tapledger.scratch import Workspace, store
+
+_PASSES_PER_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,21 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type and no nulls; direction and repeats do not matter. A
     component is labelled by one of its nodes.
     """
-    few_enough = max_group_rows(edges.sparkSession)
-    edges = checkpoint(_simplified(edges))
-    passes = []
-    while edges.count() > few_enough:
-        leaders = checkpoint(_choose_leaders(edges, seed=len(passes)))
-        edges = checkpoint(_simplified(_contract(edges, leaders)))
-        passes.append(leaders)
-
-    # What is left has just been counted and fits in one task, which saves the last few passes.
-    remainder = edges.toDF("node", "component")
-    labels = remainder.repartition(1).mapInArrow(_union_find, remainder.schema)
-    for leaders in reversed(passes):
-        joined = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = joined.select("node", F.coalesce("component", "leader").alias("component"))
-    return checkpoint(labels)
+    with Workspace(edges.sparkSession, "components") as workspace:
+        edges = workspace.store(_simplified(edges))
+        passes = []
+        while not edges.isEmpty():
+            leaders = workspace.store(_choose_leaders(edges, len(passes) // _PASSES_PER_ORDER))
+            edges = workspace.store(_simplified(_contract(edges, leaders)))
+            passes.append(leaders)
+
+        labels = (passes.pop() if passes else edges).toDF("node", "component")
+        for leaders in reversed(passes):
+            joined = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+            labels = joined.select("node", F.coalesce("component", "leader").alias("component"))
+        return store(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -46,35 +45,20 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_of_edge = f"if(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)"
+def _choose_leaders(edges: DataFrame, order: int) -> DataFrame:
+    def place(node: str) -> Column:
+        # Links often point at the smallest node of a cluster, so the natural order goes first.
+        return F.xxhash64(node, F.lit(order)) if order else F.col(node)
+
+    first_of_edge = F.when(place("a") <= place("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{first_of_edge} AS candidate")
+        edges.select(F.explode(F.array("a", "b")).alias("node"), first_of_edge.alias("candidate"))
         .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS leader"))
+        .agg(F.min_by("candidate", place("candidate")).alias("leader"))
     )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = salted_join(edges, leaders.toDF(end, f"leader_of_{end}"), [end])
+        edges = edges.join(leaders.toDF(end, f"leader_of_{end}"), end)
     return edges.select("leader_of_a", "leader_of_b")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[Hashable, Hashable] = {}
-
-    def root(node: Hashable) -> Hashable:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)

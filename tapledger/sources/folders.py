@@ -26,23 +26,23 @@ def timestamped_name() -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI. The catalog would resolve a relative one in its warehouse."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     return file_system.makeQualified(resolved).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     return file_system.exists(resolved)
 
 
 def size_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, resolved = _resolve(spark, folder)
+    file_system, resolved = resolve(spark, folder)
     return file_system.getContentSummary(resolved).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    file_system, resolved = _resolve(spark, folder)
+    file_system, resolved = resolve(spark, folder)
     if not file_system.exists(resolved):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
@@ -67,13 +67,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, resolved = _resolve(spark, folder)
+    file_system, resolved = resolve(spark, folder)
     file_system.mkdirs(resolved)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, resolved = _resolve(spark, source)
-    if not file_system.rename(resolved, _resolve(spark, target)[1]):
+    file_system, resolved = resolve(spark, source)
+    if not file_system.rename(resolved, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -81,7 +81,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a new, small file so that it appears whole or not at all."""
     folder, name = path.rsplit("/", 1)
     draft = join_path(folder, f"_{name}")
-    file_system, resolved = _resolve(spark, draft)
+    file_system, resolved = resolve(spark, draft)
     stream = file_system.create(resolved, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -90,6 +90,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``."""
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
