@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.session import new_scratch_folder, session_conf
-from tapledger.sources.folders import join_path, resolve
+from tapledger.sources.folders import join_path, marked_writer, resolve
 
 _WHILE_WRITING = {
     # Nothing reads a step's shuffle files once its table is written.
@@ -31,7 +31,7 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet into the new ``folder`` and read them from there."""
     spark = rows.sparkSession
     with session_conf(spark, _WHILE_WRITING):
-        rows.write.parquet(folder)
+        marked_writer(rows).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
