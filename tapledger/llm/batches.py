@@ -101,20 +101,23 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """One batch for each run of equal integer ``keys``. The caller bounds the runs' size."""
-    held, held_key = [], None
-    for batch in filter(len, batches):
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Batches that end only where the integer ``keys`` change, with the bounds of each run.
+
+    The caller bounds the size of a run.
+    """
+    held = []
+    for arrived in filter(len, batches):
+        batch = pa.concat_batches([*held, arrived])
         key = np.column_stack([batch[name].to_numpy() for name in keys])
-        cuts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
-        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
-            if held and key[start].tolist() != held_key:
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch[start:end])
-            held_key = key[start].tolist()
-    if held:
-        yield pa.concat_batches(held)
+        bounds = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist()]
+        if bounds[-1]:
+            yield batch[: bounds[-1]], bounds
+        held = [batch[bounds[-1] :]]
+    for batch in held:
+        yield batch, [0, len(batch)]
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tapledger.llm import warc
 from tapledger.llm.compression_classifier import KEEP_FROM_SCORE, fit_compression_classifier
+from tapledger.llm.decontamination import find_contamination
 from tapledger.llm.divergence_rules import judge_divergence
+from tapledger.llm.line_dedup import remove_repeated_lines
+from tapledger.llm.near_duplicates import near_duplicate_components
 from tapledger.llm.packing import pack_documents, unpack_pieces
+from tapledger.llm.secret_scan import RULES, describe_spans, fit_secret_scanner
+from tapledger.llm.substring_dedup import remove_repeated_passages
 from tapledger.llm.token_shards import read_token_shards, write_token_shards
 from tapledger.scratch import Workspace
 from tapledger.session import new_scratch_folder
@@ -59,6 +64,19 @@ def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among texts that share 80% of their word pairs."""
+    classed = near_duplicate_components(load(spark, data_dir, "documents"), shingle_words=2)
+    return classed.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier 50-word passages, and a digest of the rest."""
+    cleaned = remove_repeated_passages(load(spark, data_dir, "documents"))
+    checksum = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", checksum)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, make the archives seekable, and read each record back by its offset."""
     folder = new_scratch_folder(spark, "warc")
@@ -75,3 +93,32 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occurred earlier, and those runs."""
+    cleaned = remove_repeated_lines(load(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_removed_lines", "removed_runs", "text")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials: counts and a digest of the rules' spans, and all spans."""
+    docs = load(spark, data_dir, "documents")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long")
+
+    by_rule = F.filter("secrets", lambda span: span.evidence.isNull())
+    scanned = fit_secret_scanner(docs).scan(docs)
+    return scanned.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind, *_ in RULES),
+        F.sha2(describe_spans(by_rule), 256).alias("base_sha256"),
+        describe_spans(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which items, where and how closely."""
+    docs, benchmark = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).select("doc_id", "contaminated", "matches")
