@@ -16,7 +16,6 @@ from tapledger.functions.paging import (
 from tapledger.functions.times import (
     DAY,
     MILLISECOND,
-    MINUTE,
     SECOND,
     floor_div,
     time_slot,
@@ -29,7 +28,6 @@ from tapledger.operators.skew import lookup_join
 from tapledger.session import checkpoint
 
 _WORKER_KEY = ["run_id", "worker"]
-_PAGES_PER_SLICE = 10_000
 
 
 def distinct_requests(request_log: DataFrame, *columns: str) -> DataFrame:
@@ -157,7 +155,7 @@ def missing_ranges(
         "run_id", "plan_size + 1 AS page", "plan_size"
     )
     posts = fetched.union(markers).groupBy("run_id", "page").agg(F.max("plan_size").alias("size"))
-    by_page = OrderedGroups(fetched, ["run_id"], ["page"], floor_div("page", _PAGES_PER_SLICE))
+    by_page = OrderedGroups(fetched, ["run_id"], ["page"])
     return (
         by_page.annotate(posts, page_before=previous("page"), planned_pages=group_sum("size"))
         .where("page <= planned_pages + 1")
@@ -172,9 +170,7 @@ def pacing_violations(request_log: DataFrame, pause_seconds: float = PAUSE_SECON
     duration = f"bigint(greatest(elapsed_ms, 0)) * {MILLISECOND}"
     requests = distinct_requests(request_log, *_WORKER_KEY, "requested_at", "elapsed_ms")
     requests = requests.withColumn("ended", F.expr(f"unix_micros(requested_at) + {duration}"))
-    in_turn = OrderedGroups(
-        request_log, _WORKER_KEY, ["requested_at", "request_id"], time_slot("requested_at", MINUTE)
-    )
+    in_turn = OrderedGroups(request_log, _WORKER_KEY, ["requested_at", "request_id"])
     return (
         in_turn.annotate(requests, before=previous(F.struct("request_id", "ended")))
         .selectExpr(
@@ -203,8 +199,7 @@ def daily_health(request_log: DataFrame) -> DataFrame:
         F.sum("count").alias("requests"),
         *(F.sum(name).alias(name) for name in ("failures", "throttled", "unanswered")),
     )
-    percents, ten_seconds = {"p50_ms": 50, "p95_ms": 95}, floor_div("elapsed_ms", 10_000)
-    latencies = exact_percentiles(histogram, ["day"], "elapsed_ms", percents, slice_by=ten_seconds)
+    latencies = exact_percentiles(histogram, ["day"], "elapsed_ms", {"p50_ms": 50, "p95_ms": 95})
     return totals.join(latencies.drop("count"), "day", "left")
 
 
@@ -230,7 +225,7 @@ def daily_peak_in_flight(request_log: DataFrame, limit: int = WORKERS) -> DataFr
         .agg(F.sum("step").alias("step"), F.bool_or("starts").alias("starts"))
     )
     request_days = timed.select(time_slot("requested_at", DAY).alias("day_no"))
-    by_time = OrderedGroups(request_days, ["day_no"], ["at"], floor_div("at", MINUTE))
+    by_time = OrderedGroups(request_days, ["day_no"], ["at"])
     return (
         by_time.annotate(instants, in_flight=running_sum("step"))
         .where("starts")

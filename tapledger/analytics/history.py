@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tapledger.analytics.profiling import batch_numbers
 from tapledger.functions.geo import in_range
 from tapledger.functions.text import names_where
-from tapledger.functions.times import MINUTE, time_slot, utc_day
+from tapledger.functions.times import utc_day
 from tapledger.operators.cleaning import clean_records, trim_strings
 from tapledger.operators.ordered import OrderedGroups, following, previous, running_sum
 from tapledger.operators.ranking import latest_per_key
 from tapledger.operators.reports import GROUP_COLUMNS, count_changes
 from tapledger.schema import ATTRIBUTES, COORDINATES, FETCH_ORDER, FIELDS
-from tapledger.session import checkpoint
 
 _FETCH_ORDER = ", ".join(FETCH_ORDER)
 
@@ -37,7 +36,6 @@ def versions(raw: DataFrame) -> DataFrame:
         .where("NOT fields <=> before")
         .drop("before")
     )
-    starts = checkpoint(starts) if by_time.is_split else starts
     periods = by_time.annotate(
         starts, version=running_sum(F.lit(1)), valid_to=following("fetched_at")
     )
@@ -183,4 +181,4 @@ def _one_per_fetch(records: DataFrame) -> DataFrame:
 
 
 def _timelines(records: DataFrame) -> OrderedGroups:
-    return OrderedGroups(records, ["id"], ["fetched_at"], time_slot("fetched_at", MINUTE))
+    return OrderedGroups(records, ["id"], ["fetched_at"])

@@ -62,7 +62,6 @@ def area_centres(points: DataFrame) -> DataFrame:
         ["area", "axis"],
         "degrees",
         {"median": 50},
-        slice_by=F.expr("floor(degrees * 1024)"),
     )
     centre = (f"max(if(axis = '{axis}', median, null)) AS centre_{axis}" for axis in COORDINATES)
     return medians.groupBy("area").agg(F.max("count").alias("count"), *map(F.expr, centre))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.geo import DECIMAL_PATTERN, NOT_FINITE_PATTERN, in_range
 from tapledger.functions.text import names_where
-from tapledger.functions.times import HOUR, MINUTE, SECOND, floor_div, time_slot
+from tapledger.functions.times import HOUR, SECOND, floor_div
 from tapledger.operators.cleaning import clean_records, trim_strings
 from tapledger.operators.ordered import OrderedGroups, max_before
 from tapledger.operators.skew import lookup_join
@@ -113,7 +113,7 @@ def late_arrivals(raw: DataFrame, late_after_hours: int = 24) -> DataFrame:
     # Records that landed together are ordered by fetch time, so none of them makes another stale.
     order = ["landed_at", "fetched_at", "batch_no"]
     arrivals = records.groupBy("id", *order).agg(F.count_distinct("record_no").alias("count"))
-    by_arrival = OrderedGroups(records, ["id"], order, time_slot("landed_at", MINUTE))
+    by_arrival = OrderedGroups(records, ["id"], order)
     delay = "unix_micros(landed_at) - unix_micros(fetched_at)"
     is_stale = "id IS NOT NULL AND newest_fetch > fetched_at"
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The accented lower-case letters of the Latin blocks, each with the plain letter it is built on.
@@ -21,6 +21,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that ``rows`` does not have, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def as_column(value: Column | str) -> Column:
     """A column, given either itself or its name."""
     return F.col(value) if isinstance(value, str) else value

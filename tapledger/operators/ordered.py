@@ -1,9 +1,9 @@
 """Window functions over ordered groups of any size.
 
-A plain window sorts each group in one task. Here a heavy group is cut into slices along its
-order. The window runs inside each slice, a second window runs over one summary row per slice, and
-the two are combined, which gives exactly the plain window's answer. Groups that are not heavy stay
-in one slice, and if there is no heavy group the plan is the plain window.
+A plain window sorts each group in one task. Here a heavy group is cut along its order into slices
+of bounded size. The window runs inside each slice, a second one runs over one summary row per
+slice, and the two are combined, which gives exactly the plain window's answer. Groups that are not
+heavy get the plain window.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapledger.functions.text import as_column
-from tapledger.operators.skew import find_heavy_keys
+from tapledger.operators.skew import find_heavy_keys, max_group_rows
+from tapledger.session import checkpoint
 
 _Windowed = Callable[[Column, WindowSpec], Column]
 
@@ -72,38 +73,42 @@ class OrderedGroups:
             key will do, so pass the cheapest one.
         keys: The group columns. They must not be null; pack nullable keys into a struct.
         order: Columns that order a group without ties.
-        slice_by: An integer expression that never decreases along ``order``, such as the minute
-            of a timestamp.
     """
 
-    def __init__(
-        self, sizing_rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column
-    ) -> None:
+    def __init__(self, sizing_rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        is_heavy = find_heavy_keys(sizing_rows, keys)
-        self._is_heavy = is_heavy
-        self._slice = None if is_heavy is None else F.when(is_heavy, slice_by).otherwise(0)
+        self._is_heavy = find_heavy_keys(sizing_rows, keys)
 
     @property
     def is_split(self) -> bool:
-        """Whether any group is heavy. If so, :meth:`annotate` reads its input twice."""
-        return self._slice is not None
+        """Whether any group is heavy."""
+        return self._is_heavy is not None
 
     def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, named by its keyword."""
         if not self.is_split:
             return self._within(rows, self._keys, folds)
 
-        slice_keys = [*self._keys, "_slice"]
-        sliced = rows.withColumn("_slice", self._slice)
-        carried = self._across_slices(sliced.where(self._is_heavy), folds)
+        rows, slice_keys = checkpoint(rows), [*self._keys, "_slice"]
+        sliced = self.slices(rows.where(self._is_heavy))
+        carried = self._across_slices(sliced, folds)
         joined = self._within(sliced, slice_keys, folds).join(carried, slice_keys, "left")
         combined = (
             fold.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
             for name, fold in folds.items()
         )
-        return joined.select(*rows.columns, *combined)
+        light = self._within(rows.where(~self._is_heavy), self._keys, folds)
+        return light.union(joined.select(*rows.columns, *combined))
+
+    def slices(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a ``_slice`` number that grows along each group's order.
+
+        A sort by range puts the cuts at quantiles of the order, however crowded its values are, and
+        no slice has more than ``spark.tapledger.maxGroupRows`` rows.
+        """
+        number = F.expr(f"monotonically_increasing_id() div {max_group_rows(rows.sparkSession)}")
+        return checkpoint(rows.orderBy(*self._keys, *self._order).withColumn("_slice", number))
 
     def _within(self, rows: DataFrame, keys: list[str], folds: dict[str, Fold]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self._order)

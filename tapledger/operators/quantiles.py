@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.text import quoted
@@ -12,11 +12,7 @@ from tapledger.operators.ordered import OrderedGroups, group_sum, running_sum
 
 
 def exact_percentiles(
-    histogram: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percents: Mapping[str, int],
-    slice_by: Column,
+    histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """Per group, the smallest value that at least the given percent of the values do not exceed.
 
@@ -27,10 +23,9 @@ def exact_percentiles(
         histogram: One row per group and distinct ``value``, with its ``count``.
         keys: Group columns, never null.
         percents: Output column names and their percent.
-        slice_by: A coarse integer form of ``value`` by which heavy groups are split.
     """
     present = histogram.select(*keys, value, "count").where(F.isnotnull(value))
-    ranked = OrderedGroups(present, keys, [value], slice_by).annotate(
+    ranked = OrderedGroups(present, keys, [value]).annotate(
         present, _reached=running_sum("count"), _total=group_sum("count")
     )
     return ranked.groupBy(*keys).agg(

@@ -9,6 +9,7 @@ to broadcast ignores compression and exploded rows; so a side is measured before
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tapledger.functions.text import quoted
+from tapledger.functions.text import quoted, unused_name
 from tapledger.session import checkpoint
 
 GROUP_ROWS_SETTING = "spark.tapledger.maxGroupRows"
@@ -64,6 +65,14 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those ``rows`` that match one of ``keys``; only those, if the keys measure small."""
+    wanted = checkpoint(keys.distinct())
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), keys.columns, "left_semi").select(rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -86,10 +95,11 @@ def salted_join(
     if salts is None:
         return rows.join(other.hint("merge"), list(keys), how)
     # The partition number tells apart the copies of one row, which may be the heavy key themselves.
-    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    spread = rows.withColumn("_salt", F.pmod(lot, salts).cast("int"))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    plain = (quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    lot, salt = F.xxhash64(F.spark_partition_id(), *plain), unused_name(rows, "_salt")
+    spread = rows.withColumn(salt, F.pmod(lot, salts).cast("int"))
+    repeated = other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.functions.paging import PAGE_SIZE, is_ok, is_throttled, page_count
-from tapledger.functions.times import MINUTE, SECOND, time_slot
+from tapledger.functions.times import SECOND, time_slot
 from tapledger.operators.ordered import OrderedGroups, max_before, running_sum
 from tapledger.operators.skew import lookup_join
 from tapledger.session import checkpoint
@@ -129,9 +129,7 @@ class FailureBursts(StreamingJob):
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The bursts that gained failures, and a deletion for each stored one that was absorbed."""
-        by_start = OrderedGroups(
-            pieces, ["run_id"], ["first_at", "is_new"], time_slot("first_at", 60 * MINUTE)
-        )
+        by_start = OrderedGroups(pieces, ["run_id"], ["first_at", "is_new"])
         pause = "unix_micros(first_at) - unix_micros(reached)"
         marked = by_start.annotate(pieces, reached=max_before("last_at")).withColumn(
             "opens", F.expr(f"int(coalesce({pause} > {self._gap}, true))")

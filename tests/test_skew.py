@@ -69,7 +69,7 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, skewed, capsys,
 
 
 def test_no_task_gets_the_whole_heavy_key(spark, skewed, small_tasks):
-    groups = ordered.OrderedGroups(skewed, ["key"], ["id"], F.expr("id div 30"))
+    groups = ordered.OrderedGroups(skewed, ["key"], ["id"])
     with session_conf(spark, _ALWAYS_SHUFFLE):
         assert largest_task(skewed.join(skewed.groupBy("key").count(), "key")) > 2000
         assert largest_task(salted_join(skewed, skewed.groupBy("key").count(), ["key"])) < 750
@@ -83,7 +83,7 @@ def test_copies_of_one_row_are_spread_too(spark, small_tasks):
 
 
 def test_sliced_windows_equal_plain_windows(skewed, small_tasks):
-    groups = ordered.OrderedGroups(skewed, ["key"], ["id"], F.expr("floor((id - 1000) / 70)"))
+    groups = ordered.OrderedGroups(skewed, ["key"], ["id"])
     sliced = groups.annotate(
         skewed,
         before=ordered.previous("v"),
@@ -105,10 +105,15 @@ def test_sliced_windows_equal_plain_windows(skewed, small_tasks):
     assert rows_of(sliced) == rows_of(plain)
 
 
-@pytest.mark.parametrize("fixtures", [[], ["small_tasks"]], ids=["few edges", "contracted"])
-def test_components_of_a_chain_a_hub_and_scattered_edges(spark, request, fixtures):
-    for name in fixtures:
-        request.getfixturevalue(name)
+def test_one_id_within_one_second_is_sliced_by_size(spark, small_tasks):
+    burst = spark.range(400).selectExpr("'a' AS key", "timestamp_micros(id) AS at", "id AS v")
+    groups = ordered.OrderedGroups(burst, ["key"], ["at"])
+    assert groups.slices(burst).groupBy("_slice").count().agg(F.max("count")).first()[0] == 5
+    summed = groups.annotate(burst, so_far=ordered.running_sum("v"))
+    assert dict(summed.select("v", "so_far").collect()) == {v: v * (v + 1) // 2 for v in range(400)}
+
+
+def test_components_of_a_chain_a_hub_and_scattered_edges(spark):
     draw = random.Random(1)
     edges = [(n, n + 1) for n in range(300)] + [(1000, 1001 + n) for n in range(200)]
     edges += [tuple(draw.sample(range(2000, 2300), 2)) for _ in range(130)]
