@@ -7,7 +7,7 @@ import logging
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.contacts import phone_digits, postal_key, website_host
@@ -29,8 +29,6 @@ _FEATURES = [
     "closeness",
     "position_unknown",
 ]
-# Edit distance takes time in proportion to this; texts further apart count as unlike.
-_MOST_EDITS = 64
 
 
 def score_labelled_pairs(
@@ -80,7 +78,7 @@ def pair_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     features = {}
     for text in _TEXTS:
         a, b = f"a.{text}", f"b.{text}"
-        edits = f"nullif(levenshtein({a}, {b}, {_MOST_EDITS}), -1)"
+        edits = f"levenshtein({a}, {b})"
         words = f"split({a}, ' '), split({b}, ' ')"
         features[f"{text}_spelling"] = f"1 - {edits} / greatest(length({a}), length({b}))"
         features[f"{text}_words"] = (

@@ -1,35 +1,29 @@
-"""Suggest a listing's type from the words of its name and from which details it has."""
+"""Suggest a listing's type from the words of its name and from which details it has.
+
+The model is multinomial naive Bayes. It is nothing but a table of counts per term, type and fold,
+which is joined to the listings, so neither the vocabulary nor the number of types is limited.
+"""
 
 from __future__ import annotations
 
 import logging
-from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.geo import has_position
 from tapledger.functions.text import empty_to_null, is_filled, names_where
-from tapledger.models.folds import HeldOut, accuracy, cross_fit, fold_of
-from tapledger.session import checkpoint
+from tapledger.models.folds import HeldOut, accuracy, fold_of
+from tapledger.operators.skew import lookup_join
+from tapledger.scratch import Workspace, store
 
 _log = logging.getLogger(__name__)
 
-# The model has a weight per term and type and goes to every task, so both are bounded.
-_MOST_TERMS = 5_000
-_MOST_TYPES = 200
-_MIN_TERM_LISTINGS = 3
+_SMOOTHING = 0.3
+# Every listing has this term, so that each one gets a score for every type.
 _EVERY_LISTING = "(listing)"
 
 
-class _TypeModel(NamedTuple):
-    type_names: Column
-    classifier: NaiveBayesModel
-
-
 def predict_types(listings: DataFrame, folds: int = 3) -> HeldOut:
     """``id``, ``label``, ``predicted_type`` and ``confidence`` from cross-fitted naive Bayes.
 
@@ -39,13 +33,12 @@ def predict_types(listings: DataFrame, folds: int = 3) -> HeldOut:
     rows = listings.dropna(subset="id").select(
         "id", empty_to_null("brewery_type").alias("label"), _terms().alias("terms")
     )
-    rows = checkpoint(rows.withColumn("fold", _fold(rows, folds)))
-    terms = rows.select(F.explode("terms"))
-    vocabulary = _commonest(terms, _MOST_TERMS, _MIN_TERM_LISTINGS) or [_EVERY_LISTING]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-
-    predictions, _ = cross_fit(vectorizer.transform(rows), folds, _fit, _predict)
-    predictions = checkpoint(predictions)
+    with Workspace(listings.sparkSession, "types") as workspace:
+        rows = workspace.store(rows.withColumn("fold", _fold(rows, folds)))
+        terms = rows.select("id", "label", "fold", F.explode("terms").alias("term"))
+        weights = workspace.store(_weights(workspace.store(_counts_outside_fold(terms, folds))))
+        likeliest = _likeliest_types(terms.drop("label").join(weights, ["fold", "term"]))
+        predictions = store(rows.select("id", "label").join(likeliest, "id", "left"))
     quality = accuracy(predictions, "predicted_type")
     _log.info("Type model on held-out listings: %s", quality)
     return HeldOut(predictions, quality)
@@ -60,7 +53,10 @@ def _terms() -> Column:
 
 
 def _fold(rows: DataFrame, folds: int) -> Column:
-    """By hash, except that two labelled listings are kept apart so every fold has a teacher."""
+    """By hash, except that two labelled listings are kept apart so every fold has a teacher.
+
+    Listings without a label form the extra fold ``folds``, which learns from all labels.
+    """
     first_id, last_id = rows.dropna(subset="label").agg(F.min("id"), F.max("id")).first()
     return (
         F.when(F.isnull("label"), folds)
@@ -70,29 +66,54 @@ def _fold(rows: DataFrame, folds: int) -> Column:
     )
 
 
-def _fit(training: DataFrame) -> _TypeModel | None:
-    types = _commonest(training.select("label"), _MOST_TYPES)
-    if not types:
-        return None
-    names = F.lit(types)
-    indexed = training.withColumn("type_no", F.array_position(names, F.col("label")) - 1)
-    classifier = NaiveBayes(labelCol="type_no", smoothing=0.3).fit(indexed.where("type_no >= 0"))
-    return _TypeModel(names, classifier)
+def _counts_outside_fold(terms: DataFrame, folds: int) -> DataFrame:
+    """For each ``fold``: how many listings of the other folds have a ``term`` and a ``label``."""
+    other_folds = F.explode(F.expr(f"array_remove(sequence(0L, {folds}L), fold)"))
+    labelled = terms.dropna(subset="label").withColumn("fold", other_folds)
+    return labelled.groupBy("fold", "term", "label").count()
 
 
-def _predict(model: _TypeModel | None, rows: DataFrame) -> DataFrame:
-    if model is None:
-        return rows.selectExpr(
-            "id", "label", "string(null) AS predicted_type", "double(null) AS confidence"
-        )
-    return model.classifier.transform(rows).select(
-        "id",
+def _weights(counts: DataFrame) -> DataFrame:
+    """Per ``fold`` and ``term``, the ``types`` that it was seen with.
+
+    A type's counts are smoothed towards each term's share over all types, so a term that every
+    listing has says nothing. Each type has its log ``prior``, the log odds of a term ``unseen``
+    with it, and this term's ``lift`` over those. Pairs that never occurred thus need no row.
+    """
+    per_fold = counts.groupBy("fold").agg(
+        (_SMOOTHING * F.count_distinct("term")).alias("imagined"), F.sum("count").alias("all_terms")
+    )
+    per_type = counts.groupBy("fold", "label").agg(
+        F.sum("count").alias("terms"), F.max("count").alias("listings")
+    )
+    share = F.sum("count").over(Window.partitionBy("fold", "term")) / F.col("all_terms")
+    weights = F.struct(
         "label",
-        F.get(model.type_names, F.col("prediction").cast("int")).alias("predicted_type"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.log("listings").alias("prior"),
+        F.expr("-log1p(terms / imagined) AS unseen"),
+        F.expr("log1p(count / (imagined * share)) AS lift"),
+    )
+    return (
+        lookup_join(counts, per_type.join(per_fold, "fold"), ["fold", "label"])
+        .withColumn("share", share)
+        .groupBy("fold", "term")
+        .agg(F.collect_list(weights).alias("types"))
     )
 
 
-def _commonest(values: DataFrame, most: int, min_rows: int = 1) -> list[str]:
-    counts = values.toDF("value").groupBy("value").count().where(f"count >= {min_rows}")
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(most)]
+def _likeliest_types(known_terms: DataFrame) -> DataFrame:
+    listing = Window.partitionBy("id")
+    # Rounded, so that the order of the additions cannot decide a tie.
+    score = F.round(F.expr("first(prior + known_terms * unseen) + sum(lift)"), 9)
+    return (
+        known_terms.withColumn("known_terms", F.count("*").over(listing))
+        .select("id", "known_terms", F.inline("types"))
+        .groupBy("id", "label")
+        .agg(score.alias("score"))
+        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(listing)))
+        .groupBy("id")
+        .agg(
+            F.max(F.struct("score", "label")).label.alias("predicted_type"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
+    )

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.errors import TapledgerError
 from tapledger.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, chord_km, squared_gap
 from tapledger.operators.components import connected_components
 from tapledger.operators.ranking import top_per_group
@@ -138,12 +139,12 @@ def _dense_links(dense: DataFrame, grid: _Grid) -> DataFrame:
         links.append(judged.where("linked").select("cell", "other_cell"))
         undecided = judged.where("NOT linked").join(links[-1], ["cell", "other_cell"], "left_anti")
         if undecided.isEmpty():
-            break
+            return reduce(DataFrame.union, links)
         wanted = undecided.selectExpr("explode(array(box, other_box)) AS parent").distinct()
         inside = dense.withColumn("parent", grid.box("at", zoom - 1))
         dense = checkpoint(lookup_join(inside, wanted, ["parent"], "left_semi"))
         pairs = _pairs_of_parts(undecided, _boxes(dense, grid, zoom), grid.box("low", zoom - 1))
-    return reduce(DataFrame.union, links)
+    raise TapledgerError("some points lie too close to the radius to tell on which side they are")
 
 
 def _pairs_of_parts(undecided: DataFrame, parts: DataFrame, parent: Column) -> DataFrame:
@@ -174,6 +175,8 @@ def _judge(pairs: DataFrame, grid: _Grid) -> DataFrame:
     """The pairs of boxes ``a`` and ``b`` that are ``linked`` or could still turn out to be."""
     gaps = (f"greatest(0, a.low.{x} - b.high.{x}, b.low.{x} - a.high.{x})" for x in AXES)
     in_reach = f"{' + '.join(f'{gap} * {gap}' for gap in gaps)} <= {grid.squared_reach}"
+    # Any witness stands for a box whose points all coincide.
+    unseen = (f"{box}.size > {_WITNESSES} AND {box}.low != {box}.high" for box in "ab")
     is_near = f"{squared_gap('p', 'q')} <= {grid.squared_reach}"
     return (
         pairs.where(in_reach)
@@ -183,7 +186,7 @@ def _judge(pairs: DataFrame, grid: _Grid) -> DataFrame:
             "a.box AS box",
             "b.box AS other_box",
             f"exists(a.witnesses, p -> exists(b.witnesses, q -> {is_near})) AS linked",
-            f"greatest(a.size, b.size) > {_WITNESSES} AS has_more",
+            f"{' OR '.join(unseen)} AS has_more",
         )
         .where("has_more OR linked")
     )
