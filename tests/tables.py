@@ -69,6 +69,10 @@ _ODD_BODIES = [
     ' {"id":" solo ","ID":"x","Country":null,"tags":["a",{"id":1}],"ok":true,"score":1.5}',
     '[{},{"id":7,"name":{"a":[1,"]"]},"longitude":-97.25,"phone":false}]',
 ]
+# Lines on which JSON parsers disagree, so their answers are written out by hand in the tests.
+TRAILING_TEXT = ['[{"id":"a"}]<html>502</html>', '[{"id":"b"}][{"id":"c"}]', "[] x"]
+SPELT_NUMBERS = '[{"id":1.10},{"id":1.1},{"id":-0,"name":[1E2, 0.50]}]'
+REPEATED_NESTED_KEY = '[{"id":"a","x":{"k":1,"k":2}},{"id":"b"}]'
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
@@ -105,6 +109,11 @@ def raw_record(record_no: int, listing_id: str | None, fetched: float = 0, **fie
     return {"record_no": record_no, "batch_no": 1, **times, "id": listing_id, **fields}
 
 
+def landed_lines(*lines: str, file_name: str = "000-a.txt") -> list[dict]:
+    origin = {"file_name": file_name, "landed_at": at(0)}
+    return [{**origin, "line_no": number, "line": line} for number, line in enumerate(lines, 1)]
+
+
 def recorded_service(
     spark: SparkSession, bodies: list[str | None], feed_status: int = 200
 ) -> RecordedService:
