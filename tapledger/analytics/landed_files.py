@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import MapType, StringType
 
-from tapledger.functions.json_pages import parse_records, protect_fractions, restore_fractions
+from tapledger.functions.json_pages import json_type, tag_strings
 from tapledger.operators.cleaning import trim_strings
 from tapledger.operators.pages import explode_records, page_records, parse_pages, text_fields
 from tapledger.operators.ranking import latest_per_key
 from tapledger.schema import FIELDS, LANDING_ORDER
 from tapledger.session import checkpoint
 
-# How the SQL type of a variant starts for each JSON type. Every other type is a number.
-_JSON_TYPES = {"STR": "string", "VOI": "null", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
+_ANY_FIELDS = MapType(StringType(), StringType())
 
 
 def manifest(lines: DataFrame) -> DataFrame:
@@ -84,28 +83,20 @@ def provenance(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type in sound lines: how often, and from when to when."""
-    parsed = parse_pages(lines, MapType(StringType(), VariantType()))
-    values = explode_records(parsed, ["landed_at"]).selectExpr(
-        "landed_at", "explode(record) AS (field, value)"
-    )
-    cases = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in _JSON_TYPES.items())
-    span = (
-        F.min("first_landed_at").alias("first_landed_at"),
-        F.max("last_landed_at").alias("last_landed_at"),
-    )
+    parsed = parse_pages(lines.withColumn("line", tag_strings("line")), _ANY_FIELDS)
     return (
-        values.groupBy("field", F.expr("left(schema_of_variant(value), 3) AS sql_type"))
+        explode_records(parsed, ["landed_at"])
+        .selectExpr("landed_at", "explode(record) AS (field, value)")
+        .groupBy(
+            "field",
+            json_type(F.col("value")).alias("json_type"),
+            F.col("field").isin(*FIELDS).alias("known"),
+        )
         .agg(
             F.count("*").alias("records"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
-        .groupBy(
-            "field",
-            F.expr(f"CASE coalesce(sql_type, 'VOI') {cases} ELSE 'number' END AS json_type"),
-            F.col("field").isin(*FIELDS).alias("known"),
-        )
-        .agg(F.sum("records").alias("records"), *span)
     )
 
 
@@ -113,25 +104,14 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     """The values that the fixed schema drops, each with its record's place and trimmed id.
 
     ``field_value`` is the text of a string, null for JSON null, and otherwise compact JSON with
-    every number as it was sent. Only lines that may hold an unknown fraction pay for that with a
-    second parse.
+    every number as it was sent.
     """
-    record_type = MapType(StringType(), StringType())
-    is_unknown = f"field NOT IN {FIELDS}"
-    fractions = f"map_filter(r, (field, text) -> {is_unknown} AND text RLIKE '[0-9][.][0-9]|Inf')"
-    has_fractions = F.expr(f"exists(records, r -> size({fractions}) > 0)")
-    parsed = (
-        parse_pages(lines, record_type)
-        .withColumn("protected", F.when(has_fractions, protect_fractions("line")))
-        .withColumn("records", F.coalesce(parse_records("protected", record_type), "records"))
-    )
     place = ("file_name", "line_no", "position")
     return (
-        explode_records(parsed, ["file_name", "line_no"])
+        explode_records(parse_pages(lines, _ANY_FIELDS), ["file_name", "line_no"])
         .withColumn("id", F.expr("trim(record['id'])"))
         .selectExpr(*place, "id", "explode(record) AS (field, field_value)")
-        .where(is_unknown)
-        .withColumns({name: restore_fractions(name) for name in ("id", "field_value")})
+        .where(f"field NOT IN {FIELDS}")
         .select(*place, "field", "id", "field_value")
     )
 

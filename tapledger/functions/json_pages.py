@@ -5,16 +5,29 @@ but white space, and *corrupt* otherwise.
 
 ``from_json`` alone cannot tell these apart: it stops after the first value and ignores whatever
 follows. So each body is parsed inside an envelope whose last field is only reached when the body
-is exactly one value. Values that are not strings come back as compact JSON text, in which a
-fractional number is spelt as a double (``1.50`` reads as ``1.5``) unless it was protected first.
-Arguments are column names.
+is exactly one value. It would also respell ``1.10`` as ``1.1``, so such numbers cross the parser as
+marked strings. Values that are not strings come back as compact JSON, every number as it was sent.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    FractionalType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from tapledger.errors import ConfigurationError
+from tapledger.functions.expressions import let
+from tapledger.functions.text import as_column
 
 # Spark's JSON parser accepts 'single quotes' and bare NaN unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,60 +35,135 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "reached the end of the envelope"
 _UNREADABLE = "unreadable"
 
-# Skips over punctuation, strings and integers to the next number with a point or an exponent.
-_NEXT_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)([-+.0-9eE]++)'
+_IN_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+# Skips punctuation, strings and plain integers to the next other number. It stops for good at one
+# that is malformed or out of place, so an invalid body stays invalid.
+_NEXT_FRACTION = (
+    rf'\G((?:[^"0-9-]++|"{_IN_STRING}|(?!-0)-?[0-9]++(?![.eE]))*+)({_NUMBER})(?=\s*+[,\]}}])'
+)
+_ANY_FRACTION = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
+# Skips everything up to the next string that is a value and not a field's name.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_IN_STRING}(?=\s*+:))*+")({_IN_STRING})'
 # A Unicode noncharacter, which is reserved for such private use.
-_MARK = "\ufdd0"
+_MARK = "﷐"
+_STRING_TAG = "s"
+# The JSON type that each first character of a tagged value stands for. Any other is a number.
+_JSON_TYPES = {_STRING_TAG: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
-def is_blank(body: str) -> Column:
+def is_blank(body: Column | str) -> Column:
     """True when the body holds nothing but white space."""
     return _from_first_token(body) == ""
 
 
-def opens_with(body: str, bracket: str) -> Column:
+def opens_with(body: Column | str, bracket: str) -> Column:
     """True when the first character after any white space is ``bracket``."""
     return _from_first_token(body).startswith(bracket)
 
 
-def parse_records(body: str, record_type: DataType) -> Column:
-    """The records of a sound body as an array of ``record_type``; null for any other body."""
-    slot = F.when(opens_with(body, "{"), "single").otherwise("many")
+def parse_records(body: Column | str, record_type: DataType) -> Column:
+    """The records of a sound body as an array of ``record_type``; null for any other body.
 
-    def records(envelope: Column) -> Column:
-        single, many = envelope["single"], envelope["many"]
-        page = F.get(many, 0)
-        only_objects = (F.size(many) == 1) & ~F.exists(page, F.isnull)
-        found = F.when(F.size(single) == 1, single).when(only_objects, page)
-        return F.when(_is_whole(envelope), found)
+    ``record_type`` is a struct or map of strings, or a string for each record's own JSON.
+    """
 
-    return F.get(F.transform(_envelope(body, slot, record_type), records), 0)
+    def parse(text: Column) -> Column:
+        def records(envelope: Column) -> Column:
+            single, many = envelope["single"], envelope["many"]
+            page = F.get(many, 0)
+            only_objects = (F.size(many) == 1) & ~F.exists(page, F.isnull)
+            found = F.when(F.size(single) == 1, single).when(only_objects, page)
+            return F.when(_is_whole(envelope), found)
 
+        def as_sent(found: Column) -> Column:
+            restored = F.transform(found, lambda record: _restore(record, record_type))
+            return F.when(text.contains(_MARK), restored).otherwise(found)
 
-def is_json(body: str) -> Column:
+        slot = F.when(opens_with(text, "{"), "single").otherwise("many")
+        return let(let(_envelope(text, slot, record_type), records), as_sent)
+
+    return let(let(as_column(body), _protect), parse)
+
+
+def is_json(body: Column | str) -> Column:
     """True when the body is exactly one JSON value of any kind."""
-    return F.exists(
-        _envelope(body, F.lit("single"), StringType()),
+    return let(
+        _envelope(as_column(body), F.lit("single"), StringType()),
         lambda envelope: _is_whole(envelope) & (F.size(envelope["single"]) == 1),
     )
 
 
-def protect_fractions(body: str) -> Column:
-    """A sound body with its fractional numbers as marked strings, so that parsing keeps them."""
-    return F.regexp_replace(body, _NEXT_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+def leading_value(body: Column | str) -> Column:
+    """The complete array or object that the body starts with, without what follows; else null."""
+
+    def cut(text: Column) -> Column:
+        as_array = F.from_json(text, ArrayType(StringType()), STRICT_JSON)
+        as_object = F.from_json(text, MapType(StringType(), StringType()), STRICT_JSON)
+        return F.when(as_array.isNotNull() | as_object.isNotNull(), F.get_json_object(text, "$"))
+
+    return _restore(let(let(as_column(body), _protect), cut), StringType())
+
+
+def tag_strings(body: Column | str) -> Column:
+    """The body with a tag in each string value, so that ``"5"`` and ``5`` differ once parsed."""
+    return F.regexp_replace(body, _NEXT_STRING_VALUE, f"$1{_STRING_TAG}$2")
+
+
+def json_type(tagged: Column) -> Column:
+    """The JSON type of a value that was parsed from a body with :func:`tag_strings`."""
+    known = (F.when(tagged.startswith(first), name) for first, name in _JSON_TYPES.items())
+    return F.coalesce(F.when(tagged.isNull(), "null"), *known, F.lit("number"))
+
+
+def typed_value(tagged: Column, wanted: DataType) -> Column:
+    """Such a value as ``wanted`` if its JSON type is that one, and otherwise null.
+
+    Nothing is coerced: an integer has no quotes, fraction or exponent, and an array has only
+    elements of the wanted type. The fields of a struct are judged one by one.
+    """
+    kind = json_type(tagged)
+    if isinstance(wanted, StringType):
+        return F.when(kind == "string", F.substr(tagged, F.lit(len(_STRING_TAG) + 1)))
+    if isinstance(wanted, BooleanType):
+        return F.when(kind == "boolean", tagged == "true")
+    if isinstance(wanted, IntegralType):
+        return F.when(tagged.rlike(r"\A-?[0-9]+\z"), tagged.try_cast(wanted))
+    if isinstance(wanted, FractionalType):
+        return F.when(kind == "number", tagged.try_cast(wanted))
+    if isinstance(wanted, ArrayType):
+        elements = F.when(kind == "array", F.from_json(tagged, ArrayType(StringType())))
+        typed = F.transform(elements, lambda element: typed_value(element, wanted.elementType))
+        return let(typed, lambda own: F.when(~F.exists(own, F.isnull), own))
+    if isinstance(wanted, StructType):
+        as_text = StructType([StructField(name, StringType()) for name in wanted.names])
+
+        def fields(own: Column) -> Column:
+            return F.struct(*(typed_value(own[f.name], f.dataType).alias(f.name) for f in wanted))
+
+        return let(F.when(kind == "object", F.from_json(tagged, as_text)), fields)
+    raise ConfigurationError(f"JSON has no values of the type {wanted.simpleString()}")
+
+
+def _protect(body: Column) -> Column:
+    marked = F.regexp_replace(body, _NEXT_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(body.rlike(_ANY_FRACTION), marked).otherwise(body)
 
 
-def restore_fractions(value: str) -> Column:
-    """Undo :func:`protect_fractions` in a parsed value, be it the number or JSON around it."""
+def _restore(value: Column, value_type: DataType) -> Column:
+    """Undo :func:`_protect` in a parsed value, be it the number or JSON around it."""
+    if isinstance(value_type, StructType):
+        return F.struct(*(_restore(value[f.name], f.dataType).alias(f.name) for f in value_type))
+    if isinstance(value_type, MapType):
+        return F.transform_values(value, lambda _, own: _restore(own, value_type.valueType))
     return F.regexp_replace(value, f'"?{_MARK}([-+.0-9eE]+){_MARK}"?', "$1")
 
 
-def _from_first_token(body: str) -> Column:
-    return F.expr(rf"trim(LEADING ' \t\r\n' FROM {body})")
+def _from_first_token(body: Column | str) -> Column:
+    return F.ltrim(body, F.lit(" \t\r\n"))
 
 
-def _envelope(body: str, slot: Column, value_type: DataType) -> Column:
-    """The parsed envelope in an array of one, so a lambda can use it often but parse it once."""
+def _envelope(body: Column, slot: Column, value_type: DataType) -> Column:
     schema = (
         StructType()
         .add("single", ArrayType(value_type))
@@ -84,8 +172,7 @@ def _envelope(body: str, slot: Column, value_type: DataType) -> Column:
         .add(_UNREADABLE, StringType())
     )
     text = F.concat(F.lit('{"'), slot, F.lit('":['), body, F.lit(f'],"{_END}":true}}'))
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _UNREADABLE}
-    return F.array(F.from_json(text, schema, options))
+    return F.from_json(text, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _UNREADABLE})
 
 
 def _is_whole(envelope: Column) -> Column:

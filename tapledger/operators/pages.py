@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tapledger.functions.json_pages import is_blank, parse_records
+from tapledger.functions.json_pages import is_blank, leading_value, parse_records
 from tapledger.schema import FIELDS
 
 
@@ -17,10 +17,18 @@ def text_fields(fields: Sequence[str]) -> StructType:
     return StructType([StructField(field, StringType()) for field in fields])
 
 
-def parse_pages(pages: DataFrame, record_type: DataType, body: str = "line") -> DataFrame:
-    """Add ``records`` (null unless the body is sound) and the flags ``blank`` and ``corrupt``."""
+def parse_pages(
+    pages: DataFrame, record_type: DataType, body: str = "line", *, ignore_trailing: bool = False
+) -> DataFrame:
+    """Add ``records`` (null unless the body is sound) and the flags ``blank`` and ``corrupt``.
+
+    With ``ignore_trailing``, a body is also sound if only text after its leading value spoils it.
+    """
+    records = parse_records(body, record_type)
+    if ignore_trailing:
+        records = F.coalesce(records, parse_records(leading_value(body), record_type))
     # Filters cannot be pushed through a generator, so none of them parses the body again.
-    parsed = pages.withColumn("records", F.explode(F.array(parse_records(body, record_type))))
+    parsed = pages.withColumn("records", F.explode(F.array(records)))
     blank = is_blank(body)
     return parsed.withColumns({"blank": blank, "corrupt": F.isnull("records") & ~blank})
 
@@ -32,14 +40,18 @@ def explode_records(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def page_records(
-    pages: DataFrame, fields: Sequence[str] = FIELDS, body: str = "line"
+    pages: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    body: str = "line",
+    *,
+    ignore_trailing: bool = False,
 ) -> DataFrame:
-    """One row per record, as the landing scan gives them, but keeping where each came from.
+    """One row per record, keeping where each came from.
 
     A corrupt body gives one all-null record. The result has the page's other columns,
     ``position`` and ``fields``.
     """
     keep = [column for column in pages.columns if column != body]
-    parsed = parse_pages(pages, text_fields(fields), body)
+    parsed = parse_pages(pages, text_fields(fields), body, ignore_trailing=ignore_trailing)
     padded = parsed.withColumn("records", F.expr("if(corrupt, array(null), records)"))
     return explode_records(padded, keep).select(*keep, "position", "record.*")

@@ -24,6 +24,7 @@ from tapledger.sources.service import PAGE_KEY, PagedService, plan_pages, read_f
 
 _log = logging.getLogger(__name__)
 
+_SPLIT_START = "_metadata.file_block_start"
 _FEEDS_SCHEMA = "feed_id bigint, status int, total bigint, planned_pages bigint, error string"
 _REQUESTS_SCHEMA = (
     "feed_id bigint, page int, status int, succeeded boolean, body string, error string, "
@@ -96,15 +97,24 @@ class Extraction:
         return salted_join(expected.drop("body"), found, ["digest"], "left").drop("digest")
 
 
-def run_bronze(spark: SparkSession, settings: Settings, service: PagedService) -> Extraction:
+def run_bronze(
+    spark: SparkSession, settings: Settings, service: PagedService, name: str | None = None
+) -> Extraction:
     """Extract the whole service into the landing folder, replacing it or adding to it.
 
+    If failures leave nothing to land, the folder stays as it is, even with ``allow_partial``.
+
+    Args:
+        name: The extraction to go on with, if it has fetched any pages. By default a new one.
+
     Raises:
         IncompleteExtractionError: A feed or page failed and ``allow_partial`` is off. The
             landing folder is then untouched and the journal names the failures.
     """
-    extraction = Extraction(spark, settings, folders.timestamped_name())
-    folders.marked_writer(read_feeds(service, settings)).parquet(extraction.path("feeds"))
+    extraction = Extraction(spark, settings, name or folders.timestamped_name())
+    if not extraction.passes():
+        feeds = folders.marked_writer(read_feeds(service, settings))
+        feeds.parquet(extraction.path("feeds"), mode="overwrite")
     return _continue(extraction, service)
 
 
@@ -115,14 +125,18 @@ def resume_bronze(spark: SparkSession, settings: Settings, service: PagedService
 
 def _continue(extraction: Extraction, service: PagedService) -> Extraction:
     settings = extraction.settings
-    _audit(settings, extraction.unusable_feeds(), "feeds are unusable", extraction.path("feeds"))
+    unusable = extraction.unusable_feeds()
+    failures = _audit(settings, unusable, "feeds are unusable", extraction.path("feeds"))
     _fetch_missing_pages(extraction, service)
 
     failed, follow_up = extraction.failed_pages(), extraction.path("follow_up")
     failed.write.parquet(follow_up, mode="overwrite")
-    _audit(settings, failed, "pages failed", follow_up)
+    failures += _audit(settings, failed, "pages failed", follow_up)
 
-    _land_passes(extraction)
+    if failures and extraction.requests().where("succeeded").isEmpty():
+        folders.make_folder(extraction.spark, settings.landing)
+    else:
+        _land_passes(extraction)
     return extraction
 
 
@@ -136,24 +150,29 @@ def _fetch_missing_pages(extraction: Extraction, service: PagedService) -> None:
 
 
 def _land_passes(extraction: Extraction) -> None:
+    """Each split of the journal is a range of pages and lands as one run, without a shuffle."""
     settings = extraction.settings
+    file_no = F.regexp_extract("_metadata.file_name", "-c([0-9]+)[.]", 1).cast("int")
+    run = F.format_string("%08d-%06d-%015d", landing.part_number(), file_no, _SPLIT_START)
     for pass_no in extraction.passes():
         delivery = f"{extraction.name}-{pass_no:04d}"
         if not landing.is_delivered(extraction.spark, settings.landing, delivery):
             pages = extraction.requests().where(f"succeeded AND pass_no = {pass_no}")
             landing.land(
-                pages.orderBy(*PAGE_KEY).select(landing.as_line("body").alias("line")),
+                pages.select(run.alias("run"), *PAGE_KEY, landing.as_line("body").alias("line")),
                 settings.landing,
                 overwrite=settings.overwrite and pass_no == 1,
                 delivery=delivery,
+                run_order=PAGE_KEY,
             )
 
 
-def _audit(settings: Settings, failures: DataFrame, what: str, listed_in: str) -> None:
+def _audit(settings: Settings, failures: DataFrame, what: str, listed_in: str) -> int:
     found, example = failures.selectExpr("count(*)", "min(error)").first()
     if not found:
-        return
+        return 0
     message = f"{found} {what} (for example: {example or 'no answer'}). See {listed_in}"
     if not settings.allow_partial:
         raise IncompleteExtractionError(f"Nothing was landed: {message}")
     _log.warning(message)
+    return found

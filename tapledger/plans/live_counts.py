@@ -11,8 +11,10 @@ from tapledger.errors import TapledgerError
 from tapledger.operators.cleaning import trim_strings
 from tapledger.operators.ranking import latest_per_key
 from tapledger.operators.reports import GROUP_COLUMNS, by_report, count_by, count_changes
+from tapledger.plans.gold import publish_reports
 from tapledger.schema import FETCH_ORDER, ORDER_TYPES
 from tapledger.session import checkpoint
+from tapledger.settings import Settings
 from tapledger.sources.folders import join_path
 from tapledger.sources.versioned import VERSION, KeyedTable, VersionedFolder
 
@@ -25,19 +27,51 @@ _GROUP_KEY = ("report", "group_key")
 _MEMBER_SCHEMA = ", ".join(f"{name} {ORDER_TYPES.get(name, 'string')}" for name in MEMBER_COLUMNS)
 
 
+class StoredReports:
+    """Both reports in numbered versions, each made from the one before and some moves.
+
+    ``settings`` name the gold tables that :meth:`publish` writes; without them it does nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings | None = None) -> None:
+        self._settings = settings
+        self.versions = VersionedFolder(
+            spark, join_path(folder, "reports"), "report string, group_key string, count bigint"
+        )
+
+    def start_from(self, listings: DataFrame) -> None:
+        """Begin with the counts of ``listings``. Does nothing once in use."""
+        if self.versions.newest() is None:
+            self.versions.write(_STARTING_VERSION, count_by(by_report(listings), *_GROUP_KEY))
+
+    def adjust(self, version: int, moves: DataFrame) -> None:
+        """Store the counts after ``moves``, without the groups that reach zero."""
+        counts = self.versions.read(self.versions.newest(before=version)).drop(VERSION)
+        adjusted = counts.union(count_changes(moves)).groupBy(*_GROUP_KEY)
+        self.versions.write(version, adjusted.agg(F.sum("count").alias("count")).where("count > 0"))
+
+    def read(self) -> DataFrame:
+        """The current reports as ``report``, ``group_key`` and ``count``."""
+        return self.versions.read(self.versions.newest()).drop(VERSION)
+
+    def publish(self) -> None:
+        """Bring the gold tables up to the current version."""
+        if self._settings:
+            publish_reports(self.read(), self._settings)
+
+
 class LiveCounts:
     """Both reports in ``folder``, beside a narrow table of the groups that each id counts in.
 
     An increment is compared with that table, and the listings that are new or have moved adjust
     the previous counts. Both reports are written in one step, last, so they always agree and
-    their version tells how far the job has come.
+    their version tells how far the job has come. Given ``settings``, the gold tables follow.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings | None = None) -> None:
         self._members = KeyedTable(spark, join_path(folder, "members"), _MEMBER_SCHEMA, ["id"])
-        self._counts = VersionedFolder(
-            spark, join_path(folder, "reports"), "report string, group_key string, count bigint"
-        )
+        self._reports = StoredReports(spark, folder, settings)
+        self._counts = self._reports.versions
 
     def start_from(self, listings: DataFrame) -> None:
         """Begin with published listings, except one without an id. Does nothing once in use."""
@@ -45,7 +79,7 @@ class LiveCounts:
             return
         members = listings.where("id IS NOT NULL").select("id", *GROUP_COLUMNS)
         self._members.merge(_STARTING_VERSION, members)
-        self._counts.write(_STARTING_VERSION, count_by(by_report(members), *_GROUP_KEY))
+        self._reports.start_from(members)
 
     def apply_batches(self, raw: DataFrame) -> list[int]:
         """Apply each extraction that is not applied yet, in order, and return their numbers.
@@ -57,6 +91,7 @@ class LiveCounts:
         batches = {row.batch_no for row in raw.select("batch_no").distinct().collect()}
         pending = sorted(batches.difference(applied))
         if not pending:
+            self._reports.publish()
             return []
         # An interrupted batch has changed the members but not the counts, so it must come first.
         begun = self._members.newest_version()
@@ -66,6 +101,7 @@ class LiveCounts:
         moves = checkpoint(self._moves_by_batch(raw, pending))
         for batch_no in pending:
             self._store(batch_no, moves.where(f"batch_no = {batch_no}"))
+        self._reports.publish()
         return pending
 
     def apply_newer(self, version: int, records: DataFrame) -> None:
@@ -75,13 +111,11 @@ class LiveCounts:
         stored_order = F.struct(*(f"stored.{column}" for column in FETCH_ORDER))
         newer = compared.where(F.isnull("stored") | (F.struct(*FETCH_ORDER) > stored_order))
         self._store(version, checkpoint(newer.withColumnRenamed("stored", "before")))
+        self._reports.publish()
 
     def reports(self) -> DataFrame:
-        """The current reports as ``report``, ``group_key`` and ``count``.
-
-        ``gold.publish_reports`` turns them into the catalog tables.
-        """
-        return self._counts.read(self._counts.newest()).drop(VERSION)
+        """The current reports as ``report``, ``group_key`` and ``count``."""
+        return self._reports.read()
 
     def history(self) -> DataFrame:
         """The stored counts after each ``batch_no``, with their ``change`` from those before.
@@ -118,6 +152,4 @@ class LiveCounts:
 
     def _store(self, version: int, moves: DataFrame) -> None:
         self._members.merge(version, moves.select(*MEMBER_COLUMNS))
-        counts = self._counts.read(self._counts.newest(before=version)).drop(VERSION)
-        adjusted = counts.union(count_changes(moves)).groupBy(*_GROUP_KEY)
-        self._counts.write(version, adjusted.agg(F.sum("count").alias("count")).where("count > 0"))
+        self._reports.adjust(version, moves)

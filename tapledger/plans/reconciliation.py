@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.errors import ReconciliationError
-from tapledger.operators.pages import text_fields
+from tapledger.operators.pages import parse_pages, text_fields
 from tapledger.operators.reports import REPORT_KEYS
 from tapledger.session import checkpoint
 from tapledger.settings import Settings
@@ -20,10 +20,10 @@ def reconcile(spark: SparkSession, settings: Settings) -> DataFrame:
         ReconciliationError: The landed records less their repeats are not silver's rows, or a
             report does not sum to silver's rows.
     """
-    corrupt_column = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
-    records = landing.scan_records(spark, settings.landing, text_fields(["id", corrupt_column]))
+    parsed = parse_pages(landing.read_lines(spark, settings.landing), text_fields(["id"]))
+    records = parsed.selectExpr("corrupt", "explode(if(corrupt, array(null), records.id)) AS id")
     per_id = records.groupBy(F.trim("id").alias("id")).agg(
-        F.count("*").alias("records"), F.count(corrupt_column).alias("corrupt")
+        F.count("*").alias("records"), F.count_if("corrupt").alias("corrupt")
     )
     landed = per_id.agg(
         F.sum("corrupt").alias("corrupt_lines"),

@@ -28,7 +28,7 @@ STAGES = ("bronze", "silver", "gold")
 
 _RUN_LOG_SCHEMA = (
     "run string, entry_no int, logged_at timestamp, status string, "
-    "pending_stages array<string>, error string"
+    "pending_stages array<string>, error string, extraction string"
 )
 
 
@@ -38,12 +38,14 @@ def refresh(
     stages: Sequence[str] = STAGES,
     service: PagedService | None = None,
     on_published: Callable[[str], None] | None = None,
+    extraction: str | None = None,
 ) -> None:
     """Run ``stages`` in layer order. An error is logged and raised, and stops the later stages.
 
     Args:
         service: What bronze fetches.
         on_published: Called with each gold report's name once it is stored.
+        extraction: The name of an extraction for bronze to go on with. By default a new one.
     """
     unknown = sorted(set(stages) - set(STAGES))
     if unknown:
@@ -51,13 +53,14 @@ def refresh(
     if "bronze" in stages and service is None:
         raise ConfigurationError("the bronze stage needs a service to fetch")
 
+    extraction = extraction or folders.timestamped_name()
     jobs = {
-        "bronze": lambda: run_bronze(spark, settings, service),
+        "bronze": lambda: run_bronze(spark, settings, service, extraction),
         "silver": lambda: run_silver(spark, settings),
         "gold": lambda: run_gold(spark, settings, on_published),
     }
     pending = [stage for stage in STAGES if stage in stages]
-    run_log = _RunLog(spark, settings.run_log)
+    run_log = _RunLog(spark, settings.run_log, extraction)
     while pending:
         run_log.add("running", pending)
         try:
@@ -74,13 +77,13 @@ def retry_refresh(
 ) -> list[str]:
     """Run the stages that the last refresh left undone, whether it failed or was killed.
 
-    Every stage replaces its whole output, so the result is that of an uninterrupted refresh.
-    Returns the stages that were run.
+    Bronze asks only for the pages that it still lacks. The later stages replace their whole
+    output, so the result is that of an uninterrupted refresh. Returns the stages that were run.
     """
     last = read_run_log(spark, settings).orderBy(F.desc("run"), F.desc("entry_no")).first()
     pending = last.pending_stages if last else []
     if pending:
-        refresh(spark, settings, pending, service)
+        refresh(spark, settings, pending, service, extraction=last.extraction)
     return pending
 
 
@@ -94,8 +97,9 @@ def read_run_log(spark: SparkSession, settings: Settings) -> DataFrame:
 class _RunLog:
     """The entries of one refresh, each in a small JSON file."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, extraction: str) -> None:
         self._spark = spark
+        self._extraction = extraction
         self._folder = folder
         self._run = folders.timestamped_name()
         self._entries = 0
@@ -110,6 +114,7 @@ class _RunLog:
                 "status": status,
                 "pending_stages": pending_stages,
                 "error": error,
+                "extraction": self._extraction,
             }
         )
         _log.log(logging.ERROR if error else logging.INFO, entry)

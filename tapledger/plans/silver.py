@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.operators.cleaning import clean_records, trim_strings
+from tapledger.operators.pages import page_records
 from tapledger.operators.ranking import latest_per_key
+from tapledger.plans.extra_fields import with_extra_fields
 from tapledger.schema import FETCH_ORDER, FIELDS
 from tapledger.settings import Settings
 from tapledger.sources import landing
@@ -19,8 +21,9 @@ COUNTRY_PARTITION = "country_partition"
 
 def run_silver(spark: SparkSession, settings: Settings) -> None:
     """Rebuild silver from the whole landing folder. The record that landed last wins its id."""
-    records = landing.scan_records_in_order(spark, settings.landing)
-    publish_silver(latest_listings(records, landing.SCAN_ORDER), settings.silver())
+    records = page_records(landing.read_lines_in_order(spark, settings.landing))
+    listings = latest_listings(records, (*landing.SCAN_ORDER, "position")).select(*FIELDS)
+    _publish(with_extra_fields(listings, settings), settings.silver())
 
 
 def latest_listings(records: DataFrame, order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
@@ -42,7 +45,7 @@ def newest_batch(raw: DataFrame) -> DataFrame:
 
 def publish_silver(listings: DataFrame, table: Table) -> None:
     """Replace the table's rows, each file ordered by country. An empty load changes nothing."""
-    table.publish(listings.select(*FIELDS), sort_by=["country"], ignore_empty=True)
+    _publish(listings.select(*FIELDS), table)
 
 
 def publish_by_country(listings: DataFrame, table: Table) -> None:
@@ -70,5 +73,9 @@ def country_partition(country: Column | str) -> Column:
     return F.coalesce(F.concat(hint, F.lit("-"), F.sha2(country, 224)), F.lit("none"))
 
 
+def _publish(listings: DataFrame, table: Table) -> None:
+    table.publish(listings, sort_by=["country"], ignore_empty=True)
+
+
 def _by_country(table: Table) -> Table:
     return replace(table, partition_by=(COUNTRY_PARTITION,))

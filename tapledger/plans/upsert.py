@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.operators.cleaning import clean_records
+from tapledger.operators.reports import GROUP_COLUMNS
 from tapledger.plans.silver import latest_listings
 from tapledger.schema import ATTRIBUTES, FETCH_ORDER, FIELDS, ORDER_TYPES, SILVER_DDL
+from tapledger.sources.catalog import Table
 from tapledger.sources.folders import join_path
 from tapledger.sources.versioned import KeyedTable
 
@@ -17,21 +19,31 @@ class MergedSilver:
 
     Each row keeps its ``order`` columns and gives way only to a greater record. So the table ends
     the same however records are split into merges, ordered or repeated.
+
+    Given a ``table``, that catalog name shows the current listings after every merge. It is a view
+    of the stored versions, so publishing copies no row.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, order: tuple[str, ...] = FETCH_ORDER
+        self,
+        spark: SparkSession,
+        folder: str,
+        order: tuple[str, ...] = FETCH_ORDER,
+        table: Table | None = None,
     ) -> None:
         schema = ", ".join([*(f"{column} {ORDER_TYPES[column]}" for column in order), SILVER_DDL])
+        self._spark = spark
         self._order = order
+        self._table = table
         self._listings = KeyedTable(spark, join_path(folder, "listings"), schema, ["id"])
         self._without_id = KeyedTable(spark, join_path(folder, "without_id"), schema, order)
 
     def start_from(self, listings: DataFrame) -> None:
-        """Begin with published rows, which any record replaces. Does nothing on a used table."""
+        """Begin with published rows, which any record replaces. A used table keeps its rows."""
         if self._listings.newest_version() is None:
             unknown = (f"CAST(null AS {ORDER_TYPES[column]}) AS {column}" for column in self._order)
             self._listings.merge(-1, listings.selectExpr(*unknown, *FIELDS))
+        self._publish()
 
     def upsert(self, records: DataFrame) -> None:
         """Merge the raw records that have an id, and set those without one aside."""
@@ -43,11 +55,21 @@ class MergedSilver:
 
     def merge(self, version: int, records: DataFrame) -> None:
         """Store as ``version`` those of the raw records that beat their id's row."""
+        self.apply(version, self.moves(version, records))
+
+    def moves(self, version: int, records: DataFrame) -> DataFrame:
+        """What :meth:`merge` would store, with the report groups that each row left ``before``."""
         arriving = self._listings.with_stored(
-            latest_listings(records, self._order), self._order, before=version
+            latest_listings(records, self._order), (*self._order, *GROUP_COLUMNS), before=version
         )
-        is_newer = F.isnull("stored") | (F.struct(*self._order) > F.col("stored"))
-        self._listings.merge(version, arriving.where(is_newer).drop("stored"))
+        stored_order = F.struct(*(f"stored.{column}" for column in self._order))
+        is_newer = F.isnull("stored") | (F.struct(*self._order) > stored_order)
+        return arriving.where(is_newer).withColumnRenamed("stored", "before")
+
+    def apply(self, version: int, moves: DataFrame) -> None:
+        """Store the :meth:`moves` of ``version``."""
+        self._listings.merge(version, moves.drop("before"))
+        self._publish()
 
     def read(self) -> DataFrame:
         """The current listings."""
@@ -70,3 +92,7 @@ class MergedSilver:
                           ELSE 'updated' END AS action"""
         current = self._listings.read().where("id IS NOT NULL")
         return current.join(original, "id", "left").selectExpr(*FIELDS, action)
+
+    def _publish(self) -> None:
+        if self._table:
+            self._table.publish_view(self._spark, self._listings.as_query(FIELDS))

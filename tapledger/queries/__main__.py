@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     queries = all_queries()
     parser = argparse.ArgumentParser(
         prog="python -m tapledger.queries",
-        epilog="\n".join(f"{name:29}{query.__doc__}" for name, query in queries.items()),
+        epilog="\n".join(f"{name:29}{q.__doc__.splitlines()[0]}" for name, q in queries.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger.functions.paging import PAUSE_SECONDS
 from tapledger.plans.bronze import resume_bronze, run_bronze
 from tapledger.queries import sql_parts as sql
 from tapledger.queries.sandbox import sandbox
+from tapledger.scratch import store
 from tapledger.sources import landing
 from tapledger.sources.datasets import load
+from tapledger.sources.http_service import HttpService
 from tapledger.sources.service import (
     REQUEST_DETAILS,
     RecordedService,
@@ -18,6 +23,8 @@ from tapledger.sources.service import (
     read_pages,
 )
 
+SERVICE_URL_SETTING = "spark.tapledger.serviceUrl"
+
 PAGE_RESULTS_SQL = f"""
 WITH {sql.SERVICE}
 SELECT feed_id, page, status, succeeded, body, error FROM results
@@ -31,6 +38,20 @@ def paged_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pages(service, plan, settings).drop(*REQUEST_DETAILS)
 
 
+def live_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned page, fetched by at most ten workers that pause a second after each request.
+
+    It asks the host in the setting ``spark.tapledger.serviceUrl``, or else the recorded service.
+    """
+    settings = sandbox(spark, pause_seconds=PAUSE_SECONDS)
+    service = replace(RecordedService.from_folder(spark, data_dir), paced=True)
+    if url := spark.conf.get(SERVICE_URL_SETTING, None):
+        service = HttpService(url, service.feeds)
+    # Both results are stored, so that no later action asks the service again.
+    plan = plan_pages(store(read_feeds(service, settings)))
+    return store(read_pages(service, plan, settings)).drop(*REQUEST_DETAILS)
+
+
 FETCHED_LINES_SQL = f"WITH {sql.SERVICE} SELECT line FROM results WHERE succeeded"
 
 

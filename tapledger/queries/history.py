@@ -34,7 +34,8 @@ UNION ALL SELECT *, 'updated' FROM (FROM latest EXCEPT FROM old) SEMI JOIN old U
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings after all raw records were merged in twice, and what each underwent."""
     listings = load(spark, data_dir, "listings")
-    silver = MergedSilver(spark, sandbox(spark).silver("merged").location)
+    settings = sandbox(spark)
+    silver = MergedSilver(spark, settings.silver("merged").location, table=settings.silver())
     silver.start_from(listings)
     for _ in range(2):
         silver.upsert(_raw(spark, data_dir))
@@ -185,7 +186,8 @@ GROUP BY ALL
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports after each extraction's changes were applied to them."""
-    counts = LiveCounts(spark, sandbox(spark).gold("live").location)
+    settings = sandbox(spark)
+    counts = LiveCounts(spark, settings.gold("live").location, settings)
     counts.start_from(load(spark, data_dir, "listings"))
     counts.apply_batches(_raw(spark, data_dir))
     return counts.history()

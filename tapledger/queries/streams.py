@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapledger.operators.reports import REPORT_KEYS
+from tapledger.operators.skew import lookup_join
 from tapledger.queries import sql_parts as sql
+from tapledger.queries.sandbox import sandbox
 from tapledger.session import new_scratch_folder
 from tapledger.sources.datasets import load
 from tapledger.streaming.listings import (
     WATCHED_FIELDS,
     ChangeAlerts,
     GoldCounts,
+    IncrementalRefresh,
     LandingToSilver,
     NewListings,
 )
@@ -35,10 +40,39 @@ QUALIFY row_number() OVER (
 
 def stream_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table, kept current as raw lines land."""
-    job = LandingToSilver(spark, new_scratch_folder(spark, "silver"))
+    job = LandingToSilver(spark, new_scratch_folder(spark, "silver"), sandbox(spark).silver())
     return replay(job, _arriving(spark, data_dir, "landed_lines"))
 
 
+REFRESHED_LISTINGS_SQL = f"""
+WITH {sql.parsed("landed_lines")},
+arrived AS (
+    SELECT {sql.CLEANED_FIELDS} FROM records WHERE records.id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY trim(records.id, ' ') ORDER BY {sql.NEWEST_LANDED_FIRST}) = 1
+)
+SELECT *, count(*) OVER (PARTITION BY brewery_type) AS type_count,
+       count(*) OVER (PARTITION BY country) AS country_count
+FROM (SELECT * FROM arrived
+      UNION ALL
+      SELECT {sql.FIELD_LIST} FROM listings ANTI JOIN arrived USING (id) WHERE id IS NOT NULL)
+"""
+
+
+def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with each listing's published counts, all kept current as raw lines land."""
+    settings = sandbox(spark)
+    job = IncrementalRefresh(spark, settings)
+    job.start_from(load(spark, data_dir, "listings"))
+    listings = replay(job, _arriving(spark, data_dir, "landed_lines"))
+    for report, key in REPORT_KEYS.items():
+        # Inside a struct, a null key matches its own group.
+        group, name = F.struct(key).alias("group"), f"{report.removeprefix('per_')}_count"
+        counts = settings.gold(report).read(spark).select(group, F.col("count").alias(name))
+        listings = lookup_join(listings.select("*", group), counts, ["group"], "left").drop("group")
+    return listings
+
+
 LATEST_REPORTS_SQL = f"""
 WITH {sql.CLEANED},
 latest AS (
@@ -51,7 +85,7 @@ latest AS (
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both reports, kept current as records arrive."""
-    job = GoldCounts(spark, new_scratch_folder(spark, "gold"))
+    job = GoldCounts(spark, new_scratch_folder(spark, "gold"), sandbox(spark))
     return replay(job, _arriving(spark, data_dir, "raw_listings", job.columns))
 
 

@@ -8,11 +8,12 @@ key over many tasks.
 from __future__ import annotations
 
 import itertools
+import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapledger.session import new_scratch_folder, session_conf
+from tapledger.session import new_scratch_folder, scratch_root, session_conf
 from tapledger.sources.folders import join_path, marked_writer, resolve
 
 _WHILE_WRITING = {
@@ -36,11 +37,14 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 class Workspace:
-    """A new folder for the tables of one job, removed when its ``with`` block ends."""
+    """A new folder for the tables of one job, removed when its ``with`` block ends.
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
+    It lies in the shared scratch space, or ``inside`` a folder that its output will be moved to.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, inside: str | None = None) -> None:
         self._spark = spark
-        self._folder = new_scratch_folder(spark, label)
+        self._folder = join_path(inside or scratch_root(spark), f"{label}-{uuid.uuid4().hex}")
         self._numbers = itertools.count()
 
     def new_folder(self) -> str:

@@ -22,6 +22,9 @@ class Settings:
         silver_table: Name of the cleaned table.
         gold_prefix: Reports are published as ``<gold_prefix>_<report>``.
         table_format: Data source that new tables are created with.
+        atomic_publish: Whether tables change by a switch in the catalog; see ``Table.atomic``.
+        extra_fields: Fields beyond the fixed ones that silver keeps, with their types, such as
+            ``opened_year int, tags array<string>``.
         overwrite: Whether an extraction replaces the landing folder or adds to it.
         allow_partial: Whether the good pages land although others failed.
         page_size: Records asked for per request.
@@ -38,6 +41,8 @@ class Settings:
     silver_table: str = "silver_listings"
     gold_prefix: str = "gold_listings"
     table_format: str = "parquet"
+    atomic_publish: bool = False
+    extra_fields: str = ""
     overwrite: bool = True
     allow_partial: bool = False
     page_size: int = PAGE_SIZE
@@ -85,4 +90,5 @@ class Settings:
             location=join_path(self.root, layer_path, name),
             database_location=join_path(self.root, f"{self.database}.db"),
             table_format=self.table_format,
+            atomic=self.atomic_publish,
         )

@@ -1,7 +1,13 @@
-"""Publish DataFrames as catalog tables and read them back by name."""
+"""Publish DataFrames as catalog tables and read them back by name.
+
+New rows are always written beside the table first, so a write that fails changes nothing. Then
+either the two folders change places, which keeps the table's location, or the catalog is pointed at
+the new folder, which is atomic for every reader. Replaced files are kept for the owner to expire.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +18,7 @@ from pyspark.sql.types import StructType
 from tapledger import __version__
 from tapledger.errors import ConfigurationError, MissingTableError
 from tapledger.functions.text import quoted
+from tapledger.scratch import Workspace
 from tapledger.session import session_conf
 from tapledger.sources import folders
 
@@ -22,7 +29,7 @@ VERSION_PROPERTY = "tapledger.version"
 # Spark's own file formats. Any other format is written through its DataSource V2 catalog.
 _FILE_FORMATS = ("parquet", "orc")
 
-_WHOLE_WRITE = {folders.MARK_COMPLETE: "true"}
+_PROPERTIES = f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{__version__}')"
 _PARTITIONED_WRITE = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Small partitions cost by the file, not by the byte, so they should not all share one task.
@@ -35,6 +42,11 @@ class Table:
     """The name and place of a catalog table, which need not exist yet.
 
     Names are always qualified, so the session's current database is neither used nor changed.
+
+    Attributes:
+        atomic: Publish each load in a folder of its own under ``<location>_versions`` and switch
+            the catalog to it. Otherwise the rows stay at ``location``, the old ones move to
+            ``<location>_retired``, and a query that runs during the move may have to be repeated.
     """
 
     database: str
@@ -43,6 +55,7 @@ class Table:
     database_location: str
     table_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    atomic: bool = False
 
     @property
     def qualified_name(self) -> str:
@@ -55,19 +68,16 @@ class Table:
         """All rows.
 
         A session without a metastore starts with an empty catalog, so a table that an earlier
-        session finished writing at ``location`` is registered again first.
+        session published is registered again first.
 
         Raises:
-            MissingTableError: The table was never published, or its last write has not finished.
-                Reading on would pass off a part of the rows, or none, as the whole table.
+            MissingTableError: The table was never published.
         """
-        label = f"table {self.database}.{self.name}"
-        if self._is_unfinished(spark):
-            raise MissingTableError(f"the last write to {label} did not finish; publish it again")
-        if not self.exists(spark):
-            if not (folders.is_complete(spark, self.location) or self._has_partitions(spark)):
-                raise MissingTableError(f"{label} does not exist; publish it first")
-            self.create(spark, spark.read.load(self.location, format=self.table_format).schema)
+        if (interrupted := folders.interrupted_swap(spark, self.location)) is not None:
+            return spark.read.load(interrupted, format=self.table_format)
+        if not self._is_published(spark):
+            label = f"table {self.database}.{self.name}"
+            raise MissingTableError(f"{label} does not exist; publish it first")
         return spark.table(self.qualified_name)
 
     def preview(self, spark: SparkSession, key: str, rows: int = 100) -> DataFrame:
@@ -80,70 +90,162 @@ class Table:
             "*", "_metadata.file_name AS data_file", "_metadata.row_index AS file_row"
         )
 
-    def create(self, spark: SparkSession, schema: StructType) -> None:
-        """Create the database and the table if absent. Files at ``location`` become its rows."""
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self._quoted_database} "
-            f"LOCATION {_path_literal(spark, self.database_location)}"
-        )
-        if self.table_format in _FILE_FORMATS and not folders.exists(spark, self.location):
-            folders.make_folder(spark, self.location)
+    def create(self, spark: SparkSession, schema: StructType, folder: str | None = None) -> None:
+        """Create the database and the table if absent, over ``folder`` or else ``location``."""
+        folder = folder or self.location
+        self._create_database(spark)
+        if self.table_format in _FILE_FORMATS and not folders.exists(spark, folder):
+            folders.make_folder(spark, folder)
         partitioning = ", ".join(map(quoted, self.partition_by))
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.qualified_name} ({schema.toNullable().toDDL()})",
             f"USING {self.table_format}",
             f"PARTITIONED BY ({partitioning})" if partitioning else "",
-            f"LOCATION {_path_literal(spark, self.location)}",
-            f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{__version__}')",
+            f"LOCATION {_path_literal(spark, folder)}",
+            _PROPERTIES,
         ]
         spark.sql(" ".join(clauses))
         if self._has_partitions(spark):
             spark.catalog.recoverPartitions(self.qualified_name)
 
+    def add_columns(self, spark: SparkSession, columns: StructType) -> None:
+        """Add those of ``columns`` that the table lacks. They are null in all its rows.
+
+        Raises:
+            ConfigurationError: The table has one of them with another type.
+        """
+        types = dict(self.read(spark).dtypes)
+        for column in columns:
+            if types.get(column.name) not in (None, column.dataType.simpleString()):
+                raise ConfigurationError(f"{column.name} already is of type {types[column.name]}")
+        new = StructType([column for column in columns if column.name not in types])
+        if new.fields:
+            spark.sql(f"ALTER TABLE {self.qualified_name} ADD COLUMNS ({new.toNullable().toDDL()})")
+
     def publish(
         self, rows: DataFrame, *, sort_by: Sequence[str] = (), ignore_empty: bool = False
     ) -> None:
         """Replace the table's rows, creating the database and the table first if need be.
 
-        Schema, location and properties are set at creation and never again; columns are matched
-        by name. A partitioned table has only those partitions replaced that receive rows.
+        Schema and properties are set at creation and never again; columns are matched by name.
+        ``rows`` may be read from the table itself. A partitioned table has only those partitions
+        replaced that receive rows.
 
         Args:
             sort_by: Order of the rows inside each data file. There is no order across files.
             ignore_empty: Leave a published table as it is when ``rows`` is empty.
         """
-        spark = rows.sparkSession
-        if not self.exists(spark):
-            self.create(spark, rows.schema)
-        is_bare = self._is_unfinished(spark) and not folders.list_names(spark, self.location)
-        if ignore_empty and not is_bare and rows.isEmpty():
-            _log.warning("The load for %s is empty; the table is unchanged", self.qualified_name)
-            return
-
-        rows = self._in_table_order(rows)
+        is_published = self._is_published(rows.sparkSession)
+        if is_published:
+            rows = self._in_table_form(rows)
         if self.partition_by:
             # Few files per partition, and adaptive execution splits the large partitions.
             rows = rows.hint("rebalance", *self.partition_by)
         if sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
 
-        if self.table_format not in _FILE_FORMATS:
-            rows.writeTo(self.qualified_name).overwritePartitions()
+        if self.partition_by or self.table_format not in _FILE_FORMATS:
+            self._overwrite_partitions(rows, is_published)
         else:
-            with session_conf(spark, _PARTITIONED_WRITE if self.partition_by else _WHOLE_WRITE):
-                rows.write.insertInto(self.qualified_name, overwrite=True)
-        _log.info("Published %s at %s", self.qualified_name, self.location)
+            self._replace_files(rows, is_published, ignore_empty)
+
+    def publish_view(self, spark: SparkSession, query: str) -> None:
+        """Make the name stand for the SQL ``query``, until rows are published under it again."""
+        self._note_source(spark, query=query)
+        self._create_view(spark, query)
 
     @property
     def _quoted_database(self) -> str:
         return ".".join(map(quoted, self.database.split(".")))
 
-    def _is_unfinished(self, spark: SparkSession) -> bool:
-        """An overwrite of plain files first empties their folder, and marks it when it is done."""
-        if self.partition_by or self.table_format not in _FILE_FORMATS:
+    @property
+    def _source_notes(self) -> str:
+        """Says what the name stands for, once that has been anything but ``location``."""
+        return f"{self.location}_source"
+
+    def _overwrite_partitions(self, rows: DataFrame, is_published: bool) -> None:
+        spark = rows.sparkSession
+        if not is_published:
+            self.create(spark, rows.schema)
+            rows = self._in_table_form(rows)
+        if self.table_format not in _FILE_FORMATS:
+            rows.writeTo(self.qualified_name).overwritePartitions()
+        else:
+            with session_conf(spark, _PARTITIONED_WRITE):
+                rows.write.insertInto(self.qualified_name, overwrite=True)
+        _log.info("Published %s", self.qualified_name)
+
+    def _replace_files(self, rows: DataFrame, is_published: bool, ignore_empty: bool) -> None:
+        spark = rows.sparkSession
+        current = self._registered_folder(spark) if is_published else None
+        moves = self.atomic or folders.exists(spark, self._source_notes)
+        version = folders.join_path(f"{self.location}_versions", folders.timestamped_name())
+        target = version if self.atomic else current if current and not moves else self.location
+
+        with Workspace(spark, "_staged", inside=folders.parent(spark, target)) as workspace:
+            staged = workspace.new_folder()
+            folders.marked_writer(rows).save(staged, format=self.table_format)
+            if is_published and ignore_empty:
+                if spark.read.load(staged, self.table_format, rows.schema).isEmpty():
+                    _log.warning("The load for %s is empty; nothing changes", self.qualified_name)
+                    return
+            folders.swap_in(spark, staged, target)
+
+        if moves:
+            self._note_source(spark, folder=target)
+        if current is None:
+            if is_published:
+                spark.sql(f"DROP VIEW {self.qualified_name}")
+            self.create(spark, rows.schema, target)
+        elif moves:
+            location = _path_literal(spark, target)
+            spark.sql(f"ALTER TABLE {self.qualified_name} SET LOCATION {location}")
+        else:
+            spark.catalog.refreshTable(self.qualified_name)
+        _log.info("Published %s at %s", self.qualified_name, target)
+
+    def _is_published(self, spark: SparkSession) -> bool:
+        """Whether the catalog has the name, after registering what an earlier session left."""
+        if self.exists(spark):
+            return True
+        source = {"folder": self.location}
+        if notes := [n for n in folders.list_names(spark, self._source_notes) if n[0].isdigit()]:
+            note = spark.read.text(folders.join_path(self._source_notes, notes[-1]))
+            source = json.loads(note.first().value)
+        if "query" in source:
+            self._create_view(spark, source["query"])
+        elif folders.is_complete(spark, source["folder"]) or self._has_partitions(spark):
+            schema = spark.read.load(source["folder"], format=self.table_format).schema
+            self.create(spark, schema, source["folder"])
+        else:
             return False
-        is_there = folders.exists(spark, self.location)
-        return is_there and not folders.is_complete(spark, self.location)
+        return True
+
+    def _note_source(self, spark: SparkSession, **source: str) -> None:
+        path = folders.join_path(self._source_notes, f"{folders.timestamped_name()}.json")
+        folders.write_text(spark, path, json.dumps(source))
+
+    def _registered_folder(self, spark: SparkSession) -> str | None:
+        """The location that the catalog has for the name; ``None`` for a view."""
+        return self._description(spark).get("Location")
+
+    def _description(self, spark: SparkSession) -> dict[str, str]:
+        lines = spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified_name}").collect()
+        return {line.col_name: line.data_type for line in lines}
+
+    def _create_database(self, spark: SparkSession) -> None:
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self._quoted_database} "
+            f"LOCATION {_path_literal(spark, self.database_location)}"
+        )
+
+    def _create_view(self, spark: SparkSession, query: str) -> None:
+        if not self.exists(spark):
+            self._create_database(spark)
+        elif self._description(spark)["Type"] == "EXTERNAL":
+            # This only forgets the name; the files of an external table stay.
+            spark.sql(f"DROP TABLE {self.qualified_name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {self.qualified_name} {_PROPERTIES} AS {query}")
 
     def _has_partitions(self, spark: SparkSession) -> bool:
         """Whether partition folders lie at the location. Only finished writes move them there."""
@@ -152,14 +254,14 @@ class Table:
         names = folders.list_names(spark, self.location)
         return any(name.startswith(f"{self.partition_by[0]}=") for name in names)
 
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        columns = rows.sparkSession.table(self.qualified_name).columns
-        mismatched = sorted(set(columns) ^ set(rows.columns))
+    def _in_table_form(self, rows: DataFrame) -> DataFrame:
+        schema = rows.sparkSession.table(self.qualified_name).schema
+        mismatched = sorted(set(schema.names) ^ set(rows.columns))
         if mismatched:
             raise ConfigurationError(
                 f"the load and {self.database}.{self.name} differ in the columns {mismatched}"
             )
-        return rows if rows.columns == columns else rows.selectExpr(*map(quoted, columns))
+        return rows.to(schema.toNullable())
 
 
 def _path_literal(spark: SparkSession, path: str) -> str:

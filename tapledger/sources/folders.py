@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _SUCCESS_MARKER = "_SUCCESS"
+_OUTGOING = "_outgoing"
 _PAGE_ROW_GROUP_BYTES = 16 * 2**20
 
 
@@ -30,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that holds ``path``, as an absolute URI."""
+    return qualified(spark, path).rpartition("/")[0]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = resolve(spark, path)
     return file_system.exists(resolved)
@@ -72,11 +78,34 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, resolved = resolve(spark, source)
-    if not file_system.rename(resolved, resolve(spark, target)[1]):
+    """Rename ``source`` to ``target``, which must not exist."""
+    file_system, resolved = resolve(spark, target)
+    file_system.mkdirs(resolved.getParent())
+    if not file_system.rename(resolve(spark, source)[1], resolved):
         raise OSError(f"could not move {source} to {target}")
 
 
+def swap_in(spark: SparkSession, new: str, folder: str) -> None:
+    """Move ``new`` to ``folder``, and what was there to ``<folder>_retired``."""
+    outgoing = folder + _OUTGOING
+
+    def retire() -> None:
+        if exists(spark, outgoing):
+            move(spark, outgoing, join_path(f"{folder}_retired", timestamped_name()))
+
+    if exists(spark, folder):
+        retire()
+        move(spark, folder, outgoing)
+    move(spark, new, folder)
+    retire()
+
+
+def interrupted_swap(spark: SparkSession, folder: str) -> str | None:
+    """Where the last good content is, if :func:`swap_in` stopped with ``folder`` missing."""
+    outgoing = folder + _OUTGOING
+    return outgoing if exists(spark, outgoing) and not exists(spark, folder) else None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a new, small file so that it appears whole or not at all."""
     folder, name = path.rsplit("/", 1)

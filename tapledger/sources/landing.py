@@ -1,27 +1,36 @@
 """The landing folder: text files with one unparsed page body per line.
 
-Every write is a *delivery*. One that overwrites puts its files directly in the folder; one that
-adds gets a subfolder, named by time. Spark numbers a delivery's files in partition order, so a
-record's path and offset tell how late it landed.
+Every write is a *delivery*: a subfolder named by time, which is written out of sight and then
+renamed into place. Spark numbers its files in partition order, so a record's path and offset tell
+how late it landed. Files that another loader puts directly into the folder count as well.
+
+A delivery that overwrites moves everything else to ``<folder>_retired`` once it is complete itself,
+so a failure at any point leaves either all the old lines or all the new ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapledger.functions.json_pages import STRICT_JSON
 from tapledger.operators.skew import lookup_join
-from tapledger.schema import RAW_SCHEMA
+from tapledger.schema import LINE_ORDER, RAW_SCHEMA
+from tapledger.scratch import Workspace
 from tapledger.session import checkpoint
 from tapledger.sources import folders
 
 SCAN_ORDER = ("delivery", "file_no", "split_start", "scan_no")
 
 _DELIVERY_PREFIX = "delivery-"
-_PARENT_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-_DELIVERY = f"if(startswith({_PARENT_FOLDER}, '{_DELIVERY_PREFIX}'), {_PARENT_FOLDER}, null)"
+_REPLACING = "_REPLACING"
+_ORIGINS = "_origins"
+# A file's delivery and run; empty for a file that belongs to none.
+_DELIVERY = f"regexp_extract(_metadata.file_path, '/({_DELIVERY_PREFIX}[^/]*(/run=[^/]*)?)/[^/]*$')"
+_TIME_IN_NAME = rf"\A{_DELIVERY_PREFIX}(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{{6}}).*"
 
 
 def as_line(body: Column | str) -> Column:
@@ -31,38 +40,111 @@ def as_line(body: Column | str) -> Column:
 
 
 def land(
-    lines: DataFrame, folder: str, *, overwrite: bool = False, delivery: str | None = None
+    lines: DataFrame,
+    folder: str,
+    *,
+    overwrite: bool = False,
+    delivery: str | None = None,
+    run_order: Sequence[str] = (),
+    origins: DataFrame | None = None,
 ) -> None:
     """Write the column ``line`` as a delivery, keeping the rows' order.
 
     Args:
         overwrite: Replace everything in ``folder``, and nothing beside it, instead of adding.
         delivery: The delivery's name; a new one by default. Writing a name again redoes it.
+        run_order: Order the lines by their ``run`` and then by these columns instead. Each run
+            must lie in one partition, so that this needs no shuffle.
+        origins: Where the lines were before; see :func:`replace_lines`.
     """
-    text = lines.select("line")
+    spark = lines.sparkSession
     name = _DELIVERY_PREFIX + (delivery or folders.timestamped_name())
+    with Workspace(spark, "_incoming", inside=folder) as workspace:
+        staged = workspace.new_folder()
+        if run_order:
+            runs = lines.sortWithinPartitions("run", *run_order).select("run", "line")
+            folders.marked_writer(runs).partitionBy("run").text(staged)
+        else:
+            folders.marked_writer(lines.select("line")).text(staged)
+        if origins is not None:
+            origins.write.parquet(folders.join_path(staged, _ORIGINS, "lines"))
+        if overwrite:
+            folders.write_text(spark, folders.join_path(staged, _REPLACING), "")
+
+        _finish_replacing(spark, folder)
+        if folders.exists(spark, folders.join_path(folder, name)):
+            _retire(spark, folder, [name])
+        folders.move(spark, staged, folders.join_path(folder, name))
     if overwrite:
-        text.write.mode("overwrite").text(folder)
-        folders.write_text(lines.sparkSession, folders.join_path(folder, f"_{name}"), "")
-    else:
-        folders.marked_writer(text).mode("overwrite").text(folders.join_path(folder, name))
+        _finish_replacing(spark, folder)
+
+
+def replace_lines(lines: DataFrame, folder: str) -> None:
+    """Replace the folder's content with numbered lines, in their order.
+
+    :func:`read_numbered_lines` gives them back with their former file, number and time.
+    """
+    delivery = folders.timestamped_name()
+    run = F.format_string("%08d", F.spark_partition_id())
+    # Spark counts the rows of a partition in the lowest 33 bits.
+    row = (F.monotonically_increasing_id() % 2**33 + 1).cast("int")
+    placed = checkpoint(lines.orderBy(*LINE_ORDER).withColumns({"run": run, "row": row}))
+    origins = placed.select(
+        F.concat(F.lit(f"{_DELIVERY_PREFIX}{delivery}/run="), "run").alias("delivery"),
+        F.col("row").alias("line_no"),
+        F.struct(*LINE_ORDER).alias("origin"),
+    )
+    land(placed, folder, overwrite=True, delivery=delivery, run_order=["row"], origins=origins)
+
+
+def retired_folder(folder: str) -> str:
+    """Where replaced files go. Nothing reads their lines again, so they may be expired."""
+    return f"{folder.rstrip('/')}_retired"
 
 
 def is_delivered(spark: SparkSession, folder: str, delivery: str) -> bool:
-    """Whether the delivery of that name was written to its end and is still there."""
-    name = _DELIVERY_PREFIX + delivery
-    overwrote = folders.exists(spark, folders.join_path(folder, f"_{name}"))
-    return overwrote or folders.is_complete(spark, folders.join_path(folder, name))
+    """Whether the delivery of that name was written to its end, even if it was replaced since."""
+    retired = retired_folder(folder)
+    places = (folders.join_path(retired, name) for name in folders.list_names(spark, retired))
+    paths = (folders.join_path(place, _DELIVERY_PREFIX + delivery) for place in (folder, *places))
+    return any(folders.is_complete(spark, path) for path in paths)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed ``line``, blank and malformed ones included."""
-    return spark.read.text(folder, recursiveFileLookup=True).toDF("line")
+    return _read_text(spark, folder).toDF("line")
+
+
+def read_lines_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_lines` plus the columns :data:`SCAN_ORDER`, which grow in landing order.
+
+    Files directly in the folder come first. Those that Spark did not number, such as another
+    loader's, count in the order in which they were stored.
+    """
+    stored_at = F.unix_micros("_metadata.file_modification_time")
+    return _read_text(spark, folder).select(
+        F.expr(_DELIVERY).alias("delivery"),
+        F.coalesce(part_number(), stored_at).alias("file_no"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("scan_no"),
+        F.col("value").alias("line"),
+    )
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed ``line`` with ``file_name``, ``line_no`` and ``landed_at``, for the audits."""
-    return number_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True)))
+    lines = number_lines(_with_origin(_read_text(spark, folder)))
+    notes = (folders.join_path(path, _ORIGINS, "lines") for path in _deliveries(spark, folder))
+    noted = [path for path in notes if folders.exists(spark, path)]
+    if not noted:
+        return lines
+    placed = lines.withColumn("delivery", F.regexp_replace("file_name", "/[^/]*$", ""))
+    origin = F.coalesce("origin", F.struct(*LINE_ORDER))
+    return (
+        placed.join(spark.read.parquet(*noted), ["delivery", "line_no"], "left")
+        .withColumns({name: origin[name] for name in LINE_ORDER})
+        .select(lines.columns)
+    )
 
 
 def stream_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
@@ -78,23 +160,13 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     Large files are read in splits. Lines are numbered within each split, and then moved up by
     the lines of the file's earlier splits, so no file has to pass through one task.
-
-    The files of one delivery all get the ``landed_at`` of the last of them in ``lines``. Their
-    names then decide their order, as in the scan, and not which task happened to finish first.
     """
     split = ["file_name", "split_start"]
     scanned = checkpoint(lines.withColumn("scan_no", F.monotonically_increasing_id()))
-    splits = scanned.groupBy(*split, "landed_at").agg(
-        F.count("*").alias("size"), F.max("scan_no").alias("last")
-    )
+    splits = scanned.groupBy(*split).agg(F.count("*").alias("size"), F.max("scan_no").alias("last"))
     in_file = Window.partitionBy("file_name").orderBy("split_start")
-    in_delivery = Window.partitionBy(F.regexp_replace("file_name", "part-[0-9]+-", ""))
-    places = splits.select(
-        *split,
-        (F.sum("size").over(in_file) - F.col("last")).alias("shift"),
-        F.max("landed_at").over(in_delivery).alias("landed_at"),
-    )
-    return lookup_join(scanned.drop("landed_at"), places, split).selectExpr(
+    shifts = splits.select(*split, (F.sum("size").over(in_file) - F.col("last")).alias("shift"))
+    return lookup_join(scanned, shifts, split).selectExpr(
         "file_name", "int(scan_no + shift) AS line_no", "landed_at", "line"
     )
 
@@ -102,34 +174,68 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def scan_records(spark: SparkSession, folder: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """Every landed record under a fixed schema. Nothing is inferred and nothing is rejected.
 
-    An object gives one record, an array of objects one per element, a blank line none and any
-    other line one all-null record. Missing fields are null and unknown ones are dropped.
+    Text after a line's leading JSON value is ignored. An object gives one record, an array of
+    objects one per element, a blank line none and any other line one all-null record. Missing
+    fields are null and unknown ones are dropped.
     """
     reader = spark.read.schema(schema).options(**STRICT_JSON)
-    return reader.json(folder, mode="PERMISSIVE", recursiveFileLookup=True)
+    return reader.json(_current_paths(spark, folder), mode="PERMISSIVE", recursiveFileLookup=True)
 
 
-def scan_records_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`scan_records` plus the columns :data:`SCAN_ORDER`, which grow in landing order.
+def part_number() -> Column:
+    """The partition that wrote the file being scanned; null if Spark did not name the file."""
+    return F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)-", 1).try_cast("bigint")
 
-    Files directly in the folder come first. Those that Spark did not number, such as another
-    loader's, count in the order in which they were stored.
-    """
-    part_number = "substring_index(substr(_metadata.file_name, length('part-') + 1), '-', 1)"
-    return scan_records(spark, folder).selectExpr(
-        "*",
-        f"{_DELIVERY} AS delivery",
-        f"""if(startswith(_metadata.file_name, 'part-'), try_cast({part_number} AS bigint),
-               unix_micros(_metadata.file_modification_time)) AS file_no""",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS scan_no",
-    )
+
+def _read_text(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(_current_paths(spark, folder), recursiveFileLookup=True)
+
+
+def _deliveries(spark: SparkSession, folder: str) -> list[str]:
+    names = folders.list_names(spark, folder)
+    return [folders.join_path(folder, name) for name in names if name.startswith(_DELIVERY_PREFIX)]
+
+
+def _replacing(spark: SparkSession, deliveries: list[str]) -> list[str]:
+    """The delivery, if any, that has landed to replace all else but has not yet retired it."""
+    return [path for path in deliveries if folders.exists(spark, f"{path}/{_REPLACING}")][-1:]
+
+
+def _current_paths(spark: SparkSession, folder: str) -> list[str]:
+    deliveries = _deliveries(spark, folder)
+    if replacing := _replacing(spark, deliveries):
+        return replacing
+    unfinished = {path for path in deliveries if not folders.is_complete(spark, path)}
+    if not unfinished:
+        return [folder]
+    paths = (folders.join_path(folder, name) for name in _visible_names(spark, folder))
+    return [path for path in paths if path not in unfinished]
+
+
+def _finish_replacing(spark: SparkSession, folder: str) -> None:
+    for path in _replacing(spark, _deliveries(spark, folder)):
+        own_name = path.rpartition("/")[2]
+        _retire(spark, folder, [name for name in _visible_names(spark, folder) if name != own_name])
+        folders.move(spark, f"{path}/{_REPLACING}", f"{path}/_REPLACED")
+
+
+def _retire(spark: SparkSession, folder: str, names: list[str]) -> None:
+    retired = folders.join_path(retired_folder(folder), folders.timestamped_name())
+    for name in names:
+        folders.move(spark, folders.join_path(folder, name), folders.join_path(retired, name))
+
+
+def _visible_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in folders.list_names(spark, folder) if not name.startswith(("_", "."))]
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        f"concat_ws('/', {_DELIVERY}, _metadata.file_name) AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_modification_time AS landed_at",
-        "value AS line",
+    """All files of a delivery landed at the time in its name, whichever task finished first."""
+    named_time = F.regexp_replace(F.expr(_DELIVERY), _TIME_IN_NAME, "$1-$2-$3 $4:$5:$6.$7Z")
+    landed_at = F.coalesce(named_time.try_cast("timestamp"), "_metadata.file_modification_time")
+    return text.select(
+        F.expr(f"concat_ws('/', nullif({_DELIVERY}, ''), _metadata.file_name) AS file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        landed_at.alias("landed_at"),
+        F.col("value").alias("line"),
     )

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger.functions.text import quoted
 from tapledger.operators.ranking import top_per_group
 from tapledger.operators.skew import fits_broadcast
 from tapledger.session import checkpoint
@@ -55,6 +56,10 @@ class VersionedFolder:
     def version_path(self, version: int) -> str:
         return folders.join_path(self.path, f"{VERSION}={version}")
 
+    def as_relation(self, version: int) -> str:
+        """The version as something that SQL can select from."""
+        return f"parquet.{quoted(folders.qualified(self.spark, self.version_path(version)))}"
+
     def _started(self, after: int | None, before: int | None) -> list[int]:
         names = (name.partition("=") for name in folders.list_names(self.spark, self.path))
         found = sorted(int(number) for label, _, number in names if label == VERSION)
@@ -64,6 +69,38 @@ class VersionedFolder:
         return folders.is_complete(self.spark, self.version_path(version))
 
 
+class AppendLog:
+    """Rows that only accumulate, kept in a number of folders that is logarithmic in the appends.
+
+    Versions count from 0. Like the digits of a binary counter, every second one also takes in the
+    version before it, every fourth the three before it, and so on. That needs no shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._folder = VersionedFolder(spark, path, schema)
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Add ``rows``. Versions must grow, except that the newest may be redone."""
+        absorbed = [v for v in self.versions(before=version) if v >= _first_covered(version)]
+        self._folder.write(version, self._folder.read(*absorbed).drop(VERSION).unionByName(rows))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those appended before the version ``before``."""
+        return self._folder.read(*self.versions(before)).drop(VERSION)
+
+    def versions(self, before: int | None = None) -> list[int]:
+        """The versions that :meth:`read` opens."""
+        found = []
+        while (version := self._folder.newest(before)) is not None:
+            found.append(version)
+            before = _first_covered(version)
+        return found
+
+
+def _first_covered(version: int) -> int:
+    return version & (version + 1)
+
+
 class KeyedTable:
     """A table with one row per key, in which a merge writes only the rows that it changes.
 
@@ -103,6 +140,22 @@ class KeyedTable:
             return self._read(before, lambda layer: self._join(layer, keys, "left_semi"))
         return self.read(before)
 
+    def as_query(self, columns: Sequence[str]) -> str:
+        """SQL for ``columns`` of the current rows, which stays valid through later merges."""
+        base, pending = self._layers(None)
+        listed, keys = ", ".join(columns), ", ".join(self._keys)
+        snapshot = f"SELECT {listed} FROM {self._snapshots.as_relation(base)} a"
+        if not pending:
+            return snapshot
+        layers = (f"SELECT *, {v} {VERSION} FROM {self._changes.as_relation(v)}" for v in pending)
+        place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {VERSION} DESC)"
+        return f"""
+            WITH changes AS ({" UNION ALL ".join(layers)})
+            {snapshot} ANTI JOIN changes b ON {_same_key(self._keys)}
+            UNION ALL
+            SELECT {listed} FROM (SELECT *, {place} AS _place FROM changes)
+            WHERE _place = 1 AND NOT {DELETED}"""
+
     def newest_version(self) -> int | None:
         base, pending = self._layers(None)
         return pending[-1] if pending else base
@@ -160,6 +213,9 @@ class KeyedTable:
         return kept.union(newest.where(f"NOT {DELETED}").selectExpr(*snapshot.columns))
 
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        shared = (key for key in self._keys if key in right.columns)
-        same_key = F.expr(" AND ".join(f"a.{key} <=> b.{key}" for key in shared))
-        return left.alias("a").join(right.alias("b"), same_key, how)
+        shared = [key for key in self._keys if key in right.columns]
+        return left.alias("a").join(right.alias("b"), F.expr(_same_key(shared)), how)
+
+
+def _same_key(keys: Sequence[str]) -> str:
+    return " AND ".join(f"a.{key} <=> b.{key}" for key in keys)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.operators.cleaning import trim_strings
 from tapledger.operators.pages import page_records
 from tapledger.operators.ranking import latest_per_key
-from tapledger.operators.skew import salted_join
-from tapledger.plans.live_counts import MEMBER_COLUMNS, LiveCounts
+from tapledger.operators.skew import narrowed, salted_join
+from tapledger.plans.live_counts import MEMBER_COLUMNS, LiveCounts, StoredReports
 from tapledger.plans.upsert import MergedSilver
 from tapledger.schema import LANDING_ORDER
+from tapledger.session import checkpoint
+from tapledger.settings import Settings
+from tapledger.sources.catalog import Table
 from tapledger.sources.folders import join_path
 from tapledger.sources.landing import number_lines
-from tapledger.sources.versioned import VERSION, VersionedFolder
+from tapledger.sources.versioned import AppendLog
 from tapledger.streaming.job import StreamingJob
 
 WATCHED_FIELDS = ("name", "brewery_type", "address_1", "country")
@@ -24,28 +29,62 @@ class LandingToSilver(StreamingJob):
     """Merge arriving lines into a silver table.
 
     It takes ``landing.stream_lines`` of a landing folder, or lines that are already numbered.
+    Given a ``table``, that catalog name shows the current listings after every increment.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, table: Table | None = None) -> None:
         super().__init__(spark, folder)
-        self._silver = MergedSilver(spark, folder, LANDING_ORDER)
+        self._silver = MergedSilver(spark, folder, LANDING_ORDER, table)
 
     def store(self, increment: DataFrame, batch_no: int) -> None:
-        lines = increment if "line_no" in increment.columns else number_lines(increment)
-        self._silver.merge(batch_no, page_records(lines))
+        self._silver.merge(batch_no, page_records(_numbered(increment)))
 
     def read(self) -> DataFrame:
         return self._silver.read()
 
 
+class IncrementalRefresh(StreamingJob):
+    """Carry arriving lines through silver to both reports, under their usual catalog names.
+
+    It takes the same lines as :class:`LandingToSilver`, but ignores text after a line's leading
+    value and leaves out null ids. The reports are adjusted by the rows that changed, not recounted.
+    """
+
+    def __init__(self, spark: SparkSession, settings: Settings) -> None:
+        super().__init__(spark, settings.silver("live").location)
+        self._settings = settings
+        self._silver = MergedSilver(spark, self.folder, LANDING_ORDER, settings.silver())
+        self._reports = StoredReports(spark, self.folder, settings)
+
+    def start_from(self, listings: DataFrame) -> None:
+        """Begin with published listings. A job that has begun keeps what it has."""
+        listings = listings.dropna(subset="id")
+        self._silver.start_from(listings)
+        self._reports.start_from(listings)
+        self._reports.publish()
+
+    def store(self, increment: DataFrame, batch_no: int) -> None:
+        records = page_records(_numbered(increment), ignore_trailing=True).dropna(subset="id")
+        moves = checkpoint(self._silver.moves(batch_no, records))
+        self._silver.apply(batch_no, moves)
+        self._reports.adjust(batch_no, moves)
+        self._reports.publish()
+
+    def read(self) -> DataFrame:
+        return self._settings.silver().read(self.spark)
+
+
 class GoldCounts(StreamingJob):
-    """Keep both reports current from raw records, moving a listing when it changes group."""
+    """Keep both reports current from raw records, moving a listing when it changes group.
+
+    Given ``settings``, the gold tables show the current counts after every increment.
+    """
 
     columns = MEMBER_COLUMNS
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings | None = None) -> None:
         super().__init__(spark, folder)
-        self._counts = LiveCounts(spark, folder)
+        self._counts = LiveCounts(spark, folder, settings)
 
     def store(self, increment: DataFrame, batch_no: int) -> None:
         self._counts.apply_newer(batch_no, increment)
@@ -55,7 +94,11 @@ class GoldCounts(StreamingJob):
 
 
 class _Notifications(StreamingJob):
-    """A job that checks raw records against published listings and appends what it finds, once."""
+    """A job that checks raw records against published listings and appends what it finds, once.
+
+    The listings and the earlier findings are filtered by the increment's keys while they are
+    scanned, so a small increment shuffles only the rows that it touches.
+    """
 
     key: tuple[str, ...]
     schema: str
@@ -63,15 +106,24 @@ class _Notifications(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame) -> None:
         super().__init__(spark, folder)
         self.listings = listings
-        self._sent = VersionedFolder(spark, join_path(folder, "sent"), self.schema)
+        self._sent = AppendLog(spark, join_path(folder, "sent"), self.schema)
+
+    @abstractmethod
+    def findings(self, increment: DataFrame, listings: DataFrame) -> DataFrame:
+        """What an increment gives cause to send, once per ``key``."""
 
-    def send(self, findings: DataFrame, batch_no: int) -> None:
-        earlier = self._sent.read(*self._sent.versions(before=batch_no))
-        unsent = findings.join(earlier.hint("merge"), list(self.key), "left_anti")
-        self._sent.write(batch_no, unsent)
+    def unsent(self, increment: DataFrame, batch_no: int) -> DataFrame:
+        """The findings that no earlier increment has sent."""
+        listings = narrowed(self.listings, increment.select("id"))
+        earlier = narrowed(self._sent.read(before=batch_no), increment.select(self.key[0]))
+        findings = self.findings(increment, listings)
+        return findings.join(earlier.hint("merge"), list(self.key), "left_anti")
+
+    def store(self, increment: DataFrame, batch_no: int) -> None:
+        self._sent.append(batch_no, self.unsent(increment, batch_no))
 
     def read(self) -> DataFrame:
-        return self._sent.read(*self._sent.versions()).drop(VERSION)
+        return self._sent.read()
 
 
 class NewListings(_Notifications):
@@ -84,9 +136,9 @@ class NewListings(_Notifications):
     def transform(self, *streams: DataFrame) -> DataFrame:
         return trim_strings(super().transform(*streams)).where("id != ''")
 
-    def store(self, increment: DataFrame, batch_no: int) -> None:
+    def findings(self, increment: DataFrame, listings: DataFrame) -> DataFrame:
         arrivals = latest_per_key(increment, ["id"], ["record_no"])
-        self.send(arrivals.join(self.listings.hint("merge"), "id", "left_anti"), batch_no)
+        return arrivals.join(listings.hint("merge"), "id", "left_anti")
 
 
 class ChangeAlerts(_Notifications):
@@ -99,12 +151,16 @@ class ChangeAlerts(_Notifications):
     def transform(self, *streams: DataFrame) -> DataFrame:
         return trim_strings(super().transform(*streams)).dropna(subset="id")
 
-    def store(self, increment: DataFrame, batch_no: int) -> None:
-        published = self.listings.select("id", F.struct(*WATCHED_FIELDS).alias("published"))
+    def findings(self, increment: DataFrame, listings: DataFrame) -> DataFrame:
+        published = listings.select("id", F.struct(*WATCHED_FIELDS).alias("published"))
         pairs = ", ".join(f"'{field}', published.{field}, {field}" for field in WATCHED_FIELDS)
         compared = salted_join(increment, published, ["id"]).selectExpr(
             "record_no",
             "id",
             f"stack({len(WATCHED_FIELDS)}, {pairs}) AS (field, published_value, new_value)",
         )
-        self.send(compared.where("NOT published_value <=> new_value").distinct(), batch_no)
+        return compared.where("NOT published_value <=> new_value").distinct()
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines if "line_no" in lines.columns else number_lines(lines)

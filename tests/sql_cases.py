@@ -12,10 +12,12 @@ from tapledger.queries import (
     quality,
     silver,
     streams,
+    upkeep,
 )
 
 SQL_CASES = {
     bronze.paged_ingest: bronze.PAGE_RESULTS_SQL,
+    bronze.live_source_ingest: bronze.PAGE_RESULTS_SQL,
     bronze.bronze_job: bronze.FETCHED_LINES_SQL,
     bronze.bronze_append_job: bronze.APPENDED_LINE_COPIES_SQL,
     bronze.bronze_resume: bronze.RESUMED_PAGES_SQL,
@@ -83,6 +85,8 @@ SQL_CASES = {
     places.coordinate_backfill: places.FILLED_COORDINATES_SQL,
     places.density_clusters: places.DISTRICTS_SQL,
     duplicates.entity_clusters: duplicates.LINKED_LISTINGS_SQL,
+    upkeep.failsafe_publish_job: upkeep.PHASE_COUNTS_SQL,
+    streams.incremental_refresh_job: streams.REFRESHED_LISTINGS_SQL,
     streams.stream_landing_to_silver: streams.LAST_LANDED_LISTINGS_SQL,
     streams.stream_gold_counts: streams.LATEST_REPORTS_SQL,
     streams.stream_change_alerts: streams.CONTRADICTIONS_SQL,

@@ -7,6 +7,7 @@ import pytest
 
 from tapledger.errors import IncompleteExtractionError, TapledgerError
 from tapledger.plans.bronze import Extraction, resume_bronze, run_bronze
+from tapledger.session import session_conf
 from tapledger.sources import landing
 from tapledger.sources.service import plan_pages
 from tests.comparison import assert_rows, files_in
@@ -108,3 +109,55 @@ def test_a_long_feed_is_planned_page_by_page(spark):
     feeds = columns_frame(spark, feed_id=[1, 2, 3], planned_pages=[25_001, 0, 10_000])
     pages = plan_pages(feeds).groupBy("feed_id").agg({"page": "sum"})
     assert_rows(pages, [(1, sum(range(25_002))), (3, sum(range(10_001)))])
+
+
+@pytest.mark.parametrize("trouble", [{"bodies": [None]}, {"bodies": ["a"], "feed_status": 503}])
+def test_a_partial_run_with_nothing_to_land_keeps_the_old_lines(spark, settings, trouble):
+    landing.land(columns_frame(spark, line=["earlier"]), settings.landing)
+    run_bronze(spark, replace(settings, allow_partial=True), recorded_service(spark, **trouble))
+    assert landed(spark, settings) == ["earlier"]
+
+
+def test_a_failed_overwrite_keeps_the_old_lines(spark, settings):
+    landing.land(columns_frame(spark, line=["earlier"]), settings.landing)
+    doomed = spark.range(4).selectExpr("if(id = 3, raise_error('disk full'), 'new') AS line")
+    with pytest.raises(Exception, match="disk full"):
+        landing.land(doomed, settings.landing, overwrite=True)
+    assert landed(spark, settings) == ["earlier"]
+
+
+def test_a_stop_before_the_old_files_are_retired_shows_only_the_new(spark, settings, monkeypatch):
+    def fail(*_args):
+        raise OSError("lost power")
+
+    landing.land(columns_frame(spark, line=["earlier"]), settings.landing)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
+        patch.setattr(landing, "_retire", fail)
+        landing.land(columns_frame(spark, line=["new"]), settings.landing, overwrite=True)
+    assert landed(spark, settings) == ["new"]
+    landing.land(columns_frame(spark, line=["newer"]), settings.landing)
+    assert landed(spark, settings) == ["new", "newer"]
+
+
+def test_a_delivery_without_its_mark_is_not_read(spark, settings):
+    unfinished = Path(settings.landing, "delivery-unfinished")
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-00000.txt").write_text("{}\n")
+    assert landing.scan_records(spark, settings.landing).isEmpty()
+    landing.land(columns_frame(spark, line=["whole"]), settings.landing)
+    assert landed(spark, settings) == ["whole"]
+
+
+def test_pages_land_in_order_without_a_shuffle(spark, settings, monkeypatch, capsys):
+    def explain_and_land(lines, *arguments, land=landing.land, **options):
+        lines.explain()
+        land(lines, *arguments, **options)
+
+    monkeypatch.setattr(landing, "land", explain_and_land)
+    bodies = [str(1000 - page) for page in range(300)]
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_bronze(spark, settings, recorded_service(spark, bodies))
+    lines = landing.read_lines_in_order(spark, settings.landing).orderBy(*landing.SCAN_ORDER)
+    assert [row.line for row in lines.collect()] == bodies
+    assert len(files_in(settings.landing)) > 1
+    assert "Exchange" not in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Publishing tables: definitions, overwrites, file order and partitions."""
 
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
@@ -8,6 +9,7 @@ from tapledger import __version__
 from tapledger.errors import ConfigurationError, MissingTableError
 from tapledger.plans.silver import publish_by_country, publish_silver, read_by_country
 from tapledger.queries.silver import clustered_write
+from tapledger.sources import folders
 from tapledger.sources.catalog import VERSION_PROPERTY
 from tapledger.sources.datasets import load
 from tests.comparison import assert_rows, files_in
@@ -62,15 +64,56 @@ def test_a_missing_table_is_a_clear_error(spark, settings):
         settings.silver().preview(spark, "id")
 
 
-def test_a_failed_overwrite_is_not_mistaken_for_an_empty_table(spark, settings):
-    table = settings.silver()
+@pytest.mark.parametrize("atomic", [False, True])
+def test_a_failed_overwrite_leaves_the_last_good_rows(spark, settings, atomic):
+    table = replace(settings, atomic_publish=atomic).silver()
     table.publish(spark.range(3))
+    before = files_in(settings.root)
     with pytest.raises(Exception, match="disk full"):
-        table.publish(spark.range(3).selectExpr("if(id = 2, raise_error('disk full'), id) AS id"))
-    with pytest.raises(MissingTableError, match="did not finish"):
-        table.read(spark)
+        table.publish(spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) AS id"))
+    assert_rows(spark.table(table.qualified_name), [(0,), (1,), (2,)])
+    assert before.items() <= files_in(settings.root).items()
+    table.publish(table.read(spark).where("id = 1"))
+    assert_rows(table.read(spark), [(1,)])
+
+
+def test_a_stop_between_the_two_moves_leaves_the_last_good_rows(spark, settings, monkeypatch):
+    def move_out_only(spark, source, target, move=folders.move):
+        if "_staged" in source:
+            raise OSError("lost power")
+        move(spark, source, target)
+
+    table = settings.silver()
     table.publish(spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
+        patch.setattr(folders, "move", move_out_only)
+        table.publish(spark.range(5, 6))
     assert_rows(table.read(spark), [(0,)])
+    table.publish(spark.range(7, 8))
+    assert_rows(table.read(spark), [(7,)])
+
+
+def test_a_reader_keeps_its_rows_through_an_atomic_publish(spark, settings):
+    table = replace(settings, atomic_publish=True).silver()
+    table.publish(spark.range(1))
+    reader = table.read(spark)
+    table.publish(spark.range(5, 6))
+    assert_rows(reader, [(0,)])
+    assert f"'{VERSION_PROPERTY}' = '{__version__}'" in definition(spark, table)
+    spark.sql(f"DROP TABLE {table.qualified_name}")
+    assert_rows(settings.silver().read(spark), [(5,)])
+
+
+def test_a_name_can_change_between_rows_and_a_view(spark, tmp_path, settings):
+    table = replace(settings, root=str(tmp_path / "my lake 100%")).silver()
+    for _ in range(2):
+        table.publish(spark.range(1))
+    table.publish_view(spark, "SELECT 5L AS id")
+    spark.sql(f"DROP VIEW {table.qualified_name}")
+    assert_rows(table.read(spark), [(5,)])
+    table.publish(spark.range(7, 8))
+    spark.sql(f"DROP TABLE {table.qualified_name}")
+    assert_rows(table.read(spark), [(7,)])
 
 
 def test_a_table_that_the_catalog_forgot_is_found_again(spark, settings):

@@ -10,13 +10,22 @@ from tapledger.analytics.landed_files import unknown_fields
 from tapledger.functions.json_pages import is_json
 from tapledger.operators.pages import page_records, parse_pages, text_fields
 from tapledger.operators.salvage import salvage_records
+from tapledger.queries import bronze, gold, landed_files, silver, streams
 from tapledger.queries.landed_files import damaged_page_salvage
 from tapledger.session import session_conf
 from tapledger.sources import landing
 from tapledger.sources.datasets import load
 from tests.comparison import assert_rows, rows_of
 from tests.plain_python import objects_in, raw_fields
-from tests.tables import columns_frame, read_rows
+from tests.tables import (
+    REPEATED_NESTED_KEY,
+    SPELT_NUMBERS,
+    TRAILING_TEXT,
+    columns_frame,
+    landed_lines,
+    read_rows,
+    write_tables,
+)
 
 _FRAGMENTS = [*'[]{},: "\\', '"id"', "7", "null", '{"id":"a"}', "[{}]"]
 
@@ -42,6 +51,10 @@ def test_only_strict_json_is_sound(spark):
         "{'id':'a'}",
         '{"id":NaN}',
         '{"id":01}',
+        '{"id":01.5}',
+        '{"id":1.}',
+        '{"id":1.2.3}',
+        '{"id":0.5,1.5:2}',
         '[{"other":"a\tb"},{"id":"c"}]',
         '[{"other":[1,}]',
         '[{"id":"a"},""]',
@@ -157,3 +170,40 @@ def test_salvage_of_the_sample_equals_the_longest_prefix_that_parses(spark, samp
     assert expected
     assert_rows(damaged_page_salvage(spark, sample_dir), expected)
     assert damaged_page_salvage(spark, empty_dir).isEmpty()
+
+
+def test_text_after_a_value_spoils_a_line_unless_a_job_ignores_it(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"landed_lines": landed_lines(*TRAILING_TEXT)})
+    for lenient in (bronze.json_page_scan, streams.incremental_refresh_job):
+        assert_rows(lenient(spark, data_dir).select("id"), [("a",), ("b",)])
+    for strict in (silver.silver_job, gold.full_append_job, streams.stream_landing_to_silver):
+        assert_rows(strict(spark, data_dir).select("id"), [(None,)])
+    assert_rows(landed_files.layer_reconciliation(spark, data_dir), [(3, 3, 3, 3, 2, 1, 1, 1)])
+    assert landed_files.landing_manifest(spark, data_dir).first().corrupt_lines == 3
+
+
+def test_every_job_keeps_numbers_as_they_were_spelt(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"landed_lines": landed_lines(SPELT_NUMBERS)})
+    listings = [("1.10", None), ("1.1", None), ("-0", "[1E2,0.50]")]
+    for job in (silver.silver_job, streams.stream_landing_to_silver):
+        assert_rows(job(spark, data_dir).select("id", "name"), listings)
+    ids = landed_files.silver_provenance(spark, data_dir).select("id")
+    assert_rows(ids, [listing[:1] for listing in listings])
+    assert landed_files.landing_manifest(spark, data_dir).first().distinct_ids == 3
+
+
+def test_ignoring_trailing_text_forgives_nothing_else(spark):
+    lines = [f"{SPELT_NUMBERS} 1.2.3 \"", ' {"id":"d"}}', '[{"id":"e"},7] x', "{'id':'f'} x", "7 x"]
+    records = page_records(columns_frame(spark, line=lines), ["id"], ignore_trailing=True)
+    assert_rows(records.select("id"), [("1.10",), ("1.1",), ("-0",), ("d",), *[(None,)] * 3])
+
+
+def test_drift_sees_every_type_and_a_line_with_a_repeated_nested_key(spark, tmp_path):
+    typed = '{"id" : "5", "x":5, "y":"true", "z":true, "w":null, "v":["a"], "a\\":b":1e999, "u":""}'
+    lines = landed_lines(REPEATED_NESTED_KEY, typed, *TRAILING_TEXT)
+    drift = landed_files.schema_drift_report(spark, write_tables(tmp_path, {"landed_lines": lines}))
+    once = ["x object", "x number", "y string", "z boolean", "w null", "v array", "u string"]
+    assert_rows(
+        drift.select("field", "json_type", "known", "records"),
+        [("id", "string", True, 3), *((*f.split(), False, 1) for f in (*once, 'a":b number'))],
+    )

@@ -157,3 +157,17 @@ def test_the_command_line_runs_all_stages(spark, settings, awkward_dir, capsys,
     assert cli.main(["all", *options, "--recording", awkward_dir, "--allow-partial", "yes"]) == 0
     assert cli.main(["show", *options]) == 0
     assert "Aland" in capsys.readouterr().out
+
+
+def test_a_retry_asks_only_for_the_missing_pages(spark, settings):
+    with pytest.raises(IncompleteExtractionError):
+        refresh(spark, settings, service=recorded_service(spark, [page(("a", "micro")), None]))
+    retry_refresh(spark, settings, recorded_service(spark, [None, page(("b", "micro"))]))
+    assert_rows(read_reports(spark, settings), [("per_type", "micro", 2), ("per_country", "X", 2)])
+
+
+def test_a_retry_asks_again_for_metadata_that_failed(spark, settings):
+    with pytest.raises(IncompleteExtractionError):
+        refresh(spark, settings, service=recorded_service(spark, ["[]"], feed_status=503))
+    retry_refresh(spark, settings, recorded_service(spark, [page(("a", "micro"))]))
+    assert settings.silver().read(spark).count() == 1

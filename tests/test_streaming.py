@@ -7,10 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tapledger.plans.gold import read_reports, run_gold
 from tapledger.queries import streams
 from tapledger.sources import landing
 from tapledger.sources.datasets import SCHEMAS, load
-from tapledger.streaming.listings import ChangeAlerts, GoldCounts, LandingToSilver, NewListings
+from tapledger.sources.versioned import AppendLog
+from tapledger.streaming.listings import (
+    ChangeAlerts,
+    GoldCounts,
+    IncrementalRefresh,
+    LandingToSilver,
+    NewListings,
+)
 from tapledger.streaming.requests import FailureBursts, RequestWindows, RunCompletion
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.tables import arrow_table, at, columns_frame, frame, raw_record, read_rows
@@ -96,7 +104,8 @@ def test_silver_follows_a_landing_folder(spark, settings):
     assert_rows(job.read().select("id", "name"), [("a", "last"), ("b", "first")])
 
 
-def test_a_file_that_took_longer_to_write_is_not_newer(spark, settings):
+@pytest.mark.parametrize("max_bytes", [None, 1], ids=["one increment", "one for each file"])
+def test_a_file_that_took_longer_to_write_is_not_newer(spark, settings, max_bytes):
     lines = spark.range(0, 2, numPartitions=2).selectExpr(
         "to_json(named_struct('id', 'a', 'name', string(id))) AS line"
     )
@@ -105,7 +114,7 @@ def test_a_file_that_took_longer_to_write_is_not_newer(spark, settings):
     os.utime(first_file, (0, first_file.stat().st_mtime + 60))
 
     job = LandingToSilver(spark, settings.silver("live").location)
-    job.start(landing.stream_lines(spark, settings.landing)).awaitTermination()
+    job.start(landing.stream_lines(spark, settings.landing, max_bytes)).awaitTermination()
     assert_rows(job.read().select("id", "name"), [("a", "1")])
 
 
@@ -158,3 +167,52 @@ def test_a_lateness_bound_ignores_rows_beyond_it(spark, tmp_path):
     deliveries.add("request_log", failures(1, 36_001))
     windows = deliveries.run(job).read().select("window_start", "requests")
     assert_rows(windows, [(at(0), 1), (at(36_000), 2)])
+
+
+def test_all_three_tables_follow_each_increment_by_name(spark, settings):
+    def run(job, line):
+        landing.land(columns_frame(spark, line=[line]), settings.landing)
+        job.start(landing.stream_lines(spark, settings.landing)).awaitTermination()
+
+    def published():
+        silver = spark.table(settings.silver().qualified_name).select("id", "brewery_type")
+        return rows_of(silver), rows_of(spark.table(settings.gold("per_type").qualified_name))
+
+    listings = frame(spark, "listings", [{"id": "a", "brewery_type": "old"}, {"id": None}])
+    IncrementalRefresh(spark, settings).start_from(listings)
+    assert published() == ([("a", "old")], [("old", 1)])
+    run(IncrementalRefresh(spark, settings), '[{"id":" a","brewery_type":"new"},{"id":"b"},{}]')
+    assert published() == ([("a", "new"), ("b", None)], [("new", 1), (None, 1)])
+
+    second = '{"id":"b","brewery_type":"new"}'
+    with pytest.raises(StreamingQueryException, match="crashed on purpose"):
+        run(crashing(IncrementalRefresh(spark, settings)), second)
+    run(IncrementalRefresh(spark, settings), second)
+    assert published() == ([("a", "new"), ("b", "new")], [("new", 2)])
+    adjusted = rows_of(read_reports(spark, settings))
+    run_gold(spark, settings)
+    assert rows_of(read_reports(spark, settings)) == adjusted
+
+
+@pytest.mark.parametrize("job_class", [NewListings, ChangeAlerts])
+def test_listings_and_sent_rows_are_filtered_before_any_shuffle(
+    spark, tmp_path, sample_dir, capsys, job_class
+):
+    job = job_class(spark, str(tmp_path), load(spark, sample_dir, "listings"))
+    increment = job.transform(frame(spark, "raw_listings", [raw_record(1, "a")]))
+    job.store(increment, 0)
+    job.unsent(increment, 1).explain()
+    *above_scans, _ = capsys.readouterr().out.split("FileScan")
+    assert len(above_scans) == 2
+    for steps in above_scans:
+        assert "LeftSemi, BuildRight" in steps.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_thirty_appends_are_read_from_a_few_folders(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), "id bigint")
+    versions = [*range(12), 11, *range(14, 32)]
+    for version in versions:
+        log.append(version, spark.range(version, version + 1, numPartitions=1))
+        assert len(log.versions()) <= 5
+    assert_rows(log.read(), [(version,) for version in set(versions)])
+    assert_rows(log.read(before=3), [(0,), (1,), (2,)])
