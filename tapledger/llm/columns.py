@@ -7,6 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.functions.expressions import computed_once
+from tapledger.functions.text import unused_name
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 Results = Callable[[Column], Mapping[str, Column]]
@@ -33,28 +36,6 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(*key, whole_text().alias("text"))
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a helper column that ``rows`` does not have, in any letter case."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def computed_once(**columns: Column) -> Column:
-    """Select this to get ``columns`` as values that later expressions merely refer to.
-
-    Catalyst copies a plain alias into every filter on it, even into the body of a lambda, where a
-    text would be split again for each of its words. It never copies what a generator returns.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-
-
 def with_results(docs: DataFrame, value: Column, results: Results) -> DataFrame:
     """``docs`` with the columns that ``results`` derives from ``value``, computed once a row."""
     name = unused_name(docs, "value")

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.errors import ConfigurationError
-from tapledger.llm.columns import attach, computed_once, digest, let, whole_text
+from tapledger.functions.expressions import computed_once, let
+from tapledger.llm.columns import attach, digest, whole_text
 from tapledger.llm.simhash import HammingBlocks, window_fingerprints
 from tapledger.operators.skew import lookup_join
 from tapledger.scratch import Workspace, store

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.llm.columns import WORD, attach, computed_once, let, whole_text, with_results
+from tapledger.functions.expressions import computed_once, let
+from tapledger.llm.columns import WORD, attach, whole_text, with_results
 from tapledger.operators.skew import lookup_join
 from tapledger.scratch import Workspace, store
 

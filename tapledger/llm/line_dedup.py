@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.errors import ConfigurationError
-from tapledger.llm.columns import attach, digest, document_key, keyed_texts, let, whole_text
+from tapledger.functions.expressions import let
+from tapledger.llm.columns import attach, digest, document_key, keyed_texts, whole_text
 from tapledger.llm.suffix_array import longest_previous_factors
 from tapledger.scratch import Workspace, store
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.errors import ConfigurationError
-from tapledger.llm.columns import computed_once, let
+from tapledger.functions.expressions import computed_once, let
 
 # Long texts are cut into overlapping chunks, which bounds the row that each window is read from.
 _WINDOWS_PER_CHUNK = 64
