@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 from tapledger.errors import ConfigurationError, TapledgerError
 from tapledger.operators.reports import REPORT_KEYS
 from tapledger.plans.bronze import resume_bronze
+from tapledger.plans.extra_fields import widen_silver
+from tapledger.plans.purge import purge_listings
 from tapledger.plans.refresh import STAGES, refresh, retry_refresh
 from tapledger.session import build_session
 from tapledger.settings import Settings
@@ -30,6 +32,8 @@ _ACTIONS = {
     "all": "bronze, silver and gold in order",
     "resume": "fetch the pages that the last extraction did not land",
     "retry": "run the stages that the last refresh left undone",
+    "widen": "add the extra fields to the silver table and fill them from the landing folder",
+    "purge": "delete the listings named in --ids from all three layers",
     "show": "print the first rows of the silver table and the reports",
 }
 
@@ -42,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = Settings(**{f.name: getattr(arguments, f.name) for f in fields(Settings)})
         spark = build_session()
-        _run(spark, arguments.action, settings, _service(spark, arguments))
+        _run(spark, arguments, settings)
     except TapledgerError as error:
         _log.error("%s", error)
         return 1
@@ -71,6 +75,7 @@ def parse_arguments(argv: Sequence[str] | None, environ: Mapping[str, str]) -> a
     option("root", MISSING, "folder that holds all layers")
     option("service_url", None, "address of the paged list to fetch")
     option("recording", None, "folder of recorded answers to fetch instead")
+    option("ids", None, "text file with the ids to purge, one on each line")
     option("log_level", "INFO", "default: INFO")
     for field in fields(Settings):
         if field.default is not MISSING:
@@ -97,13 +102,18 @@ def _service(spark: SparkSession, arguments: argparse.Namespace) -> PagedService
     return None
 
 
-def _run(
-    spark: SparkSession, action: str, settings: Settings, service: PagedService | None
-) -> None:
+def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
+    action, service = arguments.action, _service(spark, arguments)
     if action == "resume":
         resume_bronze(spark, settings, service)
     elif action == "retry":
         retry_refresh(spark, settings, service)
+    elif action == "widen":
+        widen_silver(spark, settings)
+    elif action == "purge":
+        if not arguments.ids:
+            raise ConfigurationError("purge needs --ids")
+        purge_listings(spark, settings, spark.read.text(arguments.ids).toDF("id").where("id != ''"))
     elif action == "show":
         _show(spark, settings)
     else:

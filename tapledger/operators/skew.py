@@ -65,6 +65,18 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup_join`, for ``rows`` that are too costly to compute twice.
+
+    Beyond the broadcast limit no keys are counted beforehand. Both sides are shuffled afresh, which
+    lets adaptive execution split the heavy keys.
+    """
+    lookup = checkpoint(lookup)
+    return rows.join(lookup.hint("broadcast" if fits_broadcast(lookup) else "merge"), [*keys], how)
+
+
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least those ``rows`` that match one of ``keys``; only those, if the keys measure small."""
     wanted = checkpoint(keys.distinct())

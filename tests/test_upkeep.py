@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 
+from tapledger import cli
 from tapledger.errors import ConfigurationError
 from tapledger.plans.bronze import resume_bronze
 from tapledger.plans.extra_fields import widen_silver
@@ -131,3 +132,14 @@ def test_gold_runs_on_an_upserted_silver(spark, settings):
 @pytest.mark.parametrize("query", [upkeep.listing_purge_job, upkeep.silver_schema_evolution])
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_the_command_line_widens_and_purges(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    refresh(spark, settings, service=recorded_service(spark, ['[{"id":"a","n":1},{"id":"b"}]']))
+    (tmp_path / "ids.txt").write_text("b\n\n")
+    options = ["--root", settings.root, "--database", settings.database]
+    assert cli.main(["widen", *options, "--extra-fields", "n int"]) == 0
+    assert cli.main(["purge", *options]) == 1
+    assert cli.main(["purge", *options, "--ids", str(tmp_path / "ids.txt")]) == 0
+    assert_rows(settings.silver().read(spark).select("id", "n"), [("a", 1)])
