@@ -19,7 +19,7 @@ from tapledger.errors import ConfigurationError
 from tapledger.functions.expressions import computed_once, let
 from tapledger.llm.columns import attach, digest, whole_text
 from tapledger.llm.simhash import HammingBlocks, window_fingerprints
-from tapledger.operators.skew import lookup_join
+from tapledger.operators.skew import fits_broadcast, measured_join
 from tapledger.scratch import Workspace, store
 
 # Words per window. An item too long for the largest class is covered by all its windows of it.
@@ -52,15 +52,15 @@ def find_contamination(
     texts = docs.select(digest(whole_text()).alias("digest"), whole_text().alias("text"))
     with Workspace(docs.sparkSession, "contamination") as workspace:
         items = workspace.store(_distinct_items(benchmark, shingle_words))
-        hits = _close_windows(texts, items, index or HammingBlocks())
+        hits = _close_windows(texts, items, index or HammingBlocks(), shingle_words, workspace)
         weighed = _weighed_shingles(items, shingle_words, workspace)
-        verified = lookup_join(_stretches(texts, hits), weighed, ["item"]).select(
+        verified = measured_join(_stretches(texts, hits), weighed, ["item"]).select(
             "digest", "item", "start", computed_once(similarity=_similarity(shingle_words))
         )
         confirmed = verified.where(F.col("similarity") >= min_similarity)
         matches = store(_best_matches(confirmed, benchmark))
 
-    joined, found = attach(docs, matches, {"digest": digest(whole_text())}, lookup_join)
+    joined, found = attach(docs, matches, {"digest": digest(whole_text())}, measured_join)
     own = F.coalesce(F.col(found).matches, F.array())
     return joined.withColumns({"contaminated": F.size(own) > 0, "matches": own}).drop(found)
 
@@ -70,7 +70,9 @@ def _distinct_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.where(F.size("words") >= shingle_words).distinct()
 
 
-def _close_windows(texts: DataFrame, items: DataFrame, index: HammingBlocks) -> DataFrame:
+def _close_windows(
+    texts: DataFrame, items: DataFrame, index: HammingBlocks, width: int, workspace: Workspace
+) -> DataFrame:
     """Per ``digest``, the ``hits``: each ``item``, its ``n_words`` and where it would ``start``."""
     n_words = F.size("words")
     shortest = items.agg(F.min(n_words)).first()[0] or 1
@@ -84,17 +86,35 @@ def _close_windows(texts: DataFrame, items: DataFrame, index: HammingBlocks) ->
     entries = index.entries(own_windows).selectExpr(
         "bucket", "item", "n_words", "start AS offset", "fingerprint AS wanted"
     )
+    entries = workspace.store(entries)
+    if fits_broadcast(entries):
+        entries = F.broadcast(entries)
+    else:
+        texts = workspace.store(_sharing_a_shingle(texts, items, width))
     corpus = texts.select("digest", _words(F.col("text")).alias("words"))
     probes = index.probes(window_fingerprints(corpus, sizes, stride))
     hit = F.struct("item", "n_words", (F.col("start") - F.col("offset")).alias("start"))
     return (
-        lookup_join(probes, entries, ["bucket"])
+        probes.join(entries, "bucket")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= index.radius)
         .groupBy("digest")
         .agg(F.collect_set(hit).alias("hits"))
     )
 
 
+def _sharing_a_shingle(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Only these texts can match, so only their probes need to be shuffled to a large index."""
+
+    def hashed(rows: DataFrame, words: Column, *keep: str) -> DataFrame:
+        shingles = rows.select(*keep, F.explode(_shingles(words, width)).alias("shingle"))
+        return shingles.withColumn("shingle", F.xxhash64("shingle"))
+
+    known = hashed(items, F.col("words")).distinct()
+    own = hashed(texts, _words(F.col("text")), "digest")
+    found = measured_join(own, known, ["shingle"], "left_semi").select("digest").distinct()
+    return measured_join(texts, found, ["digest"], "left_semi").distinct()
+
+
 def _stretches(texts: DataFrame, hits: DataFrame) -> DataFrame:
     """The ``stretch`` of words at each hit, moved inwards if it overhangs the text."""
 
@@ -106,7 +126,7 @@ def _stretches(texts: DataFrame, hits: DataFrame) -> DataFrame:
 
         return F.transform("hits", stretch)
 
-    suspects = lookup_join(texts, hits, ["digest"])
+    suspects = measured_join(texts, hits, ["digest"])
     return suspects.select("digest", F.inline(let(_words(F.col("text")), cut)))
 
 

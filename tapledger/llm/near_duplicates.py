@@ -27,7 +27,7 @@ from tapledger.llm.batches import binary_array, text_slices
 from tapledger.llm.columns import attach, digest, whole_text
 from tapledger.llm.tiles import link_within_groups
 from tapledger.operators.components import connected_components
-from tapledger.operators.skew import lookup_join
+from tapledger.operators.skew import measured_join
 from tapledger.scratch import Workspace, store
 from tapledger.session import shuffle_partitions
 
@@ -167,14 +167,14 @@ def _close_signatures(
         .groupBy("size", "members")
         .agg(F.min("bucket").alias("bucket"))
     )
-    members = lookup_join(filed, shared.select("bucket"), ["bucket"], "left_semi")
+    members = measured_join(filed, shared.select("bucket"), ["bucket"], "left_semi")
     members = workspace.store(members.selectExpr("bucket AS group", "node", "1L AS weight"))
     compare = minhash.within_distance(index.radius)
     return link_within_groups(members, signed, compare, block_rows, workspace)
 
 
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = lookup_join(texts, candidates.select("digest", "first_id"), ["digest"])
+    wanted = measured_join(texts, candidates.select("digest", "first_id"), ["digest"])
     one_each = wanted.where("doc_id <=> first_id").select("digest", "text").distinct()
     return candidates.join(one_each, "digest")
 

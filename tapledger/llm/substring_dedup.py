@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tapledger.errors import ConfigurationError
 from tapledger.llm.batches import Words, ranges, sliding, small_batches, split_words
 from tapledger.llm.columns import attach, document_key, keyed_texts, whole_text, with_results
-from tapledger.operators.skew import lookup_join
+from tapledger.operators.skew import measured_join
 from tapledger.scratch import Workspace, store
 
 _DOCUMENT = ["doc_id", "variant"]
@@ -104,7 +104,7 @@ def _suspect_regions(texts: DataFrame, window: int, workspace: Workspace) -> Dat
     runs = workspace.store(texts.mapInArrow(find_runs, schema))
     ids = runs.groupBy("minimizer").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     regions = (
-        lookup_join(runs, ids.where("is_shared").select("minimizer"), ["minimizer"], "left_semi")
+        measured_join(runs, ids.where("is_shared").select("minimizer"), ["minimizer"], "left_semi")
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set(F.struct("position", "windows")).alias("regions"))
     )

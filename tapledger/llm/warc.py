@@ -38,7 +38,7 @@ from tapledger.llm.warc_records import (
     read_records,
     write_member,
 )
-from tapledger.operators.skew import lookup_join
+from tapledger.operators.skew import measured_join
 from tapledger.scratch import Workspace
 from tapledger.session import shuffle_partitions
 from tapledger.sources.folders import join_path, qualified
@@ -109,7 +109,7 @@ def write_archives(
         .where("copies > 1")
         .drop("copies")
     )
-    marked = lookup_join(payloads, originals, ["sha1"], "left")
+    marked = measured_join(payloads, originals, ["sha1"], "left")
     return files.commit_manifest(marked.mapInArrow(write, "path string"), folder)
 
 
