@@ -52,8 +52,10 @@ UNIT_TYPES = {
     "ste": "suite",
 }
 
+UNIT_NUMBER = r"([a-z]?-?[0-9][a-z0-9-]*+|[a-z])(?![^ ])"
+
 _UNIT_WORDS = "|".join(sorted({*UNIT_TYPES, *UNIT_TYPES.values()}))
-_UNIT = rf"(?<![^ ])({_UNIT_WORDS}) (?:# )?([a-z]?-?[0-9][a-z0-9-]*+|[a-z])(?![^ ])"
+_UNIT = rf"(?<![^ ])({_UNIT_WORDS}) (?:# )?{UNIT_NUMBER}"
 _NUMBER = r"[0-9]++[a-z]?+(?:[-/][0-9]++[a-z]?+)?+"
 _LEADING_NUMBER = rf"\A({_NUMBER}(?: [0-9]/[0-9])?)(?: |\z)"
 # A number that follows one of these words names the road or the box, not a house.

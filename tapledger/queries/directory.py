@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapledger.analytics import directory
+from tapledger.analytics import directory, typed_addresses
 from tapledger.queries import sql_parts as sql
 from tapledger.queries.sandbox import published, sandbox
 from tapledger.sources.datasets import load
@@ -121,6 +121,18 @@ def address_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.standardize_addresses(_listings(spark, data_dir))
 
 
+def typed_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed-in address as house number, street and units, in the accepted spellings."""
+    lines, words = load(spark, data_dir, "address_lines"), load(spark, data_dir, "address_words")
+    return typed_addresses.standardize_typed(lines, words).drop("address_1", "address_2")
+
+
+def typed_address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct addresses typed in for each listing, and which of them is the published one."""
+    lines, words = load(spark, data_dir, "address_lines"), load(spark, data_dir, "address_words")
+    return typed_addresses.address_candidates(lines, words, _listings(spark, data_dir))
+
+
 SHARED_WEBSITES_SQL = f"""
 WITH {_HOSTS}
 SELECT website_host, count(*) AS listings, count(DISTINCT country) AS countries,

@@ -26,6 +26,9 @@ SCHEMAS = {
     # Hand-labelled pairs of listings, and the accepted spellings of countries.
     "match_labels": "pair_id bigint, left_id string, right_id string, same_business boolean",
     "country_names": "spelling string, country string",
+    # Addresses that people typed in for listings, and the accepted spellings of their words.
+    "address_lines": "address_id bigint, id string, address_1 string, address_2 string",
+    "address_words": "spelling string, standard string, kind string",
 }
 
 

@@ -5,7 +5,13 @@ from collections import Counter
 import pytest
 
 from tapledger.analytics.directory import sample_per_country, standardize_addresses
-from tapledger.queries.directory import address_standardization, review_sample
+from tapledger.analytics.typed_addresses import address_candidates, standardize_typed
+from tapledger.queries.directory import (
+    address_standardization,
+    review_sample,
+    typed_address_candidates,
+    typed_address_parts,
+)
 from tapledger.sources.datasets import load
 from tests.comparison import assert_rows, rows_of
 from tests.tables import frame, read_rows
@@ -68,3 +74,30 @@ def test_the_sample_follows_the_seed_and_not_the_layout(spark, sample_dir):
     drawn = rows_of(sample_per_country(listings, seed=1))
     assert drawn == rows_of(sample_per_country(listings.orderBy("name").repartition(5), seed=1))
     assert drawn != rows_of(sample_per_country(listings, seed=2))
+
+
+def test_typed_addresses_follow_the_table_of_words(spark, sample_dir):
+    quay = ("1086", "2ND QY", "BLDG 3 FL A-229")
+    cases = {
+        ("Fl\u00a0A-229, 1086 2nd Quay", "Building 3"): quay,
+        ("Second Qy., 1086", "Bldg #3,Floor A-229"): quay,
+        ("12/3 South-East Saint Årne Str. #4", None): ("12/3", "SE ST ARNE ST", "UNIT 4"),
+        ("9b Arch Highway 44", "n/a"): ("9B", "ARCH HWY 44", None),
+        ("N/A", None): (None, None, None),
+        (None, "Suite C"): (None, None, "STE C"),
+    }
+    rows = [{"id": "a", "address_1": first, "address_2": second} for first, second in cases]
+    lines, words = frame(spark, "address_lines", rows), load(spark, sample_dir, "address_words")
+    parts = standardize_typed(lines, words).drop("address_id", "id", "standard_address")
+    assert_rows(parts, [(*typed, *expected) for typed, expected in cases.items()])
+
+    candidates = address_candidates(lines.union(lines), words, frame(spark, "listings", rows[:1]))
+    assert candidates.count() == 4
+    assert_rows(candidates.where("is_published"), [("a", " ".join(quay), 4, 2, True)])
+
+
+def test_typed_addresses_of_the_sample_and_of_empty_tables(spark, sample_dir, empty_dir):
+    parts = typed_address_parts(spark, sample_dir).collect()
+    assert len(parts) == len(read_rows(sample_dir, "address_lines"))
+    assert sum(bool(row.house_number and row.street) for row in parts) > 0.8 * len(parts)
+    assert typed_address_candidates(spark, empty_dir).isEmpty()
