@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tapledger.sources.folders import join_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_checkpointed: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(
     app_name: str = "tapledger", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -52,10 +55,13 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared scratch space and cut their lineage."""
+    if rows in _checkpointed:
+        return rows
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_root(spark))
-    return rows.checkpoint()
+    _checkpointed.add(stored := rows.checkpoint())
+    return stored
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
