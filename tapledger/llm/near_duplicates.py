@@ -90,7 +90,7 @@ def near_duplicate_components(
     block_rows: int = 1024,
     block_shingles: int = 500_000,
 ) -> DataFrame:
-    """``docs`` with ``n_shingles``, ``component_id`` and ``kept``.
+    """``docs`` with ``n_shingles``, ``component_id``, ``kept`` and ``component_key``.
 
     Two documents are linked when their sets of word shingles, with A-Z in lower case, have at
     least ``similarity_percent`` of their union in common. ``component_id`` is the smallest
@@ -98,7 +98,8 @@ def near_duplicate_components(
 
     A text without words, or a null one, has no shingles and no links. A row with a null id links
     like any other; it is kept only if its component has no id at all. Repeated rows are one
-    document and get the same result.
+    document and get the same result. Where ids repeat or are null, ``component_key`` still tells
+    the components apart; its values mean nothing else, and it is null for a text without words.
 
     Args:
         block_rows: How many signatures of one bucket a task compares with as many others.
@@ -125,8 +126,13 @@ def near_duplicate_components(
     joined, name = attach(docs, verdicts, {"digest": digest(whole_text())})
     verdict, own_id = F.col(name), F.col("doc_id").cast("long")
     component = F.when(verdict.n_shingles > 0, verdict.component_id).otherwise(own_id)
-    results = {"component_id": component, "kept": own_id.eqNullSafe(component)}
-    return joined.withColumns({"n_shingles": verdict.n_shingles, **results}).drop(name)
+    results = {
+        "n_shingles": verdict.n_shingles,
+        "component_id": component,
+        "kept": own_id.eqNullSafe(component),
+        "component_key": F.when(verdict.n_shingles > 0, verdict.component),
+    }
+    return joined.withColumns(results).drop(name)
 
 
 def _distinct_texts(texts: DataFrame, width: int, index: HammingIndex) -> DataFrame:
@@ -183,5 +189,8 @@ def _smallest_ids(nodes: DataFrame, components: DataFrame, workspace: Workspace)
     labelled = nodes.join(components, "node")
     smallest = workspace.store(labelled.groupBy("component").agg(F.min("first_id").alias("least")))
     return nodes.join(components.join(smallest, "component"), "node", "left").select(
-        "digest", "n_shingles", F.coalesce("least", "first_id").alias("component_id")
+        "digest",
+        "n_shingles",
+        F.coalesce("least", "first_id").alias("component_id"),
+        F.coalesce("component", "node").alias("component"),
     )

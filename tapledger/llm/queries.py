@@ -121,4 +121,5 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which items, where and how closely."""
     docs, benchmark = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
-    return find_contamination(docs, benchmark).select("doc_id", "contaminated", "matches")
+    checked = find_contamination(docs, benchmark)
+    return checked.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
