@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents``,
-``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
+``labels`` and ``benchmark`` tables. All but the last return the columns that they were given. A
+row with a null or repeated id is treated like any other, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,11 +17,16 @@ from tapledger.llm.line_dedup import remove_repeated_lines
 from tapledger.llm.near_duplicates import near_duplicate_components
 from tapledger.llm.packing import pack_documents, unpack_pieces
 from tapledger.llm.queries import is_held_out, load
+from tapledger.operators.ranking import top_per_group
 from tapledger.scratch import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects."""
+    """Drop the documents that the compression classifier rejects.
+
+    A null or empty text is judged as one that fits both dictionaries alike. Without any labels all
+    documents stay.
+    """
     labels = load(spark, sf_dir, "labels").where(~is_held_out())
     scored = fit_compression_classifier(docs, labels).score(_wrapped(docs))
     return scored.where(F.col("score") >= KEEP_FROM_SCORE).select("row.*")
@@ -47,9 +53,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles.
 
-    Texts without words belong to no group. Rows that share the smallest id all stay.
+    Among rows that tie for that id, or that all lack one, one with the smallest text stays. Texts
+    without words belong to no group, and all stay.
     """
-    return near_duplicate_components(_wrapped(docs)).where("kept").select("row.*")
+    kept = near_duplicate_components(_wrapped(docs)).where("kept")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept.select("row.*")
+    grouped = top_per_group(kept.where("n_shingles > 0"), ["component_key"], ["text"], 1)
+    return grouped.select("row.*").union(kept.where("n_shingles = 0").select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
