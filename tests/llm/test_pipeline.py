@@ -65,6 +65,13 @@ def test_later_stages_pass_on_texts_without_words(spark, tmp_path):
         assert docs.count() == 5
 
 
+def test_one_row_of_a_group_stays_when_ids_tie_or_are_null(spark, tmp_path):
+    one, other = prose("one", 200), prose("other", 200)
+    rows = [(1, one), (1, one), (1, f"{one} more"), (1, "apart"), (None, other), (None, other)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), str(tmp_path))
+    assert sorted(row.text for row in kept.collect()) == sorted([one, "apart", other])
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
