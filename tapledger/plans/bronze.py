@@ -105,16 +105,15 @@ def run_bronze(
     If failures leave nothing to land, the folder stays as it is, even with ``allow_partial``.
 
     Args:
-        name: The extraction to go on with, if it has fetched any pages. By default a new one.
+        name: The extraction to start or to go on with. By default a new one.
 
     Raises:
         IncompleteExtractionError: A feed or page failed and ``allow_partial`` is off. The
             landing folder is then untouched and the journal names the failures.
     """
     extraction = Extraction(spark, settings, name or folders.timestamped_name())
-    if not extraction.passes():
-        feeds = folders.marked_writer(read_feeds(service, settings))
-        feeds.parquet(extraction.path("feeds"), mode="overwrite")
+    if not folders.is_complete(spark, extraction.path("feeds")):
+        folders.marked_writer(read_feeds(service, settings)).parquet(extraction.path("feeds"))
     return _continue(extraction, service)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.errors import ConfigurationError
-from tapledger.plans.bronze import run_bronze
+from tapledger.plans.bronze import Extraction, run_bronze
 from tapledger.plans.gold import run_gold
 from tapledger.plans.silver import run_silver
 from tapledger.settings import Settings
@@ -83,7 +83,9 @@ def retry_refresh(
     last = read_run_log(spark, settings).orderBy(F.desc("run"), F.desc("entry_no")).first()
     pending = last.pending_stages if last else []
     if pending:
-        refresh(spark, settings, pending, service, extraction=last.extraction)
+        has_pages = last.extraction and Extraction(spark, settings, last.extraction).passes()
+        begun = last.extraction if has_pages else None
+        refresh(spark, settings, pending, service, extraction=begun)
     return pending
 
 

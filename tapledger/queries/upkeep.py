@@ -87,8 +87,7 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fail_midway(publish: Callable[[DataFrame], None], rows: DataFrame) -> None:
     """Let the first tasks write all rows, and the later ones fail."""
-    first = rows.schema[0]
-    doomed = rows.withColumn(first.name, F.raise_error(_DRILL).cast(first.dataType))
+    doomed = rows.select(*(F.raise_error(_DRILL).cast(field.dataType) for field in rows.schema))
     try:
         publish(rows.union(doomed))
     except (PySparkException, Py4JJavaError) as error:
