@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tapledger.scratch import Workspace
 KEEP_FROM_SCORE = 0.3
 
 _BLOCK_BYTES = 1024
+_PRIOR_BYTES = 100
 _LEVEL = 3
 _FOLDS = 2
 # Segment and match lengths of the dictionary trainer. Fixing them spares its parameter search.
@@ -33,20 +35,31 @@ _TRAINER = {"k": 256, "d": 8}
 
 @dataclass(frozen=True)
 class DictionaryPair:
-    """A zstandard dictionary for bad text and one for good text. Either may be empty."""
+    """A zstandard dictionary for bad text and one for good text. Either may be empty.
+
+    The margin of a very short text is mostly noise, so it is drawn towards the ``typical`` one.
+    """
 
     bad: bytes
     good: bytes
+    typical: float = 0.0
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """The margin of each whole text; 0 for an empty one."""
+        """The margin of each whole text."""
+        return self.normalised(self.bytes_saved(texts), pc.binary_length(texts).to_numpy())
+
+    def normalised(self, saved: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The margins of texts of these sizes that save so many bytes."""
+        return (saved + self.typical * _PRIOR_BYTES) / (sizes + _PRIOR_BYTES)
+
+    def bytes_saved(self, texts: pa.Array) -> np.ndarray:
+        """How much smaller each whole text is under the good dictionary."""
         bad, good = _compressor(self.bad).compress, _compressor(self.good).compress
-        margins = np.zeros(len(texts))
+        saved = np.zeros(len(texts))
         for index, text in enumerate(texts):
             data = memoryview(text.as_buffer())
-            saved = sum(len(bad(block)) - len(good(block)) for block in _blocks(data))
-            margins[index] = saved / max(len(data), 1)
-        return margins
+            saved[index] = sum(len(bad(block)) - len(good(block)) for block in _blocks(data))
+        return saved
 
 
 @dataclass(frozen=True)
@@ -80,7 +93,7 @@ class Calibration:
 class CompressionClassifier:
     """Pairs of dictionaries, each calibrated on rows outside its own fold.
 
-    Their votes are averaged. The object is small and picklable, so one fit can serve many jobs.
+    Their log odds are averaged. The object is small and picklable, so one fit can serve many jobs.
     """
 
     folds: tuple[tuple[DictionaryPair, Calibration], ...]
@@ -88,7 +101,7 @@ class CompressionClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``margin`` and ``score`` (0 to 1), which depend on the text alone.
 
-        A null or empty text has the margin 0 and the score that the labels give such a margin.
+        A null or empty text gives no evidence, and gets the score of a typical labelled text.
         Nothing is shuffled.
         """
 
@@ -97,8 +110,11 @@ class CompressionClassifier:
             votes = []
             for dictionaries, calibration in self.folds:
                 margins = dictionaries.margins(texts)
-                votes.append([margins, calibration.chance(margins)])
-            return pa.StructArray.from_arrays(list(np.mean(votes, axis=0)), ["margin", "score"])
+                chance = calibration.chance(margins)
+                votes.append([margins, np.log(chance / (1 - chance))])
+            margin, log_odds = np.mean(votes, axis=0)
+            score = 1 / (1 + np.exp(-log_odds))
+            return pa.StructArray.from_arrays([margin, score], ["margin", "score"])
 
         return with_results(
             docs, judge(whole_text()), lambda vote: {"margin": vote.margin, "score": vote.score}
@@ -111,7 +127,7 @@ def fit_compression_classifier(
     *,
     sample_rows: int = 8000,
     dictionary_blocks: int = 2000,
-    dictionary_bytes: int = 32 * 1024,
+    dictionary_bytes: int = 64 * 1024,
 ) -> CompressionClassifier:
     """Learn from ``labels``: ``doc_id`` and ``quality``, which is 1 for good and 0 for bad.
 
@@ -141,7 +157,7 @@ def fit_compression_classifier(
             by_label = (_lottery(own.where(f"quality = {q}"), dictionary_blocks) for q in (0, 1))
             pair = DictionaryPair(*(_train(part, dictionary_bytes) for part in by_label))
             unseen = sample.where(F.col("fold") != number)
-            folds.append((pair, _calibrate(pair, unseen, sample_rows)))
+            folds.append(_calibrate(pair, unseen, sample_rows))
     return CompressionClassifier(tuple(folds))
 
 
@@ -170,14 +186,20 @@ def _train(blocks: DataFrame, size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
-def _calibrate(pair: DictionaryPair, rows: DataFrame, most: int) -> Calibration:
+def _calibrate(
+    pair: DictionaryPair, rows: DataFrame, most: int
+) -> tuple[DictionaryPair, Calibration]:
     @F.arrow_udf("double")
-    def margin(texts: pa.Array) -> pa.Array:
-        return pa.array(pair.margins(texts))
+    def bytes_saved(texts: pa.Array) -> pa.Array:
+        return pa.array(pair.bytes_saved(texts))
 
     lot = F.xxhash64("doc_id", "text").alias("lot")
-    points = rows.select(margin("text").alias("margin"), "quality", lot).orderBy("lot").take(most)
-    return Calibration.fit([point.margin for point in points], [point.quality for point in points])
+    measured = rows.select(bytes_saved("text"), F.octet_length("text"), "quality", lot)
+    saved, sizes, labels, _ = np.reshape(measured.orderBy("lot").take(most), (-1, 4)).T
+    typical = float(np.median(pair.normalised(saved, sizes))) if len(saved) else 0.0
+    centred = replace(pair, typical=typical)
+    margins = centred.normalised(saved, sizes).tolist()
+    return centred, Calibration.fit(margins, labels.astype(int).tolist())
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -102,6 +102,7 @@ def near_duplicate_components(
     the components apart; its values mean nothing else, and it is null for a text without words.
 
     Args:
+        index: The default suits similarities from 80 up; a lower one needs shorter chunks.
         block_rows: How many signatures of one bucket a task compares with as many others.
         block_shingles: The same for the shingles of one candidate group.
     """
