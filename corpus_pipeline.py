@@ -24,8 +24,7 @@ from tapledger.scratch import store
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects.
 
-    A null or empty text is judged as one that fits both dictionaries alike. Without any labels all
-    documents stay.
+    A null or empty text is scored like a typical labelled one. Without labels all documents stay.
     """
     labels = load(spark, sf_dir, "labels").where(~is_held_out())
     scored = fit_compression_classifier(docs, labels).score(_wrapped(docs))
