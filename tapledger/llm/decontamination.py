@@ -22,10 +22,13 @@ from tapledger.llm.simhash import HammingBlocks, window_fingerprints
 from tapledger.operators.skew import fits_broadcast, measured_join
 from tapledger.scratch import Workspace, store
 
-# Words per window. An item too long for the largest class is covered by all its windows of it.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
+# Word pairs per window. An item too long for the largest class is covered by all its windows of it.
+# Much longer windows would generate a method that is too large for the JVM to compile.
+WINDOW_SIZES = (1, 3, 5, 9, 15, 23, 31, 43, 55)
 
 _STRIDE = 4
+# The index also brings most fingerprints just beyond its radius. Those are worth verifying as well.
+_EXTRA_BITS = 4
 
 
 def find_contamination(
@@ -47,8 +50,8 @@ def find_contamination(
     A null or empty text matches nothing, nor does an item with fewer words than a shingle. Ids may
     be null or repeated on both sides, as only the texts are compared.
     """
-    if shingle_words < 1 or not 0 < min_similarity <= 1:
-        raise ConfigurationError("shingles need a word, and the similarity must lie in (0, 1]")
+    if shingle_words < 2 or not 0 < min_similarity <= 1:
+        raise ConfigurationError("shingles need two words, and the similarity must lie in (0, 1]")
     texts = docs.select(digest(whole_text()).alias("digest"), whole_text().alias("text"))
     with Workspace(docs.sparkSession, "contamination") as workspace:
         items = workspace.store(_distinct_items(benchmark, shingle_words))
@@ -77,12 +80,13 @@ def _close_windows(
     n_words = F.size("words")
     shortest = items.agg(F.min(n_words)).first()[0] or 1
     # Very short items need a finer stride, or their windows would be too short to mean anything.
-    stride = max(1, min(_STRIDE, shortest - 6))
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= n_words - stride + 1)
+    stride = max(1, min(_STRIDE, shortest - 7))
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= n_words - stride)
     classed = items.withColumns({"n_words": n_words, "class": F.array_max(fitting)})
     sizes = sorted(classed.agg(F.collect_set("class")).first()[0]) or [WINDOW_SIZES[0]]
 
-    own_windows = window_fingerprints(classed, sizes, 1).where("size = class")
+    featured = classed.withColumn("features", _word_pairs(F.col("words"))).drop("words")
+    own_windows = window_fingerprints(featured, sizes, 1).where("size = class")
     entries = index.entries(own_windows).selectExpr(
         "bucket", "item", "n_words", "start AS offset", "fingerprint AS wanted"
     )
@@ -91,12 +95,13 @@ def _close_windows(
         entries = F.broadcast(entries)
     else:
         texts = workspace.store(_sharing_a_shingle(texts, items, width))
-    corpus = texts.select("digest", _words(F.col("text")).alias("words"))
+    corpus = texts.select("digest", _word_pairs(_words(F.col("text"))).alias("features"))
     probes = index.probes(window_fingerprints(corpus, sizes, stride))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
     hit = F.struct("item", "n_words", (F.col("start") - F.col("offset")).alias("start"))
     return (
         probes.join(entries, "bucket")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= index.radius)
+        .where(distance <= index.radius + _EXTRA_BITS)
         .groupBy("digest")
         .agg(F.collect_set(hit).alias("hits"))
     )
@@ -177,6 +182,15 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _word_pairs(words: Column) -> Column:
+    """Single words would not do as features: a few very common ones decide most bits."""
+
+    def of(bound: Column) -> Column:
+        return F.transform(bound, lambda word, place: F.xxhash64(word, F.get(bound, place + 1)))
+
+    return let(words, of)
+
+
 def _shingles(words: Column, width: int) -> Column:
     def of(bound: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - width + 1, F.lit(1)))

@@ -1,59 +1,60 @@
-"""SimHash fingerprints of word windows, and a multi-index over them, in built-in expressions.
+"""SimHash fingerprints of sliding windows, and a multi-index over them, in built-in expressions.
 
-Bit ``b`` of a fingerprint is the majority of bit ``b`` over the hashes of the window's words. All
+Bit ``b`` of a fingerprint is the majority of bit ``b`` over the window's feature hashes. All
 64 counts are kept at once, bit-sliced: column ``count_i`` holds binary digit ``i`` of each. Adding
-a word then costs a few bitwise operations, and a longer window continues from a shorter one.
+a feature then costs a few bitwise operations, and a longer window continues from a shorter one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.errors import ConfigurationError
-from tapledger.functions.expressions import computed_once, let
+from tapledger.functions.expressions import let
+from tapledger.functions.text import quoted
 
 # Long texts are cut into overlapping chunks, which bounds the row that each window is read from.
 _WINDOWS_PER_CHUNK = 64
-# The JVM does not compile very long methods, and Spark starts a new one at each generator.
-_WORDS_PER_STEP = 8
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """One row per window of ``words``: ``start``, ``size``, ``fingerprint`` and the other columns.
+    """Each window's ``start``, ``size_no``, ``size`` and ``fingerprint``, and the other columns.
 
-    Windows start at every multiple of ``stride``. ``sizes`` are odd, so no vote is tied.
+    ``features`` is an array of 64-bit hashes. Windows start at every multiple of ``stride``.
+    ``sizes`` are odd, so no vote is tied.
     """
-    keys = [name for name in rows.columns if name != "words"]
+    keys = [name for name in rows.columns if name != "features"]
     windows = _window_starts(rows, keys, min(sizes), max(sizes), stride)
-    carried = [*keys, "start", "hashes", "at"]
+    carried = ", ".join([*map(quoted, keys), "start", "hashes", "at"])
 
-    def word(offset: int) -> Column:
-        return F.coalesce(F.get("hashes", F.col("at") + offset), F.lit(0))
+    def feature(offset: int) -> str:
+        return f"coalesce(get(hashes, at + {offset}), 0L)"
 
-    counts, found = [word(0)], {}
+    # One nested query for every two features. As SQL text they are analysed in a single call.
+    query, counts, found = "{windows}", [feature(0)], {}
     for size in range(1, max(sizes) + 1, 2):
         if size > 1:
-            counts = _add_two(counts, word(size - 2), word(size - 1))[: size.bit_length()]
+            counts = _add_two(counts, feature(size - 2), feature(size - 1))[: size.bit_length()]
         if size in sizes:
             found[f"fingerprint_{size}"] = _at_least(counts, (size + 1) // 2)
         state = {f"count_{digit}": count for digit, count in enumerate(counts)} | found
-        if (size + 1) % _WORDS_PER_STEP:
-            windows = windows.select(*carried, *(new.alias(name) for name, new in state.items()))
-        else:
-            windows = windows.select(computed_once(**{n: F.col(n) for n in carried}, **state))
-        counts = [F.col(f"count_{digit}") for digit in range(len(counts))]
-        found = {name: F.col(name) for name in found}
-
-    own = (F.when(F.col("size") == size, F.col(f"fingerprint_{size}")) for size in sizes)
+        named = ", ".join(f"{value} AS {name}" for name, value in state.items())
+        query = f"(SELECT {carried}, {named} FROM {query})"
+        counts, found = list(state)[: len(counts)], {name: name for name in found}
+
+    own = " ".join(f"WHEN {size} THEN fingerprint_{size}" for size in sizes)
     return (
-        windows.withColumn("size", F.explode(F.lit(list(sizes))))
-        .where(F.col("at") + F.col("size") <= F.size("hashes"))
-        .select(*keys, "start", "size", F.coalesce(*own, F.lit(0)).alias("fingerprint"))
+        rows.sparkSession.sql(query, windows=windows)
+        .select("*", F.posexplode(F.lit(list(sizes))).alias("size_no", "size"))
+        .where("at + size <= size(hashes)")
+        .withColumn("fingerprint", F.expr(f"CASE size {own} ELSE 0L END"))
+        .select(*keys, "start", "size_no", "size", "fingerprint")
     )
 
 
@@ -75,25 +76,25 @@ class HammingBlocks:
 
     def probes(self, windows: DataFrame) -> DataFrame:
         """Each window once per block, with that block's ``bucket``."""
-        blocks = windows.withColumn("mask", F.explode(_longs(self._masks())))
-        return blocks.withColumn("bucket", _bucket(F.col("fingerprint"))).drop("mask")
+        blocks = windows.withColumn("block", F.explode(F.lit(list(range(self.blocks)))))
+        return blocks.withColumn("bucket", self._bucket()).drop("block")
 
     def entries(self, windows: DataFrame) -> DataFrame:
         """Each window once per ``bucket`` that a block with the allowed errors would probe."""
-        variants = [
-            (mask, sum(flipped))
-            for mask in self._masks()
-            for count in range(self.errors + 1)
-            for flipped in combinations([1 << bit for bit in range(64) if mask >> bit & 1], count)
-        ]
-        masks, flips = map(_longs, zip(*variants, strict=True))
-        varied = windows.select("*", F.inline(F.arrays_zip(masks, flips)).alias("mask", "flip"))
-        bucket = _bucket(F.col("fingerprint").bitwiseXOR(F.col("flip")))
-        return varied.withColumn("bucket", bucket).drop("mask", "flip")
-
-    def _masks(self) -> list[int]:
-        cuts = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        return [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
+        bits = [1 << bit for bit in range(self._block_bits)]
+        flips = [sum(wrong) for n in range(self.errors + 1) for wrong in combinations(bits, n)]
+        varied = self.probes(windows).withColumn("flip", F.explode(F.lit(flips)))
+        return varied.withColumn("bucket", F.expr("bucket ^ flip")).drop("flip")
+
+    @property
+    def _block_bits(self) -> int:
+        return math.ceil(64 / self.blocks)
+
+    def _bucket(self) -> Column:
+        """Small consecutive numbers, for which Spark's hash join uses a plain array."""
+        width, values = self._block_bits, 2**self._block_bits
+        own_bits = f"shiftrightunsigned(fingerprint, block * {width}) & {values - 1}L"
+        return F.expr(f"(size_no * {self.blocks} + block) * {values}L + ({own_bits})")
 
 
 def _window_starts(
@@ -110,37 +111,28 @@ def _window_starts(
         last = F.size(hashes) - shortest
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(span)), chunk))
 
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
     last_start = F.least(F.size("hashes") - shortest, F.lit(span - 1))
     return (
-        rows.select(*keys, F.inline(let(hashes, chunks)))
+        rows.select(*keys, F.inline(let(F.col("features"), chunks)))
         .withColumn("at", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
         .withColumn("start", F.col("base") + F.col("at"))
     )
 
 
-def _add_two(counts: list[Column], first: Column, second: Column) -> list[Column]:
+def _add_two(counts: list[str], first: str, second: str) -> list[str]:
     """A full adder on the lowest digit, then half adders; the result has one digit more."""
-    differ = first.bitwiseXOR(second)
-    digits = [counts[0].bitwiseXOR(differ)]
-    carry = first.bitwiseAND(second).bitwiseOR(counts[0].bitwiseAND(differ))
+    differ = f"({first} ^ {second})"
+    digits = [f"({counts[0]} ^ {differ})"]
+    carry = f"(({first} & {second}) | ({counts[0]} & {differ}))"
     for digit in counts[1:]:
-        digits.append(digit.bitwiseXOR(carry))
-        carry = digit.bitwiseAND(carry)
+        digits.append(f"({digit} ^ {carry})")
+        carry = f"({digit} & {carry})"
     return [*digits, carry]
 
 
-def _at_least(counts: list[Column], least: int) -> Column:
+def _at_least(counts: list[str], least: int) -> str:
     """The bits whose count is ``least`` or more, compared from the lowest digit up."""
-    reached = F.lit(-1).cast("long")
+    reached = "-1L"
     for place, digit in enumerate(counts):
-        reached = digit.bitwiseAND(reached) if least >> place & 1 else digit.bitwiseOR(reached)
+        reached = f"({digit} {'&' if least >> place & 1 else '|'} {reached})"
     return reached
-
-
-def _bucket(fingerprint: Column) -> Column:
-    return F.xxhash64("size", "mask", fingerprint.bitwiseAND(F.col("mask")))
-
-
-def _longs(unsigned: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{(n + 2**63) % 2**64 - 2**63}L' for n in unsigned)})")

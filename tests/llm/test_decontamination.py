@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from tapledger.llm import queries
 from tapledger.llm.decontamination import WINDOW_SIZES, find_contamination
 from tapledger.llm.simhash import HammingBlocks, window_fingerprints
+from tapledger.session import session_conf
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_rows, prose, runs_python
 
@@ -24,10 +26,11 @@ def similarities(checked) -> dict[tuple, float]:
 
 
 def test_fingerprints_are_the_majority_of_each_bit(spark):
-    texts = [prose(n, n).split() for n in (0, 2, 63, 330)]
-    rows = spark.createDataFrame(list(enumerate(texts)), "id int, words array<string>")
+    rng = random.Random(0)
+    texts = [(n, [signed(rng.getrandbits(64)) for _ in range(n)]) for n in (0, 2, 63, 330)]
+    rows = spark.createDataFrame(texts, "id int, features array<long>")
     expected = set()
-    for number, hashes in rows.selectExpr("id", "transform(words, w -> xxhash64(w))").collect():
+    for number, hashes in texts:
         for size in WINDOW_SIZES:
             for start, window in list(enumerate(brute_force.windows(hashes, size)))[::4]:
                 votes = (sum(h >> bit & 1 for h in window) for bit in range(64))
@@ -35,12 +38,12 @@ def test_fingerprints_are_the_majority_of_each_bit(spark):
                 expected.add((number, start, size, signed(bits)))
     windows = window_fingerprints(rows, WINDOW_SIZES, 4)
     assert not runs_python(windows)
-    assert sorted(map(tuple, windows.collect())) == sorted(expected)
+    assert sorted(map(tuple, windows.drop("size_no").collect())) == sorted(expected)
 
 
 @pytest.mark.parametrize("index", [HammingBlocks(), HammingBlocks(4, 2), HammingBlocks(8, 0)])
 def test_every_fingerprint_within_the_radius_finds_an_entry(spark, index):
-    rng, schema = random.Random(0), "size int, fingerprint long"
+    rng, schema = random.Random(0), "size_no int, fingerprint long"
     wanted = rng.getrandbits(64)
     flips = {sum(1 << bit for bit in rng.sample(range(64), index.radius)) for _ in range(500)}
     close = {signed(wanted ^ flip) for flip in flips}
@@ -92,3 +95,12 @@ def test_sample_equals_brute_force(spark, sample_dir, sample_table):
     best = brute_force.best_similarities(rows, sample_table("benchmark", "item_id", "text"))
     found = similarities(queries.benchmark_contamination(spark, sample_dir).collect())
     assert found and found == pytest.approx({key: s for key, s in best.items() if s >= 0.8})
+
+
+def test_the_largest_windows_stay_within_what_the_jvm_compiles(spark, capsys):
+    rows, index = spark.range(9).selectExpr("id", "sequence(0, id) AS features"), HammingBlocks()
+    probes = index.probes(window_fingerprints(rows, WINDOW_SIZES, 4))
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        probes.join(spark.range(9).toDF("bucket"), "bucket").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 7800
