@@ -25,7 +25,8 @@ def purge_listings(spark: SparkSession, settings: Settings, ids: DataFrame) -> D
     repeated, so a purge that stopped is finished by running it again.
 
     The replaced files and the extraction journals still hold the listings. No job reads records
-    from them again; expire them to erase the listings from storage too.
+    from them again; expire them to erase the listings from storage too. Streaming jobs keep their
+    own state, so start those afresh in a new folder after a purge.
 
     Returns:
         Per line: ``file_name``, ``line_no``, ``changed``, ``kept_records`` and ``purged_records``.
