@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ CHARACTER_CLASSES = (
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
-_TERM = r"[a-z\p{L}\p{M}]+"
+_ONLY_LETTERS = r"\A[\p{L}\p{M}]+\z"
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class DivergenceRules:
             between its character classes and the reference's.
         max_word_distance: The same for the shares of the common words.
         min_characters: With fewer characters, their histogram is not judged.
-        min_terms: With fewer runs of letters, the word histogram is not judged.
+        min_terms: With fewer words, the word histogram is not judged.
         noise_allowance: A short text differs from its language by chance alone. This many times
             the expected divergence of a sample of so few words is allowed on top.
     """
@@ -64,8 +65,8 @@ def language_references(
 ) -> DataFrame:
     """The histograms of each ``lang``, counted over all of ``docs``.
 
-    Returns ``lang``, ``characters`` (a count per class), ``words`` (its commonest terms, ties in
-    alphabetical order) and ``word_counts`` (theirs, then that of all other terms). A language with
+    Returns ``lang``, ``characters`` (a count per class), ``words`` (its commonest ones of letters
+    only, in lower case) and ``word_counts`` (theirs, then that of all others). A language with
     under ``min_reference_words`` words, and the null language, get the characters of the whole
     corpus and no words.
     """
@@ -130,19 +131,18 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
 
 def _measure(text: Column, common_words: Column) -> Column:
     def of_words(words: Column) -> Column:
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         return F.struct(
             F.size(words).alias("n_words"),
-            F.length(F.array_join(words, "")).alias("word_chars"),
+            F.length(F.concat_ws("", words)).alias("word_chars"),
             _symbols(text).alias("n_symbols"),
-            _repeats(F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))).alias("n_dup_lines"),
+            _repeats(lines).alias("n_dup_lines"),
             _words_in_repeats(words).alias("n_repeat_words"),
+            _class_counts(text).alias("characters"),
+            _word_counts(words, common_words).alias("word_counts"),
         )
 
-    return F.struct(
-        let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words).alias("base"),
-        _class_counts(text).alias("characters"),
-        let(_terms(text), lambda terms: _word_counts(terms, common_words)).alias("word_counts"),
-    )
+    return let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
 
 
 def _verdict(own: Column, reference: Column, rules: DivergenceRules) -> dict[str, Column]:
@@ -150,12 +150,12 @@ def _verdict(own: Column, reference: Column, rules: DivergenceRules) -> dict[str
         counts = own[histogram]
         is_long_enough = _total(counts) >= least
         distance = F.when(is_long_enough, jensen_shannon_distance(counts, reference[histogram]))
-        by_chance = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * own.base.n_words)
+        by_chance = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * own.n_words)
         allowed = F.sqrt(limit**2 + rules.noise_allowance * by_chance)
         return distance, F.coalesce(distance <= allowed, F.lit(True))
 
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    base = {name: own.base[name].cast("long") for name in names}
+    base = {name: own[name].cast("long") for name in names}
     too_repetitive = 100 * base["n_repeat_words"] > rules.max_repeat_percent * base["n_words"]
     base_failed = (base["n_words"] < rules.min_words) | too_repetitive
     characters, plain = compare("characters", rules.min_characters, rules.max_character_distance)
@@ -178,57 +178,79 @@ def _words_in_repeats(words: Column) -> Column:
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
             before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (entry.window == before.window) | (entry.window == after.window)
+            window = F.concat(F.substring_index(entry, " ", REPEAT_WINDOW), F.lit(" "))
+            return let(window, lambda own: before.startswith(own) | after.startswith(own))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+        twins = F.filter(ordered, has_twin)
+        return F.sort_array(F.transform(twins, lambda e: F.substring_index(e, " ", -1).cast("int")))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        in_repeats = let(let(F.sort_array(placed), repeated_starts), covered)
-        # Most texts repeat no window, and need no sort to show it.
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
+    # Each window as text, followed by its start. Sorting these brings equal windows together.
+    entries = F.transform(
+        F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1),
+        lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW), start.cast("string")),
+    )
+    in_repeats = let(let(F.sort_array(entries), repeated_starts), covered)
+    return F.when(_may_repeat_a_window(words), in_repeats).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
 
+def _may_repeat_a_window(words: Column) -> Column:
+    """A cheap test on hashes that clears most texts, and never one with a repeated window."""
 
-def _class_counts(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
-    """Characters per class. Each class is taken out of what the commoner ones left."""
-    if not classes:
-        return F.array(F.length(text))
+    def window_hashes(hashes: Column) -> Column:
+        def of_window(first: Column, index: Column) -> Column:
+            later = (F.shiftleft(F.get(hashes, index + n), n) for n in range(1, REPEAT_WINDOW, 2))
+            return reduce(lambda so_far, more: so_far.bitwiseXOR(more), later, first)
 
-    def counts(rest: Column) -> Column:
-        return F.array_prepend(_class_counts(rest, classes[1:]), F.length(text) - F.length(rest))
+        return F.transform(F.slice(hashes, 1, F.size(hashes) - REPEAT_WINDOW + 1), of_window)
 
-    return let(F.regexp_replace(text, f"[{classes[0]}]+", ""), counts)
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    return F.when(F.size(words) > REPEAT_WINDOW, _repeats(hashed) > 0)
 
 
-def _word_counts(terms: Column, common_words: Column) -> Column:
-    def counts(places: Column) -> Column:
-        def count(_: Column, index: Column) -> Column:
-            return F.size(places) - F.size(F.array_remove(places, (index + 1).cast("long")))
+def _class_counts(text: Column) -> Column:
+    """Characters per class. Spaces and a to z are most of a text, so they are counted first."""
 
-        return F.array_append(F.transform(common_words, count), F.size(terms) - F.size(places))
+    def by_class(rest: Column, classes: tuple[str, ...]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
 
-    places = F.transform(terms, lambda term: F.array_position(common_words, term))
-    return let(F.array_remove(places, F.lit(0).cast("long")), counts)
+        def with_later_classes(left: Column) -> Column:
+            return F.array_prepend(by_class(left, classes[1:]), F.length(rest) - F.length(left))
+
+        return let(F.regexp_replace(rest, f"[{classes[0]}]+", ""), with_later_classes)
+
+    def counts(rest: Column) -> Column:
+        spaces = _occurrences(text, F.lit(" ")).cast("int")
+        plain = let(spaces, lambda n: F.array(F.octet_length(text) - F.octet_length(rest) - n, n))
+        others = by_class(rest, CHARACTER_CLASSES)
+        return F.zip_with(others, plain, lambda count, more: count + F.coalesce(more, F.lit(0)))
+
+    return let(F.regexp_replace(text, "[a-z ]+", ""), counts)
+
+
+def _word_counts(words: Column, common_words: Column) -> Column:
+    # With two spaces between words, every word has one of its own on either side.
+    spaced = F.lower(F.concat_ws("  ", F.lit(""), words, F.lit("")))
+    padded = F.transform(common_words, lambda word: F.concat(F.lit(" "), word, F.lit(" ")))
+    counts = let(spaced, lambda text: F.transform(padded, lambda word: _occurrences(text, word)))
+    return let(counts, lambda own: _with_remainder(own, F.size(words)))
 
 
 def _language_sizes(vocabulary: DataFrame) -> DataFrame:
-    piece = F.col("piece")
-    measured = computed_once(characters=_class_counts(piece), terms=F.size(_terms(piece)))
+    measured = computed_once(characters=_class_counts(F.col("piece")))
+    words = F.sum(F.when(_term() != "", F.col("count")))
     return (
-        vocabulary.select("lang", "count", measured)
+        vocabulary.select("*", measured)
         .groupBy("lang")
-        .agg(_class_sums(F.col("count")), F.sum(F.col("terms") * F.col("count")).alias("terms"))
+        .agg(_class_sums(F.col("count")), words.alias("terms"))
     )
 
 
 def _commonest_terms(vocabulary: DataFrame, how_many: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
     return (
-        vocabulary.select("lang", F.explode(_terms(F.col("piece"))).alias("term"), "count")
+        vocabulary.select("lang", _term().alias("term"), "count")
+        .where(F.col("term").rlike(_ONLY_LETTERS))
         .groupBy("lang", "term")
         .agg(F.sum("count").alias("count"))
         # Spark applies this limit before the shuffle too, so no language's terms meet in one task.
@@ -253,8 +275,13 @@ def _symbols(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOL, ""))).cast("long")
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+def _occurrences(text: Column, part: Column) -> Column:
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, part))
+    return F.call_function("div", removed, F.octet_length(part))
+
+
+def _term() -> Column:
+    return F.lower(F.rtrim("piece", F.lit(" \t\n\v\f\r")))
 
 
 def _repeats(values: Column) -> Column:
