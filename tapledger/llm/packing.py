@@ -24,6 +24,7 @@ from tapledger.llm.batches import small_batches
 from tapledger.llm.columns import whole_text
 from tapledger.llm.tokens import TOKEN_ID, SharedEncoder, TextEncoder
 from tapledger.operators.skew import find_heavy_keys
+from tapledger.session import shuffle_partitions
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
@@ -82,9 +83,10 @@ def pack_documents(
                 yield pa.RecordBatch.from_pylist([_sequence_row(*one) for one in some], _SEQUENCES)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    groups = max(1, math.ceil(texts.count() / group_docs))
     return (
-        texts.withColumn("group", _group_number(texts, group_docs))
-        .repartition("group")
+        texts.withColumn("group", F.pmod(_lot(texts, group_docs), F.lit(groups)).cast("int"))
+        .repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "group")
         # A task that is run again must number its sequences as before.
         .sortWithinPartitions("group", "doc_id", "text")
         .mapInArrow(pack, from_arrow_schema(_SEQUENCES))
@@ -141,12 +143,13 @@ def differencing_partition(lengths: Sequence[int], count: int) -> list[tuple[int
     return partials[0][3] if partials else []
 
 
-def _group_number(texts: DataFrame, group_docs: int) -> Column:
+def _lot(texts: DataFrame, group_docs: int) -> Column:
+    """A hash of the id, unless that id has too many rows for one group."""
     lot = F.xxhash64("doc_id")
     is_flood = find_heavy_keys(texts, ["doc_id"], group_docs)
     if is_flood is not None:
         lot = F.when(is_flood, F.xxhash64(F.monotonically_increasing_id())).otherwise(lot)
-    return F.pmod(lot, F.lit(max(1, math.ceil(texts.count() / group_docs))))
+    return lot
 
 
 def _cut_documents(

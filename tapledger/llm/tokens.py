@@ -49,15 +49,15 @@ class SharedEncoder:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, then an end id.
 
-    A plain byte-level tokenizer never joins a word to the space after it. Texts are then cut at
-    those spaces and each distinct piece is tokenised once, which gives the same ids several times
-    faster. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer never joins a word to the white space or punctuation after it.
+    Texts are then cut at those places and each distinct piece is tokenised once, which gives the
+    same ids several times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._definition = definition
         self._end_id = end_id
-        self._cuts_at_spaces = _is_plain_byte_level(json.loads(definition))
+        self._is_cuttable = _is_plain_byte_level(json.loads(definition))
         self._tokenizer: Tokenizer | None = None
         self._token_bytes = np.zeros(0, np.int64)
         self._known: dict[str, bytes] = {}
@@ -70,7 +70,7 @@ class TextEncoder:
         """The ids of all ``texts``, one after the other, and the bounds of each text's ids."""
         if self._tokenizer is None:
             self._load()
-        ids, bounds = self._by_piece(texts) if self._cuts_at_spaces else self._by_text(texts)
+        ids, bounds = self._by_piece(texts) if self._is_cuttable else self._by_text(texts)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _load(self) -> None:
@@ -91,8 +91,7 @@ class TextEncoder:
 
     def _by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & _ends_visible_character(data)[:-1]
+        is_cut = _safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -140,12 +139,25 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and model.get("type", "BPE") == "BPE"
         and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
         and set(ByteLevel.alphabet()) <= set(model["vocab"])
-        and not any(token.get("rstrip") or " " in token["content"] for token in added)
+        and not any(map(_crosses_a_cut, added))
     )
 
 
-def _ends_visible_character(data: np.ndarray) -> np.ndarray:
-    """The last bytes of printable ASCII and of U+00C0 to U+07FF; none of these is white space."""
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return visible
+def _crosses_a_cut(added_token: dict) -> bool:
+    looks_around = any(map(added_token.get, ("lstrip", "rstrip", "single_word")))
+    content = added_token["content"].encode()
+    return looks_around or content.isspace() or _safe_cuts(np.frombuffer(content, np.uint8)).any()
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place before, between and after the bytes, whether a token must end there."""
+    before, after = data[:-1], data[1:]
+    # Neither printable ASCII nor U+00C0 to U+07FF has any white space.
+    ends_visible = (before > 0x20) & (before < 0x7F)
+    ends_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    ends_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    is_space = (after == ord(" ")) | (after == ord("\n"))
+    is_punctuation = (after >= ord("!")) & (after <= ord("/"))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = (ends_visible & is_space) | (ends_letter & is_punctuation)
+    return cuts
