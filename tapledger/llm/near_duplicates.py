@@ -166,16 +166,11 @@ def _close_signatures(
     signed = nodes.where("n_shingles > 0").select("node", "signature")
     tasks = math.ceil(nodes.count() * index.keys_per_signature / _KEYS_PER_TASK)
     filed = index.file(signed.repartition(max(tasks, shuffle_partitions(nodes.sparkSession))))
-    # Close texts meet in many buckets. One bucket is enough for each set of members.
-    shared = (
-        filed.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-        .where("size > 1")
-        .groupBy("size", "members")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    members = measured_join(filed, shared.select("bucket"), ["bucket"], "left_semi")
-    members = workspace.store(members.selectExpr("bucket AS group", "node", "1L AS weight"))
+    # Close texts meet in many buckets. Uniting those with the same first member loses no pair, and
+    # sends a signature to a few groups instead of to each of its buckets.
+    buckets = filed.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("size"))
+    members = measured_join(filed, buckets.where("size > 1").drop("size"), ["bucket"])
+    members = workspace.store(members.selectExpr("group", "node", "1L AS weight").distinct())
     compare = minhash.within_distance(index.radius)
     return link_within_groups(members, signed, compare, block_rows, workspace)
 

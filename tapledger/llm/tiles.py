@@ -83,7 +83,9 @@ def _anchored_blocks(sized: DataFrame) -> DataFrame:
     is_divided = F.col("blocks").isNotNull()
     # Anchors at most double a block, even if it has room for very few members.
     anchors = F.least(F.lit(_ANCHORS), F.col("size") / F.col("blocks"))
-    is_anchor = is_divided & (F.pmod(F.xxhash64("node", "group"), F.col("size")) < anchors)
+    # Groups with much the same members get much the same anchors, so their edges coincide.
+    lot = F.shiftrightunsigned(F.xxhash64("node"), 1) / 2.0**63
+    is_anchor = is_divided & (lot < anchors / F.col("size"))
     own_block = F.array(_block_of(F.coalesce("blocks", F.lit(1))))
     blocks = F.when(is_anchor, _all_blocks(F.col("blocks"))).otherwise(own_block)
     return sized.select(
