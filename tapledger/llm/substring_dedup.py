@@ -29,12 +29,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tapledger.errors import ConfigurationError
-from tapledger.llm.batches import Words, ranges, sliding, small_batches, split_words
+from tapledger.llm.batches import ranges, sliding, small_batches, split_words
 from tapledger.llm.columns import attach, document_key, keyed_texts, whole_text, with_results
+from tapledger.llm.numbering import numbered
 from tapledger.operators.skew import measured_join
 from tapledger.scratch import Workspace, store
 
 _DOCUMENT = ["doc_id", "variant"]
+# A coordinate is one number: the document's place among the suspects, then the word's in it.
+_POSITION_BITS = 27
+_DOC_NO = f"shiftright(coordinate, {_POSITION_BITS}) AS doc_no"
+_POSITION = f"int(coordinate % {2**_POSITION_BITS}) AS position"
 _OUTCOME = pa.struct(
     {
         "n_words": pa.int64(),
@@ -64,12 +69,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
         occurrences = workspace.store(_edge_occurrences(suspects, window))
         unitigs = workspace.store(_compact(workspace.store(_repeated_edges(occurrences))))
         sealed = workspace.store(_seal_with_source(unitigs, suspects, window))
-        spans = store(
-            occurrences.join(sealed, "edge")
-            .where("doc_id > source_id")
-            .groupBy(*_DOCUMENT)
-            .agg(F.collect_list(F.struct("position", "n_words", "seal")).alias("spans"))
-        )
+        spans = store(_later_copies(occurrences, sealed, suspects))
 
     joined, found = attach(docs, spans, document_key())
     remove = F.arrow_udf(_remove_spans, from_arrow_type(_OUTCOME))
@@ -92,12 +92,14 @@ def _suspect_regions(texts: DataFrame, window: int, workspace: Workspace) -> Dat
             rows, minimizers = np.repeat(np.arange(len(batch)), counts), least[starts]
             opens = np.ones(len(starts), bool)
             opens[1:] = (minimizers[1:] != minimizers[:-1]) | (rows[1:] != rows[:-1])
-            yield _at_positions(
-                batch,
-                words,
-                starts[opens],
-                minimizer=minimizers[opens].view(np.int64),
-                windows=np.diff(np.flatnonzero(opens), append=len(starts)).astype(np.int32),
+            rows = rows[opens]
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(rows) for name in _DOCUMENT},
+                    "position": (starts[opens] - words.bounds[rows]).astype(np.int32),
+                    "minimizer": minimizers[opens].view(np.int64),
+                    "windows": np.diff(np.flatnonzero(opens), append=len(starts)).astype(np.int32),
+                }
             )
 
     schema = "doc_id long, variant long, position int, minimizer long, windows int"
@@ -108,40 +110,44 @@ def _suspect_regions(texts: DataFrame, window: int, workspace: Workspace) -> Dat
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set(F.struct("position", "windows")).alias("regions"))
     )
-    return texts.join(workspace.store(regions), _DOCUMENT).dropDuplicates(_DOCUMENT)
+    regions = numbered(regions, _DOCUMENT, "doc_no", workspace)
+    return texts.join(regions, _DOCUMENT).dropDuplicates(_DOCUMENT)
 
 
 def _edge_occurrences(suspects: DataFrame, window: int) -> DataFrame:
-    """Each suspect window as an ``edge``, with a hash of the word ``before`` it (0 for none)."""
+    """Each suspect window's ``edge``, ``coordinate`` and hash of the word ``before`` it, or 0."""
 
     def list_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = split_words(batch["text"])
             hashes = words.hashes()
             position, windows = (field.to_numpy() for field in batch["regions"].flatten().flatten())
-            first_word = np.repeat(words.bounds[:-1], batch["regions"].value_lengths().to_numpy())
-            starts = ranges(first_word + position, windows)
-            before = hashes[starts - 1].astype(np.int32) | 1
-            before[starts == np.repeat(first_word, windows)] = 0
-            edges = sliding(hashes, window)[starts].view(np.int64)
-            yield _at_positions(batch, words, starts, edge=edges, before=before)
+            rows = np.repeat(np.arange(len(batch)), batch["regions"].value_lengths().to_numpy())
+            if np.diff(words.bounds).max() >= 2**_POSITION_BITS:
+                raise ValueError(f"a document has {2**_POSITION_BITS} words or more")
+            positions, rows = ranges(position, windows), np.repeat(rows, windows)
+            starts = words.bounds[rows] + positions
+            yield pa.record_batch(
+                {
+                    "edge": sliding(hashes, window)[starts].view(np.int64),
+                    "coordinate": (batch["doc_no"].to_numpy()[rows] << _POSITION_BITS) + positions,
+                    "before": np.where(positions > 0, hashes[starts - 1].astype(np.int32) | 1, 0),
+                }
+            )
 
-    schema = "doc_id long, variant long, position int, edge long, before int"
-    return suspects.mapInArrow(list_edges, schema)
+    return suspects.mapInArrow(list_edges, "edge long, coordinate long, before int")
 
 
 def _repeated_edges(occurrences: DataFrame) -> DataFrame:
-    """Each edge of several documents: its source, its copies, and if one word precedes them all."""
+    """Each repeated edge: its first ``coordinate``, its copies, and if one word precedes all."""
     return (
         occurrences.groupBy("edge")
         .agg(
-            F.min(F.struct(*_DOCUMENT, "position")).alias("source"),
-            F.max("doc_id").alias("last_id"),
+            F.min("coordinate").alias("coordinate"),
             F.count("*").alias("copies"),
             (F.min("before") == F.max("before")).alias("has_one_way_in"),
         )
-        .where("source.doc_id < last_id")
-        .select("edge", "source.*", "copies", "has_one_way_in")
+        .where("copies > 1")
     )
 
 
@@ -151,17 +157,16 @@ def _compact(edges: DataFrame) -> DataFrame:
     An edge continues a path if all its copies follow one edge that has no other copies. The
     sources of a path's edges are then consecutive, so a running count of heads numbers the paths.
     """
-    earlier = edges.select(*_DOCUMENT, (F.col("position") + 1).alias("position"), "copies")
-    linked = edges.join(
-        earlier.withColumnRenamed("copies", "copies_before"), [*_DOCUMENT, "position"], "left"
-    )
+    earlier = edges.selectExpr("coordinate + 1 AS coordinate", "copies AS copies_before")
     continues = F.col("has_one_way_in") & F.col("copies").eqNullSafe(F.col("copies_before"))
-    along_source = Window.partitionBy(*_DOCUMENT).orderBy("position")
+    along_source = Window.partitionBy("doc_no").orderBy("position")
     return (
-        linked.withColumn("path", F.count_if(~continues).over(along_source))
-        .groupBy(*_DOCUMENT, "path")
+        edges.join(earlier, "coordinate", "left")
+        .select(F.expr(_DOC_NO), F.expr(_POSITION), F.when(~continues, F.col("edge")).alias("head"))
+        .withColumn("path", F.count("head").over(along_source))
+        .groupBy("doc_no", "path")
         .agg(
-            F.min_by("edge", "position").alias("edge"),
+            F.max("head").alias("edge"),
             F.min("position").alias("position"),
             F.count("*").alias("n_edges"),
         )
@@ -180,17 +185,28 @@ def _seal_with_source(unitigs: DataFrame, suspects: DataFrame, window: int) -> D
         return pa.array(found, pa.list_(pa.binary()))
 
     n_words = (F.col("n_edges") + window - 1).cast("int").alias("n_words")
-    by_source = unitigs.groupBy(*_DOCUMENT).agg(
+    by_source = unitigs.groupBy("doc_no").agg(
         F.collect_list(F.struct("edge", "position", n_words)).alias("path")
     )
     return (
-        suspects.join(by_source, _DOCUMENT)
+        suspects.join(by_source, "doc_no")
         .select("doc_id", "path", seals("text", "path").alias("seal"))
         .select(F.col("doc_id").alias("source_id"), F.inline(F.arrays_zip("path", "seal")))
         .select("path.edge", "source_id", "path.n_words", "seal")
     )
 
 
+def _later_copies(occurrences: DataFrame, sealed: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Per document, the ``spans`` where it has a unitig whose source has a smaller id."""
+    span = F.struct(F.expr(_POSITION), "n_words", "seal", "source_id")
+    found = occurrences.join(sealed, "edge").groupBy(F.expr(_DOC_NO))
+    return (
+        suspects.join(found.agg(F.collect_list(span).alias("spans")), "doc_no")
+        .selectExpr(*_DOCUMENT, "filter(spans, span -> span.source_id < doc_id) AS spans")
+        .where("size(spans) > 0")
+    )
+
+
 def _remove_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     outcomes, fields = [], itemgetter("position", "n_words", "seal")
     for text, own in zip(texts, spans, strict=True):
@@ -217,13 +233,3 @@ def _words(text: pa.Scalar) -> list[bytes]:
 
 def _seal(words: list[bytes], start: int, length: int) -> bytes:
     return hashlib.sha256(b" ".join(words[start : start + length])).digest()[:16]
-
-
-def _at_positions(
-    batch: pa.RecordBatch, words: Words, starts: np.ndarray, **values: np.ndarray
-) -> pa.RecordBatch:
-    """``values`` with the document and ``position`` of the words at ``starts``."""
-    rows = np.searchsorted(words.bounds, starts, side="right") - 1
-    position = (starts - words.bounds[rows]).astype(np.int32)
-    document = {name: batch[name].take(rows) for name in _DOCUMENT}
-    return pa.record_batch({**document, "position": position, **values})

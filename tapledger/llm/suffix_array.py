@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tapledger.llm.numbering import numbered
 from tapledger.scratch import Workspace
 
-# monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
-_ROW_BITS = 33
 _ROWS_PER_BATCH = 10_000
 
 
@@ -71,14 +70,7 @@ def name_suffixes(items: DataFrame, workspace: Workspace) -> DataFrame:
 def suffix_array(suffixes: DataFrame, workspace: Workspace) -> DataFrame:
     """Each distinct suffix: its ``names``, its ``first`` place and its ``slot``, counted from 0."""
     distinct = suffixes.groupBy("names").agg(F.min(_place()).alias("first"))
-    ordered = distinct.orderBy("names").withColumn("number", F.monotonically_increasing_id())
-    ordered = workspace.store(ordered).withColumn("part", F.shiftright("number", _ROW_BITS))
-    # One row per partition of the sort, which bounds both this window and the broadcast.
-    rows_before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    offsets = ordered.groupBy("part").count().select("part", rows_before.alias("offset"))
-    slot = F.col("offset") + F.col("number") % 2**_ROW_BITS
-    numbered = ordered.join(F.broadcast(workspace.store(offsets)), "part")
-    return numbered.select(slot.alias("slot"), "names", "first")
+    return numbered(distinct, ["names"], "slot", workspace)
 
 
 def _common_prefixes(array: DataFrame, suffixes: DataFrame, workspace: Workspace) -> DataFrame:
