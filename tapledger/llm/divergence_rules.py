@@ -1,8 +1,8 @@
 """Quality rules that compare each document's histograms with those of its language.
 
 Prose in one language has a steady mix of letters, spaces and punctuation, and steady shares of its
-commonest words. Tables, shouting, keyword lists and symbol noise do not. The corpus is read twice:
-once to count its words for the references, and once to judge each document, without a shuffle.
+commonest words. Tables, shouting, keyword lists and symbol noise do not. The references are sums
+that shrink to a few thousand rows per task before their shuffle, and judging needs no shuffle.
 Everything here is a built-in expression.
 """
 
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.expressions import computed_once, let
-from tapledger.llm.columns import WORD, attach, whole_text, with_results
-from tapledger.operators.skew import lookup_join
+from tapledger.llm.columns import attach, whole_text, with_results
+from tapledger.operators.skew import lookup_join, measured_join
 from tapledger.scratch import Workspace, store
 
 # Lower-case and caseless letters, white space, capitals, digits and the punctuation of prose. The
@@ -32,7 +32,13 @@ CHARACTER_CLASSES = (
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
+# In Java, white space is U+0020 and U+0009 to U+000D.
+_WORD = r"\S+"
 _ONLY_LETTERS = r"\A[\p{L}\p{M}]+\z"
+# Terms of up to so many characters are counted one by one, and longer ones first by hash bucket.
+# Both numbers affect only the cost of finding the commonest terms, not which they are.
+_SHORT_TERM = 4
+_TERM_BUCKETS = 2048
 
 
 @dataclass(frozen=True)
@@ -70,16 +76,14 @@ def language_references(
     under ``min_reference_words`` words, and the null language, get the characters of the whole
     corpus and no words.
     """
-    text = whole_text()
-    # A word brings the white space after it, so characters can be counted per distinct word.
-    pieces = F.explode(F.regexp_extract_all(text, F.lit(r"\S+\s*|\s+"), 0)).alias("piece")
+    texts = docs.select(_language().alias("lang"), whole_text().alias("text"))
     with Workspace(docs.sparkSession, "references") as workspace:
-        counted = docs.select(_language().alias("lang"), pieces).groupBy("lang", "piece").count()
-        vocabulary = workspace.store(counted)
-        sizes = _language_sizes(vocabulary)
-        common = _commonest_terms(vocabulary, common_words)
+        tallies = workspace.store(_term_tallies(texts))
+        sizes = _language_sizes(texts, tallies)
+        contenders = _contending_terms(texts, tallies, common_words, workspace)
+        common = _commonest_terms(contenders, common_words)
         languages = workspace.store(sizes.join(common, "lang", "left"))
-        pooled = languages.agg(_class_sums(F.lit(1))).first()[0]
+        pooled = languages.agg(_class_sums()).first()[0]
 
         is_known = (F.col("lang") != "") & (F.col("terms") >= min_reference_words)
         word_counts = _with_remainder(F.col("common.count"), F.col("terms"))
@@ -131,7 +135,7 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
 
 def _measure(text: Column, common_words: Column) -> Column:
     def of_words(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
         return F.struct(
             F.size(words).alias("n_words"),
             F.length(F.concat_ws("", words)).alias("word_chars"),
@@ -142,7 +146,7 @@ def _measure(text: Column, common_words: Column) -> Column:
             _word_counts(words, common_words).alias("word_counts"),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
+    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words)
 
 
 def _verdict(own: Column, reference: Column, rules: DivergenceRules) -> dict[str, Column]:
@@ -229,30 +233,58 @@ def _class_counts(text: Column) -> Column:
 
 
 def _word_counts(words: Column, common_words: Column) -> Column:
+    longest = F.array_max(F.transform(common_words, F.length))
+    candidates = let(longest, lambda most: F.filter(words, lambda word: F.length(word) <= most))
     # With two spaces between words, every word has one of its own on either side.
-    spaced = F.lower(F.concat_ws("  ", F.lit(""), words, F.lit("")))
+    spaced = F.lower(F.concat_ws("  ", F.lit(""), candidates, F.lit("")))
     padded = F.transform(common_words, lambda word: F.concat(F.lit(" "), word, F.lit(" ")))
     counts = let(spaced, lambda text: F.transform(padded, lambda word: _occurrences(text, word)))
     return let(counts, lambda own: _with_remainder(own, F.size(words)))
 
 
-def _language_sizes(vocabulary: DataFrame) -> DataFrame:
-    measured = computed_once(characters=_class_counts(F.col("piece")))
-    words = F.sum(F.when(_term() != "", F.col("count")))
-    return (
-        vocabulary.select("*", measured)
-        .groupBy("lang")
-        .agg(_class_sums(F.col("count")), words.alias("terms"))
-    )
+def _language_sizes(texts: DataFrame, tallies: DataFrame) -> DataFrame:
+    measured = texts.select("lang", computed_once(characters=let(F.col("text"), _class_counts)))
+    terms = tallies.groupBy("lang").agg(F.sum("count").alias("terms"))
+    return measured.groupBy("lang").agg(_class_sums()).join(terms, "lang", "left")
+
+
+def _terms(texts: DataFrame) -> DataFrame:
+    """Each word as a lower-case ``term``, with its ``lang`` and its ``bucket`` (-1 if short)."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    bucket = F.when(F.length("term") > _SHORT_TERM, F.pmod(F.hash("term"), _TERM_BUCKETS))
+    terms = texts.select("lang", F.explode(words).alias("term"))
+    return terms.withColumn("bucket", bucket.otherwise(-1))
+
 
+def _term_tallies(texts: DataFrame) -> DataFrame:
+    """Per ``lang``, the ``count`` of each short ``term`` and of each ``bucket`` of longer ones."""
+    short_term = F.when(F.col("bucket") < 0, F.col("term")).otherwise("")
+    return _terms(texts).groupBy("lang", "bucket", short_term.alias("term")).count()
 
-def _commonest_terms(vocabulary: DataFrame, how_many: int) -> DataFrame:
+
+def _contending_terms(
+    texts: DataFrame, tallies: DataFrame, how_many: int, workspace: Workspace
+) -> DataFrame:
+    """The exact ``count`` of every ``term`` that can be among the commonest of its ``lang``.
+
+    No term is commoner than its bucket. So only the buckets that reach the last of the leading
+    short terms are counted again term by term, and the vocabulary's long tail is never shuffled.
+    """
+    short = tallies.where("bucket < 0").drop("bucket")
+    to_reach = F.coalesce(F.get("common", how_many - 1)["count"], F.lit(0))
+    buckets = tallies.where("bucket >= 0").join(_commonest_terms(short, how_many), "lang", "left")
+    heavy = workspace.store(buckets.where(F.col("count") >= to_reach).select("lang", "bucket"))
+    if heavy.isEmpty():
+        return short
+    concerned = measured_join(texts, heavy.select("lang").distinct(), ["lang"], "left_semi")
+    longer = measured_join(_terms(concerned), heavy, ["lang", "bucket"], "left_semi")
+    return short.unionByName(longer.groupBy("lang", "term").count())
+
+
+def _commonest_terms(counts: DataFrame, how_many: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
     return (
-        vocabulary.select("lang", _term().alias("term"), "count")
-        .where(F.col("term").rlike(_ONLY_LETTERS))
-        .groupBy("lang", "term")
-        .agg(F.sum("count").alias("count"))
+        counts.where(F.col("term").rlike(_ONLY_LETTERS))
         # Spark applies this limit before the shuffle too, so no language's terms meet in one task.
         .withColumn("place", place)
         .where(F.col("place") <= how_many)
@@ -261,9 +293,9 @@ def _commonest_terms(vocabulary: DataFrame, how_many: int) -> DataFrame:
     )
 
 
-def _class_sums(weight: Column) -> Column:
+def _class_sums() -> Column:
     classes = range(len(CHARACTER_CLASSES) + 1)
-    sums = (F.coalesce(F.sum(F.col("characters")[i] * weight), F.lit(0)) for i in classes)
+    sums = (F.coalesce(F.sum(F.col("characters")[i]), F.lit(0)) for i in classes)
     return F.array(*sums).alias("characters")
 
 
@@ -280,10 +312,6 @@ def _occurrences(text: Column, part: Column) -> Column:
     return F.call_function("div", removed, F.octet_length(part))
 
 
-def _term() -> Column:
-    return F.lower(F.rtrim("piece", F.lit(" \t\n\v\f\r")))
-
-
 def _repeats(values: Column) -> Column:
     return let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -110,6 +111,28 @@ def test_each_histogram_rejects_and_each_guard_spares(spark):
     assert verdicts == {name: kept for name, (_, _, kept) in cases.items()}
 
 
+def test_references_hold_the_commonest_words_of_any_length(spark):
+    vocabularies = {
+        "short": [a + b for a in "abcde" for b in "xyz"] + ["lengthy", "wordier"],
+        "mixed": ["nevertheless", "a", "потому", "Of", "of", "12", "however", *"bcdefghijk"],
+        "long": [f"{letter}longword" for letter in "abcdefghijklm"],
+    }
+    chance = random.Random(3)
+    rows = [
+        (lang, " ".join(chance.choices(words, [1 / (n + 1) for n in range(len(words))], k=700)))
+        for lang, words in vocabularies.items()
+        for _ in range(4)
+    ]
+    references = language_references(spark.createDataFrame(rows, "lang string, text string"))
+    found = {row.lang: row for row in references.collect()}
+    for lang in vocabularies:
+        counts = Counter(" ".join(text for own, text in rows if own == lang).lower().split())
+        ranked = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))[:10]
+        expected = [counts[word] for word in ranked]
+        assert found[lang].words == ranked
+        assert found[lang].word_counts == [*expected, counts.total() - sum(expected)]
+
+
 def test_rules_on_an_empty_table(spark):
     assert judge_divergence(documents(spark, []).withColumn("lang", F.lit("en"))).collect() == []
 
