@@ -15,7 +15,7 @@ from tapledger.operators.reports import REPORT_KEYS
 from tapledger.plans.bronze import resume_bronze
 from tapledger.plans.extra_fields import widen_silver
 from tapledger.plans.purge import purge_listings
-from tapledger.plans.refresh import STAGES, refresh, retry_refresh
+from tapledger.plans.refresh import STAGES, expirable_journals, refresh, retry_refresh
 from tapledger.session import build_session
 from tapledger.settings import Settings
 from tapledger.sources.http_service import HttpService
@@ -34,6 +34,7 @@ _ACTIONS = {
     "retry": "run the stages that the last refresh left undone",
     "widen": "add the extra fields to the silver table and fill them from the landing folder",
     "purge": "delete the listings named in --ids from all three layers",
+    "stale": "list the journals that no resume or retry needs any more",
     "show": "print the first rows of the silver table and the reports",
 }
 
@@ -114,6 +115,9 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings)
         if not arguments.ids:
             raise ConfigurationError("purge needs --ids")
         purge_listings(spark, settings, spark.read.text(arguments.ids).toDF("id").where("id != ''"))
+    elif action == "stale":
+        for journal in expirable_journals(spark, settings):
+            print(journal)
     elif action == "show":
         _show(spark, settings)
     else:

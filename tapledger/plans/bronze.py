@@ -40,13 +40,17 @@ class Extraction:
     settings: Settings
     name: str
 
+    @classmethod
+    def started(cls, spark: SparkSession, settings: Settings) -> list[Extraction]:
+        """The extractions that got as far as reading their feeds, oldest first."""
+        found = (cls(spark, settings, name) for name in folders.list_names(spark, settings.journal))
+        return [own for own in found if folders.is_complete(spark, own.path("feeds"))]
+
     @classmethod
     def latest(cls, spark: SparkSession, settings: Settings) -> Extraction:
-        """The newest extraction that got as far as reading its feeds."""
-        for name in reversed(folders.list_names(spark, settings.journal)):
-            extraction = cls(spark, settings, name)
-            if folders.is_complete(spark, extraction.path("feeds")):
-                return extraction
+        """The newest of the :meth:`started` extractions."""
+        if started := cls.started(spark, settings):
+            return started[-1]
         raise TapledgerError(f"{settings.journal} holds no extraction")
 
     def path(self, *parts: str) -> str:

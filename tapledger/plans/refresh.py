@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.errors import ConfigurationError
@@ -80,7 +80,7 @@ def retry_refresh(
     Bronze asks only for the pages that it still lacks. The later stages replace their whole
     output, so the result is that of an uninterrupted refresh. Returns the stages that were run.
     """
-    last = read_run_log(spark, settings).orderBy(F.desc("run"), F.desc("entry_no")).first()
+    last = _last_entry(spark, settings)
     pending = last.pending_stages if last else []
     if pending:
         has_pages = last.extraction and Extraction(spark, settings, last.extraction).passes()
@@ -89,6 +89,17 @@ def retry_refresh(
     return pending
 
 
+def expirable_journals(spark: SparkSession, settings: Settings) -> list[str]:
+    """The journal folders that neither a resume nor a retry would read, oldest first.
+
+    Each holds a second copy of its extraction's pages, which only the audits of that run still use.
+    """
+    last = _last_entry(spark, settings)
+    awaiting_retry = last.extraction if last and "bronze" in last.pending_stages else None
+    superseded = Extraction.started(spark, settings)[:-1]
+    return [extraction.path() for extraction in superseded if extraction.name != awaiting_retry]
+
+
 def read_run_log(spark: SparkSession, settings: Settings) -> DataFrame:
     """One row per stage that a refresh began, and one for how it ended."""
     if not folders.exists(spark, settings.run_log):
@@ -96,6 +107,10 @@ def read_run_log(spark: SparkSession, settings: Settings) -> DataFrame:
     return spark.read.schema(_RUN_LOG_SCHEMA).json(settings.run_log)
 
 
+def _last_entry(spark: SparkSession, settings: Settings) -> Row | None:
+    return read_run_log(spark, settings).orderBy(F.desc("run"), F.desc("entry_no")).first()
+
+
 class _RunLog:
     """The entries of one refresh, each in a small JSON file."""
 

@@ -7,6 +7,7 @@ import pytest
 
 from tapledger.errors import IncompleteExtractionError, TapledgerError
 from tapledger.plans.bronze import Extraction, resume_bronze, run_bronze
+from tapledger.plans.refresh import expirable_journals, refresh
 from tapledger.session import session_conf
 from tapledger.sources import landing
 from tapledger.sources.service import plan_pages
@@ -139,6 +140,18 @@ def test_a_stop_before_the_old_files_are_retired_shows_only_the_new(spark, setti
     assert landed(spark, settings) == ["new", "newer"]
 
 
+def test_only_journals_that_no_restart_needs_may_expire(spark, settings):
+    assert expirable_journals(spark, settings) == []
+    first = run_bronze(spark, settings, recorded_service(spark, ["a"]))
+    assert expirable_journals(spark, settings) == []
+
+    with pytest.raises(IncompleteExtractionError):
+        refresh(spark, settings, ["bronze"], recorded_service(spark, ["b", None]))
+    run_bronze(spark, settings, recorded_service(spark, ["c"]))
+    assert len(Extraction.started(spark, settings)) == 3
+    assert expirable_journals(spark, settings) == [first.path()]
+
+
 def test_a_delivery_without_its_mark_is_not_read(spark, settings):
     unfinished = Path(settings.landing, "delivery-unfinished")
     unfinished.mkdir(parents=True)
