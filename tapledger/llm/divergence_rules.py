@@ -9,6 +9,7 @@ Everything here is a built-in expression.
 from __future__ import annotations
 
 import math
+import operator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,7 +30,7 @@ CHARACTER_CLASSES = (
     r"\p{N}",
     r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，",
 )
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
 # In Java, white space is U+0020 and U+0009 to U+000D.
@@ -146,7 +147,7 @@ def _measure(text: Column, common_words: Column) -> Column:
             _word_counts(words, common_words).alias("word_counts"),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words)
+    return let(_words(text), of_words)
 
 
 def _verdict(own: Column, reference: Column, rules: DivergenceRules) -> dict[str, Column]:
@@ -188,27 +189,40 @@ def _words_in_repeats(words: Column) -> Column:
         twins = F.filter(ordered, has_twin)
         return F.sort_array(F.transform(twins, lambda e: F.substring_index(e, " ", -1).cast("int")))
 
-    # Each window as text, followed by its start. Sorting these brings equal windows together.
+    # Each suspect as text, followed by its start. Sorting these brings equal windows together.
     entries = F.transform(
-        F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1),
+        _suspect_starts(words),
         lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW), start.cast("string")),
     )
     in_repeats = let(let(F.sort_array(entries), repeated_starts), covered)
-    return F.when(_may_repeat_a_window(words), in_repeats).otherwise(0)
+    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, in_repeats), F.lit(0))
 
 
-def _may_repeat_a_window(words: Column) -> Column:
-    """A cheap test on hashes that clears most texts, and never one with a repeated window."""
+def _suspect_starts(words: Column) -> Column:
+    """The starts (from 1) of the windows that share their hash with another; null if none does."""
 
-    def window_hashes(hashes: Column) -> Column:
-        def of_window(first: Column, index: Column) -> Column:
-            later = (F.shiftleft(F.get(hashes, index + n), n) for n in range(1, REPEAT_WINDOW, 2))
-            return reduce(lambda so_far, more: so_far.bitwiseXOR(more), later, first)
+    def doubled(hashes: Column, width: int) -> Column:
+        def pairs(own: Column) -> Column:
+            later = F.slice(own, width + 1, F.size(own) - width)
+            return F.zip_with(own, later, lambda a, b: a.bitwiseXOR(F.shiftleft(b, width)))
 
-        return F.transform(F.slice(hashes, 1, F.size(hashes) - REPEAT_WINDOW + 1), of_window)
+        return let(hashes, pairs)
 
-    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
-    return F.when(F.size(words) > REPEAT_WINDOW, _repeats(hashed) > 0)
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            before, after = (entry.bitwiseXOR(F.get(ordered, index + step)) for step in (-1, 1))
+            return (F.shiftright(before, 31) == 0) | (F.shiftright(after, 31) == 0)
+
+        twins = F.filter(ordered, has_twin)
+        return F.transform(twins, lambda entry: entry.bitwiseAND(2**31 - 1).cast("int") + 1)
+
+    def suspects(hashes: Column) -> Column:
+        # The hash goes in the high bits and the position in the low ones.
+        placed = F.transform(hashes, lambda own, index: F.shiftleft(own, 31).bitwiseOR(index))
+        return F.when(_repeats(hashes) > 0, let(F.sort_array(placed), with_twins))
+
+    hashes = reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.crc32(word)))
+    return let(F.slice(hashes, 1, F.size(words) - REPEAT_WINDOW + 1), suspects)
 
 
 def _class_counts(text: Column) -> Column:
@@ -250,7 +264,7 @@ def _language_sizes(texts: DataFrame, tallies: DataFrame) -> DataFrame:
 
 def _terms(texts: DataFrame) -> DataFrame:
     """Each word as a lower-case ``term``, with its ``lang`` and its ``bucket`` (-1 if short)."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    words = let(F.lower("text"), _words)
     bucket = F.when(F.length("term") > _SHORT_TERM, F.pmod(F.hash("term"), _TERM_BUCKETS))
     terms = texts.select("lang", F.explode(words).alias("term"))
     return terms.withColumn("bucket", bucket.otherwise(-1))
@@ -303,8 +317,16 @@ def _language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit(""))
 
 
+def _words(text: Column) -> Column:
+    """Most texts have only spaces and line feeds between words, and need no pattern matching."""
+    has_other_space = reduce(operator.or_, map(text.contains, "\t\v\f\r"))
+    plain = F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
+    return F.when(has_other_space, F.regexp_extract_all(text, F.lit(_WORD), 0)).otherwise(plain)
+
+
 def _symbols(text: Column) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOL, ""))).cast("long")
+    counts = (F.when(text.contains(own), _occurrences(text, F.lit(own))) for own in SYMBOLS)
+    return reduce(operator.add, (count.otherwise(0) for count in counts))
 
 
 def _occurrences(text: Column, part: Column) -> Column:

@@ -87,6 +87,9 @@ def test_base_counts_equal_brute_force(spark, small_tasks):
     repetitive = [(n, prose(n, 7 + n, vocabulary=2).replace("e e e", "e\n")) for n in range(60)]
     rows = [*odd_rows(), *repetitive, (70, "a " * 8), (71, "a " * 9)]
     rows.append((72, "<x>\n \n<x>\n \n#*$%&|"))
+    rows += [(73 + n, f"a{space}b \n" * 9) for n, space in enumerate("\t\v\f\r\x1c\xa0")]
+    # These two words have the same CRC-32, so their windows collide without being equal.
+    rows.append((80, "plumless a b c d e f g buckeroo a b c d e f g"))
     judged = judge_divergence(documents(spark, rows).withColumn("lang", F.lit(None)))
     assert not runs_python(judged)
     found = judged.select("doc_id", *COUNTS, "base_failed").collect()
