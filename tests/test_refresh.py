@@ -158,6 +158,11 @@ def test_the_command_line_runs_all_stages(spark, settings, awkward_dir, capsys,
     assert cli.main(["show", *options]) == 0
     assert "Aland" in capsys.readouterr().out
 
+    refresh(spark, settings, ["bronze"], recorded_service(spark, ["[]"]))
+    assert cli.main(["stale", *options]) == 0
+    (stale,) = capsys.readouterr().out.splitlines()
+    assert stale.startswith(settings.journal)
+
 
 def test_a_retry_asks_only_for_the_missing_pages(spark, settings):
     with pytest.raises(IncompleteExtractionError):
