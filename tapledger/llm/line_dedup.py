@@ -16,25 +16,28 @@ from tapledger.llm.suffix_array import longest_previous_factors
 from tapledger.scratch import Workspace, store
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, *, min_lines: int = 1, min_chars: int = 0, min_wordless_chars: int = 50
+) -> DataFrame:
     """``docs`` with a shortened ``text``, ``n_removed_lines`` and ``removed_runs``.
 
     Lines are split at line feeds and compared exactly. A run of consecutive lines is deleted if the
     same run starts earlier, in a document with a smaller ``doc_id`` or in the same document, and
-    if it has at least ``min_lines`` lines and ``min_chars`` characters. A short line such as a
-    closing brace thus goes only as part of a longer repeat. The first copy of each line stays.
+    if it has at least ``min_lines`` lines and ``min_chars`` characters, as by default every run
+    does. A run without any letter or digit also needs ``min_wordless_chars``, so a blank line or a
+    closing brace goes only as part of a longer repeat. The first copy of each line stays.
 
     ``removed_runs`` has the ``start`` (from 0) and ``length`` of each maximal deleted run; runs
     with different sources may overlap. A text that loses nothing is unchanged, even if null, and
     one that loses everything becomes empty. Repeated rows are one document, different texts under
     one id are ordered by a hash, and a row with a null id neither loses lines nor removes any.
     """
-    if min_lines < 1 or min_chars < 0:
-        raise ConfigurationError("min_lines must be positive and min_chars not negative")
+    if min_lines < 1 or min(min_chars, min_wordless_chars) < 0:
+        raise ConfigurationError("min_lines must be positive and character counts not negative")
     with Workspace(docs.sparkSession, "lines") as workspace:
         lines = workspace.store(_repeated_lines(keyed_texts(docs), workspace))
         repeats = longest_previous_factors(lines, workspace)
-        runs = store(_maximal_runs(lines, repeats, min_lines, min_chars))
+        runs = store(_maximal_runs(lines, repeats, min_lines, min_chars, min_wordless_chars))
 
     joined, found = attach(docs, runs, document_key())
     own_runs = F.coalesce(F.col(found).runs, F.array())
@@ -49,12 +52,16 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
 
 
 def _repeated_lines(texts: DataFrame, workspace: Workspace) -> DataFrame:
-    """The items for the suffix array, and the ``chars`` of each."""
+    """The items for the suffix array, with the ``chars`` of each and whether it ``has_word``."""
     lines = texts.select(
         F.struct("doc_id", "variant").alias("sequence"),
         F.posexplode(F.split("text", "\n")).alias("position", "line"),
     )
-    measured = {"digest": digest(F.col("line")), "chars": F.length("line")}
+    measured = {
+        "digest": digest(F.col("line")),
+        "chars": F.length("line"),
+        "has_word": F.col("line").rlike(r"[\p{L}\p{N}]"),
+    }
     lines = workspace.store(lines.withColumns(measured).drop("line"))
     repeated = lines.groupBy("digest").count().where("count > 1").sortWithinPartitions("digest")
     ids = workspace.store(repeated.select("digest", F.monotonically_increasing_id().alias("id")))
@@ -73,10 +80,10 @@ def _repeated_lines(texts: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _maximal_runs(
-    lines: DataFrame, repeats: DataFrame, min_lines: int, min_chars: int
+    lines: DataFrame, repeats: DataFrame, min_lines: int, min_chars: int, min_wordless_chars: int
 ) -> DataFrame:
     """Per document, the repeats that are large enough and not the tail of a longer one."""
-    line = F.struct("position", "chars", F.coalesce("length", F.lit(0)).alias("length"))
+    line = F.struct("position", "chars", "has_word", F.coalesce("length", F.lit(0)).alias("length"))
     by_document = (
         lines.join(repeats, ["sequence", "position"], "left")
         .groupBy("sequence")
@@ -88,7 +95,8 @@ def _maximal_runs(
             is_maximal = F.coalesce(F.get(own, index - 1).length <= line.length, F.lit(True))
             run = F.slice(own, index + 1, line.length)
             chars = F.aggregate(run.chars, F.lit(0).cast("long"), lambda total, more: total + more)
-            return (line.length >= min_lines) & is_maximal & (chars >= min_chars)
+            has_content = F.array_contains(run.has_word, True) | (chars >= min_wordless_chars)
+            return (line.length >= min_lines) & is_maximal & (chars >= min_chars) & has_content
 
         def as_run(line: Column) -> Column:
             return F.struct(line.position.alias("start"), line.length.alias("length"))

@@ -61,7 +61,9 @@ def without_passages(rows: list[tuple], width: int) -> list[tuple]:
     return result
 
 
-def without_lines(rows: list[tuple], min_lines: int, min_chars: int) -> list[tuple]:
+def without_lines(
+    rows: list[tuple], min_lines: int, min_chars: int, min_wordless_chars: int = 50
+) -> list[tuple]:
     """Different texts under one id must not share lines, as their order is not modelled."""
     earlier: set[tuple] = set()
     cleaned = {}
@@ -71,7 +73,9 @@ def without_lines(rows: list[tuple], min_lines: int, min_chars: int) -> list[tup
             for end in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:end])
                 if run in earlier and len(run) >= min_lines and len("".join(run)) >= min_chars:
-                    gone.update(range(start, end))
+                    joined = "".join(run)
+                    if any(map(str.isalnum, joined)) or len(joined) >= min_wordless_chars:
+                        gone.update(range(start, end))
                 earlier.add(run)
         kept = "\n".join(line for i, line in enumerate(lines) if i not in gone)
         cleaned[doc_id, text] = (doc_id, kept, len(gone))

@@ -83,12 +83,21 @@ def test_lines_of_odd_rows_and_maximal_runs(spark):
         (5, f"{c} again\n{c} again\n{c} again"),
     ]
     found = remove_repeated_lines(documents(spark, rows)).select(*LINES, "removed_runs").collect()
-    expected = brute_force.without_lines(rows, 1, 50)
+    expected = brute_force.without_lines(rows, 1, 0)
     assert in_any_order(row[:3] for row in found) == in_any_order(expected)
     runs = {row.doc_id: list(map(tuple, row.removed_runs)) for row in found}
     assert (runs[3], runs[4], runs[5]) == ([(1, 4), (4, 2)], [], [(1, 2)])
 
 
+def test_short_repeated_lines_go_unless_they_have_no_word(spark):
+    going, staying = ["All rights reserved.", "Home", "首页", "7", "=" * 50], ["", "  ", "}", "* *"]
+    lines = 2 * (going + staying)
+    rows = [(n, f"above {n}\n{line}\nbelow {n}") for n, line in enumerate(lines)]
+    later = [n for n, line in enumerate(lines) if line in going and line in lines[:n]]
+    found = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect()
+    assert dict(found) == dict(rows) | {n: f"above {n}\nbelow {n}" for n in later}
+
+
 def test_both_thresholds_on_repetitive_lines(spark):
     rows = [(n, prose(n, 1 + n % 8, vocabulary=3).replace(" ", "\n")) for n in range(60)]
     rows = [(n, text.replace("a", "long")) for n, text in rows]
@@ -108,4 +117,4 @@ def test_sample_equals_brute_force(spark, sample_dir, sample_table):
     found = queries.repeated_passage_removal(spark, sample_dir).collect()
     assert in_any_order(found) == in_any_order(expected)
     found = queries.repeated_line_removal(spark, sample_dir).select(*LINES).collect()
-    assert in_any_order(found) == in_any_order(brute_force.without_lines(rows, 1, 50))
+    assert in_any_order(found) == in_any_order(brute_force.without_lines(rows, 1, 0))
