@@ -63,7 +63,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item or an excerpt. Null and empty texts stay."""
     checked = find_contamination(_wrapped(docs), load(spark, sf_dir, "benchmark"))
     return checked.where("NOT contaminated").select("row.*")
 

@@ -3,9 +3,10 @@
 Items are put in size classes, and the corpus is fingerprinted in windows of each class's size at
 every fourth word. An item is indexed under all its own windows of that size, so a verbatim copy
 always matches one exactly and an edited copy lands within a few bits. The multi-index returns every
-fingerprint within its radius, and each hit is then verified on the words themselves. Everything
-here is a built-in expression, and the corpus is not shuffled while the index is small enough to be
-broadcast, which is measured.
+fingerprint within its radius. An item is also indexed under its anchors: windows of a small class,
+which must match exactly and find the texts that hold only a part of it. Each hit is then verified
+on the words themselves. Everything here is a built-in expression, and the corpus is not shuffled
+while the index is small enough to be broadcast, which is measured.
 """
 
 from __future__ import annotations
@@ -37,9 +38,10 @@ def find_contamination(
     *,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
+    excerpt_words: int = 13,
     index: HammingBlocks | None = None,
 ) -> DataFrame:
-    """``docs`` with ``contaminated`` and their ``matches`` in ``benchmark`` (item_id, text).
+    """``docs`` with ``contaminated``, ``matches`` and ``excerpts`` of ``benchmark`` (item_id, text).
 
     Words are runs of letters and digits in lower case. A match is a stretch of as many words as the
     item has, whose shingles reach ``min_similarity`` with the item's: twice the weight they have in
@@ -47,25 +49,36 @@ def find_contamination(
     shared instruction does not make a match. Per item, ``matches`` has the ``item_id`` and the
     ``similarity`` and ``start`` (in words) of the best and then earliest stretch found.
 
+    An excerpt is a run of at least ``excerpt_words`` consecutive words of an item, however long the
+    item is. A shingle that several item texts have is split evenly among them, so a run of shared
+    wording must be that much longer. Per item that is not among the matches, ``excerpts`` has the
+    ``item_id`` and the ``start`` and ``length`` of the longest and then earliest run. A text with
+    a match or an excerpt is contaminated.
+
     A null or empty text matches nothing, nor does an item with fewer words than a shingle. Ids may
     be null or repeated on both sides, as only the texts are compared.
     """
     if shingle_words < 2 or not 0 < min_similarity <= 1:
         raise ConfigurationError("shingles need two words, and the similarity must lie in (0, 1]")
+    if excerpt_words < shingle_words:
+        raise ConfigurationError("an excerpt cannot be shorter than a shingle")
     texts = docs.select(digest(whole_text()).alias("digest"), whole_text().alias("text"))
     with Workspace(docs.sparkSession, "contamination") as workspace:
         items = workspace.store(_distinct_items(benchmark, shingle_words))
-        hits = _close_windows(texts, items, index or HammingBlocks(), shingle_words, workspace)
-        weighed = _weighed_shingles(items, shingle_words, workspace)
-        verified = measured_join(_stretches(texts, hits), weighed, ["item"]).select(
-            "digest", "item", "start", computed_once(similarity=_similarity(shingle_words))
+        items = workspace.store(_weighed_shingles(items, shingle_words, workspace))
+        sought = items.select("item", "words", F.lit(excerpt_words).alias("least_run"))
+        hits = _close_windows(texts, sought, index or HammingBlocks(), shingle_words, workspace)
+        measures = computed_once(
+            similarity=_similarity(shingle_words), excerpt=_excerpt(shingle_words, excerpt_words)
+        )
+        verified = measured_join(_stretches(texts, hits), items, ["item"]).select(
+            "digest", "item", "start", measures
         )
-        confirmed = verified.where(F.col("similarity") >= min_similarity)
-        matches = store(_best_matches(confirmed, benchmark))
+        matches = store(_best_matches(verified, benchmark, min_similarity))
 
     joined, found = attach(docs, matches, {"digest": digest(whole_text())}, measured_join)
-    own = F.coalesce(F.col(found).matches, F.array())
-    return joined.withColumns({"contaminated": F.size(own) > 0, "matches": own}).drop(found)
+    own = {name: F.coalesce(F.col(found)[name], F.array()) for name in ("matches", "excerpts")}
+    return joined.withColumns({"contaminated": F.col(found).isNotNull(), **own}).drop(found)
 
 
 def _distinct_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -76,19 +89,32 @@ def _distinct_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 def _close_windows(
     texts: DataFrame, items: DataFrame, index: HammingBlocks, width: int, workspace: Workspace
 ) -> DataFrame:
-    """Per ``digest``, the ``hits``: each ``item``, its ``n_words`` and where it would ``start``."""
-    n_words = F.size("words")
-    shortest = items.agg(F.min(n_words)).first()[0] or 1
+    """Per ``digest``, the ``hits``: each ``item``, its ``n_words`` and where it would ``start``.
+
+    A text with ``least_run`` consecutive words of an item always has a hit there.
+    """
+    n_words, least_run = F.size("words"), F.least("least_run", F.size("words"))
+    shortest, shortest_run = (n or 1 for n in items.agg(F.min(n_words), F.min(least_run)).first())
     # Very short items need a finer stride, or their windows would be too short to mean anything.
-    stride = max(1, min(_STRIDE, shortest - 7))
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= n_words - stride)
-    classed = items.withColumns({"n_words": n_words, "class": F.array_max(fitting)})
-    sizes = sorted(classed.agg(F.collect_set("class")).first()[0]) or [WINDOW_SIZES[0]]
+    stride = max(1, min(_STRIDE, shortest - 7, shortest_run - 5))
+
+    def class_within(words: Column) -> Column:
+        return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= words - stride))
+
+    classes = {"class": class_within(n_words), "anchor": class_within(least_run)}
+    classed = items.withColumns({"n_words": n_words, **classes}).drop("least_run")
+    used = classed.agg(F.array_union(*map(F.collect_set, classes))).first()[0]
+    sizes = sorted(used) or [WINDOW_SIZES[0]]
 
     featured = classed.withColumn("features", _word_pairs(F.col("words"))).drop("words")
-    own_windows = window_fingerprints(featured, sizes, 1).where("size = class")
-    entries = index.entries(own_windows).selectExpr(
-        "bucket", "item", "n_words", "start AS offset", "fingerprint AS wanted"
+    own_windows = workspace.store(
+        window_fingerprints(featured, sizes, 1).where("size IN (class, anchor)")
+    )
+    close = index.entries(own_windows.where("size = class"))
+    exact = index.exact_entries(own_windows.where("size != class"))
+    tolerance = f"IF(size = class, {index.radius + _EXTRA_BITS}, 0) AS tolerance"
+    entries = close.unionByName(exact).selectExpr(
+        "bucket", "item", "n_words", "start AS offset", "fingerprint AS wanted", tolerance
     )
     entries = workspace.store(entries)
     if fits_broadcast(entries):
@@ -101,7 +127,7 @@ def _close_windows(
     hit = F.struct("item", "n_words", (F.col("start") - F.col("offset")).alias("start"))
     return (
         probes.join(entries, "bucket")
-        .where(distance <= index.radius + _EXTRA_BITS)
+        .where(distance <= F.col("tolerance"))
         .groupBy("digest")
         .agg(F.collect_set(hit).alias("hits"))
     )
@@ -121,13 +147,14 @@ def _sharing_a_shingle(texts: DataFrame, items: DataFrame, width: int) -> DataFr
 
 
 def _stretches(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """The ``stretch`` of words at each hit, moved inwards if it overhangs the text."""
+    """The ``stretch`` of words at each hit, moved inwards by ``shift`` if it overhangs the text."""
 
     def cut(words: Column) -> Column:
         def stretch(hit: Column) -> Column:
             start = F.greatest(F.least(hit.start, F.size(words) - hit.n_words), F.lit(0))
             own = F.slice(words, start + 1, hit.n_words)
-            return F.struct(hit["item"].alias("item"), start.alias("start"), own.alias("stretch"))
+            place = start.alias("start"), (start - hit.start).alias("shift")
+            return F.struct(hit["item"].alias("item"), *place, own.alias("stretch"))
 
         return F.transform("hits", stretch)
 
@@ -136,15 +163,26 @@ def _stretches(texts: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def _weighed_shingles(items: DataFrame, width: int, workspace: Workspace) -> DataFrame:
-    """Per ``item``, its ``bands``: each ``weight`` with the distinct ``shingles`` that have it."""
-    shingles = items.select("item", F.explode(_shingles(F.col("words"), width)).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
+    """``items`` with their ``bands``: each ``weight`` with the distinct ``shingles`` that have it.
+
+    ``holders`` tells for each shingle in turn how many items have it.
+    """
+    in_turn = F.posexplode(_shingles_in_turn(F.col("words"), width)).alias("place", "shingle")
+    shingles = items.select("item", in_turn)
+    counts = shingles.groupBy("shingle").agg(F.count_distinct("item").alias("n"))
     return (
-        shingles.join(workspace.store(weights), "shingle")
-        .groupBy("item", "weight")
-        .agg(F.collect_list("shingle").alias("shingles"))
+        shingles.join(workspace.store(counts), "shingle")
+        .groupBy("item", (1 / (1 + F.log("n"))).alias("weight"))
+        .agg(
+            F.collect_set("shingle").alias("shingles"),
+            F.collect_list(F.struct("place", "n")).alias("places"),
+        )
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("bands"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("bands"),
+            F.sort_array(F.flatten(F.collect_list("places"))).n.alias("holders"),
+        )
+        .join(items, "item")
     )
 
 
@@ -166,12 +204,49 @@ def _similarity(width: int) -> Column:
     return let(_shingles(F.col("stretch"), width), against)
 
 
-def _best_matches(confirmed: DataFrame, benchmark: DataFrame) -> DataFrame:
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness")))
-    per_item = confirmed.groupBy("digest", "item").agg(best.alias("best"))
+def _excerpt(width: int, least_words: int) -> Column:
+    """The ``length`` and ``start`` of the longest excerpt of ``words`` in ``stretch``, or null."""
+    # The margin keeps rounded shares, such as thirds, from falling just short of their whole sum.
+    least_share = least_words - width + 1 - 1e-9
+
+    def state(*values: Column) -> Column:
+        named = zip(values, ("run", "share", "length", "start"), strict=True)
+        return F.struct(*(value.alias(name) for value, name in named))
+
+    def step(seen: Column, place: Column) -> Column:
+        at = place - F.col("shift")
+        run = F.when(F.get("stretch", at) == F.get("words", place), seen.run + 1).otherwise(0)
+        added = 1 / F.get("holders", place - width + 1)
+        share = F.when(run >= width, seen.share + added).otherwise(0.0)
+        longer = state(run, share, run, F.col("start") + at - seen.run)
+        other = state(run, share, seen.length, seen.start)
+        return F.when((run > seen.length) & (share >= least_share), longer).otherwise(other)
+
+    def longest(seen: Column) -> Column:
+        found = F.struct(seen.length.alias("length"), seen.start.alias("start"))
+        return F.when(seen.length > 0, found)
+
+    places = F.sequence(F.lit(0), F.size("words") - 1)
+    return F.aggregate(places, state(*map(F.lit, (0, 0.0, 0, 0))), step, longest)
+
+
+def _best_matches(verified: DataFrame, benchmark: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``matches`` and ``excerpts`` of each ``digest`` that has either."""
+    is_match, is_excerpt = F.col("similarity") >= min_similarity, F.col("excerpt").isNotNull()
+    best = F.struct("similarity", (-F.col("start")).alias("earliness"))
+    longest = F.struct("excerpt.length", (-F.col("excerpt.start")).alias("earliness"))
+    confirmed = verified.where(is_match | is_excerpt)
+    per_item = confirmed.groupBy("digest", "item").agg(
+        F.max(F.when(is_match, best)).alias("best"),
+        F.max(F.when(is_excerpt, longest)).alias("longest"),
+    )
     match = F.struct("item_id", "best.similarity", (-F.col("best.earliness")).alias("start"))
+    excerpt = F.struct("item_id", (-F.col("longest.earliness")).alias("start"), "longest.length")
     named = per_item.join(benchmark.select("item_id", _item_key()).distinct(), "item")
-    return named.groupBy("digest").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    return named.groupBy("digest").agg(
+        F.sort_array(F.collect_list(F.when(F.col("best").isNotNull(), match))).alias("matches"),
+        F.sort_array(F.collect_list(F.when(F.col("best").isNull(), excerpt))).alias("excerpts"),
+    )
 
 
 def _item_key() -> Column:
@@ -192,8 +267,12 @@ def _word_pairs(words: Column) -> Column:
 
 
 def _shingles(words: Column, width: int) -> Column:
+    return F.array_distinct(_shingles_in_turn(words, width))
+
+
+def _shingles_in_turn(words: Column, width: int) -> Column:
     def of(bound: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - width + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(bound, start, width)))
 
-    return F.array_distinct(let(words, of))
+    return let(words, of)

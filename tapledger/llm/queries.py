@@ -156,7 +156,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, and which items, where and how closely."""
+    """Whether each document holds a benchmark item or an excerpt, which, where and how closely."""
     docs, benchmark = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
     checked = find_contamination(docs, benchmark)
-    return checked.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
+    n_matches = F.size("matches").alias("n_matches")
+    return checked.select("doc_id", "contaminated", n_matches, "matches", "excerpts")

@@ -86,6 +86,11 @@ class HammingBlocks:
         varied = self.probes(windows).withColumn("flip", F.explode(F.lit(flips)))
         return varied.withColumn("bucket", F.expr("bucket ^ flip")).drop("flip")
 
+    def exact_entries(self, windows: DataFrame) -> DataFrame:
+        """Each window in a single ``bucket``, which is enough for an equal fingerprint."""
+        first_block = windows.withColumn("block", F.lit(0))
+        return first_block.withColumn("bucket", self._bucket()).drop("block")
+
     @property
     def _block_bits(self) -> int:
         return math.ceil(64 / self.blocks)

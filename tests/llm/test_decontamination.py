@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -69,6 +70,18 @@ def test_verbatim_copies_are_always_found_and_edited_ones_nearly_always(spark):
     assert (len(found) - len(items)) / (len(expected) - len(items)) >= 0.9
 
 
+def test_excerpts_are_found_from_thirteen_words_at_every_alignment(spark):
+    items = [(n, prose(("item", n), n, 10**6)) for n in (48, 59, 300)]
+    rows, expected = [], {}
+    for (n, item), length, lead in product(items, (12, 13, 30), range(4)):
+        for first in (0, 7, n - length):
+            part = " ".join(item.split()[first : first + length])
+            expected[len(rows)] = (True, [(n, lead, length)]) if length >= 13 else (False, [])
+            rows.append((len(rows), f"{prose('lead', lead)} {part} {prose('tail', 20 * lead)}"))
+    checked = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    assert {row.doc_id: (row.contaminated, row.excerpts) for row in checked.collect()} == expected
+
+
 def test_odd_rows_short_items_and_shared_instructions(spark, many_partitions):
     instruction, short = prose("instruction", 40), prose("short", 5)
     items = [(n, f"{instruction} {prose(n, 8)}") for n in range(10, 30)]

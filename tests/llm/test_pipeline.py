@@ -57,6 +57,17 @@ def test_stages_keep_all_columns_and_update_changed_texts(results):
     assert packed.where("start = 0").count() == len(final)
 
 
+def test_an_item_is_still_found_after_losing_a_repeated_inner_line(spark, tmp_path):
+    first, inner, last = prose("first", 24), prose("inner", 16), prose("last", 8)
+    item = f"{first}\n{inner}\n{last}"
+    rows = [(n, f"{prose(n, 50)} {item} {prose(-n, 50)}") for n in (1, 2)] + [(3, prose(3, 90))]
+    write_tables(spark, tmp_path, [], [], [(0, item)])
+    docs = store(corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), str(tmp_path)))
+    assert {row.doc_id: inner in row.text for row in docs.collect()} == {1: 1, 2: 0, 3: 0}
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 def test_later_stages_pass_on_texts_without_words(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [(0, prose("item", 30))])
     docs = documents(spark, [(1, None), (2, ""), (2, ""), (None, " "), (None, None)])
