@@ -11,6 +11,7 @@ while the index is small enough to be broadcast, which is measured.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +42,7 @@ def find_contamination(
     excerpt_words: int = 13,
     index: HammingBlocks | None = None,
 ) -> DataFrame:
-    """``docs`` with ``contaminated``, ``matches`` and ``excerpts`` of ``benchmark`` (item_id, text).
+    """Add ``contaminated``, and the ``matches`` and ``excerpts`` of ``benchmark`` (item_id, text).
 
     Words are runs of letters and digits in lower case. A match is a stretch of as many words as the
     item has, whose shingles reach ``min_similarity`` with the item's: twice the weight they have in
@@ -66,7 +67,8 @@ def find_contamination(
     with Workspace(docs.sparkSession, "contamination") as workspace:
         items = workspace.store(_distinct_items(benchmark, shingle_words))
         items = workspace.store(_weighed_shingles(items, shingle_words, workspace))
-        sought = items.select("item", "words", F.lit(excerpt_words).alias("least_run"))
+        least_run = F.least(F.lit(excerpt_words), _run_in_any_match(shingle_words, min_similarity))
+        sought = items.select("item", "words", least_run.alias("least_run"))
         hits = _close_windows(texts, sought, index or HammingBlocks(), shingle_words, workspace)
         measures = computed_once(
             similarity=_similarity(shingle_words), excerpt=_excerpt(shingle_words, excerpt_words)
@@ -86,6 +88,20 @@ def _distinct_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.where(F.size("words") >= shingle_words).distinct()
 
 
+def _run_in_any_match(width: int, min_similarity: float) -> Column:
+    """How many consecutive words a text must share with the item of ``bands`` to match it.
+
+    A single run has to bring all of the needed weight. Each break between runs adds ``width - 1``
+    foreign shingles, which the runs on its two sides have to outweigh.
+    """
+    weight = F.aggregate("bands", F.lit(0.0), lambda n, b: n + b.weight * F.size(b.shingles))
+    shingles = F.greatest(F.floor(weight * min_similarity / (2 - min_similarity)), F.lit(1))
+    if min_similarity < 1:
+        per_break = (width - 1) * min_similarity / (2 * (1 - min_similarity))
+        shingles = F.least(shingles, F.lit(math.floor(per_break / 2) + 1))
+    return shingles + width - 1
+
+
 def _close_windows(
     texts: DataFrame, items: DataFrame, index: HammingBlocks, width: int, workspace: Workspace
 ) -> DataFrame:

@@ -82,6 +82,21 @@ def test_excerpts_are_found_from_thirteen_words_at_every_alignment(spark):
     assert {row.doc_id: (row.contaminated, row.excerpts) for row in checked.collect()} == expected
 
 
+@pytest.mark.parametrize("sizes", [(8, 10, 11), (13, 14, 16, 24, 35, 47, 59)])
+def test_every_shortened_or_edited_copy_that_is_similar_enough_is_found(spark, sizes):
+    items = [(n, prose(("item", n), n, 10**6)) for n in sizes]
+    texts = []
+    for n, item in items:
+        words = item.split()
+        for cut in range(1, n // 3):
+            for copy in (" ".join(words[cut:]), " ".join(words[:-cut]), edited(item, 2, cut)):
+                texts += [copy, f"{prose('lead', cut)} {copy} {prose('tail', 30)}"]
+    rows = list(enumerate(texts))
+    checked = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    expected = {k: s for k, s in brute_force.best_similarities(rows, items).items() if s >= 0.8}
+    assert similarities(checked.collect()) == pytest.approx(expected)
+
+
 def test_odd_rows_short_items_and_shared_instructions(spark, many_partitions):
     instruction, short = prose("instruction", 40), prose("short", 5)
     items = [(n, f"{instruction} {prose(n, 8)}") for n in range(10, 30)]
