@@ -58,6 +58,29 @@ def test_held_out_credentials_are_found_and_other_tokens_are_not(spark):
     assert sorted(found) == [("like_vendor", token) for token in sorted(unseen)]
 
 
+def test_short_keys_and_keys_without_a_digit_or_a_letter_are_found(spark):
+    formats = {"vendor": (BASE62, 24, "vk_live_"), "short": (HEX, 6, "zq_"), "pin": ("0123", 20)}
+    known = [(kind, made_up(n, *form)) for kind, form in formats.items() for n in range(200)]
+    bare = [
+        ("like_pin", made_up("bare", *formats["pin"])),
+        ("like_short", made_up("bare", *formats["short"])),
+        ("like_vendor", made_up("bare", string.ascii_letters, 24, "vk_live_")),
+    ]
+    rows = [(n, f"{prose(n, 2000, 10**12)} {token}. More") for n, (_, token) in enumerate(bare)]
+    docs = documents(spark, rows)
+    scanner = fit_secret_scanner(docs, spark.createDataFrame(known, "kind string, value string"))
+    scanned = scanner.scan(docs).collect()
+    found = [(s.kind, row.text[s.start : s.end]) for row in scanned for s in row.secrets]
+    assert sorted(found) == bare
+
+
+def test_a_number_shorter_than_all_examples_is_no_key(spark):
+    known = [("hex", made_up(n, HEX, 40)) for n in range(200)]
+    docs = documents(spark, [(1, f"{prose(1, 50)} {made_up('card', string.digits, 16)}")])
+    scanner = fit_secret_scanner(docs, spark.createDataFrame(known, "kind string, value string"))
+    assert scanner.scan(docs, min_evidence=0).first().secrets == []
+
+
 def test_rules_label_the_corpus_and_the_grammar_adds_spans(spark, tmp_path):
     labelled = [(n, f"{prose(n, 80)} password={made_up(n, HEX, 18)}") for n in range(100)]
     both = (100, f"{made_up('bare', HEX, 18)} token={made_up('long', HEX, 24)}")
