@@ -33,7 +33,7 @@ def test_merging_finds_the_prefix_and_the_loop():
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('😀 Api_Key" : "abc.-=', [("assign", 14, 20)]),
+        ('😀 Api_Key" : "abc.-=', [("assign", 2, 20)]),
         ("token=12345", []),
         ("secret=token = 123456", []),
         ("toKen=123456 token\t=123456", []),
@@ -86,13 +86,22 @@ def test_rules_label_the_corpus_and_the_grammar_adds_spans(spark, tmp_path):
     both = (100, f"{made_up('bare', HEX, 18)} token={made_up('long', HEX, 24)}")
     documents(spark, [*labelled, both, *odd_rows()]).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.secret_spans(spark, str(tmp_path)).collect()
-    by_id, by_rule = {row.doc_id: tuple(row[1:]) for row in found}, "assign:25:49,hex:25:49"
+    by_id, by_rule = {row.doc_id: tuple(row[1:]) for row in found}, "assign:19:49,hex:25:49"
     assert len(found) == 101 + len(odd_rows())
     digest = hashlib.sha256(by_rule.encode()).hexdigest()
     assert by_id[100] == (1, 0, 1, digest, f"like_assign:0:18,{by_rule}")
     assert {by_id[i] for i, _ in odd_rows()} == {(0, 0, 0, hashlib.sha256().hexdigest(), "")}
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_learnt(spark, tmp_path):
+    docs = documents(spark, [(1, f"😀 Secret = 'AKIA{'Z' * 16}' passwd:{'f' * 24} token=12345")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:32,access:12:32,assign:34:65,hex:41:65"
+    found = queries.secret_spans(spark, str(tmp_path)).first()
+    assert tuple(found) == (1, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert fit_secret_scanner(docs).least_lengths == {"assign": 20, "access": 20, "hex": 24}
+
+
 def test_empty_table(spark):
     scanner = fit_secret_scanner(documents(spark, []))
     assert scanner.scan(documents(spark, [])).collect() == []
