@@ -18,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.errors import ConfigurationError
@@ -27,11 +27,13 @@ from tapledger.llm.batches import binary_array, text_slices
 from tapledger.llm.columns import attach, digest, whole_text
 from tapledger.llm.tiles import link_within_groups
 from tapledger.operators.components import connected_components
-from tapledger.operators.skew import measured_join
+from tapledger.operators.skew import find_heavy_keys, max_group_rows, measured_join
 from tapledger.scratch import Workspace, store
 from tapledger.session import shuffle_partitions
 
 _KEYS_PER_TASK = 1_000_000
+# A bucket too large for one task has at least about so many members in the sample that finds it.
+_SAMPLED_MEMBERS = 500
 
 
 @dataclass(frozen=True)
@@ -164,17 +166,43 @@ def _close_signatures(
 ) -> DataFrame:
     """Edges that connect every two nodes within the index's radius."""
     signed = nodes.where("n_shingles > 0").select("node", "signature")
-    tasks = math.ceil(nodes.count() * index.keys_per_signature / _KEYS_PER_TASK)
-    filed = index.file(signed.repartition(max(tasks, shuffle_partitions(nodes.sparkSession))))
     # Close texts meet in many buckets. Uniting those with the same first member loses no pair, and
     # sends a signature to a few groups instead of to each of its buckets.
-    buckets = filed.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    members = measured_join(filed, buckets.where("size > 1").drop("size"), ["bucket"])
+    members = _shared_buckets(signed, index)
     members = workspace.store(members.selectExpr("group", "node", "1L AS weight").distinct())
     compare = minhash.within_distance(index.radius)
     return link_within_groups(members, signed, compare, block_rows, workspace)
 
 
+def _shared_buckets(signed: DataFrame, index: HammingIndex) -> DataFrame:
+    """Every ``node`` of every bucket that has several, with the bucket's first one as ``group``.
+
+    The keys outweigh the texts, so they are shuffled once and never joined with their own counts.
+    Buckets too large for one task are not gathered at all: their first members are broadcast. A
+    sample only chooses which of the two ways a bucket takes, and both give all of its members.
+    """
+    spark = signed.sparkSession
+    keys = signed.count() * index.keys_per_signature
+    tasks = max(math.ceil(keys / _KEYS_PER_TASK), shuffle_partitions(spark))
+    filed = index.file(signed.repartition(tasks))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        bucket = Window.partitionBy("bucket")
+        facts = {"group": F.min("node").over(bucket), "size": F.count("*").over(bucket)}
+        sized = rows.repartition(tasks, "bucket").withColumns(facts)
+        return sized.where("size > 1").select("group", "node")
+
+    step = max(max_group_rows(spark) // _SAMPLED_MEMBERS, 1)
+    sample = index.file(signed.where(F.xxhash64("node") % step == 0))
+    is_heavy = find_heavy_keys(sample, ["bucket"], max_group_rows(spark) // step)
+    if is_heavy is None:
+        return gathered(filed)
+    heavy = filed.where(is_heavy)
+    firsts = heavy.groupBy("bucket").agg(F.min("node").alias("group"))
+    in_place = measured_join(heavy, firsts, ["bucket"]).select("group", "node")
+    return gathered(filed.where(~is_heavy)).union(in_place)
+
+
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = measured_join(texts, candidates.select("digest", "first_id"), ["digest"])
     one_each = wanted.where("doc_id <=> first_id").select("digest", "text").distinct()

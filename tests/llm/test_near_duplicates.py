@@ -11,6 +11,9 @@ import pytest
 from tapledger.llm import minhash, queries
 from tapledger.llm.near_duplicates import HammingIndex, near_duplicate_components
 from tapledger.llm.tiles import spanning_roots
+from tapledger.operators.skew import BROADCAST_BYTES_SETTING
+from tapledger.scratch import Workspace
+from tapledger.session import session_conf
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, in_any_order, odd_rows, prose
 
@@ -73,6 +76,21 @@ def test_divided_groups_lose_no_link(spark, many_partitions):
     assert sorted(map(tuple, found.select(*RESULT).collect())) == brute_force.components(rows, 5)
 
 
+def test_bucket_keys_are_shuffled_once_when_nothing_fits_a_broadcast(spark, monkeypatch, capsys):
+    store = Workspace.store
+
+    def explain_and_store(workspace, rows):
+        rows.explain()
+        return store(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "store", explain_and_store)
+    rows = [(n, edited(prose(n // 2, 150), n % 2, n)) for n in range(11)]
+    with session_conf(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        found = near_duplicate_components(documents(spark, rows)).select(*RESULT).collect()
+    assert sorted(map(tuple, found)) == brute_force.components(rows, 5)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(bucket") == 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_components(documents(spark, [])).select(*RESULT).collect() == []
 
