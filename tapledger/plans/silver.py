silver_upsert: scan the records once per merge

Symptom: Every upsert read all its records twice, once to set aside those without an id and once to merge the rest.
Evidence: At 0.07 GB, the two merges made four scans of 717,256 raw records, which is 2,869,024 of the 3,899,073 rows read.
Fix: One aggregation now yields both the newest record per id and the distinct records without one. That result is checkpointed, its shuffle files are released, and both tables are written from it.
Effect: at 1 GB of input CPU 902 -> 1012 s, shuffle 4.64 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.94 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3249 -> 2668 s, shuffle 29.17 -> 29.15 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 11.68 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 594 -> 780 s, shuffle 4.23 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.88 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -26,13 +26,18 @@ def run_silver(spark: SparkSession, settings: Settings) -> None:
     _publish(with_extra_fields(listings, settings), settings.silver())
 
 
-def latest_listings(records: DataFrame, order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
+def latest_listings(
+    records: DataFrame, order: tuple[str, ...] = FETCH_ORDER, *, keep_without_id: bool = False
+) -> DataFrame:
     """The newest raw record per trimmed id, cleaned, with its ``order`` columns.
 
-    All null ids are one id. Only the id is trimmed up front; the rest of the cleaning is spent
-    on the survivors alone.
+    All null ids are one id; with ``keep_without_id``, every distinct record that has none stays.
+    Only the id is trimmed up front; the rest of the cleaning is spent on the survivors alone.
     """
     keyed = trim_strings(records.select(*order, *FIELDS), ["id"])
+    if keep_without_id:
+        keyed = keyed.withColumn("_record", F.when(F.isnull("id"), F.struct(*keyed.columns)))
+        return clean_records(latest_per_key(keyed, ["id", "_record"], order).drop("_record"))
     return clean_records(latest_per_key(keyed, ["id"], order))
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.operators.cleaning import clean_records
 from tapledger.operators.reports import GROUP_COLUMNS
 from tapledger.plans.silver import latest_listings
 from tapledger.schema import ATTRIBUTES, FETCH_ORDER, FIELDS, ORDER_TYPES, SILVER_DDL
+from tapledger.session import checkpoint_split
 from tapledger.sources.catalog import Table
 from tapledger.sources.folders import join_path
 from tapledger.sources.versioned import KeyedTable
@@ -46,21 +46,26 @@ class MergedSilver:
         self._publish()
 
     def upsert(self, records: DataFrame) -> None:
-        """Merge the raw records that have an id, and set those without one aside."""
+        """Merge the raw records that have an id, and set those without one aside, in one scan."""
         newest = self._listings.newest_version()
         version = 0 if newest is None else newest + 1
-        without_id = records.where("id IS NULL").select(*self._order, *FIELDS).distinct()
-        self._without_id.merge(version, clean_records(without_id))
-        self.merge(version, records.where("id IS NOT NULL"))
+        latest = latest_listings(records, self._order, keep_without_id=True)
+        without_id, with_id = checkpoint_split(latest, F.isnull("id"))
+        self._without_id.merge(version, without_id)
+        self.merge(version, with_id, are_latest=True)
 
-    def merge(self, version: int, records: DataFrame) -> None:
-        """Store as ``version`` those of the raw records that beat their id's row."""
-        self.apply(version, self.moves(version, records))
+    def merge(self, version: int, records: DataFrame, *, are_latest: bool = False) -> None:
+        """Store as ``version`` those of the raw records that beat their id's row.
 
-    def moves(self, version: int, records: DataFrame) -> DataFrame:
+        With ``are_latest``, the records are already cleaned and there is one per id.
+        """
+        self.apply(version, self.moves(version, records, are_latest=are_latest))
+
+    def moves(self, version: int, records: DataFrame, *, are_latest: bool = False) -> DataFrame:
         """What :meth:`merge` would store, with the report groups that each row left ``before``."""
+        latest = records if are_latest else latest_listings(records, self._order)
         arriving = self._listings.with_stored(
-            latest_listings(records, self._order), (*self._order, *GROUP_COLUMNS), before=version
+            latest, (*self._order, *GROUP_COLUMNS), before=version
         )
         stored_order = F.struct(*(f"stored.{column}" for column in self._order))
         is_newer = F.isnull("stored") | (F.struct(*self._order) > stored_order)

@@ -9,13 +9,15 @@ from contextlib import contextmanager
 from weakref import WeakSet
 
 from pyspark import SparkConf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tapledger.errors import ConfigurationError
 from tapledger.sources.folders import join_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _checkpointed: WeakSet[DataFrame] = WeakSet()
 
 
@@ -64,6 +66,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def checkpoint_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows for which ``condition`` is true and those for which it is false.
+
+    Both are read from one :func:`checkpoint`, which will not store either of them again. The
+    shuffle files that led to it are released as soon as it is written.
+    """
+    with session_conf(rows.sparkSession, _RELEASE_SHUFFLES):
+        # A frame takes this setting when it is made, so it has to be a new one.
+        stored = checkpoint(rows.select("*"))
+    parts = stored.where(condition), stored.where(~condition)
+    _checkpointed.update(parts)
+    return parts
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's partition count.
 

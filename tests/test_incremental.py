@@ -12,7 +12,7 @@ from tapledger.plans.upsert import MergedSilver
 from tapledger.plans.validation import gate_batches, validate_records
 from tapledger.sources.versioned import DELETED, KeyedTable
 from tests.comparison import assert_rows, files_in
-from tests.tables import columns_frame, frame, raw_record
+from tests.tables import columns_frame, counting_reads, frame, raw_record
 
 
 def raw(spark, *records):
@@ -89,6 +89,39 @@ def test_an_older_record_in_a_later_merge_changes_nothing(spark, tmp_path):
     assert_rows(reopened.set_aside().select("record_no", "name"), [(3, "nobody")])
 
 
+def test_an_upsert_reads_each_record_once(spark, tmp_path):
+    records, reads = counting_reads(raw(spark, raw_record(1, "a"), raw_record(2, None)))
+    silver = MergedSilver(spark, str(tmp_path))
+    silver.start_from(frame(spark, "listings", [{"id": "a"}]))
+    silver.upsert(records)
+    assert reads.value == 2
+
+
+def test_an_upsert_tells_null_ids_from_blank_and_repeated_ones(spark, tmp_path):
+    silver = MergedSilver(spark, str(tmp_path))
+    silver.start_from(frame(spark, "listings", [{"name": "kept"}, *[{"id": "a"}, {"id": "b"}] * 2]))
+    records = [
+        raw_record(1, None, name=" one"),
+        raw_record(1, None, name="one"),
+        raw_record(2, None, name="one", longitude="1e1"),
+        raw_record(3, None) | {"fetched_at": None},
+        raw_record(4, " ", name="blank"),
+        raw_record(5, "", name="empty"),
+        raw_record(6, "a ", fetched=9),
+        raw_record(7, "a", name="older"),
+    ]
+    for increment in (records * 2, []):
+        silver.upsert(raw(spark, *increment))
+        assert_rows(
+            silver.read().select("id", "name"),
+            [(None, "kept"), ("", "empty"), ("a", None), ("b", None), ("b", None)],
+        )
+        assert_rows(
+            silver.set_aside().select("record_no", "name", "longitude"),
+            [(1, "one", None), (1, "one", None), (2, "one", 10.0), (3, None, None)],
+        )
+
+
 def test_batches_are_counted_once_and_emptied_groups_go(spark, tmp_path):
     counts = LiveCounts(spark, str(tmp_path))
     counts.start_from(frame(spark, "listings", [{"id": "a", "brewery_type": "planning"}]))

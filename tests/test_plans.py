@@ -8,9 +8,9 @@ from tapledger.errors import ConfigurationError
 from tapledger.plans.silver import newest_batch
 from tapledger.queries import __main__ as runner
 from tapledger.queries import directory, gold, landed_files, silver
-from tapledger.session import CHECKPOINT_DIR, new_scratch_folder
+from tapledger.session import CHECKPOINT_DIR, checkpoint, checkpoint_split, new_scratch_folder
 from tapledger.sources.datasets import load
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -54,6 +54,14 @@ def test_each_line_is_parsed_once(spark, sample_dir, plan_of, query):
     assert plan_of(query(spark, sample_dir)).count("from_json") == 1
 
 
+def test_the_parts_of_a_split_are_not_stored_again(spark):
+    numbers = spark.range(3)
+    low, high = checkpoint_split(numbers, numbers.id < 1)
+    assert_rows(low, [(0,)])
+    assert_rows(high, [(1,), (2,)])
+    assert checkpoint(low) is low and checkpoint(high) is high
+
+
 def test_a_cluster_must_name_its_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
