@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tapledger.functions.json_pages import parse_records
+from tapledger.functions.text import unused_name
 from tapledger.operators.pages import parse_pages, text_fields
 from tapledger.operators.skew import lookup_join
 from tapledger.plans.gold import run_gold
 from tapledger.scratch import store
+from tapledger.session import checkpoint
 from tapledger.settings import Settings
 from tapledger.sources import landing
 
@@ -31,19 +33,21 @@ def purge_listings(spark: SparkSession, settings: Settings, ids: DataFrame) -> D
     Returns:
         Per line: ``file_name``, ``line_no``, ``changed``, ``kept_records`` and ``purged_records``.
     """
-    ids = ids.select("id").distinct()
     silver = settings.silver()
     listings = silver.read(spark)
     lines = landing.read_numbered_lines(spark, settings.landing)
+    chosen = unused_name(listings, "_chosen")
+    ids = checkpoint(ids.select("id").distinct().withColumn(chosen, F.lit(True)))
 
     findings = store(_find_mentions(lines, ids))
-    affected = findings.where("places IS NOT NULL")
+    affected = checkpoint(findings.where("places IS NOT NULL"))
     if not affected.isEmpty():
         marked = lookup_join(lines, affected, _LINE, "left")
         purged = marked.withColumn("line", _without_places()).select(lines.columns)
         landing.replace_lines(purged, settings.landing)
-    if not listings.join(ids, "id", "left_semi").isEmpty():
-        silver.publish(lookup_join(listings, ids, ["id"], "left_anti"), sort_by=["country"])
+    matched = lookup_join(listings, ids, ["id"], "left")
+    if not matched.where(chosen).isEmpty():
+        silver.publish(matched.where(F.isnull(chosen)).drop(chosen), sort_by=["country"])
     run_gold(spark, settings)
 
     purged_records = "if(n_records IS NULL, 0L, coalesce(array_size(places), 0))"

@@ -12,15 +12,19 @@ from tapledger.plans.extra_fields import widen_silver
 from tapledger.plans.gold import read_reports, run_gold
 from tapledger.plans.purge import purge_listings
 from tapledger.plans.refresh import refresh
-from tapledger.plans.silver import run_silver
+from tapledger.plans.silver import publish_silver, run_silver
 from tapledger.plans.upsert import MergedSilver
 from tapledger.queries import upkeep
 from tapledger.schema import FIELDS
+from tapledger.session import session_conf
+from tapledger.sources import landing
 from tapledger.sources.catalog import VERSION_PROPERTY
 from tests.comparison import assert_rows, files_in
+from tests.conftest import SMALL_TASKS
 from tests.plain_python import objects_in
 from tests.tables import (
     columns_frame,
+    counting_reads,
     frame,
     landed_lines,
     raw_record,
@@ -85,6 +89,36 @@ def test_purged_listings_stay_gone_and_a_second_purge_changes_nothing(spark, set
     assert_rows(settings.silver().read(spark).select("id", "name"), [("a", None)])
 
 
+def test_a_purge_reads_its_ids_once(spark, settings):
+    refresh(spark, settings, service=recorded_service(spark, ['[{"id":"a"},{"id":"b"}]']))
+    ids, reads = counting_reads(columns_frame(spark, id=["b", "c"]))
+    purge_listings(spark, settings, ids)
+    assert reads.value == 2
+
+
+@pytest.mark.parametrize("conf", [{}, SMALL_TASKS], ids=["broadcast", "shuffled"])
+def test_a_purge_copes_with_null_and_repeated_ids(spark, settings, conf):
+    lines = landed_lines('[{"id":"a"},{"id":null},{"id":"a"}]', '{"id":"b"}', '{"id":"b"}', "")
+    landing.replace_lines(frame(spark, "landed_lines", lines), settings.landing)
+    listings = [{"id": key} for key in (*["a"] * 9, "b", "b", None, None, "")]
+    publish_silver(frame(spark, "listings", listings), settings.silver())
+    with session_conf(spark, conf):
+        outcomes = purge_listings(spark, settings, columns_frame(spark, id=["a", "a", None]))
+
+    assert_rows(
+        outcomes.drop("file_name"),
+        [(1, True, 1, 2), (2, False, 1, 0), (3, False, 1, 0), (4, False, 0, 0)],
+    )
+    assert_rows(
+        landing.read_numbered_lines(spark, settings.landing).select("line_no", "line"),
+        [(1, '[{"id":null}]'), (2, '{"id":"b"}'), (3, '{"id":"b"}'), (4, "")],
+    )
+    silver = settings.silver().read(spark)
+    assert silver.columns == list(FIELDS)
+    assert_rows(silver.select("id"), [("b",), ("b",), (None,), (None,), ("",)])
+    assert_rows(read_reports(spark, settings), [("per_type", None, 5), ("per_country", None, 5)])
+
+
 def test_new_columns_take_only_values_of_their_own_type(spark, tmp_path):
     hours = {"open": 9, "name": "5"}
     full = {"opened_year": 1999, "verified": True, "tags": ["a", ""], "hours": hours}
