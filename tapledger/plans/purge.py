@@ -11,6 +11,7 @@ from tapledger.functions.text import unused_name
 from tapledger.operators.pages import parse_pages, text_fields
 from tapledger.operators.skew import lookup_join
 from tapledger.plans.gold import run_gold
+from tapledger.schema import LINE_ORDER
 from tapledger.scratch import store
 from tapledger.session import checkpoint
 from tapledger.settings import Settings
@@ -42,7 +43,9 @@ def purge_listings(spark: SparkSession, settings: Settings, ids: DataFrame) -> D
     findings = store(_find_mentions(lines, ids))
     affected = checkpoint(findings.where("places IS NOT NULL"))
     if not affected.isEmpty():
-        marked = lookup_join(lines, affected, _LINE, "left")
+        # Cutting lines into ranges computes them twice, so it comes before the costly rewrite.
+        # The sort in replace_lines keeps these ranges and needs no shuffle of its own.
+        marked = lookup_join(lines, affected, _LINE, "left").repartitionByRange(*LINE_ORDER)
         purged = marked.withColumn("line", _without_places()).select(lines.columns)
         landing.replace_lines(purged, settings.landing)
     matched = lookup_join(listings, ids, ["id"], "left")

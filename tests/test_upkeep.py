@@ -16,7 +16,7 @@ from tapledger.plans.silver import publish_silver, run_silver
 from tapledger.plans.upsert import MergedSilver
 from tapledger.queries import upkeep
 from tapledger.schema import FIELDS
-from tapledger.session import session_conf
+from tapledger.session import checkpoint, session_conf
 from tapledger.sources import landing
 from tapledger.sources.catalog import VERSION_PROPERTY
 from tests.comparison import assert_rows, files_in
@@ -96,6 +96,22 @@ def test_a_purge_reads_its_ids_once(spark, settings):
     assert reads.value == 2
 
 
+@pytest.mark.parametrize("conf", [{}, SMALL_TASKS], ids=["broadcast", "shuffled"])
+def test_a_purge_rewrites_lines_after_its_only_range_shuffle(
+    spark, settings, monkeypatch, capsys, conf
+):
+    def explained_checkpoint(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    refresh(spark, settings, service=recorded_service(spark, ['[{"id":"a"},{"id":"b"}]']))
+    monkeypatch.setattr(landing, "checkpoint", explained_checkpoint)
+    with session_conf(spark, conf):
+        purge_listings(spark, settings, columns_frame(spark, id=["b"]))
+    run_once, run_twice = capsys.readouterr().out.split("Exchange rangepartitioning")
+    assert "from_json" in run_once and "from_json" not in run_twice
+
+
 @pytest.mark.parametrize("conf", [{}, SMALL_TASKS], ids=["broadcast", "shuffled"])
 def test_a_purge_copes_with_null_and_repeated_ids(spark, settings, conf):
     lines = landed_lines('[{"id":"a"},{"id":null},{"id":"a"}]', '{"id":"b"}', '{"id":"b"}', "")
