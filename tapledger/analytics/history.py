silver_history: shuffle the records of ordinary ids once

Symptom: Building the history moved every whole record across the cluster twice, nearly five times the size of the input.
Evidence: At 0.06 GB, one shuffle by id and fetch time (157 MB) was followed by another by id (124 MB), though the first removed only a tenth of the rows.
Fix: Ordinary ids are partitioned by id once, and that shuffle and its sort serve the choice of one record per fetch and both windows. Ids with many records are scanned apart and still thinned before their shuffle, so that no task grows. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 710 s, shuffle 3.35 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.55 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 319 -> 143 MB; at 6 GB of input CPU 2648 -> 2420 s, shuffle 20.53 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 9.35 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 638 -> 143 MB; with hot keys, at 1 GB of input CPU 758 -> 719 s, shuffle 3.12 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.53 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 319 -> 210 MB.

@@ -15,9 +15,13 @@ from tapledger.operators.cleaning import clean_records, trim_strings
 from tapledger.operators.ordered import OrderedGroups, following, previous, running_sum
 from tapledger.operators.ranking import latest_per_key
 from tapledger.operators.reports import GROUP_COLUMNS, count_changes
+from tapledger.operators.skew import find_heavy_keys, max_group_rows
 from tapledger.schema import ATTRIBUTES, COORDINATES, FETCH_ORDER, FIELDS
+from tapledger.session import checkpoint
 
 _FETCH_ORDER = ", ".join(FETCH_ORDER)
+# An id is busy if its records are more than this share of the largest group a task may get.
+_BUSY_SHARE = 0.01
 
 
 def versions(raw: DataFrame) -> DataFrame:
@@ -25,21 +29,18 @@ def versions(raw: DataFrame) -> DataFrame:
 
     A version starts whenever a cleaned field differs from the fetch before; ``valid_to`` is null
     for the current one. Being absent from a batch ends nothing.
+
+    For ordinary ids, one shuffle by id serves every step. The records of a busy id would crowd one
+    task that way, so they are scanned apart and cut down to one per fetch first.
     """
     records = trim_strings(raw.select(*FETCH_ORDER, *FIELDS), ["id"]).dropna(subset="id")
-    by_time = _timelines(records)
-    sightings = clean_records(_one_per_fetch(records)).select(
-        "id", "fetched_at", F.struct(*ATTRIBUTES).alias("fields")
-    )
-    starts = (
-        by_time.annotate(sightings, before=previous("fields"))
-        .where("NOT fields <=> before")
-        .drop("before")
-    )
-    periods = by_time.annotate(
-        starts, version=running_sum(F.lit(1)), valid_to=following("fetched_at")
-    )
-    return periods.selectExpr("id", "version", "fetched_at AS valid_from", "valid_to", "fields.*")
+    is_busy = find_heavy_keys(records, ["id"], int(_BUSY_SHARE * max_group_rows(raw.sparkSession)))
+    ordinary = records if is_busy is None else records.where(~is_busy)
+    periods = _periods(_sightings(ordinary.repartition("id")), _timelines(None))
+    if is_busy is None:
+        return periods
+    busy = checkpoint(_sightings(records.where(is_busy)))
+    return periods.union(_periods(busy, _timelines(busy)))
 
 
 def type_transitions(raw: DataFrame) -> DataFrame:
@@ -176,9 +177,30 @@ def daily_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def _sightings(records: DataFrame) -> DataFrame:
+    """The cleaned ``fields`` of each trimmed id at each fetch."""
+    # Cleaning the id again would hide from Spark that the rows are partitioned and sorted by it.
+    latest = clean_records(_one_per_fetch(records).withColumnRenamed("id", "trimmed_id"))
+    return latest.select(
+        F.col("trimmed_id").alias("id"), "fetched_at", F.struct(*ATTRIBUTES).alias("fields")
+    )
+
+
+def _periods(sightings: DataFrame, by_time: OrderedGroups) -> DataFrame:
+    starts = (
+        by_time.annotate(sightings, before=previous("fields"))
+        .where("NOT fields <=> before")
+        .drop("before")
+    )
+    periods = by_time.annotate(
+        starts, version=running_sum(F.lit(1)), valid_to=following("fetched_at")
+    )
+    return periods.selectExpr("id", "version", "fetched_at AS valid_from", "valid_to", "fields.*")
+
+
 def _one_per_fetch(records: DataFrame) -> DataFrame:
     return latest_per_key(records, ["id", "fetched_at"], ["record_no"])
 
 
-def _timelines(records: DataFrame) -> OrderedGroups:
-    return OrderedGroups(records, ["id"], ["fetched_at"])
+def _timelines(sizing_rows: DataFrame | None) -> OrderedGroups:
+    return OrderedGroups(sizing_rows, ["id"], ["fetched_at"])

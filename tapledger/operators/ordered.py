@@ -70,15 +70,17 @@ class OrderedGroups:
 
     Args:
         sizing_rows: Rows that show which keys are heavy. Any frame with at least as many rows per
-            key will do, so pass the cheapest one.
+            key will do, so pass the cheapest one, or ``None`` if it is known that no key is heavy.
         keys: The group columns. They must not be null; pack nullable keys into a struct.
         order: Columns that order a group without ties.
     """
 
-    def __init__(self, sizing_rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self, sizing_rows: DataFrame | None, keys: Sequence[str], order: Sequence[str]
+    ) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        self._is_heavy = find_heavy_keys(sizing_rows, keys)
+        self._is_heavy = None if sizing_rows is None else find_heavy_keys(sizing_rows, keys)
 
     @property
     def is_split(self) -> bool:
